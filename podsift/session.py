@@ -1,0 +1,44 @@
+"""Creating a session, and running independent Spark jobs side by side."""
+
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+
+import pyarrow as pa
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+MAX_CONCURRENT_JOBS = 6
+
+
+def build_session(app_name: str = "podsift") -> SparkSession:
+    """A session for the command line. The master, memory and checkpoint folder come from ``spark-submit``."""
+    return (
+        SparkSession.builder.appName(app_name)
+        .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.ui.enabled", "false")
+        .getOrCreate()
+    )
+
+
+def map_concurrently(spark: SparkSession, job: Callable, items: Iterable) -> list:
+    """Call ``job`` on every item, a few at a time, so that one job's idle cores serve the others.
+
+    The threads inherit the caller's job group and tags, so cancelling the caller cancels them too.
+    """
+    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        return [future.result() for future in futures]
+
+
+def run_concurrently(spark: SparkSession, *jobs: Callable) -> list:
+    """Call functions without arguments side by side and return their results in order."""
+    return map_concurrently(spark, lambda job: job(), jobs)
+
+
+def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A DataFrame of a few Python rows, such as fitted parameters. Going through Arrow needs no Python worker."""
+    struct = StructType.fromDDL(schema)
+    table = pa.Table.from_pylist([dict(zip(struct.names, row, strict=True)) for row in rows], to_arrow_schema(struct))
+    return spark.createDataFrame(table, struct)
