@@ -7,8 +7,8 @@ def finite(value: str) -> str:
 
 
 def clamp(value: str, low: str, high: str) -> str:
-    """The value limited to a range. Unlike with ``least`` and ``greatest``, a null value stays null."""
-    return f"CASE WHEN {value} < {low} THEN {low} WHEN {value} > {high} THEN {high} ELSE {value} END"
+    """The value limited to a range. A null value stays null, and a null bound limits nothing."""
+    return f"nvl2({value}, least(greatest({value}, {low}), {high}), NULL)"
 
 
 def share(part: str, whole: str) -> str:

@@ -1,7 +1,7 @@
 """Helpers for writing expressions as SQL text.
 
 Most operators here apply one expression to many columns. Built from ``Column`` objects, every operation on every
-column is a round trip to the JVM; as text, the whole expression is one.
+column is a call into the JVM; as text, the whole expression is one.
 """
 
 import math
@@ -74,5 +74,27 @@ def keep(rows: DataFrame, *columns: str) -> DataFrame:
 
 def melt(rows: DataFrame, carried: Sequence[str], cells: Mapping[str, str], name: str = "feature") -> DataFrame:
     """One row per input row and named expression: the carried columns, the expression's name and its ``value``."""
-    pairs = ", ".join(f"{literal(cell)}, {expression}" for cell, expression in cells.items())
-    return rows.selectExpr(*map(quote, carried), f"stack({len(cells)}, {pairs}) AS ({quote(name)}, value)")
+    exploded = rows.selectExpr(*map(quote, carried), f"posexplode({array(cells.values())}) AS (_place, value)")
+    return exploded.selectExpr(*map(quote, carried), f"{literal(list(cells))}[_place] AS {quote(name)}", "value")
+
+
+def lengthen(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """One row per cell: the keys, the position of its column as ``_column``, and its ``_value``.
+
+    The code generated for many aggregates of many columns is too long for the JVM to compile. In this form it is short
+    however wide the table is, and the map-side aggregate still keeps the cells out of the shuffle.
+    """
+    return rows.selectExpr(*map(quote, keys), f"posexplode({array(map(quote, columns))}) AS (_column, _value)")
+
+
+def widen(cells: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """The reverse of :func:`lengthen`, for one cell per group and column."""
+    by_position = aggregate(cells, keys, {"_values": "map_from_entries(collect_list((_column, _value)))"})
+    values = (f"try_element_at(_values, {index}) AS {quote(name)}" for index, name in enumerate(columns))
+    return by_position.selectExpr(*map(quote, keys), *values)
+
+
+def aggregate_each(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], template: str) -> DataFrame:
+    """One row per group with the same aggregate, given as a template for :func:`each`, of every column."""
+    cells = aggregate(lengthen(rows, keys, columns), [*keys, "_column"], each(["_value"], template))
+    return widen(cells, keys, columns)

@@ -31,4 +31,4 @@ def salvage_number(text: str) -> str:
 
     ``0.81 cm`` gives 0.81. The rule knows no exponents or decimal commas: ``1e5`` gives 15 and ``0,98`` gives 98.
     """
-    return f"try_cast(nullif(regexp_replace({text}, '[^0-9.-]+', ''), '') AS double)"
+    return f"try_cast(regexp_replace({text}, '[^0-9.-]+', '') AS double)"

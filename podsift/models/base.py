@@ -43,8 +43,8 @@ def classify_by_probability(
 ) -> DataFrame:
     """Add ``probabilities``, the largest of them as ``confidence``, and both predictions."""
     scored = rows.withColumn("probabilities", map_vectors(probabilities, "features"))
-    best = derive(scored, {"confidence": "array_max(probabilities)", "unfiltered_prediction": best_code("probabilities")})
-    return derive(best, {"prediction": reject_unsure("unfiltered_prediction", "confidence", threshold)})
+    top = {"confidence": "array_max(probabilities)", "unfiltered_prediction": best_code("probabilities")}
+    return derive(scored, {**top, "prediction": reject_unsure("unfiltered_prediction", "confidence", threshold)})
 
 
 def log_softmax(logits: np.ndarray) -> np.ndarray:

@@ -128,7 +128,8 @@ class Network:
         for layer, slopes, (values, normal, precision, gate) in zip(hidden[::-1], hidden_slopes[::-1], tape[::-1]):
             error = error @ above["weight"] * gate
             slopes["gain"][:], slopes["shift"][:] = (error * normal).sum(axis=0), error.sum(axis=0)
-            error = (error - slopes["shift"] / n_rows - normal * (slopes["gain"] / n_rows)) * (layer["gain"] * precision)
+            error -= (slopes["shift"] + normal * slopes["gain"]) / n_rows
+            error *= layer["gain"] * precision
             slopes["weight"][:] = error.T @ values
             above = layer
         return -float(log_probabilities[truth].sum())

@@ -1,6 +1,7 @@
 """Repair of labels and measurements: first what a row can tell about itself, then medians for the rest."""
 
 from collections.abc import Mapping, Sequence
+from itertools import compress
 
 from pyspark.sql import DataFrame
 
@@ -56,9 +57,9 @@ def repair_rows(rows: DataFrame, layout: Layout, absent: str | None = None) -> D
     return rows
 
 
-def fit_medians(rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = (), exact: bool = True) -> Lookup:
+def fit_medians(rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = (), rank_error: float = 0.0) -> Lookup:
     """The value that fills each column's gaps in each group."""
-    return Lookup(medians(rows, keys, columns, exact), keys)
+    return Lookup(medians(rows, keys, columns, rank_error), keys)
 
 
 def fill_gaps(rows: DataFrame, fill_values: Lookup) -> DataFrame:
@@ -68,10 +69,11 @@ def fill_gaps(rows: DataFrame, fill_values: Lookup) -> DataFrame:
 
 def require_fill_values(fill_values: Lookup) -> None:
     """Fail, naming the features, if some group has no value to fill a feature's gaps with."""
-    lacking = aggregate(fill_values.facts, [], each(fill_values.columns, "bool_or({c} IS NULL)")).first()
-    empty = [name for name in fill_values.columns if lacking[name]]
-    if empty:
-        raise DataError(f"features without any value in some split: {', '.join(empty)}")
+    lacking = fill_values.facts.where(" OR ".join(each(fill_values.columns, "{c} IS NULL").values()))
+    if not lacking.isEmpty():
+        is_empty = aggregate(lacking, [], each(fill_values.columns, "bool_or({c} IS NULL)")).first()
+        names = ", ".join(compress(fill_values.columns, is_empty))
+        raise DataError(f"features without any value in some split: {names}")
 
 
 def clean_table(

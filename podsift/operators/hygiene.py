@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from podsift.functions.sql import aggregate, derive, keep, quote
 from podsift.layout import IS_HOLDOUT, IS_TRAIN, SPLIT, Layout
 from podsift.operators.joins import attach, join_on
+from podsift.session import map_concurrently
 from podsift.sources.scratch import stage
 
 
@@ -46,8 +47,9 @@ def remove_leakage(holdout: DataFrame, stored_train: DataFrame, layout: Layout)
 def curate(rows: DataFrame, layout: Layout) -> DataFrame:
     """Train without its duplicates and the holdouts without leaked rows, as id, split, features and label."""
     columns = [layout.row_id, SPLIT, *layout.features, layout.label]
-    train = stage(keep(first_copies(rows.where(IS_TRAIN), layout), *columns))
-    return train.unionByName(stage(remove_leakage(keep(rows.where(IS_HOLDOUT), *columns), train, layout)))
+    parts = [first_copies(rows.where(IS_TRAIN), layout), rows.where(IS_HOLDOUT)]
+    train, holdout = map_concurrently(rows.sparkSession, lambda part: stage(keep(part, *columns)), parts)
+    return train.unionByName(stage(remove_leakage(holdout, train, layout)))
 
 
 def judge_rows(rows: DataFrame, layout: Layout, keys: Sequence[str] = ()) -> DataFrame:

@@ -7,29 +7,37 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from podsift.functions.sql import derive, literal, quote, quote_all
-from podsift.sources.scratch import pin
+from podsift.layout import SPLIT, SPLITS
+from podsift.sources.scratch import hold, pin
 
 BROADCAST_SETTING = "spark.podsift.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 2**20
 HOT_KEY_SHARE = 0.0005
+MAX_PLAIN_KEYS = 4
 
 
 class Lookup:
-    """Facts with one row per key, such as a median per split, computed once and ready to be joined to rows."""
+    """Facts with one row per key, such as a median per lot, computed once and ready to be joined to rows.
+
+    Facts about the whole table or about its three splits need no join; they enter the plan as constants.
+    """
 
     def __init__(self, facts: DataFrame, keys: Sequence[str] = ()):
-        self.facts = pin(facts)
         self.keys = tuple(keys)
         self.columns = [name for name in facts.columns if name not in self.keys]
+        self.facts = hold(facts, len(SPLITS)) if set(keys) <= {SPLIT} else pin(facts)
 
     def attach(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the facts of each row's key as one struct column, null where the key has none."""
         packed = self.facts.selectExpr(*map(quote, self.keys), f"struct({quote_all(self.columns)}) AS {name}")
-        if self.keys:
+        if not self.facts.isLocal():
             return join_on(rows, packed, self.keys, "left")
-        only = self.facts.first()
-        constant = F.expr(literal(only and only.asDict(recursive=True)))
-        return rows.withColumn(name, constant.cast(packed.schema.toNullable()[name].dataType))
+        struct_type = packed.schema.toNullable()[name].dataType
+        chosen = F.lit(None).cast(struct_type)
+        for *key, fact in packed.collect():
+            constant = F.expr(literal(fact.asDict(recursive=True))).cast(struct_type)
+            chosen = F.when(F.expr(f"{SPLIT} <=> {literal(*key)}"), constant).otherwise(chosen) if key else constant
+        return rows.withColumn(name, chosen)
 
     def rewrite(self, rows: DataFrame, template: str) -> DataFrame:
         """Replace every column that has facts. In the template, ``{c}`` is the column and ``{fact}`` its fact."""
@@ -63,12 +71,20 @@ def join_on(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) ->
 def null_safe_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """A plain equi-join in which null equals null. It has no guard against hot keys, so it suits aggregates."""
     twins = {key: f"_key_{index}" for index, key in enumerate(keys)}
-    matches = " AND ".join(f"{quote(key)} <=> {twin}" for key, twin in twins.items())
+    if len(keys) <= MAX_PLAIN_KEYS:
+        matches = " AND ".join(f"{quote(key)} <=> {twin}" for key, twin in twins.items())
+    else:
+        # Shuffle and sort by one hash instead of many columns. The values still decide, in a form that is no join key.
+        ours, theirs = quote_all(keys), quote_all(twins.values())
+        same_values = f"struct({ours}) BETWEEN struct({theirs}) AND struct({theirs})"
+        matches = f"xxhash64({ours}) = xxhash64({theirs}) AND {same_values}"
     return rows.join(other.withColumnsRenamed(twins), F.expr(matches), how).drop(*twins.values())
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure whether the rows are small enough for one process to hold them all."""
+    if rows.isLocal():
+        return True
     limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     row_bytes = " + ".join(_bytes(quote(column.name), column.dataType) for column in rows.schema)
     return (rows.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= limit

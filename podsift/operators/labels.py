@@ -9,7 +9,7 @@ from podsift.functions.sql import derive, keep, quote
 from podsift.layout import DataError
 from podsift.operators.joins import fits_broadcast, join_on
 from podsift.operators.ranking import sorted_positions
-from podsift.sources.scratch import pin
+from podsift.sources.scratch import hold
 
 MAX_MODEL_CLASSES = 1_000
 _MAX_NAMED_IN_ERROR = 20
@@ -17,16 +17,16 @@ _MAX_NAMED_IN_ERROR = 20
 
 def fit_label_codes(rows: DataFrame, label: str, keys: Sequence[str] = ()) -> DataFrame:
     """The code table: each group's distinct labels with their ``label_code``."""
-    distinct = keep(rows, *keys, label).distinct()
-    return pin(number_labels(pin(distinct).where(f"{quote(label)} IS NOT NULL"), label, keys))
+    return hold(number_labels(_distinct_labels(rows, label, keys), label, keys), MAX_MODEL_CLASSES)
 
 
 def number_labels(stored_labels: DataFrame, label: str, keys: Sequence[str] = ()) -> DataFrame:
-    """Add ``label_code`` to one row per group and label: the label's 0-based place in code-point order."""
+    """Add ``label_code`` to one row per group and label: its 0-based place in code-point order. Nulls are left out."""
+    labels = stored_labels.where(f"{quote(label)} IS NOT NULL")
     if fits_broadcast(stored_labels):
         in_order = Window.partitionBy(*map(quote, keys)).orderBy(quote(label))
-        return stored_labels.withColumn("label_code", F.row_number().over(in_order) - 1)
-    return derive(sorted_positions(stored_labels, keys, [label]), {"label_code": "int(position)"}).drop("position")
+        return labels.coalesce(1).withColumn("label_code", F.row_number().over(in_order) - 1)
+    return derive(sorted_positions(labels, keys, [label]), {"label_code": "int(position)"}).drop("position")
 
 
 def encode_labels(rows: DataFrame, codes: DataFrame) -> DataFrame:
@@ -42,7 +42,7 @@ def decode_labels(rows: DataFrame, codes: DataFrame, label: str, decoded: str) -
 
 def require_known_labels(rows: DataFrame, codes: DataFrame, label: str) -> None:
     """Fail, naming them, if the rows have labels without a code."""
-    used = pin(keep(rows, label).distinct()).where(f"{quote(label)} IS NOT NULL")
+    used = _distinct_labels(rows, label).where(f"{quote(label)} IS NOT NULL")
     unseen = used.join(codes, label, "left_anti").orderBy(quote(label)).take(_MAX_NAMED_IN_ERROR)
     if unseen:
         raise DataError(f"labels that train lacks: {', '.join(repr(row[0]) for row in unseen)}")
@@ -54,3 +54,7 @@ def class_names(codes: DataFrame, label: str) -> list[str]:
     if len(rows) > MAX_MODEL_CLASSES:
         raise DataError(f"{label} has more than {MAX_MODEL_CLASSES} distinct values, too many for classes")
     return [row[label] for row in rows]
+
+
+def _distinct_labels(rows: DataFrame, label: str, keys: Sequence[str] = ()) -> DataFrame:
+    return hold(keep(rows, *keys, label).distinct(), MAX_MODEL_CLASSES)

@@ -80,7 +80,8 @@ def confusion_counts(rows: DataFrame, keys: Sequence[str], n_classes: int) -> Da
 def confusion_cells(matrices: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per cell of each ``matrix``, with the names of its ``classes`` and its share of the true class."""
     lines = matrices.selectExpr(*map(quote, keys), "classes", "posexplode(matrix) AS (true_code, line)")
-    cells = derive(lines, {"line_total": _total("line")}).selectExpr("*", "posexplode(line) AS (predicted_code, n_rows)")
+    totalled = derive(lines, {"line_total": _total("line")})
+    cells = totalled.selectExpr("*", "posexplode(line) AS (predicted_code, n_rows)")
     named = {
         "true_label": "get(classes, true_code)",
         "predicted_label": "get(classes, predicted_code)",

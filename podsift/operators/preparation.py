@@ -59,7 +59,9 @@ class TrainStatistics:
     def load(cls, output: Output) -> "TrainStatistics | None":
         """The statistics saved in that folder, if there are any."""
         table = output.table("train_statistics")
-        return cls(*(Lookup(table.read().select(f"{part}.*")) for part in ("medians", "bounds"))) if table.exists() else None
+        if not table.exists():
+            return None
+        return cls(Lookup(table.read().select("medians.*")), Lookup(table.read().select("bounds.*")))
 
     def save(self, output: Output) -> None:
         """Save both as one row."""

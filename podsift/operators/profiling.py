@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from podsift.functions.sql import aggregate, derive, each, keep, literal, melt, quote, struct
+from podsift.functions.sql import aggregate, array, derive, each, keep, lengthen, literal, melt, quote
 from podsift.layout import Layout
 from podsift.operators.cleaning import normalize_labels
-from podsift.operators.joins import Lookup, attach, null_safe_join
+from podsift.operators.joins import attach, null_safe_join
 from podsift.operators.labels import number_labels
 from podsift.operators.projection import FeatureSpace, Moments
-from podsift.operators.quantiles import approximate_quantiles, exact_quantiles
+from podsift.operators.quantiles import quantiles
 from podsift.session import small_frame
 from podsift.sources.scratch import pin
 
@@ -42,7 +42,8 @@ def label_spellings(rows: DataFrame, keys: Sequence[str], layout: Layout) -> Dat
     typed = aggregate(rows.where(f"{label} IS NOT NULL"), [*keys, layout.label], {"n_rows": "count(*)"})
     spellings = pin(normalize_labels(derive(typed, {"raw_label": label}), layout.label, layout.respellings))
     totals = aggregate(spellings, keys, {"n_spellings": "count(*)", "n_classes": f"count(DISTINCT {label})"})
-    return attach(spellings, totals, keys, "_totals").select(*map(quote, keys), "raw_label", label, "n_rows", "_totals.*")
+    described = attach(spellings, totals, keys, "_totals")
+    return described.select(*map(quote, keys), "raw_label", label, "n_rows", "_totals.*")
 
 
 def token_pollution(
@@ -63,21 +64,25 @@ def token_pollution(
 
 def class_balance(rows: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
     """Per group and label, the rows, their share of the group's labelled rows and the label's place in sort order."""
-    counts = pin(aggregate(rows, [*keys, label], {"n_rows": "count(*)"})).where(f"{quote(label)} IS NOT NULL")
+    counts = pin(aggregate(rows, [*keys, label], {"n_rows": f"count({quote(label)})"}))
     ranked = attach(number_labels(counts, label, keys), aggregate(counts, keys, {"n": "sum(n_rows)"}), keys, "_group")
     shares = derive(ranked, {"split_share": "n_rows / _group.n", "label_rank": "label_code + 1"})
     return shares.drop("_group", "label_code")
 
 
 def fenced_values(
-    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], exact: bool = True, carried: Sequence[str] = ()
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], rank_error: float = 0.0, carried: Sequence[str] = ()
 ) -> DataFrame:
     """One row per non-null cell: its ``feature`` and ``value``, with the quartiles and outlier fences of its group."""
-    quantiles = exact_quantiles if exact else approximate_quantiles
-    quartiles = Lookup(quantiles(rows, keys, columns, [0.25, 0.5, 0.75]), keys)
-    cell = struct({"value": "{c}", **{f"q{index + 1}": f"_quartiles.{{c}}[{index}]" for index in range(3)}})
-    cells = melt(quartiles.attach(rows, "_quartiles"), [*carried, *keys], each(columns, cell))
-    values = cells.select(*map(quote, [*carried, *keys]), "feature", "value.*").where("value IS NOT NULL")
+    by_column = quantiles(rows, keys, columns, [0.25, 0.5, 0.75], rank_error)
+    quartiles = by_column.selectExpr(*map(quote, keys), f"{array(map(quote, columns))} AS by_column")
+    cells = lengthen(attach(rows, quartiles, keys, "_quartiles"), [*carried, *keys, "_quartiles"], columns)
+    values = cells.where("_value IS NOT NULL").selectExpr(
+        *map(quote, [*carried, *keys]),
+        f"{literal(columns)}[_column] AS feature",
+        "_value AS value",
+        *(f"_quartiles.by_column[_column][{index}] AS q{index + 1}" for index in range(3)),
+    )
     reach = f"{literal(FENCE_RANGES)} * (q3 - q1)"
     return derive(values, {"low_fence": f"q1 - {reach}", "high_fence": f"q3 + {reach}"})
 

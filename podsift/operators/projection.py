@@ -3,6 +3,7 @@
 import json
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from podsift.functions.sql import array, derive, keep, literal, quote
 from podsift.layout import DataError
-from podsift.operators.matrices import reduce_partitions
+from podsift.operators.matrices import in_blocks, map_vectors, reduce_partitions
 
 NO_PROJECTION = -1
 
@@ -126,14 +127,13 @@ class FeatureSpace:
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Replace the feature columns by :attr:`outputs`, and add these once more as the vector ``features``."""
-        rows = self.standardize(rows)
-        if self.axes is not None:
-            components = {name: self._project_on(axis) for name, axis in zip(self.outputs, self.axes)}
-            rows = derive(rows, components).drop(*set(self.features).difference(components))
-        return assemble(rows, self.outputs)
-
-    def _project_on(self, axis: Sequence[float]) -> str:
-        return " + ".join(f"{quote(name)} * {literal(loading)}" for name, loading in zip(self.features, axis))
+        if self.axes is None:
+            return assemble(self.standardize(rows), self.features)
+        means, weights = np.array(self.means), (np.array(self.axes) / self.scales).T
+        project = partial(in_blocks, lambda block: (block - means) @ weights)
+        vectors = assemble(rows, self.features).drop(*self.features)
+        projected = vectors.withColumn("features", map_vectors(project, "features"))
+        return derive(projected, {name: f"features[{index}]" for index, name in enumerate(self.outputs)})
 
 
 def assemble(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

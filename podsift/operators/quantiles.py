@@ -1,116 +1,114 @@
 """Quantiles of groups of any size.
 
-Spark's ``percentile`` holds every distinct value of a group in one buffer. The exact quantiles here take two scans
-instead. The first sketches a narrow bracket that must contain the quantile. The second clamps all values to that
-bracket, which leaves the quantile as it is but only a few distinct values. If even those are too many for one buffer,
-they are ranked across tasks.
+Spark's ``percentile`` holds every distinct value of a group in one buffer, and ``percentile_approx`` sends one task a
+sketch from every partition. Here only groups that were counted and found small are sorted in a buffer. A large group is
+reduced to a histogram, which shows the bins that hold the wanted ranks. Only the values in those bins are looked at
+again, in ever finer bins, until few are left. Every other bin is stood in for by one value with the bin's weight.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from podsift.functions.numeric import clamp
-from podsift.functions.sql import aggregate, array, derive, each, keep, literal, melt, quote, struct
-from podsift.operators.joins import Lookup, attach
-from podsift.operators.ranking import sorted_positions
-from podsift.sources.scratch import pin
+from podsift.functions.sql import aggregate, array, derive, each, keep, lengthen, literal, quote_all, widen
+from podsift.operators.joins import join_on
+from podsift.sources.scratch import pin, stage
 
 BUFFER_SETTING = "spark.podsift.maxQuantileValues"
 DEFAULT_BUFFER_VALUES = 100_000
+APPROXIMATE = 0.001
 
-# A sketch is off by at most 1 / SKETCH_ACCURACY in rank. With more than SMALL_GROUP values, the rest of the margin
-# spans at least four ranks, so the bracket holds both neighbours that a quantile is interpolated from.
-SKETCH_ACCURACY = 2_000
-BRACKET_MARGIN = 0.0025
-SMALL_GROUP = 2_000
-SKETCHES_PER_MERGE = 256
+# The significant bits that the values in one bin share, in each successive histogram. A double has 53.
+_BIN_PRECISIONS = (10, 22, 34, 46)
 
 
-def exact_quantiles(
-    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], probabilities: Sequence[float]
+def quantiles(
+    rows: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    probabilities: Sequence[float],
+    rank_error: float = 0.0,
 ) -> DataFrame:
-    """Per group and column, an array with one linearly interpolated quantile per probability. Nulls are ignored."""
-    rows = keep(rows, *keys, *columns)
-    brackets = Lookup(_brackets(rows, keys, columns, probabilities), keys)
-    bracketed = brackets.attach(rows, "_bracket")
-    clamped = [
-        clamp("{c}", f"_bracket.{{c}}[{2 * index}]", f"_bracket.{{c}}[{2 * index + 1}]")
-        for index in range(len(probabilities))
-    ]
-    limit = int(rows.sparkSession.conf.get(BUFFER_SETTING, str(DEFAULT_BUFFER_VALUES)))
-    if not brackets.facts.where(f"_max_inside > {limit}").isEmpty():
-        return _rank_across_tasks(bracketed, keys, each(columns, array(clamped)), probabilities)
-    quantiles = array(f"percentile({value}, {literal(p)})" for value, p in zip(clamped, probabilities))
-    return aggregate(bracketed, keys, each(columns, quantiles))
-
+    """Per group and column of finite numbers, an array with one linearly interpolated quantile per probability.
 
-def approximate_quantiles(
-    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], probabilities: Sequence[float]
-) -> DataFrame:
-    """Like :func:`exact_quantiles` in a single scan, with a rank error of at most ``1 / SKETCH_ACCURACY``."""
-    return aggregate(rows, keys, each(columns, _sketch(probabilities)))
+    Nulls are ignored. The result is exact unless a ``rank_error``, as a share of the group, allows to stop earlier.
+    """
+    rows = derive(keep(rows, *keys, *columns), each(columns, "double({c})"))
+    limit = int(rows.sparkSession.conf.get(BUFFER_SETTING, str(DEFAULT_BUFFER_VALUES)))
+    sizes = aggregate(rows, keys, {"_is_large": f"count(*) > {limit}"})
+    any_large, all_large = sizes.selectExpr("bool_or(_is_large)", "bool_and(_is_large)").first()
+    if not any_large:
+        return _by_sorting(rows, keys, columns, probabilities)
+    if all_large:
+        return _by_narrowing(rows, keys, columns, probabilities, rank_error, limit)
+    large = pin(keep(sizes.where("_is_large"), *keys))
+    return _by_sorting(join_on(rows, large, keys, "left_anti"), keys, columns, probabilities).unionByName(
+        _by_narrowing(join_on(rows, large, keys, "left_semi"), keys, columns, probabilities, rank_error, limit)
+    )
 
 
-def medians(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], exact: bool = True) -> DataFrame:
+def medians(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], rank_error: float = 0.0) -> DataFrame:
     """Per group, the median of each column; null for a column without values."""
-    quantiles = exact_quantiles if exact else approximate_quantiles
-    return derive(quantiles(rows, keys, columns, [0.5]), each(columns, "{c}[0]"))
-
-
-def _sketch(probabilities: Sequence[float]) -> str:
-    return f"percentile_approx(double({{c}}), {literal(probabilities)}, {SKETCH_ACCURACY})"
+    return derive(quantiles(rows, keys, columns, [0.5], rank_error), each(columns, "{c}[0]"))
 
 
-def _brackets(
+def _by_sorting(
     rows: DataFrame, keys: Sequence[str], columns: Sequence[str], probabilities: Sequence[float]
 ) -> DataFrame:
-    """Per group and column, a lower and an upper edge for each probability; null where the group needs none.
-
-    Sketches are merged per slice of the input, so that no task receives one from every partition. A quantile of the
-    whole group lies between the lowest and the highest of that quantile over the slices.
-    """
-    edges = [edge for p in probabilities for edge in (max(p - BRACKET_MARGIN, 0.0), min(p + BRACKET_MARGIN, 1.0))]
-    slices = aggregate(
-        derive(rows, {"_slice": f"spark_partition_id() DIV {SKETCHES_PER_MERGE}"}),
-        [*keys, "_slice"],
-        {"_n_rows": "count(*)", **each(columns, struct({"n": "count({c})", "edges": _sketch(edges)}))},
-    )
-    widest = array(f"{'max' if index % 2 else 'min'}({{c}}.edges[{index}])" for index in range(len(edges)))
-    share_inside = literal(2 * (BRACKET_MARGIN + 1 / SKETCH_ACCURACY))
-    return aggregate(
-        slices,
-        keys,
-        {
-            "_max_inside": f"sum(_n_rows) * IF(count(*) = 1, {share_inside}, 1D)",
-            **each(columns, f"IF(sum({{c}}.n) > {SMALL_GROUP}, {widest}, NULL)"),
-        },
-    )
-
-
-def _rank_across_tasks(
-    rows: DataFrame, keys: Sequence[str], clamped: dict[str, str], probabilities: Sequence[float]
+    ordered = aggregate(rows, keys, each(columns, "sort_array(collect_list({c}))"))
+    ranks = array(f"{literal(p)} * (size({{c}}) - 1)" for p in probabilities)
+    low, high, part = "get({c}, int(floor(rank)))", "get({c}, int(ceil(rank)))", "(rank - floor(rank))"
+    between = f"IF({low} = {high}, {low}, (1 - {part}) * {low} + {part} * {high})"
+    return derive(ordered, each(columns, f"transform({ranks}, rank -> {between})"))
+
+
+def _by_narrowing(
+    rows: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    probabilities: Sequence[float],
+    rank_error: float,
+    limit: int,
 ) -> DataFrame:
-    """Count each distinct clamped value, sum the counts in value order, and pick the two values around each rank."""
-    target = [*keys, "_column", "_which"]
-    cells = melt(rows, keys, clamped, "_column").select(
-        *map(quote, keys), "_column", F.posexplode("value").alias("_which", "_value")
-    )
-    counts = pin(aggregate(cells.where("_value IS NOT NULL"), [*target, "_value"], {"_n": "count(*)"}))
-    ranks = aggregate(counts, target, {"rank": f"{literal(probabilities)}[_which] * (sum(_n) - 1)"})
-    placed = attach(sorted_positions(counts, target, ["_value"], "_n"), ranks, target, "_wanted")
-    neighbours = aggregate(
-        placed.where("position <= ceil(_wanted.rank) AND position + _n > floor(_wanted.rank)"),
-        target,
-        {"_low": "min(_value)", "_high": "max(_value)", "_part": "max(_wanted.rank - floor(_wanted.rank))"},
-    )
-    quantiles = derive(neighbours, {"_quantile": "IF(_low = _high, _low, (1 - _part) * _low + _part * _high)"})
-    by_column = {
-        name: array(
-            f"max(_quantile) FILTER (WHERE _column = {literal(name)} AND _which = {index})"
-            for index in range(len(probabilities))
-        )
-        for name in clamped
+    series = [*keys, "_column"]
+    values = derive(lengthen(rows, keys, columns), {"_weight": "1L"})
+    settled = []
+    for level, precision in enumerate(_BIN_PRECISIONS):
+        binned = derive(stage(values) if level and not rank_error else values, {"_bin": _rounded("_value", precision)})
+        content = {"_value": "min(_value)", "_weight": "sum(_weight)", "_n_rows": "count(*)"}
+        bins = aggregate(binned, [*series, "_bin"], content | {"_is_mixed": "min(_value) < max(_value)"})
+        bins = pin(_mark_open(reduce(DataFrame.unionByName, settled, bins), series, probabilities, rank_error))
+        settled = [derive(bins.where("NOT _is_open").drop("_is_open"), {"_is_mixed": "false"})]
+        fullest = bins.where("_is_open").selectExpr("max(_n_rows)").first()[0]
+        if fullest is None:
+            values = values.limit(0)
+            break
+        wanted = join_on(binned, keep(bins.where("_is_open"), *series, "_bin"), [*series, "_bin"], "left_semi")
+        values = aggregate(wanted, [*series, "_value"], {"_weight": "sum(_weight)"})
+        if fullest <= limit:
+            break
+    weighted = keep(settled[0], *values.columns).union(values)
+    found = aggregate(weighted, series, {"_value": f"percentile(_value, {literal(probabilities)}, _weight)"})
+    return widen(found, keys, columns)
+
+
+def _mark_open(bins: DataFrame, series: Sequence[str], probabilities: Sequence[float], rank_error: float) -> DataFrame:
+    """Add ``_is_open``: whether a bin of unequal values holds a wanted rank and is too heavy to be stood in for."""
+    counted = "sum(IF(_value IS NULL, 0, _weight))"
+    places = {
+        "_end": f"{counted} OVER (PARTITION BY {quote_all(series)} ORDER BY _value)",
+        "_total": f"{counted} OVER (PARTITION BY {quote_all(series)})",
     }
-    return aggregate(quantiles, keys, by_column)
+    ranks = [f"{literal(p)} * (_total - 1)" for p in probabilities]
+    holds_rank = " OR ".join(f"(floor({rank}) < _end AND ceil({rank}) >= _end - _weight)" for rank in ranks)
+    is_open = f"coalesce(_is_mixed, false) AND _weight > {literal(rank_error)} * _total AND ({holds_rank})"
+    return derive(derive(bins, places), {"_is_open": is_open}).drop(*places)
+
+
+def _rounded(value: str, precision: int) -> str:
+    """The value rounded to so many significant bits by Veltkamp's splitting, which keeps the order of values."""
+    bounded = clamp(value, "-1e290D", "1e290D")
+    scaled = f"{bounded} * {literal(2.0 ** (53 - precision) + 1)}"
+    return f"{scaled} - ({scaled} - {bounded})"

@@ -10,15 +10,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from podsift.functions.draws import uniform
-from podsift.functions.sql import aggregate, derive, quote
+from podsift.functions.sql import aggregate, derive, quote, quote_all
 from podsift.operators.joins import attach
 from podsift.sources.scratch import pin
 
 
-def sorted_positions(rows: DataFrame, keys: Sequence[str], order: Sequence[str], weight: str = "1L") -> DataFrame:
-    """Add ``position``: the summed weight of the rows that sort before this one in its group."""
+def sorted_positions(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``position``: the number of rows that sort before this one in its group."""
     ranges = rows.repartitionByRange(*map(quote, [*keys, *order])).withColumn("_bucket", F.spark_partition_id())
-    return _positions(pin(ranges), keys, order, weight)
+    return _positions(pin(ranges), keys, order)
 
 
 def shuffled_positions(rows: DataFrame, keys: Sequence[str], row_id: str, seed: int) -> DataFrame:
@@ -26,7 +26,7 @@ def shuffled_positions(rows: DataFrame, keys: Sequence[str], row_id: str, seed:
     sized = attach(rows, aggregate(rows, keys, {"n_rows": "count(*)"}), keys, "_group")
     drawn = derive(sized, {"_draw": uniform(seed, *map(quote, [*keys, row_id]))})
     bucketed = derive(drawn, {"_bucket": "floor(_draw * sqrt(_group.n_rows))"}).drop("_group")
-    return _positions(bucketed, keys, ["_draw", row_id], "1L").drop("_draw")
+    return _positions(bucketed, keys, ["_draw", row_id]).drop("_draw")
 
 
 def assign_batches(rows: DataFrame, keys: Sequence[str], row_id: str, batch_size: int, seed: int) -> DataFrame:
@@ -40,14 +40,10 @@ def sample_rows(rows: DataFrame, row_id: str, size: int, seed: int) -> DataFrame
     return rows.orderBy(F.expr(uniform(seed, "'sample'", quote(row_id))), quote(row_id)).limit(size)
 
 
-def _positions(rows: DataFrame, keys: Sequence[str], order: Sequence[str], weight: str) -> DataFrame:
+def _positions(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     bucket = [*keys, "_bucket"]
-    totals = aggregate(rows, bucket, {"total": f"sum({weight})"})
-    starts = totals.withColumn("start", _sum_before("total", keys, ["_bucket"])).drop("total")
-    placed = attach(rows.withColumn("position", _sum_before(weight, bucket, order)), starts, bucket, "_before")
-    return derive(placed, {"position": "position + _before.start"}).drop("_bucket", "_before")
-
-
-def _sum_before(weight: str, keys: Sequence[str], order: Sequence[str]):
-    earlier = Window.partitionBy(*map(quote, keys)).orderBy(*map(quote, order))
-    return F.coalesce(F.sum(F.expr(weight)).over(earlier.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    sizes = aggregate(rows, bucket, {"size": "count(*)"})
+    ends = sizes.withColumn("end", F.sum("size").over(Window.partitionBy(*map(quote, keys)).orderBy("_bucket")))
+    within = f"row_number() OVER (PARTITION BY {quote_all(bucket)} ORDER BY {quote_all(order)}) - 1"
+    placed = attach(derive(rows, {"position": within}), ends, bucket, "_span")
+    return derive(placed, {"position": "_span.end - _span.size + position"}).drop("_bucket", "_span")

@@ -103,14 +103,16 @@ def with_sections(entries: DataFrame) -> DataFrame:
         "entry": f"from_json(entry_json, {literal(ENTRY_TYPE)})",
         "as_written": f"from_json({quote_numbers('entry_json')}, {literal(_AS_WRITTEN_TYPE)})",
     }
-    pairs = "transform(map_entries(as_written.best_params), pair -> concat(pair.key, '=', coalesce(pair.value, 'None')))"
+    pair = "concat(param.key, '=', coalesce(param.value, 'None'))"
+    pairs = f"transform(map_entries(as_written.best_params), param -> {pair})"
     return flatten_sections(derive(derive(entries, parsed), {"params": f"nullif(array_join({pairs}, ', '), '')"}))
 
 
 def flatten_sections(rows: DataFrame) -> DataFrame:
     """Add a column for each value in those flat sections that the type of ``entry`` has."""
     present = [section for section in SECTIONS if section in rows.schema["entry"].dataType.names]
-    return derive(rows, {name: f"entry.{part}.{quote(key)}" for part in present for key, name in SECTIONS[part].items()})
+    paths = {name: f"entry.{part}.{quote(key)}" for part in present for key, name in SECTIONS[part].items()}
+    return derive(rows, paths)
 
 
 def describe_store(entries: DataFrame) -> DataFrame:
@@ -127,7 +129,8 @@ def evaluation_entries(predictions: DataFrame, keys: Sequence[str], n_classes: i
 
     test = predictions.where(IS_TEST)
     sections = section(metrics.classification_metrics(test, keys, n_classes), "metrics")
-    sections = null_safe_join(sections, section(metrics.overfitting_gap(predictions, keys), "overfitting"), keys, "left")
+    overfitting = section(metrics.overfitting_gap(predictions, keys), "overfitting")
+    sections = null_safe_join(sections, overfitting, keys, "left")
     sections = null_safe_join(sections, metrics.confusion_counts(test, keys, n_classes), keys, "left")
     return keep(derive(sections, {"entry": "struct(metrics, overfitting, matrix AS confusion_matrix)"}), *keys, "entry")
 
@@ -188,7 +191,7 @@ def noise_curve_summary(entries: DataFrame) -> DataFrame:
     """Per model, noised split, kind and intensity: the accuracies over all entries, and their drop from clean."""
     sections = {"test": "entry.robustness_gradients", "train": "entry.train_noise"}
     curves = melt(with_sections(entries), ["model_name", "test_accuracy"], sections, "noised_split")
-    points = _curve_points(curves, "value").select("*", "point.*").where("intensity IS NOT NULL AND accuracy IS NOT NULL")
+    points = _curve_points(curves, "value").select("*", "point.*").dropna(subset=["intensity", "accuracy"])
     summary = {
         "n_points": "count(*)",
         "mean_accuracy": "avg(accuracy)",
@@ -242,6 +245,7 @@ def _curve_points(rows: DataFrame, curves: str) -> DataFrame:
 
 
 def _curve_text(kind: str) -> str:
-    item = "IF(point.accuracy IS NULL, NULL, concat(format_string('%.4f', double(point.accuracy)), '(', point.intensity, ')'))"
+    shown = "concat(format_string('%.4f', double(point.accuracy)), '(', point.intensity, ')')"
+    item = f"nvl2(point.accuracy, {shown}, NULL)"
     items = f"transform(try_element_at(as_written.train_noise, {literal(kind)}), point -> {item})"
     return f"nullif(array_join({items}, ' / '), '')"

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from podsift.functions.numeric import clamp
-from podsift.functions.sql import aggregate, each, literal, struct
+from podsift.functions.sql import aggregate_each, literal, struct
 from podsift.operators.joins import Lookup
 
 # Sums are inexact, so the mean of a constant column may miss its value. The extremes tell constancy exactly.
@@ -16,7 +16,7 @@ def fit_clip_bounds(rows: DataFrame, columns: Sequence[str], keys: Sequence[str]
     """Per column, ``low`` and ``high`` at so many sample deviations around the mean; null if it does not vary."""
     reach = f"{literal(sigmas)} * stddev_samp({{c}})"
     bounds = struct({"low": f"avg({{c}}) - {reach}", "high": f"avg({{c}}) + {reach}"})
-    return Lookup(aggregate(rows, keys, each(columns, f"IF({_VARIES}, {bounds}, NULL)")), keys)
+    return Lookup(aggregate_each(rows, keys, columns, f"IF({_VARIES}, {bounds}, NULL)"), keys)
 
 
 def clip(rows: DataFrame, bounds: Lookup) -> DataFrame:
@@ -34,7 +34,7 @@ def fit_scaling(rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = (
     scaling = struct(
         {"mean": f"IF({_VARIES}, avg({{c}}), min({{c}}))", "scale": f"IF({_VARIES}, stddev_pop({{c}}), 1D)"}
     )
-    return Lookup(aggregate(rows, keys, each(columns, scaling)), keys)
+    return Lookup(aggregate_each(rows, keys, columns, scaling), keys)
 
 
 def standardize(rows: DataFrame, scaling: Lookup) -> DataFrame:

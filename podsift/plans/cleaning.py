@@ -8,11 +8,25 @@ from podsift.functions.text import display_label
 from podsift.layout import IS_TRAIN, SPLIT
 from podsift.operators import cleaning, scaling
 from podsift.operators.preparation import TrainStatistics
+from podsift.operators.quantiles import APPROXIMATE
 from podsift.plans.inputs import cleaned_samples, raw_samples
 from podsift.session import run_concurrently
 from podsift.sources.outputs import Output
 from podsift.sources.tables import read_table
 
+__all__ = [
+    "approx_impute_median",
+    "clean_samples",
+    "clean_with_train_statistics",
+    "clip_sigma",
+    "impute_median",
+    "impute_median_by_lot",
+    "normalize_labels",
+    "parse_numeric",
+    "repair_audit",
+    "repair_features",
+]
+
 
 def clean_samples(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Repair labels, parse polluted numbers, rebuild gaps from geometry and fill the rest with split medians."""
@@ -39,7 +53,11 @@ def parse_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fix negative areas and rebuild missing solidity and perimeter from each row's own geometry."""
-    damage = {"was_negative": "coalesce(area < 0, false)", "no_solidity": "solidity IS NULL", "no_perimeter": "perimeter IS NULL"}
+    damage = {
+        "was_negative": "coalesce(area < 0, false)",
+        "no_solidity": "solidity IS NULL",
+        "no_perimeter": "perimeter IS NULL",
+    }
     parsed = derive(cleaning.parse_numeric(raw_samples(spark, data_dir), FEATURES), damage)
     return cleaning.repair_rows(parsed, BEANS).selectExpr(
         "sample_id",
@@ -52,19 +70,20 @@ def repair_features(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def impute_median(spark: SparkSession, data_dir: str, out_dir: str | None = None, exact: bool = True) -> DataFrame:
+def impute_median(spark: SparkSession, data_dir: str, out_dir: str | None = None, rank_error: float = 0.0) -> DataFrame:
     """Write the samples with their gaps filled, and list each split's fill values and gap counts."""
     repaired = cleaning.repair_rows(raw_samples(spark, data_dir), BEANS)
-    fill_values = cleaning.fit_medians(repaired, FEATURES, [SPLIT], exact)
+    fill_values = cleaning.fit_medians(repaired, FEATURES, [SPLIT], rank_error)
     Output(spark, out_dir).write("filled_samples", cleaning.fill_gaps(repaired, fill_values), [SPLIT])
     counts = aggregate(repaired, [SPLIT], {"n_rows": "count(*)", **each(FEATURES, "count({c})")})
     summary = struct({"n_present": "{c}", "n_gaps": "n_rows - {c}", "fill_value": "median.{c}"})
-    return melt(fill_values.attach(counts, "median"), [SPLIT], each(FEATURES, summary)).select(SPLIT, "feature", "value.*")
+    cells = melt(fill_values.attach(counts, "median"), [SPLIT], each(FEATURES, summary))
+    return cells.select(SPLIT, "feature", "value.*")
 
 
 def approx_impute_median(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fill gaps with sketched medians, which saves the second scan that exact ones need."""
-    return impute_median(spark, data_dir, out_dir, exact=False)
+    """Fill gaps with medians that may be off by a thousandth in rank, which histograms alone can give."""
+    return impute_median(spark, data_dir, out_dir, APPROXIMATE)
 
 
 def impute_median_by_lot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -76,23 +95,22 @@ def impute_median_by_lot(spark: SparkSession, data_dir: str, out_dir: str | None
         lambda: cleaning.fit_medians(repaired, FEATURES, [SPLIT]),
     )
     offered = by_split.attach(by_lot.attach(repaired, "lot"), "split")
-    filled = derive(offered, each(FEATURES, "coalesce({c}, lot.{c}, split.{c})")).drop("lot", "split")
-    Output(spark, out_dir).write("lot_filled_samples", filled, [SPLIT])
-    cell = struct({"own": "{c}", "lot": "lot.{c}", "split": "split.{c}"})
-    incomplete = offered.where(f"{count_columns(FEATURES, '{c} IS NULL')} > 0")
-    return melt(incomplete, ["sample_id"], each(FEATURES, cell)).where("value.own IS NULL").selectExpr(
-        "sample_id",
-        "feature",
-        "coalesce(value.lot, value.split) AS fill_value",
-        "nvl2(value.lot, 'lot', nvl2(value.split, 'split', 'none')) AS fill_source",
-    )
+    fills = each(FEATURES, "coalesce({c}, lot.{c}, split.{c})")
+    sources = each(FEATURES, "nvl2({c}, NULL, nvl2(lot.{c}, 'lot', nvl2(split.{c}, 'split', 'none')))")
+    filled = derive(offered, {**fills, "fill_source": struct(sources)}).drop("lot", "split")
+    written = Output(spark, out_dir).write("lot_filled_samples", filled, [SPLIT])
+    cell = struct({"fill_value": "{c}", "fill_source": "fill_source.{c}"})
+    incomplete = written.where(f"{count_columns(FEATURES, 'fill_source.{c} IS NOT NULL')} > 0")
+    cells = melt(incomplete, ["sample_id"], each(FEATURES, cell)).select("sample_id", "feature", "value.*")
+    return cells.where("fill_source IS NOT NULL")
 
 
 def clip_sigma(spark: SparkSession, data_dir: str) -> DataFrame:
     """Limit the cleaned features to three deviations around their split's mean, and count the changes per row."""
     cleaned = derive(cleaned_samples(spark, data_dir), {"before": struct(each(FEATURES, "{c}"))})
     clipped = scaling.clip_sigma(cleaned, FEATURES, [SPLIT])
-    return clipped.selectExpr("sample_id", SPLIT, *FEATURES, f"{count_columns(FEATURES, '{c} != before.{c}')} AS n_clipped")
+    n_clipped = count_columns(FEATURES, "{c} != before.{c}")
+    return clipped.selectExpr("sample_id", SPLIT, *FEATURES, f"{n_clipped} AS n_clipped")
 
 
 def clean_with_train_statistics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

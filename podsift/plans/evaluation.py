@@ -10,6 +10,16 @@ from podsift.operators import metrics
 from podsift.sources.outputs import Output
 from podsift.sources.tables import read_table
 
+__all__ = [
+    "classification_metrics",
+    "confusion_matrix",
+    "cross_entropy_loss",
+    "overfitting_gap",
+    "per_class_metrics",
+    "predict_with_rejection",
+    "rejection_threshold_sweep",
+]
+
 N_CLASSES = len(VARIETIES)
 MODEL = ("eval_id", "model_name")
 HAS_SCORES = are_usable("scores", N_CLASSES)

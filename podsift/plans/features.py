@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from podsift.beans import BEANS, FEATURES
 from podsift.functions.sql import derive, each, keep
 from podsift.layout import DEFAULT_SEED, IS_HOLDOUT, IS_TRAIN, SPLIT, SPLITS, Layout
-from podsift.operators import hygiene, labels, preparation, ranking, scaling
+from podsift.operators import hygiene, labels, preparation, ranking
 from podsift.operators.cleaning import clean_table, normalize_labels
 from podsift.operators.preparation import DEFAULT_COMPONENTS
 from podsift.operators.profiling import loading_table
@@ -16,6 +16,18 @@ from podsift.sources.outputs import Output
 from podsift.sources.scratch import stage
 from podsift.sources.tables import read_table
 
+__all__ = [
+    "assemble_features",
+    "assign_batches",
+    "encode_labels",
+    "pca_loadings",
+    "pca_wide_vectors",
+    "prepare_features",
+    "prepare_generic_table",
+    "prepare_unlabelled_scans",
+    "standardize",
+]
+
 EMBEDDING_WIDTH = 64
 LINE_ITEMS = Layout(("l_quantity", "l_extendedprice", "l_discount", "l_tax"), label="l_returnflag")
 

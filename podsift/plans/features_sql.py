@@ -3,7 +3,18 @@
 from collections.abc import Sequence
 
 from podsift.beans import FEATURES
-from podsift.plans.cleaning_sql import CLEANED, COLUMNS, LABEL, LABELLED, SCANS, clipped, filled, finite, listed, repaired
+from podsift.plans.cleaning_sql import (
+    CLEANED,
+    COLUMNS,
+    LABEL,
+    LABELLED,
+    SCANS,
+    clipped,
+    filled,
+    finite,
+    listed,
+    repaired,
+)
 from podsift.plans.curation_sql import JUDGED
 
 

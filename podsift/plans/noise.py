@@ -9,6 +9,8 @@ from podsift.operators.noise import Noise, noised_cells
 from podsift.operators.preparation import prepare
 from podsift.plans.inputs import raw_samples
 
+__all__ = ["dropout_noise", "gaussian_noise", "salt_pepper_noise"]
+
 
 def gaussian_noise(spark: SparkSession, data_dir: str, intensity: float = 0.1, seed: int = DEFAULT_SEED) -> DataFrame:
     """Add independent normal noise to every prepared value, as a drifting sensor would."""

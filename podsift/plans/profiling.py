@@ -1,5 +1,6 @@
 """Jobs that describe the dirt in the raw measurements and the distributions of the cleaned ones."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,11 +14,32 @@ from podsift.operators.cleaning import clean_table, normalize_labels, parse_nume
 from podsift.operators.density import density_curves
 from podsift.operators.joins import null_safe_join
 from podsift.operators.projection import NO_PROJECTION, FeatureSpace, Moments
+from podsift.operators.quantiles import APPROXIMATE
+from podsift.plans.deliveries import as_samples, open_splits
 from podsift.plans.inputs import cleaned_samples, cleaned_train, distinct_scans, raw_samples
 from podsift.session import map_concurrently
 from podsift.sources.outputs import Output
 from podsift.sources.scratch import stage
 
+__all__ = [
+    "approx_box_stats",
+    "approx_iqr_outliers",
+    "approx_kde_by_split",
+    "box_stats_by_class",
+    "class_balance",
+    "correlation_matrix",
+    "distinct_labels",
+    "explained_variance",
+    "iqr_outliers",
+    "kde_by_split",
+    "lot_quality_profile",
+    "missing_counts",
+    "pca_2d",
+    "profile_report",
+    "sample_rows",
+    "token_pollution",
+]
+
 DENSITY_FEATURES = ("area", "perimeter", "roundness", "solidity")
 BOX_FEATURES = ("area", "roundness", "solidity", "aspect_ratio")
 UNIT_SUFFIX = "cm"
@@ -45,9 +67,9 @@ def iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count outliers per scanner and feature against sketched quartiles, to spot faulty cameras."""
+    """Count outliers per scanner and feature against approximate quartiles, to spot faulty cameras."""
     scans = stage(parse_numeric(distinct_scans(spark, data_dir, "scanner"), FEATURES).drop("scan_id"))
-    fenced = profiling.fenced_values(scans, ["scanner"], FEATURES, exact=False)
+    fenced = profiling.fenced_values(scans, ["scanner"], FEATURES, APPROXIMATE)
     return profiling.outlier_counts(fenced, ["scanner"]).drop("q2")
 
 
@@ -80,10 +102,10 @@ def box_stats_by_class(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def approx_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give box-plot statistics of all features per split and class, from sketched quartiles and without filling."""
+    """Give box-plot statistics of all features per split and class, from approximate quartiles and without filling."""
     labelled = repair_rows(raw_samples(spark, data_dir), BEANS).where("class_label IS NOT NULL")
     keys = [SPLIT, "class_label"]
-    return profiling.box_statistics(profiling.fenced_values(labelled, keys, FEATURES, exact=False), keys)
+    return profiling.box_statistics(profiling.fenced_values(labelled, keys, FEATURES, APPROXIMATE), keys)
 
 
 def pca_2d(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,9 +142,15 @@ def lot_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.selectExpr("lot_id", *dirt, "q2 AS median_area", "coalesce(n_outliers, 0) AS n_area_outliers")
 
 
-def profile_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write every profiling table of the samples, and return their key figures."""
-    return profile_splits(raw_samples(spark, data_dir), Output(spark, out_dir))
+def profile_report(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, csv_files: Sequence[str] = ()
+) -> DataFrame:
+    """Write every profiling table of the raw splits, and return their key figures.
+
+    The splits are the samples, or the three ``csv_files`` for train, val and test, with all sixteen features.
+    """
+    raw = as_samples(open_splits(spark, csv_files).raw_rows()) if csv_files else raw_samples(spark, data_dir)
+    return profile_splits(raw, Output(spark, out_dir))
 
 
 def profile_splits(raw: DataFrame, output: Output) -> DataFrame:

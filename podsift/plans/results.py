@@ -14,6 +14,16 @@ from podsift.sources.result_store import ResultStore
 from podsift.sources.scratch import stage
 from podsift.sources.tables import read_table
 
+__all__ = [
+    "compare_models",
+    "early_stopping_review",
+    "noise_curve_summary",
+    "read_results",
+    "results_chart_data",
+    "upsert_results",
+    "write_results",
+]
+
 REVIEWED_PATIENCES = (5, 10, 12)
 
 

@@ -16,7 +16,8 @@ WITH runs AS MATERIALIZED (
     WHERE json_valid(json_text) AND regexp_matches(json_text, '^\\s*[{{]')),
 entries AS (
     SELECT *, {_VALUES}
-    FROM (SELECT *, json_text -> model_name AS entry FROM (SELECT *, unnest(json_keys(json_text)) AS model_name FROM runs))),
+    FROM (SELECT *, json_text -> model_name AS entry
+        FROM (SELECT *, unnest(json_keys(json_text)) AS model_name FROM runs))),
 changes AS (FROM entries WHERE run_mode IN ('all', model_name)),
 replacements AS (
     SELECT study_id, finished_at, run_id, model_name FROM changes

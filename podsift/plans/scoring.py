@@ -14,7 +14,10 @@ from podsift.session import run_concurrently, small_frame
 from podsift.sources.outputs import Output
 from podsift.sources.scratch import stage
 
+__all__ = ["lot_class_mix", "saved_network_robustness", "score_scans", "scoring_throughput"]
+
 IS_REJECTED = f"prediction = {REJECTED}"
+VERDICT = ("confidence", "unfiltered_prediction", "prediction", "predicted_label")
 
 
 def score_scans(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -22,9 +25,8 @@ def score_scans(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     scans = distinct_scans(spark, data_dir, "lot_id")
     scored, output = stage(sort_scans(scans, saved_network(spark, data_dir))), Output(spark, out_dir)
     probabilities = [f"probabilities[{code}] AS p{code}" for code in range(len(VARIETIES))]
-    verdict = ["confidence", "unfiltered_prediction", "prediction", "predicted_label"]
-    tables = {"scan_scores": scored.selectExpr("scan_id", *probabilities, *verdict), "review_queue": review_queue(scored)}
-    return output.write_all(tables)["scan_scores"]
+    scores = scored.selectExpr("scan_id", *probabilities, *VERDICT)
+    return output.write_all({"scan_scores": scores, "review_queue": review_queue(scored)})["scan_scores"]
 
 
 def lot_class_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,5 +78,4 @@ def sort_scans(scans: DataFrame, network: SavedNetwork) -> DataFrame:
 
 def review_queue(sorted_scans: DataFrame) -> DataFrame:
     """The rejected rows of :func:`sort_scans`, with the network's best guess and the raw features."""
-    verdict = ["confidence", "unfiltered_prediction", "prediction", "predicted_label"]
-    return sorted_scans.where(IS_REJECTED).select("scan_id", "lot_id", *verdict, "raw.*")
+    return sorted_scans.where(IS_REJECTED).select("scan_id", "lot_id", *VERDICT, "raw.*")

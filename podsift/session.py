@@ -11,15 +11,28 @@ from pyspark.sql.types import StructType
 
 MAX_CONCURRENT_JOBS = 6
 
+SESSION_DEFAULTS = {
+    # The JVM never compiles longer methods, and the fused code for sixteen repaired columns easily gets longer.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A repeated row may come arbitrarily late, so streams never forget an id. That state belongs on disk.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
 
 def build_session(app_name: str = "podsift") -> SparkSession:
     """A session for the command line. The master, memory and checkpoint folder come from ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.ui.enabled", "false")
-        .getOrCreate()
-    )
+    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    return apply_defaults(builder.config("spark.sql.session.timeZone", "UTC").getOrCreate())
+
+
+def apply_defaults(spark: SparkSession) -> SparkSession:
+    """Give the session those of ``SESSION_DEFAULTS`` that its owner left unset. No result depends on them."""
+    for setting, value in SESSION_DEFAULTS.items():
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, value)
+    return spark
 
 
 def map_concurrently(spark: SparkSession, job: Callable, items: Iterable) -> list:
@@ -37,8 +50,8 @@ def run_concurrently(spark: SparkSession, *jobs: Callable) -> list:
     return map_concurrently(spark, lambda job: job(), jobs)
 
 
-def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A DataFrame of a few Python rows, such as fitted parameters. Going through Arrow needs no Python worker."""
-    struct = StructType.fromDDL(schema)
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
     table = pa.Table.from_pylist([dict(zip(struct.names, row, strict=True)) for row in rows], to_arrow_schema(struct))
     return spark.createDataFrame(table, struct)

@@ -6,6 +6,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from podsift.session import small_frame
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _setup = threading.Lock()
@@ -34,6 +36,14 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def hold(rows: DataFrame, expected_at_most: int) -> DataFrame:
+    """Compute rows that are usually very few and hold them in the application. If there are more, pin them."""
+    head = rows.take(expected_at_most + 1)
+    if len(head) > expected_at_most:
+        return pin(rows)
+    return small_frame(rows.sparkSession, (row.asDict(recursive=True).values() for row in head), rows.schema)
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Compute the rows now and keep them as Parquet: for large results that later steps filter or prune."""
     spark = rows.sparkSession

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from podsift.session import apply_defaults
+
 _RAW_FEATURES = """
     area bigint, perimeter double, major_axis_length double, minor_axis_length double, aspect_ratio double,
     eccentricity double, convex_area bigint, equiv_diameter double, extent double, solidity string, roundness double,
@@ -32,11 +34,11 @@ MAX_BYTES_PER_BATCH = 64 * 2**30
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """All rows of an input table."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return apply_defaults(spark).read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The rows of an input table as its files arrive, in micro-batches of bounded size."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
+    reader = apply_defaults(spark).readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
     # A file stream refuses the plain path of a single file, but takes a pattern that matches either form.
     return reader.parquet(f"{data_dir}/{{{name}}}.parquet")

@@ -11,6 +11,8 @@ from podsift.sources.result_store import ResultStore
 from podsift.sources.tables import stream_table
 from podsift.streaming.runner import finish, start
 
+__all__ = ["stream_classification_metrics", "stream_upsert_results"]
+
 
 def stream_classification_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep every evaluation's metrics current from running counts, and quarantine the rows that cannot be graded."""

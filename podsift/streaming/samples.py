@@ -13,6 +13,8 @@ from podsift.sources.scratch import stage
 from podsift.sources.tables import stream_table
 from podsift.streaming.runner import finish, start
 
+__all__ = ["stream_curate_samples"]
+
 
 def stream_curate_samples(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep a table free of train duplicates and leaked holdout rows, in whatever order the samples arrive.

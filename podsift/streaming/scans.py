@@ -13,6 +13,8 @@ from podsift.sources.outputs import Output
 from podsift.sources.tables import stream_table
 from podsift.streaming.runner import finish, maintain, start
 
+__all__ = ["stream_clean_scans", "stream_feature_profile", "stream_hourly_rejections", "stream_score_scans"]
+
 _MICROS_PER_HOUR = 3_600_000_000
 
 
