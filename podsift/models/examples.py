@@ -1,7 +1,7 @@
 """Prepared rows as classifiers see them, and their division into shards for training."""
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from typing import NamedTuple
@@ -80,20 +80,18 @@ class Examples:
     n_test: int
 
     @classmethod
-    def of(cls, rows: DataFrame, row_id: str, classes: list[str]) -> "Examples":
-        """Store rows that have those columns. ``classes`` names the label codes."""
+    def of(cls, rows: DataFrame, row_id: str, classes: Sequence[str], n_inputs: int) -> "Examples":
+        """Store rows that have those columns. ``classes`` names the label codes; ``n_inputs`` is the vectors' width."""
         rows = stage(keep(rows, row_id, SPLIT, "label_code", "features"))
         splits = {"n_train": IS_TRAIN, "n_val": IS_VAL, "n_test": IS_TEST}
         counts = {name: f"count(label_code) FILTER (WHERE {split})" for name, split in splits.items()}
-        sizes = aggregate(rows, [], counts).first()
-        if not sizes.n_train:
-            raise DataError("there are no labelled train rows")
-        return cls(rows, row_id, classes, len(rows.first().features), *sizes)
+        return cls(rows, row_id, list(classes), n_inputs, *aggregate(rows, [], counts).first())
 
     @classmethod
     def from_prepared(cls, prepared: Prepared) -> "Examples":
         """Store the model-ready rows of a preparation."""
-        return cls.of(prepared.rows(), prepared.layout.row_id, class_names(prepared.codes, prepared.layout.label))
+        classes = class_names(prepared.codes, prepared.layout.label)
+        return cls.of(prepared.rows(), prepared.layout.row_id, classes, len(prepared.space.outputs))
 
     @property
     def spark(self) -> SparkSession:
@@ -112,6 +110,8 @@ class Examples:
         The shards depend on the rows alone, not on the cluster, so that a seed gives the same model anywhere. Their
         number and size grow together until the size reaches its bound.
         """
+        if not self.n_train:
+            raise DataError("there are no labelled train rows")
         n_rows = self.n_train + self.n_val
         n_shards = max(2, math.isqrt(self.n_train // 1_000), math.ceil(n_rows / MAX_SHARD_ROWS))
         keyed = self.labelled("train", "val").selectExpr(

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 
 from podsift.functions.sql import aggregate, derive, keep, quote
 from podsift.layout import IS_HOLDOUT, IS_TRAIN, SPLIT, Layout
-from podsift.operators.joins import attach, join_on
-from podsift.session import map_concurrently
+from podsift.operators.joins import Lookup, join_on
+from podsift.session import map_concurrently, run_concurrently
 from podsift.sources.scratch import stage
 
 
@@ -35,13 +35,17 @@ def count_duplicates(rows: DataFrame, layout: Layout, keys: Sequence[str] = (SPL
 
 def find_leakage(rows: DataFrame, layout: Layout) -> DataFrame:
     """The holdout rows whose features occur in train, with ``first_train_id`` and ``n_train_matches``."""
-    matched = _with_train_matches(rows.where(IS_HOLDOUT), rows.where(IS_TRAIN), layout.features, layout.row_id)
-    return matched.where("first_train_id IS NOT NULL")
+    holdout, matches = run_concurrently(
+        rows.sparkSession,
+        lambda: stage(rows.where(IS_HOLDOUT)),
+        lambda: _equal_rows(rows.where(IS_TRAIN), layout.features, layout.row_id),
+    )
+    return _with_matches(holdout, matches).where("first_train_id IS NOT NULL")
 
 
-def remove_leakage(holdout: DataFrame, stored_train: DataFrame, layout: Layout) -> DataFrame:
+def remove_leakage(stored_holdout: DataFrame, stored_train: DataFrame, layout: Layout) -> DataFrame:
     """The holdout rows whose features are not in train, whatever the labels. Repeats among them stay."""
-    return join_on(holdout, keep(stored_train, *layout.features), layout.features, "left_anti")
+    return join_on(stored_holdout, keep(stored_train, *layout.features), layout.features, "left_anti")
 
 
 def curate(rows: DataFrame, layout: Layout) -> DataFrame:
@@ -57,18 +61,22 @@ def judge_rows(rows: DataFrame, layout: Layout, keys: Sequence[str] = ()) -> Dat
 
     ``first_train_id`` is the train row that a duplicate or leaked row repeats.
     """
+    rows, measured = stage(rows), [*keys, *layout.features]
     train = rows.where(IS_TRAIN)
-    measured = [*keys, *layout.features]
-    repeated = _with_train_matches(train, train, [*measured, layout.label], layout.row_id, at_least=2)
-    leaked = _with_train_matches(rows.where(IS_HOLDOUT), train, measured, layout.row_id)
+    repeated, leaked = run_concurrently(
+        rows.sparkSession,
+        lambda: _with_matches(train, _equal_rows(train, [*measured, layout.label], layout.row_id, at_least=2)),
+        lambda: _with_matches(rows.where(IS_HOLDOUT), _equal_rows(train, measured, layout.row_id)),
+    )
     repeated = derive(repeated, {"first_train_id": f"nullif(first_train_id, {quote(layout.row_id)})"})
     verdict = f"CASE WHEN first_train_id IS NULL THEN 'kept' WHEN {IS_TRAIN} THEN 'duplicate' ELSE 'leaked' END"
     return derive(repeated.unionByName(leaked), {"verdict": verdict}).drop("n_train_matches")
 
 
-def _with_train_matches(
-    rows: DataFrame, train: DataFrame, compared: Sequence[str], row_id: str, at_least: int = 1
-) -> DataFrame:
-    matches = aggregate(train, compared, {"first_train_id": f"min({quote(row_id)})", "n_train_matches": "count(*)"})
-    matched = attach(rows, matches.where(f"n_train_matches >= {at_least}"), compared, "_match")
-    return matched.select("*", "_match.*").drop("_match")
+def _equal_rows(train: DataFrame, compared: Sequence[str], row_id: str, at_least: int = 1) -> Lookup:
+    sets = aggregate(train, compared, {"first_train_id": f"min({quote(row_id)})", "n_train_matches": "count(*)"})
+    return Lookup(sets.where(f"n_train_matches >= {at_least}"), compared)
+
+
+def _with_matches(stored_rows: DataFrame, matches: Lookup) -> DataFrame:
+    return matches.attach(stored_rows, "_match").select("*", "_match.*").drop("_match")

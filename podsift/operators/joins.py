@@ -56,6 +56,9 @@ def join_on(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) ->
     ``other`` is broadcast if it measures small. Otherwise only the rows of rare keys are shuffled. Those of hot keys
     stay where they are and meet a broadcast of their own partners: one row for each of at most ``1 / HOT_KEY_SHARE``
     keys, provided that ``other`` has one row per key or nothing but keys.
+
+    With many keys ``rows`` should be stored too: planning a filter on their hash takes time exponential in the number
+    of computed keys.
     """
     if fits_broadcast(other):
         return null_safe_join(rows, F.broadcast(other), keys, how)
@@ -70,15 +73,15 @@ def join_on(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) ->
 
 def null_safe_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """A plain equi-join in which null equals null. It has no guard against hot keys, so it suits aggregates."""
-    twins = {key: f"_key_{index}" for index, key in enumerate(keys)}
     if len(keys) <= MAX_PLAIN_KEYS:
-        matches = " AND ".join(f"{quote(key)} <=> {twin}" for key, twin in twins.items())
+        twins = {f"_key_{index}": quote(key) for index, key in enumerate(keys)}
+        matches = " AND ".join(f"{key} <=> {twin}" for twin, key in twins.items())
     else:
         # Shuffle and sort by one hash instead of many columns. The values still decide, in a form that is no join key.
-        ours, theirs = quote_all(keys), quote_all(twins.values())
-        same_values = f"struct({ours}) BETWEEN struct({theirs}) AND struct({theirs})"
-        matches = f"xxhash64({ours}) = xxhash64({theirs}) AND {same_values}"
-    return rows.join(other.withColumnsRenamed(twins), F.expr(matches), how).drop(*twins.values())
+        values = f"struct({quote_all(keys)})"
+        twins = {"_keys": values}
+        matches = f"xxhash64({values}) = xxhash64(_keys) AND {values} BETWEEN _keys AND _keys"
+    return rows.join(derive(other, twins).drop(*keys), F.expr(matches), how).drop(*twins)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

@@ -60,7 +60,9 @@ SOLIDITY = finite("abs(area) / nullif(convex_area, 0)")
 _SQUARED_PERIMETER = "4 * pi() * abs(area) / nullif(roundness, 0)"
 PERIMETER = finite(f"sqrt(CASE WHEN {_SQUARED_PERIMETER} >= 0 THEN {_SQUARED_PERIMETER} END)")
 
-_FOLDED = r"upper(regexp_replace(class_label, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g'))"
+_STRIPPED = r"regexp_replace(class_label, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g')"
+# DuckDB upper-cases letter by letter, whereas Unicode turns the sharp s into two.
+_FOLDED = f"upper(replace({_STRIPPED}, chr(223), 'SS'))"
 _RESPELLINGS = " ".join(f"WHEN '{wrong}' THEN '{right}'" for wrong, right in LABEL_TYPOS.items())
 LABEL = f"CASE {_FOLDED} WHEN '' THEN NULL {_RESPELLINGS} ELSE {_FOLDED} END"
 

@@ -103,8 +103,9 @@ def box_stats_by_class(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def approx_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give box-plot statistics of all features per split and class, from approximate quartiles and without filling."""
-    labelled = repair_rows(raw_samples(spark, data_dir), BEANS).where("class_label IS NOT NULL")
     keys = [SPLIT, "class_label"]
+    repaired = stage(keep(repair_rows(raw_samples(spark, data_dir), BEANS), *keys, *FEATURES))
+    labelled = repaired.where("class_label IS NOT NULL")
     return profiling.box_statistics(profiling.fenced_values(labelled, keys, FEATURES, APPROXIMATE), keys)
 
 

@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from podsift.beans import BEANS, FEATURES, VARIETIES
 from podsift.functions.scores import REJECTED
 from podsift.functions.sql import aggregate, derive, each, literal, struct
-from podsift.layout import DEFAULT_SEED, IS_TEST, SPLIT
+from podsift.layout import DEFAULT_SEED, IS_TEST
 from podsift.models import assessment
+from podsift.models.examples import Examples
 from podsift.models.saved_network import SavedNetwork
-from podsift.operators import metrics
 from podsift.plans.inputs import distinct_scans, raw_samples, saved_network
 from podsift.session import run_concurrently, small_frame
 from podsift.sources.outputs import Output
@@ -58,16 +58,17 @@ def scoring_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
 def saved_network_robustness(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Measure the saved network's accuracy on the labelled test samples under fifteen noise settings."""
     network = saved_network(spark, data_dir)
-    labelled = network.with_inputs(raw_samples(spark, data_dir).where(IS_TEST)).where("class_label IS NOT NULL")
-    true_code = f"array_position({literal(VARIETIES)}, class_label) - 1 AS true_code"
-    test = stage(labelled.selectExpr("sample_id", SPLIT, "features", true_code))
+    inputs = network.with_inputs(raw_samples(spark, data_dir).where(IS_TEST))
+    # A label that the network does not know gets a code that it never predicts.
+    coded = derive(inputs, {"label_code": f"int(array_position({literal(VARIETIES)}, class_label)) - 1"})
+    test = Examples.of(coded, BEANS.row_id, VARIETIES, len(FEATURES))
     clean, noisy = run_concurrently(
         spark,
-        metrics.accuracy(network.classify(test)).first,
-        lambda: assessment.accuracy_under_noise(network, test, BEANS.row_id, seed=seed),
+        lambda: assessment.accuracy_on_test(network, test),
+        lambda: assessment.accuracy_under_noise(network, test, seed=seed),
     )
     schema = "noise_kind string, intensity double, n_test bigint, clean_accuracy double, accuracy double"
-    return small_frame(spark, [(*setting, *clean, accuracy) for setting, accuracy in noisy.items()], schema)
+    return small_frame(spark, [(*setting, test.n_test, clean, accuracy) for setting, accuracy in noisy.items()], schema)
 
 
 def sort_scans(scans: DataFrame, network: SavedNetwork) -> DataFrame:

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from podsift.functions.sql import quote
+
 MAX_CONCURRENT_JOBS = 6
 
 SESSION_DEFAULTS = {
@@ -50,6 +52,14 @@ def run_concurrently(spark: SparkSession, *jobs: Callable) -> list:
     return map_concurrently(spark, lambda job: job(), jobs)
 
 
+def spread(stored_rows: DataFrame, row_id: str) -> DataFrame:
+    """Before costly work on each row, divide the rows among all cores if they lie in fewer partitions than that."""
+    n_cores = stored_rows.sparkSession.sparkContext.defaultParallelism
+    if stored_rows.rdd.getNumPartitions() >= n_cores:
+        return stored_rows
+    return stored_rows.repartition(n_cores, quote(row_id))
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A DataFrame of a few Python rows, such as fitted parameters. Going through Arrow needs no Python worker."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()

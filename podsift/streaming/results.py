@@ -9,7 +9,7 @@ from podsift.plans.evaluation import HAS_SCORES, HAS_TRUTH, IS_NETWORK, MODEL, N
 from podsift.sources.outputs import Output
 from podsift.sources.result_store import ResultStore
 from podsift.sources.tables import stream_table
-from podsift.streaming.runner import finish, start
+from podsift.streaming.runner import finish, first_arrivals, start
 
 __all__ = ["stream_classification_metrics", "stream_upsert_results"]
 
@@ -20,8 +20,8 @@ def stream_classification_metrics(spark: SparkSession, data_dir: str, out_dir: s
     current, quarantine = output.table("metrics", keys=keys), output.table("ungraded_scores")
     log, is_usable = stream_table(spark, data_dir, "score_log"), f"({HAS_SCORES} AND {HAS_TRUTH})"
     predictions = metrics.predict_from_scores(log.where(is_usable), N_CLASSES, IS_NETWORK)
-    graded = predictions.select("score_id", *keys, "true_code", "prediction").dropDuplicates(["score_id"])
-    unusable = log.where(f"NOT {is_usable}").dropDuplicates(["score_id"])
+    graded = first_arrivals(predictions.select("score_id", *keys, "true_code", "prediction"), "score_id")
+    unusable = first_arrivals(log.where(f"NOT {is_usable}"), "score_id")
     finish(
         start(metrics.classification_metrics(graded, keys, N_CLASSES), output, "metrics", current.append, "update"),
         start(unusable, output, "ungraded_scores", quarantine.append),

@@ -11,7 +11,7 @@ from podsift.plans.inputs import raw_samples, saved_network
 from podsift.plans.scoring import IS_REJECTED, review_queue, sort_scans
 from podsift.sources.outputs import Output
 from podsift.sources.tables import stream_table
-from podsift.streaming.runner import finish, maintain, start
+from podsift.streaming.runner import finish, first_arrivals, maintain, start
 
 __all__ = ["stream_clean_scans", "stream_feature_profile", "stream_hourly_rejections", "stream_score_scans"]
 
@@ -79,4 +79,4 @@ def stream_feature_profile(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 def _new_scans(spark: SparkSession, data_dir: str, *also: str) -> DataFrame:
-    return keep(stream_table(spark, data_dir, "belt_scans"), "scan_id", *also, *FEATURES).dropDuplicates(["scan_id"])
+    return first_arrivals(keep(stream_table(spark, data_dir, "belt_scans"), "scan_id", *also, *FEATURES), "scan_id")

@@ -1,4 +1,4 @@
-"""Comparing what a job returns with what its DuckDB statement gives for the same tables."""
+"""Comparing what a job returns with what DuckDB or NumPy give for the same tables."""
 
 from pathlib import Path
 
@@ -43,3 +43,10 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 def assert_matches_sql(rows: DataFrame | pa.Table, data_dir: str, statement: str) -> None:
     """The rows are those that the statement gives."""
     assert_same_rows(rows, run_sql(data_dir, statement))
+
+
+def principal_axes(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The sample variances and signed axes of the rows, from a singular value decomposition."""
+    _, singular_values, axes = np.linalg.svd(rows - rows.mean(), full_matrices=False)
+    largest = axes[np.arange(len(axes)), np.abs(axes).argmax(axis=1)]
+    return singular_values**2 / (len(rows) - 1), axes * np.sign(largest)[:, None]
