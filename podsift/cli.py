@@ -15,6 +15,7 @@ from collections.abc import Callable, Sequence
 
 from podsift import plans, streaming
 from podsift.session import build_session
+from podsift.sources.scratch import temporary_scratch
 
 
 def find_jobs() -> dict[str, Callable]:
@@ -46,7 +47,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     given = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("podsift").setLevel(logging.INFO)
-    given.job(build_session(), given.data_dir, **_read_options(given, given.job)).show(given.show, truncate=40)
+    with temporary_scratch():
+        given.job(build_session(), given.data_dir, **_read_options(given, given.job)).show(given.show, truncate=40)
 
 
 def _options_of(function: Callable) -> list[inspect.Parameter]:

@@ -1,0 +1,26 @@
+"""The sizes at which operators change their method. Each is a session setting, and no result depends on any."""
+
+from typing import NamedTuple
+
+from pyspark.sql import SparkSession
+
+
+class Limit(NamedTuple):
+    """A session setting with its default."""
+
+    setting: str
+    default: int
+
+    def of(self, spark: SparkSession) -> int:
+        """The value in this session."""
+        return int(spark.conf.get(self.setting, str(self.default)))
+
+
+# A join side that measures more is shuffled instead of broadcast.
+BROADCAST_BYTES = Limit("spark.podsift.maxBroadcastBytes", 32 * 2**20)
+# In a shuffled join, a key with about this many rows or more is salted.
+HOT_KEY_ROWS = Limit("spark.podsift.hotKeyRows", 10_000)
+# The quantiles of a larger group are found through histograms instead of by sorting it in one task.
+QUANTILE_VALUES = Limit("spark.podsift.maxQuantileValues", 250_000)
+# A tree node with more rows is split through histograms instead of being grown in one task.
+SUBTREE_ROWS = Limit("spark.podsift.maxSubtreeRows", 250_000)

@@ -36,6 +36,7 @@ class TrainingSet:
 
     shards: DataFrame
     n_shards: int
+    n_train: int
     n_inputs: int
     n_classes: int
 
@@ -62,7 +63,7 @@ class TrainingSet:
 
         def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             if batches := list(batches):
-                yield work(_as_shard(pa.concat_batches(batches)))
+                yield tuple(work(_as_shard(pa.concat_batches(batches))))
 
         return reduce_partitions(self.shards, summarize, add_up, self.n_shards)
 
@@ -120,7 +121,7 @@ class Examples:
         shards = keyed.repartition(n_shards, "row_key").sortWithinPartitions("row_key").persist()
         try:
             shards.count()
-            yield TrainingSet(shards, n_shards, self.n_inputs, len(self.classes))
+            yield TrainingSet(shards, n_shards, self.n_train, self.n_inputs, len(self.classes))
         finally:
             shards.unpersist()
 

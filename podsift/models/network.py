@@ -8,6 +8,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 
@@ -92,44 +93,79 @@ class Network:
     def backpropagate(
         self, inputs: np.ndarray, codes: np.ndarray, dropout: float, draws: np.random.Generator, gradient: "Network"
     ) -> float:
-        """Return a training batch's summed loss, put the gradient of its mean into ``gradient``, and track its norms.
+        """Return the summed loss of a stack of batches, and put the gradient of its mean into ``gradient``.
 
-        Dropout follows all hidden layers but the last.
+        Every batch is normalized by its own statistics. Dropout follows all hidden layers but the last.
         """
         *hidden, output = self.layers
-        n_rows, values, tape = len(inputs), inputs, []
+        values, traces = inputs.reshape(codes.size, -1), []
         for layer in hidden:
-            linear = values @ layer["weight"].T + layer["bias"]
-            mean = linear.sum(axis=0) / n_rows
-            centred = linear - mean
-            variance = (centred * centred).sum(axis=0) / n_rows
-            if n_rows > 1:
-                layer["mean"] += NORM_MOMENTUM * (mean - layer["mean"])
-                layer["var"] += NORM_MOMENTUM * (variance * (n_rows / (n_rows - 1)) - layer["var"])
-            precision = 1 / np.sqrt(variance + NORM_EPSILON)
-            normal = centred * precision
-            activation = normal * layer["gain"] + layer["shift"]
-            gate = activation > 0
-            if layer is not hidden[-1]:
-                is_kept = draws.random(gate.shape, dtype=np.float32) >= dropout
-                gate = (gate & is_kept) * activation.dtype.type(1 / (1 - dropout))
-            tape.append((values, normal, precision, gate))
-            values = activation * gate
+            values, trace = _forward(layer, values, len(codes), 0.0 if layer is hidden[-1] else dropout, draws)
+            traces.append(trace)
 
         log_probabilities = log_softmax(values @ output["weight"].T + output["bias"])
-        truth = np.arange(n_rows), codes
+        truth = np.arange(codes.size), codes.ravel()
         error = np.exp(log_probabilities)
         error[truth] -= 1
-        error /= n_rows
+        error /= codes.size
 
         *hidden_slopes, slopes = gradient.layers
         slopes["weight"][:], slopes["bias"][:] = error.T @ values, error.sum(axis=0)
         above = output
-        for layer, slopes, (values, normal, precision, gate) in zip(hidden[::-1], hidden_slopes[::-1], tape[::-1]):
-            error = error @ above["weight"] * gate
-            slopes["gain"][:], slopes["shift"][:] = (error * normal).sum(axis=0), error.sum(axis=0)
-            error -= (slopes["shift"] + normal * slopes["gain"]) / n_rows
-            error *= layer["gain"] * precision
-            slopes["weight"][:] = error.T @ values
-            above = layer
+        for layer, slopes, trace in reversed(list(zip(hidden, hidden_slopes, traces))):
+            error, above = _backward(layer, slopes, trace, error @ above["weight"]), layer
         return -float(log_probabilities[truth].sum())
+
+
+class _Trace(NamedTuple):
+    """What the backward pass of a hidden layer needs from its forward pass."""
+
+    inputs: np.ndarray
+    normal: np.ndarray
+    precision: np.ndarray
+    gate: np.ndarray
+
+
+def _forward(
+    layer: dict[str, np.ndarray], inputs: np.ndarray, n_batches: int, dropout: float, draws: np.random.Generator
+) -> tuple[np.ndarray, _Trace]:
+    """A hidden layer's output in training, which also moves its running mean and variance."""
+    n_rows = len(inputs) // n_batches
+    normal = (inputs @ layer["weight"].T).reshape(n_batches, n_rows, -1)
+    mean = _batch_means(normal)
+    normal -= mean
+    variance = _batch_means(normal * normal)
+    if n_rows > 1:
+        layer["mean"] += NORM_MOMENTUM * (mean[0, 0] + layer["bias"] - layer["mean"])
+        layer["var"] += NORM_MOMENTUM * (variance[0, 0] * (n_rows / (n_rows - 1)) - layer["var"])
+    precision = 1 / np.sqrt(variance + NORM_EPSILON)
+    normal *= precision
+    activation = normal * layer["gain"]
+    activation += layer["shift"]
+    is_active = activation > 0
+    if dropout:
+        is_active &= draws.integers(2**16, size=normal.shape, dtype=np.uint16) >= int(dropout * 2**16)
+    gate = is_active.astype(normal.dtype)
+    gate *= 1 / (1 - dropout)
+    activation *= gate
+    return activation.reshape(len(inputs), -1), _Trace(inputs, normal, precision, gate)
+
+
+def _backward(
+    layer: dict[str, np.ndarray], slopes: dict[str, np.ndarray], trace: _Trace, error: np.ndarray
+) -> np.ndarray:
+    """Fill in a hidden layer's slopes from the error of its output, and return the error of its linear part."""
+    error = error.reshape(trace.gate.shape)
+    error *= trace.gate
+    shift, gain = _batch_means(error), _batch_means(error * trace.normal)
+    slopes["shift"][:], slopes["gain"][:] = (error.shape[1] * means.sum(axis=0) for means in (shift, gain))
+    error -= shift
+    error -= trace.normal * gain
+    error *= layer["gain"] * trace.precision
+    error = error.reshape(len(trace.inputs), -1)
+    np.matmul(error.T, trace.inputs, out=slopes["weight"])
+    return error
+
+
+def _batch_means(batches: np.ndarray) -> np.ndarray:
+    return np.full((1, batches.shape[1]), 1 / batches.shape[1], batches.dtype) @ batches

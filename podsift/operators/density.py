@@ -4,14 +4,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from podsift.functions.sql import aggregate, derive, each, keep, literal, melt, struct
-from podsift.operators.joins import join_on, null_safe_join
-from podsift.sources.scratch import pin
+from podsift.functions.sql import aggregate, array, derive, keep, lengthen, literal, quote, widen
+from podsift.operators.joins import Lookup, null_safe_join
 
 CURVE_POINTS = 200
 MARGIN_BANDWIDTHS = 3
 TAIL_ERROR = 1e-11
-BINS_PER_BANDWIDTH = 32
+BINS_PER_BANDWIDTH = 16
 
 
 def density_curves(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], exact: bool = True) -> DataFrame:
@@ -20,42 +19,50 @@ def density_curves(rows: DataFrame, keys: Sequence[str], columns: Sequence[str],
     A value is only evaluated at the points within its reach. Unless ``exact``, values are first merged in bins far
     narrower than the bandwidth, which keeps the error well below a percent of the curve's peak.
     """
-    curve = [*keys, "feature"]
-    grids = pin(_grids(rows, keys, columns))
-    cells = melt(rows, keys, each(columns, "{c}")).where("value IS NOT NULL")
-    values = derive(join_on(cells, grids, curve, "left"), {"weight": "1L"})
+    curve, cells = [*keys, "_column"], lengthen(rows, keys, columns).where("_value IS NOT NULL")
+    grids = _fit_grids(cells, keys, columns)
+
+    def with_grid(values: DataFrame) -> DataFrame:
+        return derive(grids.attach(values, "_grids"), {"grid": "_grids.by_column[_column]"}).drop("_grids")
+
+    values = derive(with_grid(cells), {"weight": "1L"})
     if not exact:
-        binned = derive(values, {"bin": f"floor((value - start) / bandwidth * {BINS_PER_BANDWIDTH})"})
-        bins = aggregate(binned, [*curve, "bin"], {"value": "max(start) + avg(value - start)", "weight": "count(*)"})
-        values = join_on(bins, grids, curve, "left")
-
-    first = "greatest(0, int(floor((value - reach - start) / step)))"
-    last = f"least({CURVE_POINTS - 1}, int(floor((value + reach - start) / step)))"
-    nearby = derive(values.where("bandwidth IS NOT NULL"), {"point_no": f"explode(sequence({first}, {last}))"})
-    distances = derive(nearby, {"z": "(start + point_no * step - value) / bandwidth"})
+        binned = derive(values, {"bin": f"floor((_value - grid.start) / grid.bandwidth * {BINS_PER_BANDWIDTH})"})
+        merged = {"_value": "max(grid.start) + avg(_value - grid.start)", "weight": "count(*)"}
+        values = with_grid(aggregate(binned, [*curve, "bin"], merged))
+
+    first = "greatest(0, int(floor((_value - grid.reach - grid.start) / grid.step)))"
+    last = f"least({CURVE_POINTS - 1}, int(floor((_value + grid.reach - grid.start) / grid.step)))"
+    nearby = derive(values, {"point_no": f"explode(nvl2(grid, sequence({first}, {last}), NULL))"})
+    distances = derive(nearby, {"z": "(grid.start + point_no * grid.step - _value) / grid.bandwidth"})
     sums = aggregate(distances, [*curve, "point_no"], {"total": "sum(weight * exp(-0.5D * z * z))"})
 
-    points = derive(grids, {"point_no": f"explode(sequence(0, {CURVE_POINTS - 1}))"})
-    densities = derive(
-        null_safe_join(points, sums, [*curve, "point_no"], "left"),
-        {"x": "start + point_no * step", "density": "coalesce(total, 0D) / (n * bandwidth * sqrt(2 * pi()))"},
-    )
-    return keep(densities, *curve, "point_no", "x", "density", "bandwidth")
+    curves = grids.facts.selectExpr("*", "posexplode(by_column) AS (_column, grid)").where("grid IS NOT NULL")
+    points = derive(curves, {"point_no": f"explode(sequence(0, {CURVE_POINTS - 1}))"})
+    shown = {
+        "feature": f"{literal(columns)}[_column]",
+        "point_no": "point_no",
+        "x": "grid.start + point_no * grid.step",
+        "density": "coalesce(total, 0D) / (grid.n * grid.bandwidth * sqrt(2 * pi()))",
+        "bandwidth": "grid.bandwidth",
+    }
+    return keep(derive(null_safe_join(points, sums, [*curve, "point_no"], "left"), shown), *keys, *shown)
 
 
-def _grids(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Per curve: ``n``, ``bandwidth``, the ``start`` and ``step`` of its points, and a value's ``reach``.
+def _fit_grids(cells: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> Lookup:
+    """Per group and ``by_column``: ``n``, ``bandwidth``, the points' ``start`` and ``step``, and a value's ``reach``.
 
     The peak is at least what the lowest value adds to the first point. The reach is set so that all values beyond it
     together add less than ``TAIL_ERROR`` times that.
     """
-    spread = struct({"n": "count({c})", "low": "min({c})", "high": "max({c})", "deviation": "stddev_samp({c})"})
-    curves = melt(aggregate(rows, keys, each(columns, spread)), keys, each(columns, "{c}"))
+    spread = {"n": "count(*)", "low": "min(_value)", "high": "max(_value)", "deviation": "stddev_samp(_value)"}
+    varying = aggregate(cells, [*keys, "_column"], spread).where("low < high AND deviation > 0")
     grid = {
-        "n": "value.n",
-        "bandwidth": "value.deviation * pow(n, -0.2D)",
-        "start": f"value.low - {MARGIN_BANDWIDTHS} * bandwidth",
-        "step": f"(value.high + {MARGIN_BANDWIDTHS} * bandwidth - start) / {CURVE_POINTS - 1}",
+        "bandwidth": "deviation * pow(n, -0.2D)",
+        "start": f"low - {MARGIN_BANDWIDTHS} * bandwidth",
+        "step": f"(high + {MARGIN_BANDWIDTHS} * bandwidth - start) / {CURVE_POINTS - 1}",
         "reach": f"bandwidth * sqrt({MARGIN_BANDWIDTHS**2} + 2 * ln(n / {literal(TAIL_ERROR)}))",
+        "_value": "struct(n, bandwidth, start, step, reach)",
     }
-    return derive(curves.where("value.low < value.high AND value.deviation > 0"), grid).drop("value")
+    by_group = widen(derive(varying, grid), keys, columns)
+    return Lookup(by_group.selectExpr(*map(quote, keys), f"{array(map(quote, columns))} AS by_column"), keys)

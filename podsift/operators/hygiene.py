@@ -48,12 +48,18 @@ def remove_leakage(stored_holdout: DataFrame, stored_train: DataFrame, layout: L
     return join_on(stored_holdout, keep(stored_train, *layout.features), layout.features, "left_anti")
 
 
-def curate(rows: DataFrame, layout: Layout) -> DataFrame:
-    """Train without its duplicates and the holdouts without leaked rows, as id, split, features and label."""
+def curate_splits(rows: DataFrame, layout: Layout) -> tuple[DataFrame, DataFrame]:
+    """Train without its duplicates, stored, and the holdouts without leaked rows; as id, split, features and label."""
     columns = [layout.row_id, SPLIT, *layout.features, layout.label]
     parts = [first_copies(rows.where(IS_TRAIN), layout), rows.where(IS_HOLDOUT)]
     train, holdout = map_concurrently(rows.sparkSession, lambda part: stage(keep(part, *columns)), parts)
-    return train.unionByName(stage(remove_leakage(holdout, train, layout)))
+    return train, remove_leakage(holdout, train, layout)
+
+
+def curate(rows: DataFrame, layout: Layout) -> DataFrame:
+    """All survivors of :func:`curate_splits` together."""
+    train, holdout = curate_splits(rows, layout)
+    return train.unionByName(holdout)
 
 
 def judge_rows(rows: DataFrame, layout: Layout, keys: Sequence[str] = ()) -> DataFrame:

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from podsift.functions.sql import derive, literal, quote, quote_all
-from podsift.layout import SPLIT, SPLITS
+from podsift.layout import DEFAULT_SEED, SPLIT, SPLITS
+from podsift.limits import BROADCAST_BYTES, HOT_KEY_ROWS
+from podsift.session import shuffle_partitions
 from podsift.sources.scratch import hold, pin
 
-BROADCAST_SETTING = "spark.podsift.maxBroadcastBytes"
-DEFAULT_BROADCAST_BYTES = 32 * 2**20
-HOT_KEY_SHARE = 0.0005
+MAX_HOT_KEYS = 2_000
+HOT_KEY_SAMPLE_HITS = 20
 MAX_PLAIN_KEYS = 4
 
 
@@ -51,24 +52,22 @@ def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], name: str) ->
 
 
 def join_on(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """A left, semi or anti join in which null equals null. ``other`` should be stored, as it is read repeatedly.
+    """A left, semi or anti join in which null equals null. ``other`` should be stored, as it is read twice.
 
-    ``other`` is broadcast if it measures small. Otherwise only the rows of rare keys are shuffled. Those of hot keys
-    stay where they are and meet a broadcast of their own partners: one row for each of at most ``1 / HOT_KEY_SHARE``
-    keys, provided that ``other`` has one row per key or nothing but keys.
-
-    With many keys ``rows`` should be stored too: planning a filter on their hash takes time exponential in the number
-    of computed keys.
+    ``other`` is broadcast if it measures small. Otherwise both sides are shuffled, with hot keys salted: their rows
+    stay as spread out as they came, and their partners in ``other`` are repeated for every salt.
     """
     if fits_broadcast(other):
         return null_safe_join(rows, F.broadcast(other), keys, how)
     fingerprint = f"xxhash64({quote_all(keys)})"
-    hot_keys = rows.selectExpr(f"{fingerprint} AS key").freqItems(["key"], HOT_KEY_SHARE).first()[0]
+    hot_keys = _frequent_values(rows, fingerprint)
     if not hot_keys:
         return null_safe_join(rows, other, keys, how)
-    is_hot = F.expr(f"{fingerprint} IN ({', '.join(f'{key}L' for key in hot_keys)})")
-    hot = null_safe_join(rows.where(is_hot), F.broadcast(other.where(is_hot).distinct()), keys, how)
-    return hot.unionByName(null_safe_join(rows.where(~is_hot), other, keys, how))
+    is_hot = f"{fingerprint} IN ({', '.join(f'{key}L' for key in hot_keys)})"
+    n_salts = shuffle_partitions(rows.sparkSession)
+    salted = derive(rows, {"_salt": f"IF({is_hot}, spark_partition_id() % {n_salts}, 0)"})
+    repeated = derive(other, {"_salt": f"explode(sequence(0, IF({is_hot}, {n_salts - 1}, 0)))"})
+    return null_safe_join(salted, repeated, [*keys, "_salt"], how).drop("_salt")
 
 
 def null_safe_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -88,11 +87,19 @@ def fits_broadcast(rows: DataFrame) -> bool:
     """Measure whether the rows are small enough for one process to hold them all."""
     if rows.isLocal():
         return True
-    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    limit = BROADCAST_BYTES.of(rows.sparkSession)
     row_bytes = " + ".join(_bytes(quote(column.name), column.dataType) for column in rows.schema)
     return (rows.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= limit
 
 
+def _frequent_values(rows: DataFrame, expression: str) -> list[int]:
+    """The values that a sample shows to be hot. One that it misses is still joined correctly, only without salt."""
+    fraction = min(1.0, HOT_KEY_SAMPLE_HITS / HOT_KEY_ROWS.of(rows.sparkSession))
+    hits = rows.sample(fraction, DEFAULT_SEED).groupBy(F.expr(expression).alias("value")).count()
+    hottest = hits.where(f"count >= {HOT_KEY_SAMPLE_HITS}").orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+    return [row.value for row in hottest]
+
+
 def _bytes(value: str, data_type: DataType) -> str:
     if isinstance(data_type, StructType):
         return " + ".join(_bytes(f"{value}.{quote(part.name)}", part.dataType) for part in data_type)

@@ -21,6 +21,11 @@ def as_matrix(vectors: pa.Array) -> np.ndarray:
     return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
 
 
+def as_vectors(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix as an Arrow array of vectors."""
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())
+
+
 def in_blocks(function: Callable[[np.ndarray], np.ndarray], matrix: np.ndarray) -> np.ndarray:
     """Apply a row-wise matrix function to blocks of one fixed shape.
 
@@ -37,8 +42,7 @@ def map_vectors(function: Callable[[np.ndarray], np.ndarray], column: str) -> Co
 
     @F.arrow_udf("array<double>")
     def apply_to_matrix(vectors: pa.Array) -> pa.Array:
-        result = function(as_matrix(vectors)).astype(np.float64, copy=False)
-        return pa.ListArray.from_arrays(np.arange(0, result.size + 1, result.shape[1], dtype=np.int32), result.ravel())
+        return as_vectors(function(as_matrix(vectors)).astype(np.float64, copy=False))
 
     return apply_to_matrix(column)
 
@@ -58,7 +62,7 @@ def reduce_partitions(
     while n_partitions > MERGE_FAN_IN:
         n_partitions = math.ceil(n_partitions / MERGE_FAN_IN)
         summaries = _fold(summaries.repartition(n_partitions, "origin").sortWithinPartitions("origin"), _unpack, merge)
-    last = [pickle.loads(row.summary) for row in summaries.collect()]
+    last = list(_unpack(summaries.toArrow().to_batches()))
     return reduce(merge, last) if last else None
 
 
@@ -78,5 +82,5 @@ def _fold(rows: DataFrame, summarize: Callable, merge: Callable) -> DataFrame:
     return rows.mapInArrow(fold_partition, "origin bigint, summary binary")
 
 
-def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator:
+def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator:
     return (pickle.loads(summary.as_py()) for batch in batches for summary in batch["summary"])

@@ -1,10 +1,12 @@
 """From class scores to predictions, and from predictions to measures of quality.
 
 The measures take rows with ``true_code``, ``unfiltered_prediction`` and ``prediction``. They start with an aggregate of
-counts, so even a huge evaluation costs only a few shuffled rows per task.
+counts, so even a huge evaluation costs only a few shuffled rows per task. Those with a ``weight`` also take rows that
+were counted before, each standing for that many predictions.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -43,30 +45,30 @@ def accuracy(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return aggregate(rows, keys, {"n_rows": "count(*)", "accuracy": f"try_divide(count_if({_IS_RIGHT}), count(*))"})
 
 
-def classification_metrics(rows: DataFrame, keys: Sequence[str], n_classes: int) -> DataFrame:
+def classification_metrics(rows: DataFrame, keys: Sequence[str], n_classes: int, weight: str = "1L") -> DataFrame:
     """Per group: accuracy, support-weighted precision, recall and F1, and rejection figures. A rejection is wrong."""
-    precisions, f1_scores = [], []
+    count, precisions, f1_scores = partial(_count, weight), [], []
     for code in range(n_classes):
-        true, predicted = f"count_if(true_code = {code})", f"count_if(prediction = {code})"
-        correct = f"count_if(true_code = {code} AND prediction = {code})"
+        true, predicted = count(f"true_code = {code}"), count(f"prediction = {code}")
+        correct = count(f"true_code = {code} AND prediction = {code}")
         precisions.append(f"{true} * {share(correct, predicted)}")
         f1_scores.append(f"{true} * {_f1(correct, true, predicted)}")
-    n_correct, n_rejected = "count_if(prediction = true_code)", f"count_if(prediction = {REJECTED})"
+    n_rows, n_correct, n_rejected = count("true"), count("prediction = true_code"), count(f"prediction = {REJECTED}")
     measures = {
-        "n_rows": "count(*)",
-        "accuracy": share(n_correct, "count(*)"),
-        "weighted_precision": share(_total(array(precisions), "0D"), "count(*)"),
-        "weighted_recall": share(n_correct, "count(*)"),
-        "weighted_f1": share(_total(array(f1_scores), "0D"), "count(*)"),
-        "rejection_rate": share(n_rejected, "count(*)"),
-        "filtered_accuracy": share(n_correct, f"count(*) - {n_rejected}"),
+        "n_rows": n_rows,
+        "accuracy": share(n_correct, n_rows),
+        "weighted_precision": share(_total(array(precisions), "0D"), n_rows),
+        "weighted_recall": share(n_correct, n_rows),
+        "weighted_f1": share(_total(array(f1_scores), "0D"), n_rows),
+        "rejection_rate": share(n_rejected, n_rows),
+        "filtered_accuracy": share(n_correct, f"{n_rows} - {n_rejected}"),
     }
     return aggregate(rows, keys, measures)
 
 
-def confusion_counts(rows: DataFrame, keys: Sequence[str], n_classes: int) -> DataFrame:
+def confusion_counts(rows: DataFrame, keys: Sequence[str], n_classes: int, weight: str = "1L") -> DataFrame:
     """Per group, the dense ``matrix`` of accepted rows by true and predicted code, and ``rejected`` by true code."""
-    cells = aggregate(rows, [*keys, "true_code", "prediction"], {"n": "count(*)"})
+    cells = aggregate(rows, [*keys, "true_code", "prediction"], {"n": f"sum({weight})"})
     sparse = aggregate(cells, keys, {"cells": "map_from_entries(collect_list((array(true_code, prediction), n)))"})
     codes = f"sequence(0, {n_classes - 1})"
     count = "coalesce(try_element_at(cells, array(truth, {})), 0L)"
@@ -110,20 +112,23 @@ def per_class_metrics(rows: DataFrame, keys: Sequence[str], n_classes: int) -> D
     return keep(derive(derive(errors, counts), measures), *keys, "class_code", *counts, *measures)
 
 
-def overfitting_gap(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def overfitting_gap(rows: DataFrame, keys: Sequence[str], weight: str = "1L") -> DataFrame:
     """Per group with both splits: train and test accuracy without rejection, their signed gap and its risk."""
-    accuracies = {
-        "n_train": f"count_if({IS_TRAIN})",
-        "n_test": f"count_if({IS_TEST})",
-        "train_accuracy": f"try_divide(count_if({IS_TRAIN} AND {_IS_RIGHT}), count_if({IS_TRAIN}))",
-        "test_accuracy": f"try_divide(count_if({IS_TEST} AND {_IS_RIGHT}), count_if({IS_TEST}))",
+    conditions = {
+        "n_train": IS_TRAIN,
+        "n_test": IS_TEST,
+        "n_right_in_train": f"{IS_TRAIN} AND {_IS_RIGHT}",
+        "n_right_in_test": f"{IS_TEST} AND {_IS_RIGHT}",
     }
+    counts = aggregate(rows, keys, {name: _count(weight, condition) for name, condition in conditions.items()})
     gaps = {
+        "train_accuracy": "n_right_in_train / n_train",
+        "test_accuracy": "n_right_in_test / n_test",
         "gap": "train_accuracy - test_accuracy",
         "relative_gap": share("gap", "train_accuracy"),
         "risk": f"IF(gap > {literal(HIGH_RISK_GAP)}, 'High', 'Low')",
     }
-    return derive(aggregate(rows, keys, accuracies).where("n_train > 0 AND n_test > 0"), gaps)
+    return keep(derive(counts.where("n_train > 0 AND n_test > 0"), gaps), *keys, "n_train", "n_test", *gaps)
 
 
 def threshold_sweep(rows: DataFrame, keys: Sequence[str], thresholds: Sequence[float]) -> DataFrame:
@@ -158,6 +163,10 @@ def cross_entropy(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return aggregate(rows, keys, measures)
 
 
+def _count(weight: str, condition: str) -> str:
+    return f"sum(IF({condition}, {weight}, 0L))"
+
+
 def _f1(correct: str, true: str, predicted: str) -> str:
     return share(f"2 * {correct}", f"{true} + {predicted}")
 

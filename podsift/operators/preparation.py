@@ -7,15 +7,16 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from podsift.layout import IS_HOLDOUT, IS_TRAIN, SPLIT, DataError, Layout
+from podsift.layout import SPLIT, DataError, Layout
 from podsift.operators.cleaning import clean_table, fill_gaps, fit_medians
-from podsift.operators.hygiene import curate
+from podsift.operators.hygiene import curate_splits
 from podsift.operators.joins import Lookup
 from podsift.operators.labels import encode_labels, fit_label_codes, require_known_labels
 from podsift.operators.projection import FeatureSpace
 from podsift.operators.scaling import clip, clip_sigma, fit_clip_bounds, fit_scaling, standardize
 from podsift.session import run_concurrently, small_frame
 from podsift.sources.outputs import Output
+from podsift.sources.scratch import stage
 
 DEFAULT_COMPONENTS = 10
 LABEL_CODES = "label_codes"
@@ -96,23 +97,24 @@ def prepare(raw: DataFrame, layout: Layout, n_components: int = DEFAULT_COMPONEN
 
     A feature without any value in a split, or a holdout label that train lacks, is an error.
     """
-    survivors = curate(clean_table(raw, layout, complete=True), layout)
+    spark = raw.sparkSession
+    train, holdout = curate_splits(clean_table(raw, layout, complete=True), layout)
 
-    def checked_codes() -> DataFrame:
-        codes = fit_label_codes(survivors.where(IS_TRAIN), layout.label)
-        require_known_labels(survivors.where(IS_HOLDOUT), codes, layout.label)
-        return codes
+    def check_and_clip_holdout() -> tuple[DataFrame, DataFrame]:
+        stored, codes = run_concurrently(spark, lambda: stage(holdout), lambda: fit_label_codes(train, layout.label))
+        require_known_labels(stored, codes, layout.label)
+        return clip_sigma(stored, layout.features, [SPLIT]), codes
 
-    (clipped, space), codes = run_concurrently(
-        raw.sparkSession, lambda: clip_and_fit(survivors, layout, n_components), checked_codes
+    (clipped_train, space), (clipped_holdout, codes) = run_concurrently(
+        spark, lambda: clip_and_fit(train, layout, n_components), check_and_clip_holdout
     )
-    return Prepared(layout, clipped, space, codes)
+    return Prepared(layout, clipped_train.unionByName(clipped_holdout), space, codes)
 
 
-def clip_and_fit(survivors: DataFrame, layout: Layout, n_components: int) -> tuple[DataFrame, FeatureSpace]:
-    """Clip every split by its own statistics, and fit the feature space on the clipped train rows."""
-    clipped = clip_sigma(survivors, layout.features, [SPLIT])
-    return clipped, FeatureSpace.fit(clipped.where(IS_TRAIN), layout.features, n_components)
+def clip_and_fit(stored_train: DataFrame, layout: Layout, n_components: int) -> tuple[DataFrame, FeatureSpace]:
+    """Clip the distinct train rows, and fit the feature space on the result."""
+    clipped = clip_sigma(stored_train, layout.features, [SPLIT])
+    return clipped, FeatureSpace.fit(clipped, layout.features, n_components)
 
 
 def prepare_holdout(raw: DataFrame, layout: Layout, space: FeatureSpace) -> DataFrame:

@@ -13,15 +13,14 @@ from pyspark.sql import DataFrame
 
 from podsift.functions.numeric import clamp
 from podsift.functions.sql import aggregate, array, derive, each, keep, lengthen, literal, quote_all, widen
+from podsift.limits import QUANTILE_VALUES
 from podsift.operators.joins import join_on
 from podsift.sources.scratch import pin, stage
 
-BUFFER_SETTING = "spark.podsift.maxQuantileValues"
-DEFAULT_BUFFER_VALUES = 100_000
 APPROXIMATE = 0.001
 
 # The significant bits that the values in one bin share, in each successive histogram. A double has 53.
-_BIN_PRECISIONS = (10, 22, 34, 46)
+_BIN_PRECISIONS = (12, 24, 36, 46)
 
 
 def quantiles(
@@ -36,7 +35,7 @@ def quantiles(
     Nulls are ignored. The result is exact unless a ``rank_error``, as a share of the group, allows to stop earlier.
     """
     rows = derive(keep(rows, *keys, *columns), each(columns, "double({c})"))
-    limit = int(rows.sparkSession.conf.get(BUFFER_SETTING, str(DEFAULT_BUFFER_VALUES)))
+    limit = QUANTILE_VALUES.of(rows.sparkSession)
     sizes = aggregate(rows, keys, {"_is_large": f"count(*) > {limit}"})
     any_large, all_large = sizes.selectExpr("bool_or(_is_large)", "bool_and(_is_large)").first()
     if not any_large:

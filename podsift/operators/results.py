@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from podsift.functions.json import members_of, quote_numbers
 from podsift.functions.numeric import finite
 from podsift.functions.sql import aggregate, array, derive, keep, literal, melt, quote, struct
-from podsift.layout import IS_TEST
+from podsift.layout import IS_TEST, SPLIT
 from podsift.operators import metrics
 from podsift.operators.joins import null_safe_join
+from podsift.sources.scratch import pin
 
 MODEL_NAMES = ("SVM", "ANN", "RF")
 FULL_RUN = "all"
@@ -127,11 +128,13 @@ def evaluation_entries(predictions: DataFrame, keys: Sequence[str], n_classes: i
     def section(measures: DataFrame, name: str) -> DataFrame:
         return keep(derive(measures, {name: struct(SECTIONS[name])}), *keys, name)
 
-    test = predictions.where(IS_TEST)
-    sections = section(metrics.classification_metrics(test, keys, n_classes), "metrics")
-    overfitting = section(metrics.overfitting_gap(predictions, keys), "overfitting")
+    outcome = [*keys, SPLIT, "true_code", "unfiltered_prediction", "prediction"]
+    counts = pin(aggregate(predictions, outcome, {"n_alike": "count(*)"}))
+    test = counts.where(IS_TEST)
+    sections = section(metrics.classification_metrics(test, keys, n_classes, "n_alike"), "metrics")
+    overfitting = section(metrics.overfitting_gap(counts, keys, "n_alike"), "overfitting")
     sections = null_safe_join(sections, overfitting, keys, "left")
-    sections = null_safe_join(sections, metrics.confusion_counts(test, keys, n_classes), keys, "left")
+    sections = null_safe_join(sections, metrics.confusion_counts(test, keys, n_classes, "n_alike"), keys, "left")
     return keep(derive(sections, {"entry": "struct(metrics, overfitting, matrix AS confusion_matrix)"}), *keys, "entry")
 
 

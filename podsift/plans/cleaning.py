@@ -9,9 +9,10 @@ from podsift.layout import IS_TRAIN, SPLIT
 from podsift.operators import cleaning, scaling
 from podsift.operators.preparation import TrainStatistics
 from podsift.operators.quantiles import APPROXIMATE
-from podsift.plans.inputs import cleaned_samples, raw_samples
+from podsift.plans.inputs import cleaned_samples, raw_samples, spread_samples
 from podsift.session import run_concurrently
 from podsift.sources.outputs import Output
+from podsift.sources.scratch import temporary_scratch
 from podsift.sources.tables import read_table
 
 __all__ = [
@@ -28,6 +29,7 @@ __all__ = [
 ]
 
 
+@temporary_scratch()
 def clean_samples(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Repair labels, parse polluted numbers, rebuild gaps from geometry and fill the rest with split medians."""
     return Output(spark, out_dir).write("clean_samples", cleaned_samples(spark, data_dir), [SPLIT])
@@ -70,15 +72,21 @@ def repair_features(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@temporary_scratch()
 def impute_median(spark: SparkSession, data_dir: str, out_dir: str | None = None, rank_error: float = 0.0) -> DataFrame:
     """Write the samples with their gaps filled, and list each split's fill values and gap counts."""
-    repaired = cleaning.repair_rows(raw_samples(spark, data_dir), BEANS)
+    output = Output(spark, out_dir)
+    repaired = cleaning.repair_rows(spread_samples(spark, data_dir), BEANS)
     fill_values = cleaning.fit_medians(repaired, FEATURES, [SPLIT], rank_error)
-    Output(spark, out_dir).write("filled_samples", cleaning.fill_gaps(repaired, fill_values), [SPLIT])
     counts = aggregate(repaired, [SPLIT], {"n_rows": "count(*)", **each(FEATURES, "count({c})")})
     summary = struct({"n_present": "{c}", "n_gaps": "n_rows - {c}", "fill_value": "median.{c}"})
     cells = melt(fill_values.attach(counts, "median"), [SPLIT], each(FEATURES, summary))
-    return cells.select(SPLIT, "feature", "value.*")
+    _, report = run_concurrently(
+        spark,
+        lambda: output.write("filled_samples", cleaning.fill_gaps(repaired, fill_values), [SPLIT]),
+        lambda: output.write("fill_values", cells.select(SPLIT, "feature", "value.*")),
+    )
+    return report
 
 
 def approx_impute_median(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -86,9 +94,10 @@ def approx_impute_median(spark: SparkSession, data_dir: str, out_dir: str | None
     return impute_median(spark, data_dir, out_dir, APPROXIMATE)
 
 
+@temporary_scratch()
 def impute_median_by_lot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fill each gap with the median of its harvest lot, or failing that of its split, and list the filled cells."""
-    repaired = cleaning.repair_rows(raw_samples(spark, data_dir), BEANS)
+    repaired = cleaning.repair_rows(spread_samples(spark, data_dir), BEANS)
     by_lot, by_split = run_concurrently(
         spark,
         lambda: cleaning.fit_medians(repaired.where("lot_id IS NOT NULL"), FEATURES, [SPLIT, "lot_id"]),
@@ -115,7 +124,7 @@ def clip_sigma(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_with_train_statistics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fill and clip all splits by train's saved statistics, so that no holdout row depends on its neighbours."""
-    repaired = cleaning.repair_rows(raw_samples(spark, data_dir), BEANS)
+    repaired = cleaning.repair_rows(spread_samples(spark, data_dir), BEANS)
     statistics = TrainStatistics.fit(repaired.where(IS_TRAIN), FEATURES)
     statistics.save(Output(spark, out_dir))
     return keep(statistics.apply(repaired), "sample_id", SPLIT, *FEATURES)

@@ -10,11 +10,12 @@ from podsift.operators.cleaning import clean_table, normalize_labels
 from podsift.operators.preparation import DEFAULT_COMPONENTS
 from podsift.operators.profiling import loading_table
 from podsift.operators.projection import NO_PROJECTION, FeatureSpace, assemble
-from podsift.plans.inputs import cleaned_samples, cleaned_train, distinct_scans, raw_samples
+from podsift.operators.scaling import clip_sigma
+from podsift.plans.inputs import cleaned_samples, cleaned_train, distinct_scans, raw_samples, spread_samples
 from podsift.session import run_concurrently
 from podsift.sources.outputs import Output
-from podsift.sources.scratch import stage
-from podsift.sources.tables import read_table
+from podsift.sources.scratch import stage, temporary_scratch
+from podsift.sources.tables import read_spread, read_table
 
 __all__ = [
     "assemble_features",
@@ -32,6 +33,7 @@ EMBEDDING_WIDTH = 64
 LINE_ITEMS = Layout(("l_quantity", "l_extendedprice", "l_discount", "l_tax"), label="l_returnflag")
 
 
+@temporary_scratch()
 def prepare_features(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, n_components: int = DEFAULT_COMPONENTS
 ) -> DataFrame:
@@ -39,7 +41,7 @@ def prepare_features(
 
     With -1 components the standardized features are kept as they are.
     """
-    raw, output = raw_samples(spark, data_dir), Output(spark, out_dir)
+    raw, output = spread_samples(spark, data_dir), Output(spark, out_dir)
     raw_sizes = preparation.require_splits(raw, SPLITS)
     prepared = preparation.prepare(raw, BEANS, n_components)
     rows = keep(prepared.rows(), "sample_id", SPLIT, "label_code", *prepared.space.outputs, "features")
@@ -52,6 +54,7 @@ def prepare_features(
     return written.drop("features")
 
 
+@temporary_scratch()
 def prepare_unlabelled_scans(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, fit_dir: str | None = None
 ) -> DataFrame:
@@ -69,12 +72,17 @@ def prepare_unlabelled_scans(
 
 def standardize(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clip the curated rows per split, then scale all splits by train's mean and deviation, and save those."""
-    survivors = hygiene.curate(cleaned_samples(spark, data_dir, complete=True), BEANS)
-    clipped, space = preparation.clip_and_fit(survivors, BEANS, NO_PROJECTION)
+    train, holdout = hygiene.curate_splits(cleaned_samples(spark, data_dir, complete=True), BEANS)
+    (clipped_train, space), clipped_holdout = run_concurrently(
+        spark,
+        lambda: preparation.clip_and_fit(train, BEANS, NO_PROJECTION),
+        lambda: clip_sigma(stage(holdout), FEATURES, [SPLIT]),
+    )
     preparation.save_space(Output(spark, out_dir), space)
-    return keep(space.standardize(clipped), "sample_id", SPLIT, *FEATURES)
+    return keep(space.standardize(clipped_train.unionByName(clipped_holdout)), "sample_id", SPLIT, *FEATURES)
 
 
+@temporary_scratch()
 def pca_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much each feature contributes to each principal axis of train."""
     return loading_table(spark, _fit_on_train(spark, data_dir))
@@ -83,7 +91,7 @@ def pca_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
 def pca_wide_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median-fill, standardize and reduce the embeddings of full width to ten principal components."""
     positions = {f"position_{index}": f"get(embedding, {index})" for index in range(EMBEDDING_WIDTH)}
-    vectors = read_table(spark, data_dir, "embeddings").where(f"size(embedding) = {EMBEDDING_WIDTH}")
+    vectors = read_spread(spark, data_dir, "embeddings").where(f"size(embedding) = {EMBEDDING_WIDTH}")
     cleaned = clean_table(derive(vectors, positions).drop("embedding"), Layout(tuple(positions)), keys=())
     filled = derive(cleaned, each(positions, "coalesce({c}, 0D)"))
     return FeatureSpace.fit(filled, list(positions), DEFAULT_COMPONENTS).transform(filled).drop("features")

@@ -9,7 +9,7 @@ from podsift.models.examples import Examples
 from podsift.models.saved_network import SavedNetwork
 from podsift.operators.cleaning import clean_table
 from podsift.operators.preparation import prepare
-from podsift.sources.tables import read_table
+from podsift.sources.tables import read_spread, read_table
 
 
 def raw_samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,19 +17,24 @@ def raw_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "shape_samples")
 
 
+def spread_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`raw_samples` for jobs that make several costly passes over them."""
+    return read_spread(spark, data_dir, "shape_samples")
+
+
 def cleaned_samples(spark: SparkSession, data_dir: str, complete: bool = False) -> DataFrame:
     """The samples with repaired labels and features, and gaps filled by the medians of their split."""
-    return clean_table(raw_samples(spark, data_dir).drop("lot_id"), BEANS, complete=complete)
+    return clean_table(spread_samples(spark, data_dir).drop("lot_id"), BEANS, complete=complete)
 
 
 def cleaned_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """The train rows of :func:`cleaned_samples`, without the work for the other splits."""
-    return clean_table(raw_samples(spark, data_dir).where(IS_TRAIN), BEANS, keys=())
+    return clean_table(spread_samples(spark, data_dir).where(IS_TRAIN), BEANS, keys=())
 
 
 def sample_examples(spark: SparkSession, data_dir: str) -> Examples:
     """The samples as classifiers see them, after the default preparation."""
-    return Examples.from_prepared(prepare(raw_samples(spark, data_dir), BEANS))
+    return Examples.from_prepared(prepare(spread_samples(spark, data_dir), BEANS))
 
 
 def distinct_scans(spark: SparkSession, data_dir: str, *also: str) -> DataFrame:

@@ -7,7 +7,7 @@ from podsift.functions.sql import derive
 from podsift.layout import DEFAULT_SEED
 from podsift.operators.noise import Noise, noised_cells
 from podsift.operators.preparation import prepare
-from podsift.plans.inputs import raw_samples
+from podsift.plans.inputs import spread_samples
 
 __all__ = ["dropout_noise", "gaussian_noise", "salt_pepper_noise"]
 
@@ -31,5 +31,5 @@ def dropout_noise(spark: SparkSession, data_dir: str, intensity: float = 0.1, se
 
 
 def _noised_samples(spark: SparkSession, data_dir: str, noise: Noise, seed: int) -> DataFrame:
-    prepared = prepare(raw_samples(spark, data_dir), BEANS)
+    prepared = prepare(spread_samples(spark, data_dir), BEANS)
     return noised_cells(prepared.space.transform(prepared.clipped), noise, BEANS.row_id, seed)

@@ -16,10 +16,10 @@ from podsift.operators.joins import null_safe_join
 from podsift.operators.projection import NO_PROJECTION, FeatureSpace, Moments
 from podsift.operators.quantiles import APPROXIMATE
 from podsift.plans.deliveries import as_samples, open_splits
-from podsift.plans.inputs import cleaned_samples, cleaned_train, distinct_scans, raw_samples
+from podsift.plans.inputs import cleaned_samples, cleaned_train, distinct_scans, raw_samples, spread_samples
 from podsift.session import map_concurrently
 from podsift.sources.outputs import Output
-from podsift.sources.scratch import stage
+from podsift.sources.scratch import stage, temporary_scratch
 
 __all__ = [
     "approx_box_stats",
@@ -63,7 +63,7 @@ def token_pollution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the raw values far outside the quartiles, per split and numeric column that has any."""
-    return _raw_outliers(raw_samples(spark, data_dir))
+    return _raw_outliers(spread_samples(spark, data_dir))
 
 
 def approx_iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,6 +79,7 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.class_balance(samples, [SPLIT], BEANS.label)
 
 
+@temporary_scratch()
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how strongly every pair of features moves together in train, which exposes redundant ones."""
     return profiling.correlation_table(spark, Moments.of(cleaned_train(spark, data_dir), FEATURES))
@@ -86,7 +87,7 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kde_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate density curves of four features in each split, to see whether the splits are distributed alike."""
-    cleaned = clean_table(raw_samples(spark, data_dir), BEANS, only=DENSITY_FEATURES)
+    cleaned = clean_table(spread_samples(spark, data_dir), BEANS, only=DENSITY_FEATURES)
     return density_curves(cleaned, [SPLIT], DENSITY_FEATURES)
 
 
@@ -97,14 +98,14 @@ def approx_kde_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def box_stats_by_class(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Give box-plot statistics of four features per class in train, and write the points beyond the fences."""
-    train = clean_table(raw_samples(spark, data_dir).where(IS_TRAIN), BEANS, keys=(), only=BOX_FEATURES)
+    train = clean_table(spread_samples(spark, data_dir).where(IS_TRAIN), BEANS, keys=(), only=BOX_FEATURES)
     return _class_boxes(stage(keep(train, "sample_id", "class_label", *BOX_FEATURES)), Output(spark, out_dir))
 
 
 def approx_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give box-plot statistics of all features per split and class, from approximate quartiles and without filling."""
     keys = [SPLIT, "class_label"]
-    repaired = stage(keep(repair_rows(raw_samples(spark, data_dir), BEANS), *keys, *FEATURES))
+    repaired = stage(keep(repair_rows(spread_samples(spark, data_dir), BEANS), *keys, *FEATURES))
     labelled = repaired.where("class_label IS NOT NULL")
     return profiling.box_statistics(profiling.fenced_values(labelled, keys, FEATURES, APPROXIMATE), keys)
 
@@ -115,6 +116,7 @@ def pca_2d(spark: SparkSession, data_dir: str) -> DataFrame:
     return _plane_points(train, FeatureSpace.fit(train, FEATURES, 2))
 
 
+@temporary_scratch()
 def explained_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the variance share of each principal component and how many are needed to keep 95%."""
     return profiling.variance_table(spark, FeatureSpace.fit(cleaned_train(spark, data_dir), FEATURES, NO_PROJECTION))
@@ -143,6 +145,7 @@ def lot_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.selectExpr("lot_id", *dirt, "q2 AS median_area", "coalesce(n_outliers, 0) AS n_area_outliers")
 
 
+@temporary_scratch()
 def profile_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, csv_files: Sequence[str] = ()
 ) -> DataFrame:
@@ -150,7 +153,7 @@ def profile_report(
 
     The splits are the samples, or the three ``csv_files`` for train, val and test, with all sixteen features.
     """
-    raw = as_samples(open_splits(spark, csv_files).raw_rows()) if csv_files else raw_samples(spark, data_dir)
+    raw = as_samples(open_splits(spark, csv_files).raw_rows()) if csv_files else spread_samples(spark, data_dir)
     return profile_splits(raw, Output(spark, out_dir))
 
 

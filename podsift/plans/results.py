@@ -5,14 +5,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from podsift.beans import VARIETIES
-from podsift.functions.sql import aggregate, keep
+from podsift.functions.sql import aggregate
 from podsift.layout import SPLIT
 from podsift.operators import results
 from podsift.plans.evaluation import MODEL, N_CLASSES, graded_predictions
 from podsift.sources.outputs import Output
 from podsift.sources.result_store import ResultStore
-from podsift.sources.scratch import stage
-from podsift.sources.tables import read_table
+from podsift.sources.scratch import stage, temporary_scratch
+from podsift.sources.tables import read_spread
 
 __all__ = [
     "compare_models",
@@ -27,11 +27,11 @@ __all__ = [
 REVIEWED_PATIENCES = (5, 10, 12)
 
 
+@temporary_scratch()
 def write_results(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store one JSON document per evaluation of the score log, and return its entries as read back."""
     graded = graded_predictions(spark, data_dir).where(f"{SPLIT} != 'val'")
-    predictions = stage(keep(graded, *MODEL, SPLIT, "true_code", "unfiltered_prediction", "prediction"))
-    entries = results.evaluation_entries(predictions, MODEL, N_CLASSES)
+    entries = results.evaluation_entries(graded, MODEL, N_CLASSES)
     by_model = "map_from_entries(sort_array(collect_list((model_name, entry))))"
     table = Output(spark, out_dir).table("evaluation_documents", file_format="json")
     stored = table.replace(aggregate(entries, ["eval_id"], {"document": by_model}))
@@ -50,16 +50,19 @@ def read_results(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return entries.selectExpr("run_id", "model_name", "study_id", *values, *sizes).distinct()
 
 
+@temporary_scratch()
 def upsert_results(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the runs into the result store: a one-model run replaces that entry, a full run its whole study."""
     return results.describe_store(merged_store(spark, data_dir, Output(spark, out_dir)).entries())
 
 
+@temporary_scratch()
 def compare_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the metric-by-model comparison table of every study that holds all three models."""
     return Output(spark, out_dir).write("comparison", results.compare_models(_current_entries(spark, data_dir)))
 
 
+@temporary_scratch()
 def results_chart_data(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, store_dir: str | None = None
 ) -> DataFrame:
@@ -87,12 +90,12 @@ def early_stopping_review(spark: SparkSession, data_dir: str) -> DataFrame:
 def merged_store(spark: SparkSession, data_dir: str, output: Output) -> ResultStore:
     """The store in that folder, after merging all uploaded runs into it."""
     store = ResultStore(output)
-    store.merge(read_table(spark, data_dir, "run_documents"))
+    store.merge(read_spread(spark, data_dir, "run_documents"))
     return store
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return results.split_documents(read_table(spark, data_dir, "run_documents"))
+    return results.split_documents(read_spread(spark, data_dir, "run_documents"))
 
 
 def _current_entries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from podsift.models.saved_network import SavedNetwork
 from podsift.plans.inputs import distinct_scans, raw_samples, saved_network
 from podsift.session import run_concurrently, small_frame
 from podsift.sources.outputs import Output
-from podsift.sources.scratch import stage
+from podsift.sources.scratch import stage, temporary_scratch
 
 __all__ = ["lot_class_mix", "saved_network_robustness", "score_scans", "scoring_throughput"]
 
@@ -20,6 +20,7 @@ IS_REJECTED = f"prediction = {REJECTED}"
 VERDICT = ("confidence", "unfiltered_prediction", "prediction", "predicted_label")
 
 
+@temporary_scratch()
 def score_scans(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Classify every belt scan, and write the unsure ones with their raw features for manual review."""
     scans = distinct_scans(spark, data_dir, "lot_id")
@@ -55,6 +56,7 @@ def scoring_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_frame(spark, [figures.values()], schema)
 
 
+@temporary_scratch()
 def saved_network_robustness(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Measure the saved network's accuracy on the labelled test samples under fifteen noise settings."""
     network = saved_network(spark, data_dir)

@@ -1,7 +1,8 @@
 """Creating a session, and running independent Spark jobs side by side."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -22,11 +23,19 @@ SESSION_DEFAULTS = {
     ),
 }
 
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Jobs run many stages over the same wide rows. These two let all of them share their generated classes.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
 
-def build_session(app_name: str = "podsift") -> SparkSession:
-    """A session for the command line. The master, memory and checkpoint folder come from ``spark-submit``."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
-    return apply_defaults(builder.config("spark.sql.session.timeZone", "UTC").getOrCreate())
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session for running jobs. The master, memory and shared folder come from ``spark-submit`` or ``settings``."""
+    builder = SparkSession.builder.appName("podsift").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    return apply_defaults(builder.getOrCreate())
 
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
@@ -40,10 +49,10 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
 def map_concurrently(spark: SparkSession, job: Callable, items: Iterable) -> list:
     """Call ``job`` on every item, a few at a time, so that one job's idle cores serve the others.
 
-    The threads inherit the caller's job group and tags, so cancelling the caller cancels them too.
+    The threads inherit the caller's context, job group and tags, so cancelling the caller cancels them too.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in futures]
 
 
@@ -52,6 +61,11 @@ def run_concurrently(spark: SparkSession, *jobs: Callable) -> list:
     return map_concurrently(spark, lambda job: job(), jobs)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that this session shuffles into."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(stored_rows: DataFrame, row_id: str) -> DataFrame:
     """Before costly work on each row, divide the rows among all cores if they lie in fewer partitions than that."""
     n_cores = stored_rows.sparkSession.sparkContext.defaultParallelism

@@ -2,23 +2,32 @@
 
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds the path, and the path in its terms."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
+def measure(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The number of files at or below the path, and their bytes."""
+    system, location = locate(spark, path)
+    content = system.getContentSummary(location)
+    return content.getFileCount(), content.getLength()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones; none if the folder is absent."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     if not system.exists(location):
         return []
     names = (status.getPath().getName() for status in system.listStatus(location))
@@ -27,7 +36,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     """The content of a small file."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes())
@@ -37,8 +46,8 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that appears whole or not at all. An existing file is never overwritten."""
-    system, location = _locate(spark, path)
-    _, draft = _locate(spark, f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}")
+    system, location = locate(spark, path)
+    _, draft = locate(spark, f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}")
     stream = system.create(draft, False)
     try:
         stream.write(content)

@@ -3,14 +3,19 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from podsift.session import small_frame
+from podsift.sources.files import locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _setup = threading.Lock()
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,10 +35,35 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A :func:`new_folder` for an intermediate result, which an enclosing :func:`temporary_scratch` removes."""
+    folder = new_folder(spark, purpose)
+    _remove_later(spark, folder)
+    return folder
+
+
+@contextmanager
+def temporary_scratch() -> Iterator[None]:
+    """Remove the intermediate results that this block, or decorated job, wrote. Nothing may read them afterwards."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
+
+
+def stage(rows: DataFrame) -> DataFrame:
+    """Compute the rows now and keep them as Parquet: for large results that later steps filter or prune."""
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "stage")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def pin(rows: DataFrame) -> DataFrame:
     """Compute the rows now and cut their lineage, keeping their partitions as they are."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    pinned = rows.checkpoint()
+    _remove_later(rows.sparkSession, pinned._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+    return pinned
 
 
 def hold(rows: DataFrame, expected_at_most: int) -> DataFrame:
@@ -44,9 +74,7 @@ def hold(rows: DataFrame, expected_at_most: int) -> DataFrame:
     return small_frame(rows.sparkSession, (row.asDict(recursive=True).values() for row in head), rows.schema)
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Compute the rows now and keep them as Parquet: for large results that later steps filter or prune."""
-    spark = rows.sparkSession
-    folder = new_folder(spark, "stage")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+def _remove_later(spark: SparkSession, own_folder: str) -> None:
+    if cleanup := _cleanup.get():
+        system, location = locate(spark, own_folder)
+        cleanup.callback(system.delete, location, True)

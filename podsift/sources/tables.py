@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from podsift.session import apply_defaults
+from podsift.sources import files
+from podsift.sources.scratch import pin
 
 _RAW_FEATURES = """
     area bigint, perimeter double, major_axis_length double, minor_axis_length double, aspect_ratio double,
@@ -29,6 +31,8 @@ SCHEMAS = {
     ),
 }
 
+MIN_BYTES_PER_TASK = 128 * 2**10
+ROW_GROUP_BYTES = 128 * 2**20
 MAX_BYTES_PER_BATCH = 64 * 2**30
 
 
@@ -37,6 +41,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return apply_defaults(spark).read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table for several costly passes.
+
+    A row group is read by a single task. So a table of fewer files than cores, too small to hold a row group for each
+    core, is first dealt out. Larger tables are read where they lie.
+    """
+    rows, n_cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    n_files, n_bytes = files.measure(spark, f"{data_dir}/{name}.parquet")
+    n_tasks = min(n_cores, n_bytes // MIN_BYTES_PER_TASK)
+    return pin(rows.repartition(n_tasks)) if n_files < n_tasks and n_bytes < n_cores * ROW_GROUP_BYTES else rows
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The rows of an input table as its files arrive, in micro-batches of bounded size."""
     reader = apply_defaults(spark).readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)

@@ -60,7 +60,7 @@ class CuratedTable:
         features, row_id = self.layout.features, self.layout.row_id
         related = join_on(self.log.read(), stage(keep(arrivals, *features).distinct()), features, "left_semi")
         before = stage(self._survivors(stage(related)))
-        after = curate(before.unionByName(arrivals.join(before, row_id, "left_anti")), self.layout)
+        after = stage(curate(before.unionByName(arrivals.join(before, row_id, "left_anti")), self.layout))
         admitted = _marked(after.join(before, row_id, "left_anti"), is_displaced=False)
         return admitted.unionByName(_marked(before.join(after, row_id, "left_anti"), is_displaced=True))
 

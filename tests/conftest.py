@@ -1,29 +1,27 @@
 """The session and the tables that the tests share."""
 
-import functools
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
-from podsift.operators.joins import BROADCAST_SETTING
-from podsift.operators.quantiles import BUFFER_SETTING
+from podsift import limits
+from podsift.session import build_session
 from tests.awkward_tables import write_awkward_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.driver.memory", "4g")
-        .config("spark.sql.session.timeZone", "Asia/Kathmandu")
-        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
-        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
-        .getOrCreate()
+    session = build_session(
+        {
+            "spark.master": "local[*]",
+            "spark.driver.memory": "6g",
+            "spark.sql.shuffle.partitions": "4",
+            "spark.sql.session.timeZone": "Asia/Kathmandu",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            "spark.ui.showConsoleProgress": "false",
+        }
     )
     session.sparkContext.setLogLevel("ERROR")
     return session
@@ -49,18 +47,23 @@ def awkward_dir(small_dir, tmp_path_factory) -> str:
     return str(folder)
 
 
-@pytest.fixture(scope="session")
-def result_of(spark):
-    """A job's result for a folder as an Arrow table, computed once however many tests look at it."""
-    return functools.cache(lambda job, folder: job(spark, folder).toArrow())
+@pytest.fixture
+def set_for_test(spark):
+    """Change a session setting until the test ends."""
+    with ExitStack() as undo:
+
+        def change(setting: str, value) -> None:
+            before = spark.conf.get(setting, None)
+            undo.callback(lambda: spark.conf.unset(setting) if before is None else spark.conf.set(setting, before))
+            spark.conf.set(setting, str(value))
+
+        yield change
 
 
 @pytest.fixture
-def as_if_huge(spark):
+def as_if_huge(set_for_test):
     """Lower the size limits, so that small inputs take the paths meant for huge ones."""
-    limits = {BROADCAST_SETTING: "0", BUFFER_SETTING: "12"}
-    for setting, value in limits.items():
-        spark.conf.set(setting, value)
-    yield
-    for setting in limits:
-        spark.conf.unset(setting)
+    set_for_test(limits.BROADCAST_BYTES.setting, 0)
+    set_for_test(limits.HOT_KEY_ROWS.setting, 20)
+    set_for_test(limits.QUANTILE_VALUES.setting, 12)
+    set_for_test("spark.sql.autoBroadcastJoinThreshold", -1)

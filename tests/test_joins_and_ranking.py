@@ -4,8 +4,9 @@ import numpy as np
 import pytest
 
 from podsift.layout import DataError, Layout
+from podsift.limits import BROADCAST_BYTES
 from podsift.operators import hygiene, labels, ranking
-from podsift.operators.joins import BROADCAST_SETTING, attach, fits_broadcast
+from podsift.operators.joins import attach, fits_broadcast, join_on
 from podsift.session import small_frame
 from tests.comparison import assert_same_rows, frame
 
@@ -18,7 +19,7 @@ def either_size(request):
 
 def skewed_rows(spark):
     """A third of the rows have the null key, and every other key is rare."""
-    return spark.range(30_000, numPartitions=6).selectExpr("id", "IF(id % 3 = 0, NULL, id) AS key")
+    return spark.range(30_000, numPartitions=32).selectExpr("id", "IF(id % 3 = 0, NULL, id) AS key")
 
 
 def test_every_row_gets_the_facts_of_its_key(spark, either_size):
@@ -28,23 +29,26 @@ def test_every_row_gets_the_facts_of_its_key(spark, either_size):
     assert_same_rows(attach(rows, facts, ["key"], "fact").select("id", "fact.count"), expected)
 
 
-def test_the_rows_of_a_hot_key_are_not_brought_together(spark, as_if_huge):
+def test_the_rows_of_a_hot_key_are_not_brought_together(spark, as_if_huge, set_for_test):
+    set_for_test("spark.sql.adaptive.coalescePartitions.enabled", False)
+    set_for_test("spark.sql.shuffle.partitions", 32)
     rows = skewed_rows(spark)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        joined = frame(attach(rows, rows.groupBy("key").count(), ["key"], "fact").selectExpr("*", "spark_partition_id() AS task"))
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert joined[joined.key.isna()].task.value_counts().max() < 2_000
-
-
-def test_the_broadcast_check_counts_bytes_not_rows(spark):
-    spark.conf.set(BROADCAST_SETTING, "1000")
-    try:
-        assert fits_broadcast(spark.range(10).selectExpr("struct(array(string(id)))"))
-        assert not fits_broadcast(spark.range(1).selectExpr("struct(array(repeat('x', 2000)))"))
-    finally:
-        spark.conf.unset(BROADCAST_SETTING)
+    joined = attach(rows, rows.groupBy("key").count(), ["key"], "fact")
+    tasks = frame(joined.selectExpr("*", "spark_partition_id() AS task")).query("key.isna()").task
+    assert tasks.value_counts().max() < 2_000
+
+
+@pytest.mark.parametrize(("how", "kept"), [("left_semi", "{}"), ("left_anti", "NOT ({})")])
+def test_salting_neither_loses_nor_repeats_rows(spark, as_if_huge, how, kept):
+    rows, has_partner = skewed_rows(spark), "key IS NULL OR key % 2 = 0"
+    partners = rows.where(has_partner).select("key").distinct()
+    assert_same_rows(join_on(rows, partners, ["key"], how), rows.where(kept.format(has_partner)))
+
+
+def test_the_broadcast_check_counts_bytes_not_rows(spark, set_for_test):
+    set_for_test(BROADCAST_BYTES.setting, 1_000)
+    assert fits_broadcast(spark.range(10).selectExpr("struct(array(string(id)))"))
+    assert not fits_broadcast(spark.range(1).selectExpr("struct(array(repeat('x', 2000)))"))
 
 
 def test_duplicates_need_equal_labels_and_leaks_do_not(spark, either_size):

@@ -5,19 +5,20 @@ from pathlib import Path
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import LinearSVC, RandomForestClassificationModel
+from pyspark.ml.classification import LinearSVC, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.linalg import Vectors
 
 from podsift.layout import DataError
-from podsift.models import forest
+from podsift.limits import SUBTREE_ROWS
 from podsift.models.assessment import accuracy_on_test
 from podsift.models.base import fit
+from podsift.models.descent import shuffled_steps
 from podsift.models.examples import Examples, TrainingSet
 from podsift.models.forest import Forest, ForestModel, fit_nested
 from podsift.models.network import Network
 from podsift.models.neural import NeuralNet, Plateau
 from podsift.models.svm import Svm
+from podsift.models.trees import TREE_SPAN, Splitter
 from podsift.plans.inputs import saved_network
 from podsift.session import small_frame
 from podsift.sources.tables import read_table
@@ -69,31 +70,101 @@ def test_the_solver_reaches_the_hinge_objective_of_mllib(spark, cost):
     assert objective(ours[:-1], ours[-1]) < 1.01 * objective(theirs.coefficients.toArray(), theirs.intercept)
 
 
-def test_flat_trees_score_like_mllib(rings, monkeypatch):
-    monkeypatch.setattr(forest, "N_GROVES", 1)
-    with rings.training_set() as data:
-        nodes = Forest(n_trees=5, max_depth=6).grow(data)
-    original = RandomForestClassificationModel.load(nodes.inputFiles()[0].partition("/data/")[0])
-    inputs = train_arrays(rings, "test")[0][:40]
-    expected = [original.predictProbability(Vectors.dense(row)).toArray() for row in inputs]
-    np.testing.assert_allclose(ForestModel.from_nodes(nodes).probabilities(inputs), expected, atol=1e-12)
+def gini_cost(codes: np.ndarray) -> float:
+    return len(codes) - (np.bincount(codes) ** 2).sum() / max(len(codes), 1)
 
 
-def test_nested_forests_have_their_own_size_and_depth(rings):
+def test_every_node_takes_the_best_split_of_its_bootstrap_rows(rings):
+    forest = Forest(n_trees=3, max_depth=5)
+    with rings.training_set() as data:
+        model, train = forest.fit(data), frame(data.train)
+        splitter = Splitter(forest.bin_edges(data), 3, forest.depth, 1, forest.seed)
+    inputs, codes = np.stack(train.features), train.label_code.to_numpy()
+    nodes = {key: rest for key, *rest in zip(*model.nodes)}
+
+    def check(tree, place, rows):
+        key = tree * TREE_SPAN + place
+        chosen, threshold, shares = nodes[key]
+        np.testing.assert_allclose(shares, np.bincount(codes[rows], minlength=3) / len(rows), atol=1e-6)
+        tried = splitter.tried_inputs(np.array([key]))[0]
+        sides = [inputs[rows, column] > edge for column in tried for edge in splitter.edges[column]]
+        lowest = min(gini_cost(codes[rows[side]]) + gini_cost(codes[rows[~side]]) for side in sides)
+        if key + place not in nodes:
+            assert place >= 2**5 or lowest == pytest.approx(gini_cost(codes[rows]))
+            return
+        lower, upper = rows[inputs[rows, chosen] <= threshold], rows[inputs[rows, chosen] > threshold]
+        assert place < 2**5 and gini_cost(codes[lower]) + gini_cost(codes[upper]) == pytest.approx(lowest)
+        check(tree, 2 * place, lower)
+        check(tree, 2 * place + 1, upper)
+
+    def leaf_shares(tree, row):
+        key = tree * TREE_SPAN + 1
+        while (lower := key + key % TREE_SPAN) in nodes:
+            key = lower + int(row[nodes[key][0]] > nodes[key][1])
+        return nodes[key][2]
+
+    for tree in range(3):
+        check(tree, 1, np.repeat(np.arange(len(codes)), splitter.draws(tree, train.row_key.to_numpy())))
+    scored = frame(model.classify(rings.labelled("test")))
+    expected = [np.mean([leaf_shares(tree, row) for tree in range(3)], axis=0) for row in scored.features]
+    np.testing.assert_allclose(np.stack(scored.probabilities), expected, atol=1e-6)
+
+
+def test_bootstrap_draws_are_independent_poisson_counts():
+    splitter = Splitter(np.zeros((10, 32)), 2, 1, 1, seed=0)
+    draws = np.array([splitter.draws(tree, np.arange(100_000)) for tree in range(4)], dtype=float)
+    np.testing.assert_allclose([draws.mean(), draws.var(), (draws == 0).mean()], [1, 1, np.exp(-1)], atol=0.01)
+    assert np.abs(np.corrcoef(draws) - np.eye(4)).max() < 0.02
+    tried = splitter.tried_inputs(np.arange(1, 10_001))
+    assert tried.shape == (10_000, 3) and np.abs(np.bincount(tried.ravel()) - 3_000).max() < 250
+
+
+@pytest.mark.parametrize("subtree_rows", [0, 300])
+def test_histogram_passes_grow_the_same_trees_as_single_tasks(rings, set_for_test, monkeypatch, subtree_rows):
+    with rings.training_set() as data:
+        expected = Forest(4, 5).fit(data).nodes
+        set_for_test(SUBTREE_ROWS.setting, subtree_rows)
+        monkeypatch.setattr("podsift.models.forest.MAX_HISTOGRAM_CELLS", 12 * 3 * 32)
+        nodes = Forest(4, 5).fit(data).nodes
+    np.testing.assert_array_equal(nodes.keys, expected.keys)
+    np.testing.assert_array_equal(nodes.shares, expected.shares)
+    np.testing.assert_array_equal(nodes.thresholds, expected.thresholds)
+
+
+def test_the_forest_is_as_accurate_as_that_of_mllib_and_survives_saving(spark, rings):
+    train, test = (rings.labelled(name).withColumn("features", array_to_vector("features")) for name in ("train", "test"))
+    theirs = RandomForestClassifier(labelCol="label_code", numTrees=30, maxDepth=10, featureSubsetStrategy="1", seed=1)
+    model = fit(Forest(30, 10), rings)
+    assert accuracy_on_test(model, rings) > theirs.fit(train).evaluate(test).accuracy - 0.02
+    for reloaded, fitted in zip(ForestModel.from_table(model.to_table(spark).repartition(3), 3).nodes, model.nodes):
+        np.testing.assert_array_equal(reloaded, fitted)
+
+
+def test_nested_forests_equal_those_fitted_alone(rings):
+    forests = [Forest(1, 1), Forest(5, 4), Forest(12, None)]
     with rings.training_set() as data:
-        stump, deep = fit_nested([Forest(1, 1), Forest(12, None)], data)
-    assert len(np.unique(stump.probabilities(train_arrays(rings)[0]), axis=0)) == 2
-    assert len(deep.roots) == 12
-    assert accuracy_on_test(deep, rings) > 0.93
+        models = fit_nested(forests, data)
+        for forest, model in zip(forests, models):
+            np.testing.assert_array_equal(model.nodes.shares, forest.fit(data).nodes.shares)
+    assert list(models[0].nodes.keys) == [1, 2, 3]
+    assert accuracy_on_test(models[-1], rings) > 0.93
+
+
+@pytest.mark.parametrize("n_rows", [1, 2, 64, 65, 66, 129, 20_000])
+def test_an_epoch_visits_every_row_once_in_full_batches(n_rows):
+    batches = [batch for step in shuffled_steps(n_rows, 64, np.random.default_rng(0)) for batch in step]
+    assert sorted(np.concatenate(batches)) == list(range(n_rows))
+    assert all(len(batch) == 64 for batch in batches[:-1]) and min(n_rows, 2) <= len(batches[-1]) <= 65
 
 
 def test_backpropagation_matches_finite_differences():
     draws = np.random.default_rng(2)
-    start, inputs, codes = Network.random((3, 5, 4, 4, 2), 0), draws.normal(size=(9, 3)), draws.integers(0, 2, 9)
+    start = Network.random((3, 5, 4, 4, 2), 0)
+    inputs, codes = draws.normal(size=(2, 9, 3)), draws.integers(0, 2, (2, 9))
 
     def loss_and_gradient(numbers):
         network, gradient = Network(start.widths, numbers.copy()), Network(start.widths, np.zeros_like(numbers))
-        return network.backpropagate(inputs, codes, 0.3, np.random.default_rng(3), gradient) / 9, gradient.numbers
+        return network.backpropagate(inputs, codes, 0.3, np.random.default_rng(3), gradient) / 18, gradient.numbers
 
     steps = 1e-6 * np.eye(len(start.numbers))
     slopes = [(loss_and_gradient(start.numbers + h)[0] - loss_and_gradient(start.numbers - h)[0]) / 2e-6 for h in steps]

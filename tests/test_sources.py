@@ -3,18 +3,19 @@
 import json
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from podsift.operators import results
-from podsift.plans import deliveries
+from podsift.plans import deliveries, deliveries_sql
 from podsift.plans.results import results_chart_data, upsert_results
-from podsift.session import small_frame
+from podsift.session import map_concurrently, small_frame
 from podsift.sources import csv_files, outputs, scratch
 from podsift.sources.outputs import Output
 from podsift.sources.result_store import ResultStore, read_document_files
-from podsift.sources.tables import read_table
-from tests.comparison import assert_same_rows
+from podsift.sources.tables import read_spread, read_table
+from tests.comparison import assert_matches_sql, assert_same_rows
 
 
 @pytest.fixture
@@ -62,7 +63,28 @@ def test_upserts_replace_whole_keys_also_across_compaction(spark, output, monkey
 
 
 def test_scratch_space_lies_in_the_shared_folder(spark):
-    assert spark.conf.get(scratch.CHECKPOINT_SETTING) in scratch.stage(spark.range(1)).inputFiles()[0]
+    shared = urlparse(scratch.shared_folder(spark)).path
+    assert shared.startswith(urlparse(spark.conf.get(scratch.CHECKPOINT_SETTING, "")).path)
+    assert urlparse(scratch.stage(spark.range(1)).inputFiles()[0]).path.startswith(shared)
+
+
+def test_a_block_removes_its_own_scratch_and_nothing_else(spark):
+    shared, earlier = Path(urlparse(scratch.shared_folder(spark)).path), scratch.stage(spark.range(3))
+    before = set(shared.iterdir())
+    with scratch.temporary_scratch():
+        staged, pinned = map_concurrently(spark, lambda store: store(earlier), [scratch.stage, scratch.pin])
+        written = Output(spark).write("both", staged.union(pinned))
+        assert len(set(shared.iterdir()) - before) == 3
+    assert [folder.name.partition("-")[0] for folder in set(shared.iterdir()) ^ before] == ["output"]
+    assert (earlier.count(), written.count()) == (3, 6)
+
+
+def test_only_tables_of_few_files_are_dealt_out(spark, data_dir, tmp_path):
+    samples = read_spread(spark, data_dir, "shape_samples")
+    assert samples.rdd.getNumPartitions() > 1
+    assert_same_rows(samples, read_table(spark, data_dir, "shape_samples"))
+    samples.repartition(spark.sparkContext.defaultParallelism).write.parquet(str(tmp_path / "shape_samples.parquet"))
+    assert read_spread(spark, str(tmp_path), "shape_samples").inputFiles()
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
@@ -71,14 +93,11 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_lines_keep_their_numbers_through_files_in_pieces_and_blocks(spark, awkward_dir, tmp_path):
+def test_lines_keep_their_numbers_through_files_in_pieces_and_blocks(spark, awkward_dir, tmp_path, set_for_test):
     lines = read_table(spark, awkward_dir, "csv_lines").where("line_no > 1 AND line_no % 7 != 0")
     csv_files.write_deliveries(lines, str(tmp_path / "csv"), lines_per_piece=7)
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "300")
-    try:
-        read_back = csv_files.read_deliveries(spark, [str(tmp_path / "csv")])
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    set_for_test("spark.sql.files.maxPartitionBytes", 300)
+    read_back = csv_files.read_deliveries(spark, [str(tmp_path / "csv")])
     assert_same_rows(read_back.where("line_text != ''"), lines.where("line_text != ''"))
 
 
@@ -112,7 +131,7 @@ def test_loading_a_file_again_replaces_only_its_rows(spark, small_dir, output, t
         shortened = read_table(spark, small_dir, "csv_lines").where(f"{one_file} AND line_no <= {n_lines}")
         shortened.write.parquet(str(tmp_path / str(n_lines) / "csv_lines.parquet"))
         after = deliveries.clean_csv_files(spark, str(tmp_path / str(n_lines)), output.folder)
-        assert after.where(one_file).count() == n_lines - 1
+        assert_matches_sql(after.where(one_file), str(tmp_path / str(n_lines)), deliveries_sql.CLEANED_FILES)
         assert_same_rows(after.where(f"NOT ({one_file})"), before.where(f"NOT ({one_file})"))
 
 
