@@ -14,8 +14,8 @@ import typing
 from collections.abc import Callable, Sequence
 
 from podsift import plans, streaming
-from podsift.session import build_session
-from podsift.sources.scratch import temporary_scratch
+from podsift.runtime.scratch import temporary_scratch
+from podsift.runtime.session import build_session
 
 
 def find_jobs() -> dict[str, Callable]:

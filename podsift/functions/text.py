@@ -1,6 +1,7 @@
 """Expressions that repair hand-typed text."""
 
 from collections.abc import Mapping
+from string import ascii_lowercase, ascii_uppercase
 
 from podsift.functions.sql import literal
 
@@ -10,9 +11,15 @@ WHITE_SPACE = "".join(map(chr, _SPACES))
 UNKNOWN_LABEL = "Unknown"
 
 
-def fold_label(text: str) -> str:
-    """The text in upper case, without outer white space."""
-    return f"upper(btrim({text}, {literal(WHITE_SPACE)}))"
+def strip(text: str) -> str:
+    """The text without outer white space."""
+    return f"btrim({text}, {literal(WHITE_SPACE)})"
+
+
+def upper_case(text: str) -> str:
+    """The text in upper case. ASCII text avoids ``upper``, whose first call builds Unicode tables for seconds."""
+    plain = f"translate({text}, '{ascii_lowercase}', '{ascii_uppercase}')"
+    return f"IF(octet_length({text}) > length({text}), upper({text}), {plain})"
 
 
 def respell(text: str, respellings: Mapping[str, str | None]) -> str:

@@ -15,7 +15,7 @@ from podsift.layout import IS_TEST, IS_TRAIN, IS_VAL, SPLIT, DataError
 from podsift.operators.labels import class_names
 from podsift.operators.matrices import add_up, as_matrix, reduce_partitions
 from podsift.operators.preparation import Prepared
-from podsift.sources.scratch import stage
+from podsift.runtime.scratch import stage
 
 MAX_SHARD_ROWS = 500_000
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from podsift.functions.numeric import finite
 from podsift.functions.sql import aggregate, derive, each, literal, melt, quote, struct
-from podsift.functions.text import fold_label, respell, salvage_number
+from podsift.functions.text import respell, salvage_number, strip, upper_case
 from podsift.layout import SPLIT, DataError, Formula, Layout
 from podsift.operators.joins import Lookup
 from podsift.operators.quantiles import medians
@@ -15,7 +15,7 @@ from podsift.operators.quantiles import medians
 
 def normalize_labels(rows: DataFrame, label: str, respellings: Mapping[str, str]) -> DataFrame:
     """Strip and upper-case the label and correct known typos. A blank label becomes null."""
-    folded = derive(rows, each([label], fold_label("{c}")))
+    folded = derive(derive(rows, each([label], strip("{c}"))), each([label], upper_case("{c}")))
     return derive(folded, {label: respell(quote(label), {"": None, **respellings})})
 
 

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from podsift.functions.sql import aggregate, derive, keep, quote
 from podsift.layout import IS_HOLDOUT, IS_TRAIN, SPLIT, Layout
 from podsift.operators.joins import Lookup, join_on
-from podsift.session import map_concurrently, run_concurrently
-from podsift.sources.scratch import stage
+from podsift.runtime.scratch import stage
+from podsift.runtime.session import map_concurrently, run_concurrently
 
 
 def first_copies(rows: DataFrame, layout: Layout, keys: Sequence[str] = (SPLIT,)) -> DataFrame:

@@ -8,9 +8,9 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from podsift.functions.sql import derive, literal, quote, quote_all
 from podsift.layout import DEFAULT_SEED, SPLIT, SPLITS
-from podsift.limits import BROADCAST_BYTES, HOT_KEY_ROWS
-from podsift.session import shuffle_partitions
-from podsift.sources.scratch import hold, pin
+from podsift.runtime.limits import BROADCAST_BYTES, HOT_KEY_ROWS
+from podsift.runtime.scratch import hold, pin
+from podsift.runtime.session import shuffle_partitions
 
 MAX_HOT_KEYS = 2_000
 HOT_KEY_SAMPLE_HITS = 20

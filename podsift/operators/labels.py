@@ -1,15 +1,19 @@
 """Integer codes for class labels."""
 
+from collections import defaultdict
 from collections.abc import Sequence
+from itertools import count
+from operator import itemgetter
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from podsift.functions.sql import derive, keep, quote
 from podsift.layout import DataError
-from podsift.operators.joins import fits_broadcast, join_on
+from podsift.operators.joins import join_on
 from podsift.operators.ranking import sorted_positions
-from podsift.sources.scratch import hold
+from podsift.runtime.scratch import hold, pin
+from podsift.runtime.session import small_frame
 
 MAX_MODEL_CLASSES = 1_000
 _MAX_NAMED_IN_ERROR = 20
@@ -17,16 +21,18 @@ _MAX_NAMED_IN_ERROR = 20
 
 def fit_label_codes(rows: DataFrame, label: str, keys: Sequence[str] = ()) -> DataFrame:
     """The code table: each group's distinct labels with their ``label_code``."""
-    return hold(number_labels(_distinct_labels(rows, label, keys), label, keys), MAX_MODEL_CLASSES)
+    codes = number_labels(_distinct_labels(rows, label, keys), label, keys)
+    return codes if codes.isLocal() else pin(codes)
 
 
-def number_labels(stored_labels: DataFrame, label: str, keys: Sequence[str] = ()) -> DataFrame:
+def number_labels(held_labels: DataFrame, label: str, keys: Sequence[str] = ()) -> DataFrame:
     """Add ``label_code`` to one row per group and label: its 0-based place in code-point order. Nulls are left out."""
-    labels = stored_labels.where(f"{quote(label)} IS NOT NULL")
-    if fits_broadcast(stored_labels):
-        in_order = Window.partitionBy(*map(quote, keys)).orderBy(quote(label))
-        return labels.coalesce(1).withColumn("label_code", F.row_number().over(in_order) - 1)
-    return derive(sorted_positions(labels, keys, [label]), {"label_code": "int(position)"}).drop("position")
+    labels = held_labels.where(f"{quote(label)} IS NOT NULL")
+    if not held_labels.isLocal():
+        return derive(sorted_positions(labels, keys, [label]), {"label_code": "int(position)"}).drop("position")
+    counters, in_order = defaultdict(count), sorted(labels.collect(), key=itemgetter(label))
+    coded = [(*row, next(counters[tuple(row[key] for key in keys)])) for row in in_order]
+    return small_frame(labels.sparkSession, coded, StructType(list(labels.schema)).add("label_code", "integer"))
 
 
 def encode_labels(rows: DataFrame, codes: DataFrame) -> DataFrame:

@@ -14,12 +14,10 @@ from podsift.operators.joins import Lookup
 from podsift.operators.labels import encode_labels, fit_label_codes, require_known_labels
 from podsift.operators.projection import FeatureSpace
 from podsift.operators.scaling import clip, clip_sigma, fit_clip_bounds, fit_scaling, standardize
-from podsift.session import run_concurrently, small_frame
-from podsift.sources.outputs import Output
-from podsift.sources.scratch import stage
+from podsift.runtime.scratch import stage
+from podsift.runtime.session import run_concurrently, small_frame
 
 DEFAULT_COMPONENTS = 10
-LABEL_CODES = "label_codes"
 
 log = logging.getLogger(__name__)
 
@@ -37,11 +35,6 @@ class Prepared:
         """Id, split, label, ``label_code``, the space's output columns and those as the vector ``features``."""
         return self.space.transform(encode_labels(self.clipped, self.codes))
 
-    def save_fit(self, output: Output) -> None:
-        """Save the scaling, the axes and the label codes, for rows that come later."""
-        save_space(output, self.space)
-        output.write(LABEL_CODES, self.codes)
-
 
 @dataclass(frozen=True)
 class TrainStatistics:
@@ -56,19 +49,6 @@ class TrainStatistics:
         medians = fit_medians(repaired_train, features)
         return cls(medians, fit_clip_bounds(fill_gaps(repaired_train, medians), features))
 
-    @classmethod
-    def load(cls, output: Output) -> "TrainStatistics | None":
-        """The statistics saved in that folder, if there are any."""
-        table = output.table("train_statistics")
-        if not table.exists():
-            return None
-        return cls(Lookup(table.read().select("medians.*")), Lookup(table.read().select("bounds.*")))
-
-    def save(self, output: Output) -> None:
-        """Save both as one row."""
-        one_row = output.spark.range(1, numPartitions=1).drop("id")
-        output.write("train_statistics", self.bounds.attach(self.medians.attach(one_row, "medians"), "bounds"))
-
     def apply(self, repaired: DataFrame) -> DataFrame:
         """Fill the gaps and clip the values."""
         return clip(fill_gaps(repaired, self.medians), self.bounds)
@@ -82,16 +62,6 @@ class Scaled(NamedTuple):
     codes: DataFrame
 
 
-def save_space(output: Output, space: FeatureSpace) -> None:
-    """Save a fitted scaling with its axes."""
-    output.save_text("feature_space.json", space.to_json())
-
-
-def load_space(output: Output) -> FeatureSpace:
-    """The scaling and axes saved in that folder. Their absence is an error."""
-    return FeatureSpace.from_json(output.load_text("feature_space.json"))
-
-
 def prepare(raw: DataFrame, layout: Layout, n_components: int = DEFAULT_COMPONENTS) -> Prepared:
     """Clean, drop duplicates and leaked rows, clip, and fit scaling, axes and label codes on train.
 

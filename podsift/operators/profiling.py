@@ -12,11 +12,11 @@ from podsift.functions.sql import aggregate, array, derive, each, keep, lengthen
 from podsift.layout import Layout
 from podsift.operators.cleaning import normalize_labels
 from podsift.operators.joins import attach, null_safe_join
-from podsift.operators.labels import number_labels
+from podsift.operators.labels import MAX_MODEL_CLASSES, number_labels
 from podsift.operators.projection import FeatureSpace, Moments
 from podsift.operators.quantiles import quantiles
-from podsift.session import small_frame
-from podsift.sources.scratch import pin
+from podsift.runtime.scratch import hold, pin
+from podsift.runtime.session import small_frame
 
 FENCE_RANGES = 1.5
 VARIANCE_GOAL = 0.95
@@ -64,7 +64,7 @@ def token_pollution(
 
 def class_balance(rows: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
     """Per group and label, the rows, their share of the group's labelled rows and the label's place in sort order."""
-    counts = pin(aggregate(rows, [*keys, label], {"n_rows": f"count({quote(label)})"}))
+    counts = hold(aggregate(rows, [*keys, label], {"n_rows": f"count({quote(label)})"}), MAX_MODEL_CLASSES)
     ranked = attach(number_labels(counts, label, keys), aggregate(counts, keys, {"n": "sum(n_rows)"}), keys, "_group")
     shares = derive(ranked, {"split_share": "n_rows / _group.n", "label_rank": "label_code + 1"})
     return shares.drop("_group", "label_code")

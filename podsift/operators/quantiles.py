@@ -13,14 +13,16 @@ from pyspark.sql import DataFrame
 
 from podsift.functions.numeric import clamp
 from podsift.functions.sql import aggregate, array, derive, each, keep, lengthen, literal, quote_all, widen
-from podsift.limits import QUANTILE_VALUES
 from podsift.operators.joins import join_on
-from podsift.sources.scratch import pin, stage
+from podsift.runtime.limits import QUANTILE_VALUES
+from podsift.runtime.scratch import pin, stage
 
 APPROXIMATE = 0.001
 
 # The significant bits that the values in one bin share, in each successive histogram. A double has 53.
 _BIN_PRECISIONS = (12, 24, 36, 46)
+# With at least this share of large groups, histograms of the few others cost less than a scan of their own.
+_LARGE_SHARE_TO_NARROW_ALL = 0.25
 
 
 def quantiles(
@@ -37,10 +39,10 @@ def quantiles(
     rows = derive(keep(rows, *keys, *columns), each(columns, "double({c})"))
     limit = QUANTILE_VALUES.of(rows.sparkSession)
     sizes = aggregate(rows, keys, {"_is_large": f"count(*) > {limit}"})
-    any_large, all_large = sizes.selectExpr("bool_or(_is_large)", "bool_and(_is_large)").first()
-    if not any_large:
+    (large_share,) = sizes.selectExpr("avg(int(_is_large))").first()
+    if not large_share:
         return _by_sorting(rows, keys, columns, probabilities)
-    if all_large:
+    if large_share >= _LARGE_SHARE_TO_NARROW_ALL:
         return _by_narrowing(rows, keys, columns, probabilities, rank_error, limit)
     large = pin(keep(sizes.where("_is_large"), *keys))
     return _by_sorting(join_on(rows, large, keys, "left_anti"), keys, columns, probabilities).unionByName(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from podsift.functions.draws import uniform
 from podsift.functions.sql import aggregate, derive, quote, quote_all
 from podsift.operators.joins import attach
-from podsift.sources.scratch import pin
+from podsift.runtime.scratch import pin
 
 
 def sorted_positions(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -13,7 +13,7 @@ from podsift.functions.sql import aggregate, array, derive, keep, literal, melt,
 from podsift.layout import IS_TEST, SPLIT
 from podsift.operators import metrics
 from podsift.operators.joins import null_safe_join
-from podsift.sources.scratch import pin
+from podsift.runtime.scratch import pin
 
 MODEL_NAMES = ("SVM", "ANN", "RF")
 FULL_RUN = "all"
@@ -248,7 +248,7 @@ def _curve_points(rows: DataFrame, curves: str) -> DataFrame:
 
 
 def _curve_text(kind: str) -> str:
-    shown = "concat(format_string('%.4f', double(point.accuracy)), '(', point.intensity, ')')"
+    shown = "concat(format_number(double(point.accuracy), '0.0000'), '(', point.intensity, ')')"
     item = f"nvl2(point.accuracy, {shown}, NULL)"
     items = f"transform(try_element_at(as_written.train_noise, {literal(kind)}), point -> {item})"
     return f"nullif(array_join({items}, ' / '), '')"

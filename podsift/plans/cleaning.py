@@ -10,9 +10,10 @@ from podsift.operators import cleaning, scaling
 from podsift.operators.preparation import TrainStatistics
 from podsift.operators.quantiles import APPROXIMATE
 from podsift.plans.inputs import cleaned_samples, raw_samples, spread_samples
-from podsift.session import run_concurrently
+from podsift.runtime.scratch import temporary_scratch
+from podsift.runtime.session import run_concurrently
+from podsift.sources import fitted
 from podsift.sources.outputs import Output
-from podsift.sources.scratch import temporary_scratch
 from podsift.sources.tables import read_table
 
 __all__ = [
@@ -126,7 +127,7 @@ def clean_with_train_statistics(spark: SparkSession, data_dir: str, out_dir: str
     """Fill and clip all splits by train's saved statistics, so that no holdout row depends on its neighbours."""
     repaired = cleaning.repair_rows(spread_samples(spark, data_dir), BEANS)
     statistics = TrainStatistics.fit(repaired.where(IS_TRAIN), FEATURES)
-    statistics.save(Output(spark, out_dir))
+    fitted.save_statistics(Output(spark, out_dir), statistics)
     return keep(statistics.apply(repaired), "sample_id", SPLIT, *FEATURES)
 
 

@@ -12,9 +12,10 @@ from podsift.operators.profiling import loading_table
 from podsift.operators.projection import NO_PROJECTION, FeatureSpace, assemble
 from podsift.operators.scaling import clip_sigma
 from podsift.plans.inputs import cleaned_samples, cleaned_train, distinct_scans, raw_samples, spread_samples
-from podsift.session import run_concurrently
+from podsift.runtime.scratch import stage, temporary_scratch
+from podsift.runtime.session import run_concurrently
+from podsift.sources import fitted
 from podsift.sources.outputs import Output
-from podsift.sources.scratch import stage, temporary_scratch
 from podsift.sources.tables import read_spread, read_table
 
 __all__ = [
@@ -49,7 +50,7 @@ def prepare_features(
         spark,
         lambda: output.write("prepared_samples", rows, [SPLIT]),
         lambda: output.write("split_report", preparation.report_losses(raw_sizes, prepared.clipped)),
-        lambda: prepared.save_fit(output),
+        lambda: fitted.save_preparation(output, prepared),
     )
     return written.drop("features")
 
@@ -64,8 +65,8 @@ def prepare_unlabelled_scans(
     """
     output = Output(spark, out_dir)
     if fit_dir is None:
-        preparation.save_space(output, _fit_on_train(spark, data_dir))
-    space = preparation.load_space(Output(spark, fit_dir or output.folder))
+        fitted.save_space(output, _fit_on_train(spark, data_dir))
+    space = fitted.load_space(Output(spark, fit_dir or output.folder))
     scans = preparation.prepare_holdout(stage(distinct_scans(spark, data_dir)), BEANS, space)
     return output.write("prepared_scans", scans).drop("features")
 
@@ -78,7 +79,7 @@ def standardize(spark: SparkSession, data_dir: str, out_dir: str | None = None)
         lambda: preparation.clip_and_fit(train, BEANS, NO_PROJECTION),
         lambda: clip_sigma(stage(holdout), FEATURES, [SPLIT]),
     )
-    preparation.save_space(Output(spark, out_dir), space)
+    fitted.save_space(Output(spark, out_dir), space)
     return keep(space.standardize(clipped_train.unionByName(clipped_holdout)), "sample_id", SPLIT, *FEATURES)
 
 
@@ -115,7 +116,7 @@ def encode_labels(spark: SparkSession, data_dir: str, out_dir: str | None = None
     samples = normalize_labels(raw_samples(spark, data_dir), BEANS.label, BEANS.respellings)
     codes = labels.fit_label_codes(samples.where(IS_TRAIN), BEANS.label)
     labels.require_known_labels(samples.where(IS_HOLDOUT), codes, BEANS.label)
-    Output(spark, out_dir).write(preparation.LABEL_CODES, codes)
+    Output(spark, out_dir).write(fitted.LABEL_CODES, codes)
     decoded = labels.decode_labels(labels.encode_labels(samples, codes), codes, BEANS.label, "decoded_label")
     return decoded.selectExpr("sample_id", SPLIT, "label_code", "decoded_label", f"{codes.count()} AS n_classes")
 

@@ -17,9 +17,9 @@ from podsift.operators.projection import NO_PROJECTION, FeatureSpace, Moments
 from podsift.operators.quantiles import APPROXIMATE
 from podsift.plans.deliveries import as_samples, open_splits
 from podsift.plans.inputs import cleaned_samples, cleaned_train, distinct_scans, raw_samples, spread_samples
-from podsift.session import map_concurrently
+from podsift.runtime.scratch import stage, temporary_scratch
+from podsift.runtime.session import map_concurrently
 from podsift.sources.outputs import Output
-from podsift.sources.scratch import stage, temporary_scratch
 
 __all__ = [
     "approx_box_stats",

@@ -9,9 +9,9 @@ from podsift.functions.sql import aggregate
 from podsift.layout import SPLIT
 from podsift.operators import results
 from podsift.plans.evaluation import MODEL, N_CLASSES, graded_predictions
+from podsift.runtime.scratch import stage, temporary_scratch
 from podsift.sources.outputs import Output
-from podsift.sources.result_store import ResultStore
-from podsift.sources.scratch import stage, temporary_scratch
+from podsift.sources.result_store import DEFAULT_STUDY, ResultStore, read_document_files
 from podsift.sources.tables import read_spread
 
 __all__ = [
@@ -51,9 +51,21 @@ def read_results(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 @temporary_scratch()
-def upsert_results(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the runs into the result store: a one-model run replaces that entry, a full run its whole study."""
-    return results.describe_store(merged_store(spark, data_dir, Output(spark, out_dir)).entries())
+def upsert_results(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    json_path: str | None = None,
+    study_id: int = DEFAULT_STUDY,
+) -> DataFrame:
+    """Merge runs into the result store: a one-model run replaces that entry, a full run its whole study.
+
+    The runs are the uploaded ones or, given a ``json_path``, the result files there as full runs of ``study_id``.
+    """
+    runs = read_document_files(spark, json_path, study_id) if json_path else _uploaded_runs(spark, data_dir)
+    store = ResultStore(Output(spark, out_dir))
+    store.merge(runs)
+    return results.describe_store(store.entries())
 
 
 @temporary_scratch()
@@ -90,12 +102,16 @@ def early_stopping_review(spark: SparkSession, data_dir: str) -> DataFrame:
 def merged_store(spark: SparkSession, data_dir: str, output: Output) -> ResultStore:
     """The store in that folder, after merging all uploaded runs into it."""
     store = ResultStore(output)
-    store.merge(read_spread(spark, data_dir, "run_documents"))
+    store.merge(_uploaded_runs(spark, data_dir))
     return store
 
 
+def _uploaded_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_spread(spark, data_dir, "run_documents")
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return results.split_documents(read_spread(spark, data_dir, "run_documents"))
+    return results.split_documents(_uploaded_runs(spark, data_dir))
 
 
 def _current_entries(spark: SparkSession, data_dir: str) -> DataFrame:

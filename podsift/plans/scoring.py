@@ -10,9 +10,9 @@ from podsift.models import assessment
 from podsift.models.examples import Examples
 from podsift.models.saved_network import SavedNetwork
 from podsift.plans.inputs import distinct_scans, raw_samples, saved_network
-from podsift.session import run_concurrently, small_frame
+from podsift.runtime.scratch import stage, temporary_scratch
+from podsift.runtime.session import run_concurrently, small_frame
 from podsift.sources.outputs import Output
-from podsift.sources.scratch import stage, temporary_scratch
 
 __all__ = ["lot_class_mix", "saved_network_robustness", "score_scans", "scoring_throughput"]
 

@@ -23,4 +23,4 @@ HOT_KEY_ROWS = Limit("spark.podsift.hotKeyRows", 10_000)
 # The quantiles of a larger group are found through histograms instead of by sorting it in one task.
 QUANTILE_VALUES = Limit("spark.podsift.maxQuantileValues", 250_000)
 # A tree node with more rows is split through histograms instead of being grown in one task.
-SUBTREE_ROWS = Limit("spark.podsift.maxSubtreeRows", 250_000)
+SUBTREE_ROWS = Limit("spark.podsift.maxSubtreeRows", 500_000)

@@ -9,8 +9,8 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from podsift.session import small_frame
-from podsift.sources.files import locate
+from podsift.runtime.files import locate
+from podsift.runtime.session import small_frame
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

@@ -1 +1 @@
-"""Readers and writers: input tables, CSV deliveries, outputs, scratch space and the result store."""
+"""Readers and writers: input tables, CSV deliveries, outputs, saved fits and the result store."""

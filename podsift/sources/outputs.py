@@ -16,9 +16,9 @@ from pyspark.sql.types import StructType
 
 from podsift.functions.sql import aggregate, keep
 from podsift.operators.joins import attach
-from podsift.session import map_concurrently
-from podsift.sources import files
-from podsift.sources.scratch import new_folder
+from podsift.runtime import files
+from podsift.runtime.scratch import new_folder
+from podsift.runtime.session import map_concurrently
 
 MAX_LIVE_COMMITS = 32
 

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from podsift.session import apply_defaults
-from podsift.sources import files
-from podsift.sources.scratch import pin
+from podsift.runtime import files
+from podsift.runtime.scratch import pin
+from podsift.runtime.session import apply_defaults
 
 _RAW_FEATURES = """
     area bigint, perimeter double, major_axis_length double, minor_axis_length double, aspect_ratio double,

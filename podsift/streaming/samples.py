@@ -8,8 +8,8 @@ from podsift.layout import SPLIT, Layout
 from podsift.operators.cleaning import repair_rows
 from podsift.operators.hygiene import curate
 from podsift.operators.joins import join_on
+from podsift.runtime.scratch import stage
 from podsift.sources.outputs import Output, Table
-from podsift.sources.scratch import stage
 from podsift.sources.tables import stream_table
 from podsift.streaming.runner import finish, start
 

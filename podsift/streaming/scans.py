@@ -7,8 +7,9 @@ from podsift.functions.sql import aggregate, count_columns, derive, each, keep,
 from podsift.layout import IS_TRAIN
 from podsift.operators.cleaning import parse_numeric, repair_rows
 from podsift.operators.preparation import TrainStatistics
-from podsift.plans.inputs import raw_samples, saved_network
+from podsift.plans.inputs import saved_network, spread_samples
 from podsift.plans.scoring import IS_REJECTED, review_queue, sort_scans
+from podsift.sources import fitted
 from podsift.sources.outputs import Output
 from podsift.sources.tables import stream_table
 from podsift.streaming.runner import finish, first_arrivals, maintain, start
@@ -21,10 +22,11 @@ _MICROS_PER_HOUR = 3_600_000_000
 def stream_clean_scans(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean scans as they arrive, with medians and clip bounds that are learned from train once and then kept."""
     output = Output(spark, out_dir)
-    statistics = TrainStatistics.load(output)
+    statistics = fitted.load_statistics(output)
     if statistics is None:
-        statistics = TrainStatistics.fit(repair_rows(raw_samples(spark, data_dir).where(IS_TRAIN), BEANS), FEATURES)
-        statistics.save(output)
+        train = repair_rows(spread_samples(spark, data_dir).where(IS_TRAIN), BEANS)
+        statistics = TrainStatistics.fit(train, FEATURES)
+        fitted.save_statistics(output, statistics)
     repaired = repair_rows(_new_scans(spark, data_dir, "scanner", "scanned_at"), BEANS)
     counted = derive(repaired, {"n_filled": count_columns(FEATURES, "{c} IS NULL")})
     return maintain(statistics.apply(counted), output, "clean_scans").read()

@@ -120,7 +120,7 @@ def _runs(first: dict) -> list[dict]:
         "metrics": {"Accuracy": 0.5},
         "speed": {"FPS": INFINITY},
         "confusion_matrix": [[0, 0], [1, 3]],
-        "train_noise": {"gaussian": [], "salt_pepper": [{"intensity": 0.0005, "accuracy": 1}]},
+        "train_noise": {"gaussian": [], "salt_pepper": [{"intensity": 0.0005, "accuracy": n} for n in (1, 0.90625)]},
     }
     network = entry | {"loss_history": {"train": [3, 2, 2, 2, 2, 2, 2, 1], "val": []}}
     full = json.dumps({"SVM": {}, "ANN": network, "RF": entry}, indent=2)

@@ -6,8 +6,8 @@ from pathlib import Path
 
 import pytest
 
-from podsift import limits
-from podsift.session import build_session
+from podsift.runtime import limits
+from podsift.runtime.session import build_session
 from tests.awkward_tables import write_awkward_tables
 
 

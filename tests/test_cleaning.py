@@ -8,7 +8,8 @@ from podsift.beans import BEANS
 from podsift.layout import DataError, Layout
 from podsift.operators import cleaning, scaling
 from podsift.operators.preparation import TrainStatistics
-from podsift.session import small_frame
+from podsift.runtime.session import small_frame
+from podsift.sources import fitted
 from podsift.sources.outputs import Output
 
 
@@ -22,6 +23,7 @@ def values_of(rows):
 
 def test_labels_lose_case_padding_and_known_typos(spark):
     cases = {"\tsira ": "SIRA", "d3rmas0n\xa0": "DERMASON", "S3KER": "S3KER", "a  b": "A  B", " ": None, None: None}
+    cases["gro\N{LATIN SMALL LETTER SHARP S}"] = "GROSS"
     once = cleaning.normalize_labels(column(spark, cases, "string"), "x", BEANS.respellings)
     assert values_of(once) == list(cases.values())
     assert values_of(cleaning.normalize_labels(once, "x", BEANS.respellings)) == list(cases.values())
@@ -83,6 +85,6 @@ def test_standardizing_divides_by_the_population_deviation(spark, values, scaled
 
 def test_train_statistics_survive_saving(spark, tmp_path):
     output = Output(spark, str(tmp_path))
-    assert TrainStatistics.load(output) is None
-    TrainStatistics.fit(column(spark, [1.0, None, 3.0]), ["x"]).save(output)
-    assert values_of(TrainStatistics.load(output).apply(column(spark, [None, 99.0, -99.0]))) == [2, 5, -1]
+    assert fitted.load_statistics(output) is None
+    fitted.save_statistics(output, TrainStatistics.fit(column(spark, [1.0, None, 3.0]), ["x"]))
+    assert values_of(fitted.load_statistics(output).apply(column(spark, [None, 99.0, -99.0]))) == [2, 5, -1]

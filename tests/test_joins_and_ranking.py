@@ -4,10 +4,10 @@ import numpy as np
 import pytest
 
 from podsift.layout import DataError, Layout
-from podsift.limits import BROADCAST_BYTES
 from podsift.operators import hygiene, labels, ranking
 from podsift.operators.joins import attach, fits_broadcast, join_on
-from podsift.session import small_frame
+from podsift.runtime.limits import BROADCAST_BYTES
+from podsift.runtime.session import small_frame
 from tests.comparison import assert_same_rows, frame
 
 

@@ -6,7 +6,7 @@ import pytest
 
 from podsift.operators import metrics
 from podsift.plans import scoring, scoring_sql
-from podsift.session import small_frame
+from podsift.runtime.session import small_frame
 from tests.comparison import frame, run_sql
 
 

@@ -9,20 +9,20 @@ from pyspark.ml.classification import LinearSVC, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 
 from podsift.layout import DataError
-from podsift.limits import SUBTREE_ROWS
 from podsift.models.assessment import accuracy_on_test
 from podsift.models.base import fit
 from podsift.models.descent import shuffled_steps
 from podsift.models.examples import Examples, TrainingSet
-from podsift.models.forest import Forest, ForestModel, fit_nested
+from podsift.models.forest import Forest, ForestModel, predict_nested
 from podsift.models.network import Network
 from podsift.models.neural import NeuralNet, Plateau
 from podsift.models.svm import Svm
 from podsift.models.trees import TREE_SPAN, Splitter
 from podsift.plans.inputs import saved_network
-from podsift.session import small_frame
+from podsift.runtime.limits import SUBTREE_ROWS
+from podsift.runtime.session import small_frame
 from podsift.sources.tables import read_table
-from tests.comparison import frame
+from tests.comparison import assert_same_rows, frame
 
 SMALL_NETWORK = NeuralNet(learning_rate=0.01, max_epochs=6, hidden=(16, 16, 8))
 
@@ -132,7 +132,8 @@ def test_histogram_passes_grow_the_same_trees_as_single_tasks(rings, set_for_tes
 
 
 def test_the_forest_is_as_accurate_as_that_of_mllib_and_survives_saving(spark, rings):
-    train, test = (rings.labelled(name).withColumn("features", array_to_vector("features")) for name in ("train", "test"))
+    vectors = replace(rings, rows=rings.rows.withColumn("features", array_to_vector("features")))
+    train, test = vectors.labelled("train"), vectors.labelled("test")
     theirs = RandomForestClassifier(labelCol="label_code", numTrees=30, maxDepth=10, featureSubsetStrategy="1", seed=1)
     model = fit(Forest(30, 10), rings)
     assert accuracy_on_test(model, rings) > theirs.fit(train).evaluate(test).accuracy - 0.02
@@ -141,11 +142,12 @@ def test_the_forest_is_as_accurate_as_that_of_mllib_and_survives_saving(spark, r
 
 
 def test_nested_forests_equal_those_fitted_alone(rings):
-    forests = [Forest(1, 1), Forest(5, 4), Forest(12, None)]
+    forests, test = [Forest(1, 1), Forest(5, 4), Forest(12, None)], rings.labelled("test")
     with rings.training_set() as data:
-        models = fit_nested(forests, data)
-        for forest, model in zip(forests, models):
-            np.testing.assert_array_equal(model.nodes.shares, forest.fit(data).nodes.shares)
+        nested, models = predict_nested(forests, data, test), [forest.fit(data) for forest in forests]
+    for index, model in enumerate(models):
+        together = nested.where(f"candidate = {index}").select("id", "prediction")
+        assert_same_rows(together, model.classify(test).select("id", "prediction"))
     assert list(models[0].nodes.keys) == [1, 2, 3]
     assert accuracy_on_test(models[-1], rings) > 0.93
 

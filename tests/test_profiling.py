@@ -94,7 +94,8 @@ def test_the_report_repeats_the_figures_of_the_single_profiles(spark, awkward_di
     report = frame(profiling.profile_report(spark, awkward_dir, str(tmp_path)), "section_name", "split_name", "item")
     in_train = "WHERE split_name = 'train'"
     sections = {
-        "spellings": f"DISTINCT split_name, 'class_label', n_spellings FROM ({profiling_sql.LABEL_SPELLINGS}) {in_train}",
+        "spellings": f"""DISTINCT split_name, 'class_label', n_spellings
+            FROM ({profiling_sql.LABEL_SPELLINGS}) {in_train}""",
         "unit_suffix": f"""split_name, column_name, n_polluted FROM ({profiling_sql.UNIT_SUFFIXES})
             {in_train} AND column_name = 'compactness'""",
         "missing": f"split_name, column_name, n_missing FROM ({profiling_sql.MISSING_COUNTS})",

@@ -6,7 +6,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from podsift.operators.quantiles import medians, quantiles
-from podsift.session import small_frame
+from podsift.runtime.session import small_frame
 
 PROBABILITIES = [0.0, 0.25, 0.5, 0.75, 1.0]
 
@@ -44,8 +44,9 @@ def test_small_groups(spark):
     assert_exact(spark, troublesome_groups())
 
 
-def test_large_and_small_groups_together(spark, as_if_huge):
-    assert_exact(spark, troublesome_groups())
+@pytest.mark.parametrize("n_tiny", [0, 40])
+def test_large_and_small_groups_together(spark, as_if_huge, n_tiny):
+    assert_exact(spark, troublesome_groups() | {f"tiny {n}": [0.5, float(n)] for n in range(n_tiny)})
 
 
 @settings(max_examples=4, deadline=None, database=None, suppress_health_check=list(HealthCheck))

@@ -10,10 +10,11 @@ import pytest
 from podsift.operators import results
 from podsift.plans import deliveries, deliveries_sql
 from podsift.plans.results import results_chart_data, upsert_results
-from podsift.session import map_concurrently, small_frame
-from podsift.sources import csv_files, outputs, scratch
+from podsift.runtime import scratch
+from podsift.runtime.session import map_concurrently, small_frame
+from podsift.sources import csv_files, outputs
 from podsift.sources.outputs import Output
-from podsift.sources.result_store import ResultStore, read_document_files
+from podsift.sources.result_store import ResultStore
 from podsift.sources.tables import read_spread, read_table
 from tests.comparison import assert_matches_sql, assert_same_rows
 
@@ -145,9 +146,8 @@ def test_merging_the_same_runs_again_changes_nothing(spark, awkward_dir, output)
 def test_entries_are_stored_whole_and_as_written(spark, output, tmp_path):
     entry = '{"best_params": {"lr": 1e-05, "C": 10.0, "tag": "Infinity 7"}, "extra": [1.50, -Infinity]}'
     (tmp_path / "results.json").write_text(f'{{\n"RF": {{}},\n"RF": {entry}\n}}\n')
-    store = ResultStore(output)
-    store.merge(read_document_files(spark, str(tmp_path / "results.json"), study_id=5))
-    stored = results.with_sections(store.entries(5)).first()
+    upsert_results(spark, str(tmp_path), output.folder, json_path=str(tmp_path / "results.json"), study_id=5)
+    stored = results.with_sections(ResultStore(output).entries(5)).first()
     assert stored.params == "lr=1e-05, C=10.0, tag=Infinity 7"
     assert '"extra":[1.50,null]' in stored.entry_json
 
