@@ -17,6 +17,7 @@ from podsift.operators.matrices import add_up, as_matrix, reduce_partitions
 from podsift.operators.preparation import Prepared
 from podsift.runtime.scratch import stage
 
+ROWS_FOR_ONE_SHARD = 1_000
 MAX_SHARD_ROWS = 500_000
 
 
@@ -108,13 +109,13 @@ class Examples:
     def training_set(self) -> Iterator[TrainingSet]:
         """Shard and cache train and val while fits use them.
 
-        The shards depend on the rows alone, not on the cluster, so that a seed gives the same model anywhere. Their
-        number and size grow together until the size reaches its bound.
+        The shards depend on the rows alone, not on the cluster, so that a seed gives the same model anywhere. Four
+        times the rows give twice the shards, until their size reaches its bound.
         """
         if not self.n_train:
             raise DataError("there are no labelled train rows")
-        n_rows = self.n_train + self.n_val
-        n_shards = max(2, math.isqrt(self.n_train // 1_000), math.ceil(n_rows / MAX_SHARD_ROWS))
+        balanced = 2 ** max(1, int(math.log(self.n_train / ROWS_FOR_ONE_SHARD, 4)))
+        n_shards = max(balanced, math.ceil((self.n_train + self.n_val) / MAX_SHARD_ROWS))
         keyed = self.labelled("train", "val").selectExpr(
             f"xxhash64({quote(self.row_id)}) AS row_key", f"{IS_TRAIN} AS is_train", "label_code", "features"
         )

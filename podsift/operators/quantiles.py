@@ -1,28 +1,33 @@
-"""Quantiles of groups of any size.
+"""Exact quantiles of groups of any size.
 
 Spark's ``percentile`` holds every distinct value of a group in one buffer, and ``percentile_approx`` sends one task a
-sketch from every partition. Here only groups that were counted and found small are sorted in a buffer. A large group is
-reduced to a histogram, which shows the bins that hold the wanted ranks. Only the values in those bins are looked at
-again, in ever finer bins, until few are left. Every other bin is stood in for by one value with the bin's weight.
+sketch from every partition. Here the groups are counted first, and their size picks the method.
+
+- A small group is sorted in one buffer.
+- A middling group is divided by column, and each column's values travel to a task of their own as packed doubles.
+- A huge group is reduced to a histogram, which shows the bins that hold the wanted ranks. Only the values in those bins
+  are looked at again, in ever finer bins, until few are left. One weighted value stands in for every other bin.
 """
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Iterator, Sequence
+from functools import partial, reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from podsift.functions.numeric import clamp
-from podsift.functions.sql import aggregate, array, derive, each, keep, lengthen, literal, quote_all, widen
+from podsift.functions.sql import aggregate, array, derive, each, keep, lengthen, literal, quote, quote_all, widen
 from podsift.operators.joins import join_on
-from podsift.runtime.limits import QUANTILE_VALUES
+from podsift.runtime.limits import SORTED_COLUMN_ROWS, SORTED_GROUP_ROWS
 from podsift.runtime.scratch import pin, stage
 
 APPROXIMATE = 0.001
 
 # The significant bits that the values in one bin share, in each successive histogram. A double has 53.
 _BIN_PRECISIONS = (12, 24, 36, 46)
-# With at least this share of large groups, histograms of the few others cost less than a scan of their own.
-_LARGE_SHARE_TO_NARROW_ALL = 0.25
+# From this share of large groups on, treating the small ones alike costs less than a scan of their own.
+_MOSTLY_LARGE = 0.25
 
 
 def quantiles(
@@ -37,16 +42,17 @@ def quantiles(
     Nulls are ignored. The result is exact unless a ``rank_error``, as a share of the group, allows to stop earlier.
     """
     rows = derive(keep(rows, *keys, *columns), each(columns, "double({c})"))
-    limit = QUANTILE_VALUES.of(rows.sparkSession)
-    sizes = aggregate(rows, keys, {"_is_large": f"count(*) > {limit}"})
-    (large_share,) = sizes.selectExpr("avg(int(_is_large))").first()
+    spark = rows.sparkSession
+    sizes, is_large = aggregate(rows, keys, {"_n_rows": "count(*)"}), f"_n_rows > {SORTED_GROUP_ROWS.of(spark)}"
+    large_share, largest = sizes.selectExpr(f"avg(int({is_large}))", "max(_n_rows)").first()
     if not large_share:
         return _by_sorting(rows, keys, columns, probabilities)
-    if large_share >= _LARGE_SHARE_TO_NARROW_ALL:
-        return _by_narrowing(rows, keys, columns, probabilities, rank_error, limit)
-    large = pin(keep(sizes.where("_is_large"), *keys))
+    of_large = _by_columns if largest <= SORTED_COLUMN_ROWS.of(spark) else partial(_by_narrowing, rank_error=rank_error)
+    if large_share >= _MOSTLY_LARGE:
+        return of_large(rows, keys, columns, probabilities)
+    large = pin(keep(sizes.where(is_large), *keys))
     return _by_sorting(join_on(rows, large, keys, "left_anti"), keys, columns, probabilities).unionByName(
-        _by_narrowing(join_on(rows, large, keys, "left_semi"), keys, columns, probabilities, rank_error, limit)
+        of_large(join_on(rows, large, keys, "left_semi"), keys, columns, probabilities)
     )
 
 
@@ -65,15 +71,50 @@ def _by_sorting(
     return derive(ordered, each(columns, f"transform({ranks}, rank -> {between})"))
 
 
+def _by_columns(
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], probabilities: Sequence[float]
+) -> DataFrame:
+    def select(parcels: pa.Table) -> pa.Table:
+        values = np.frombuffer(b"".join(parcels["_value"].to_pylist()))
+        found = pa.array([_interpolate(np.sort(values[~np.isnan(values)]), probabilities)], pa.list_(pa.float64()))
+        return parcels.slice(0, 1).drop_columns("_value").append_column("_value", found)
+
+    packed = rows.mapInArrow(partial(_pack_groups, len(keys)), derive(rows, each(columns, "binary(NULL)")).schema)
+    parcels = lengthen(packed, keys, columns)
+    schema = derive(parcels, {"_value": "CAST(NULL AS array<double>)"}).schema.toNullable()
+    return widen(parcels.groupBy(*map(quote, keys), "_column").applyInArrow(select, schema), keys, columns)
+
+
+def _pack_groups(n_keys: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per batch and group: the leading key columns, and each other column's values as one parcel."""
+    for batch in batches:
+        names = list(map(str, range(batch.num_columns)))
+        # Arrow gathers lists only by some key, so a constant one is always added.
+        table = pa.table([*batch.columns, pa.repeat(0, len(batch))], names=[*names, "all"])
+        lists = table.group_by([*names[:n_keys], "all"], False).aggregate([(name, "list") for name in names[n_keys:]])
+        for part in lists.to_batches():
+            parcels = (_as_parcels(part[f"{name}_list"]) for name in names[n_keys:])
+            yield pa.record_batch([*part.select(names[:n_keys]).columns, *parcels], names=batch.column_names)
+
+
+def _as_parcels(lists: pa.ListArray) -> pa.Array:
+    """Each list of doubles as its bytes, with NaN for null."""
+    ends, values = lists.offsets.to_numpy() * 8, lists.values.to_numpy(zero_copy_only=False)
+    return pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(ends), pa.py_buffer(values)])
+
+
+def _interpolate(ordered: np.ndarray, probabilities: Sequence[float]) -> np.ndarray | None:
+    if not len(ordered):
+        return None
+    ranks = np.multiply(probabilities, len(ordered) - 1)
+    low, high, part = ordered[ranks.astype(int)], ordered[np.ceil(ranks).astype(int)], ranks % 1
+    return np.where(low == high, low, (1 - part) * low + part * high)
+
+
 def _by_narrowing(
-    rows: DataFrame,
-    keys: Sequence[str],
-    columns: Sequence[str],
-    probabilities: Sequence[float],
-    rank_error: float,
-    limit: int,
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], probabilities: Sequence[float], rank_error: float
 ) -> DataFrame:
-    series = [*keys, "_column"]
+    series, limit = [*keys, "_column"], SORTED_GROUP_ROWS.of(rows.sparkSession)
     values = derive(lengthen(rows, keys, columns), {"_weight": "1L"})
     settled = []
     for level, precision in enumerate(_BIN_PRECISIONS):

@@ -32,12 +32,20 @@ __all__ = [
 
 @temporary_scratch()
 def clean_samples(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Repair labels, parse polluted numbers, rebuild gaps from geometry and fill the rest with split medians."""
+    """Repair labels, parse polluted numbers, rebuild gaps from geometry and fill the rest with split medians.
+
+    No row is dropped, and repeated rows count towards the medians. A feature without any value in a split stays null
+    there. Writes and returns ``clean_samples``, partitioned by split.
+    """
     return Output(spark, out_dir).write("clean_samples", cleaned_samples(spark, data_dir), [SPLIT])
 
 
 def normalize_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map every typed spelling to its class, and show which labels that changed."""
+    """Map every typed spelling to its class, and show which labels that changed.
+
+    One row per sample. Only whole known typos are corrected, so any other misspelling stays a class of its own. A blank
+    label becomes null, and is shown as ``Unknown``.
+    """
     samples = derive(raw_samples(spark, data_dir), {"typed": "class_label"})
     return cleaning.normalize_labels(samples, BEANS.label, BEANS.respellings).selectExpr(
         "sample_id",
@@ -48,14 +56,20 @@ def normalize_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the numbers out of each scan's two text features, which carry units, placeholders and remarks."""
+    """Read the numbers out of each scan's two text features, which carry units, placeholders and remarks.
+
+    One row per scan. Text without a readable number gives null; nothing is filled in.
+    """
     texts = ["solidity", "compactness"]
     scans = keep(read_table(spark, data_dir, "belt_scans"), "scan_id", *texts)
     return cleaning.parse_numeric(scans, texts).dropDuplicates(["scan_id"])
 
 
 def repair_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fix negative areas and rebuild missing solidity and perimeter from each row's own geometry."""
+    """Fix negative areas and rebuild missing solidity and perimeter from each row's own geometry.
+
+    One row per sample, with a flag for each repair. A recorded value is trusted even where it contradicts the formula.
+    """
     damage = {
         "was_negative": "coalesce(area < 0, false)",
         "no_solidity": "solidity IS NULL",
@@ -75,7 +89,11 @@ def repair_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @temporary_scratch()
 def impute_median(spark: SparkSession, data_dir: str, out_dir: str | None = None, rank_error: float = 0.0) -> DataFrame:
-    """Write the samples with their gaps filled, and list each split's fill values and gap counts."""
+    """Write the samples with their gaps filled, and list each split's fill values and gap counts.
+
+    The gaps are those that geometry could not rebuild. Writes ``filled_samples`` and ``fill_values``, and returns the
+    latter: one row per split and feature.
+    """
     output = Output(spark, out_dir)
     repaired = cleaning.repair_rows(spread_samples(spark, data_dir), BEANS)
     fill_values = cleaning.fit_medians(repaired, FEATURES, [SPLIT], rank_error)
@@ -91,13 +109,20 @@ def impute_median(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def approx_impute_median(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fill gaps with medians that may be off by a thousandth in rank, which histograms alone can give."""
+    """Fill gaps with medians that may be off by a thousandth in rank, which histograms alone can give.
+
+    This saves passes only for splits that are too large to sort; smaller ones still get their exact median.
+    """
     return impute_median(spark, data_dir, out_dir, APPROXIMATE)
 
 
 @temporary_scratch()
 def impute_median_by_lot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fill each gap with the median of its harvest lot, or failing that of its split, and list the filled cells."""
+    """Fill each gap with the median of its harvest lot, or failing that of its split, and list the filled cells.
+
+    Beans of one lot resemble each other, so its median is the better guess. Writes ``lot_filled_samples``, and returns
+    one row per former gap with its value and where that came from.
+    """
     repaired = cleaning.repair_rows(spread_samples(spark, data_dir), BEANS)
     by_lot, by_split = run_concurrently(
         spark,
@@ -107,16 +132,21 @@ def impute_median_by_lot(spark: SparkSession, data_dir: str, out_dir: str | None
     offered = by_split.attach(by_lot.attach(repaired, "lot"), "split")
     fills = each(FEATURES, "coalesce({c}, lot.{c}, split.{c})")
     sources = each(FEATURES, "nvl2({c}, NULL, nvl2(lot.{c}, 'lot', nvl2(split.{c}, 'split', 'none')))")
-    filled = derive(offered, {**fills, "fill_source": struct(sources)}).drop("lot", "split")
+    fill_source = f"IF({count_columns(FEATURES, '{c} IS NULL')} > 0, {struct(sources)}, NULL)"
+    filled = derive(offered, {**fills, "fill_source": fill_source}).drop("lot", "split")
     written = Output(spark, out_dir).write("lot_filled_samples", filled, [SPLIT])
     cell = struct({"fill_value": "{c}", "fill_source": "fill_source.{c}"})
-    incomplete = written.where(f"{count_columns(FEATURES, 'fill_source.{c} IS NOT NULL')} > 0")
+    incomplete = written.where("fill_source IS NOT NULL")
     cells = melt(incomplete, ["sample_id"], each(FEATURES, cell)).select("sample_id", "feature", "value.*")
     return cells.where("fill_source IS NOT NULL")
 
 
 def clip_sigma(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Limit the cleaned features to three deviations around their split's mean, and count the changes per row."""
+    """Limit the cleaned features to three deviations around their split's mean, and count the changes per row.
+
+    This keeps slipped decimal points from dominating distances without dropping their rows. The bounds are taken once,
+    outliers included. One row per sample.
+    """
     cleaned = derive(cleaned_samples(spark, data_dir), {"before": struct(each(FEATURES, "{c}"))})
     clipped = scaling.clip_sigma(cleaned, FEATURES, [SPLIT])
     n_clipped = count_columns(FEATURES, "{c} != before.{c}")
@@ -124,7 +154,10 @@ def clip_sigma(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_with_train_statistics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fill and clip all splits by train's saved statistics, so that no holdout row depends on its neighbours."""
+    """Fill and clip all splits by train's saved statistics, so that no holdout row depends on its neighbours.
+
+    One row per sample. Writes the medians and bounds as ``train_statistics``.
+    """
     repaired = cleaning.repair_rows(spread_samples(spark, data_dir), BEANS)
     statistics = TrainStatistics.fit(repaired.where(IS_TRAIN), FEATURES)
     fitted.save_statistics(Output(spark, out_dir), statistics)
@@ -132,5 +165,8 @@ def clean_with_train_statistics(spark: SparkSession, data_dir: str, out_dir: str
 
 
 def repair_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, per split and feature, the values that cleaning kept, corrected, rebuilt or had to guess."""
+    """Count, per split and feature, the values that cleaning kept, corrected, rebuilt or had to guess.
+
+    Every cell falls under exactly one count, so a row's counts add up to the size of its split.
+    """
     return cleaning.audit_repairs(raw_samples(spark, data_dir), BEANS)

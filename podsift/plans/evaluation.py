@@ -29,41 +29,63 @@ SWEPT_THRESHOLDS = (0.2, 0.4, 0.6, 0.8, 0.9)
 
 
 def predict_with_rejection(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Turn logged scores into predictions, rejecting the network's unsure ones, and quarantine unusable scores."""
+    """Turn logged scores into predictions, rejecting the network's unsure ones, and quarantine unusable scores.
+
+    One row per logged id that has a finite score for every class; the others go to ``unusable_scores``. Only the
+    network's scores are logits, so only its rows have probabilities and can be rejected, as -1.
+    """
     log = read_table(spark, data_dir, "score_log")
     Output(spark, out_dir).write("unusable_scores", log.where(f"NOT {HAS_SCORES}").distinct())
     return _predictions(log).drop("loss")
 
 
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give accuracy, weighted precision, recall and F1, and rejection figures for every model and split."""
+    """Give accuracy, weighted precision, recall and F1, and rejection figures for every model and split.
+
+    Classes are weighted by their true rows. A rejection counts as wrong everywhere but in ``filtered_accuracy``.
+    """
     return metrics.classification_metrics(graded_predictions(spark, data_dir), [*MODEL, SPLIT], N_CLASSES)
 
 
 def per_class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each model's test precision, recall and F1 per variety, and what that variety is mistaken for."""
+    """Give each model's test precision, recall and F1 per variety, and what that variety is mistaken for.
+
+    One row per evaluated model and variety, also for varieties that never occur.
+    """
     return metrics.per_class_metrics(graded_predictions(spark, data_dir).where(IS_TEST), MODEL, N_CLASSES)
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each model's full test confusion matrix, as counts and as shares of each true class."""
+    """Give each model's full test confusion matrix, as counts and as shares of each true class.
+
+    One row per cell, empty ones included. Rejected rows are in no cell.
+    """
     matrices = metrics.confusion_counts(graded_predictions(spark, data_dir).where(IS_TEST), MODEL, N_CLASSES)
     return metrics.confusion_cells(derive(matrices, {"classes": literal(VARIETIES)}), MODEL)
 
 
 def overfitting_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each model's train and test accuracy and flag those that overfit."""
+    """Compare each model's train and test accuracy and flag those that overfit.
+
+    One row per evaluated model with both splits. Rejection is off, and the gap is negative where test does better.
+    """
     return metrics.overfitting_gap(graded_predictions(spark, data_dir).where(f"{SPLIT} != 'val'"), MODEL)
 
 
 def rejection_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how the network's confidence threshold trades manual work against accuracy on accepted rows."""
+    """Show how the network's confidence threshold trades manual work against accuracy on accepted rows.
+
+    One row per evaluation, split and threshold, all from one pass over the log.
+    """
     predictions = graded_predictions(spark, data_dir).where(IS_NETWORK)
     return metrics.threshold_sweep(predictions, ["eval_id", SPLIT], SWEPT_THRESHOLDS)
 
 
 def cross_entropy_loss(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the network's mean cross-entropy and accuracy per split."""
+    """Give the network's mean cross-entropy and accuracy per split.
+
+    One row per evaluation and split, without rejection. The loss of a confident mistake is not capped.
+    """
     return metrics.cross_entropy(graded_predictions(spark, data_dir).where(IS_NETWORK), ["eval_id", SPLIT])
 
 

@@ -40,7 +40,9 @@ def prepare_features(
 ) -> DataFrame:
     """Write model-ready rows (cleaned, curated, clipped, standardized, projected, label-coded) and save the fit.
 
-    With -1 components the standardized features are kept as they are.
+    With -1 components the standardized features are kept as they are. Returns ``prepared_samples``, which is
+    partitioned by split and also holds each row as a vector. Also writes ``split_report``, ``feature_space`` and
+    ``label_codes``. An absent split, a feature without values or a label that train lacks is an error.
     """
     raw, output = spread_samples(spark, data_dir), Output(spark, out_dir)
     raw_sizes = preparation.require_splits(raw, SPLITS)
@@ -61,7 +63,9 @@ def prepare_unlabelled_scans(
 ) -> DataFrame:
     """Bring the belt scans into the feature space of the samples, without refitting it.
 
-    ``fit_dir`` is the output of an earlier ``prepare_features``. Without it, the space is first fitted and saved.
+    ``fit_dir`` is the output of an earlier ``prepare_features``. Without it, the space is first fitted and saved. The
+    scans are filled and clipped by their own statistics, like any holdout. Writes and returns ``prepared_scans``, one
+    row per scan.
     """
     output = Output(spark, out_dir)
     if fit_dir is None:
@@ -72,7 +76,10 @@ def prepare_unlabelled_scans(
 
 
 def standardize(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Clip the curated rows per split, then scale all splits by train's mean and deviation, and save those."""
+    """Clip the curated rows per split, then scale all splits by train's mean and deviation, and save those.
+
+    One row per surviving sample, with all sixteen features. Holdout rows have no influence on the scaling.
+    """
     train, holdout = hygiene.curate_splits(cleaned_samples(spark, data_dir, complete=True), BEANS)
     (clipped_train, space), clipped_holdout = run_concurrently(
         spark,
@@ -85,12 +92,18 @@ def standardize(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 @temporary_scratch()
 def pca_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how much each feature contributes to each principal axis of train."""
+    """Show how much each feature contributes to each principal axis of train.
+
+    One row per axis and feature. These are the axes that ``prepare_features`` projects on.
+    """
     return loading_table(spark, _fit_on_train(spark, data_dir))
 
 
 def pca_wide_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Median-fill, standardize and reduce the embeddings of full width to ten principal components."""
+    """Median-fill, standardize and reduce the embeddings of full width to ten principal components.
+
+    Vectors of another length are left out, and a position without any value counts as 0.
+    """
     positions = {f"position_{index}": f"get(embedding, {index})" for index in range(EMBEDDING_WIDTH)}
     vectors = read_spread(spark, data_dir, "embeddings").where(f"size(embedding) = {EMBEDDING_WIDTH}")
     cleaned = clean_table(derive(vectors, positions).drop("embedding"), Layout(tuple(positions)), keys=())
@@ -99,7 +112,10 @@ def pca_wide_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack the cleaned features of every sample and scan into one dense vector, apart from ids and labels."""
+    """Pack the cleaned features of every sample and scan into one dense vector, apart from ids and labels.
+
+    ``origin`` names each row's table. The scans have no label, and fill their gaps with their own medians.
+    """
     samples, scans = run_concurrently(
         spark,
         lambda: cleaned_samples(spark, data_dir, complete=True),
@@ -112,7 +128,11 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_labels(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Code the labels by train's classes, save the code table, and decode them again. An unseen label is an error."""
+    """Code the labels by train's classes, save the code table, and decode them again. An unseen label is an error.
+
+    Codes follow the labels' sort order, not their frequency, so they stay the same when the class balance shifts. One
+    row per sample. Writes ``label_codes``.
+    """
     samples = normalize_labels(raw_samples(spark, data_dir), BEANS.label, BEANS.respellings)
     codes = labels.fit_label_codes(samples.where(IS_TRAIN), BEANS.label)
     labels.require_known_labels(samples.where(IS_HOLDOUT), codes, BEANS.label)
@@ -124,7 +144,10 @@ def encode_labels(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def assign_batches(
     spark: SparkSession, data_dir: str, n_epochs: int = 2, batch_size: int = 64, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Shuffle the distinct labelled train rows into mini-batches, anew for each epoch."""
+    """Shuffle the distinct labelled train rows into mini-batches, anew for each epoch.
+
+    One row per epoch and sample, with its batch and its slot in it. Only an epoch's last batch may be short.
+    """
     firsts = hygiene.first_copies(cleaned_train(spark, data_dir), BEANS, keys=())
     rows = stage(keep(firsts, "sample_id", "class_label")).where("class_label IS NOT NULL")
     epochs = rows.selectExpr(f"explode(sequence(1, {n_epochs})) AS epoch_no", "*")
@@ -132,7 +155,10 @@ def assign_batches(
 
 
 def prepare_generic_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill, clip, standardize and label-code the line items: a table without geometry rules or a row key."""
+    """Fill, clip, standardize and label-code the line items: a table without geometry rules or a row key.
+
+    The whole table is one training set, and every row is kept.
+    """
     cleaned = clean_table(read_table(spark, data_dir, "lineitem"), LINE_ITEMS, keys=())
     return preparation.scale_and_code(cleaned, LINE_ITEMS).rows.drop(LINE_ITEMS.label)
 

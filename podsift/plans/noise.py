@@ -13,19 +13,29 @@ __all__ = ["dropout_noise", "gaussian_noise", "salt_pepper_noise"]
 
 
 def gaussian_noise(spark: SparkSession, data_dir: str, intensity: float = 0.1, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Add independent normal noise to every prepared value, as a drifting sensor would."""
+    """Add independent normal noise to every prepared value, as a drifting sensor would.
+
+    One row per sample and component. The ``intensity`` is the noise's standard deviation.
+    """
     return _noised_samples(spark, data_dir, Noise("gaussian", intensity), seed).drop("hit")
 
 
 def salt_pepper_noise(
     spark: SparkSession, data_dir: str, intensity: float = 0.05, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Force random prepared values to the extremes of their split, as flipped signals would."""
+    """Force random prepared values to the extremes of their split, as flipped signals would.
+
+    One row per sample and component. The ``intensity`` is roughly the share of cells hit, half by salt and half by
+    pepper.
+    """
     return _noised_samples(spark, data_dir, Noise("salt_pepper", intensity), seed)
 
 
 def dropout_noise(spark: SparkSession, data_dir: str, intensity: float = 0.1, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Zero random prepared values, as a failing sensor would."""
+    """Zero random prepared values, as a failing sensor would.
+
+    One row per sample and component. The ``intensity`` is each cell's chance to be zeroed; the others are not rescaled.
+    """
     cells = _noised_samples(spark, data_dir, Noise("feature_dropout", intensity), seed)
     return derive(cells, {"hit": "hit = 'dropped'"}).withColumnRenamed("hit", "is_dropped")
 

@@ -47,63 +47,96 @@ PLOT_SAMPLE_ROWS = 1_000
 
 
 def distinct_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every raw label spelling with the class it becomes, and count spellings and classes per split."""
+    """List every raw label spelling with the class it becomes, and count spellings and classes per split.
+
+    This shows the typos that still need a rule. Spellings are compared exactly, and null labels are left out.
+    """
     return profiling.label_spellings(raw_samples(spark, data_dir), [SPLIT], BEANS)
 
 
 def missing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the empty cells of each raw column in each split."""
+    """Count the empty cells of each raw column in each split.
+
+    Only null and NaN are empty here; a placeholder text is still a value. Columns without gaps are not listed.
+    """
     return _missing_cells(raw_samples(spark, data_dir))
 
 
 def token_pollution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the raw values that carry a unit suffix and show the first five distinct ones."""
+    """Count the raw values that carry a unit suffix and show the first five distinct ones.
+
+    One row per split and text feature. The examples are in order of their first sample.
+    """
     return _unit_suffixes(raw_samples(spark, data_dir))
 
 
 def iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the raw values far outside the quartiles, per split and numeric column that has any."""
+    """Count the raw values far outside the quartiles, per split and numeric column that has any.
+
+    Far means more than one and a half interquartile ranges. Nothing is repaired first, so negative areas show up.
+    """
     return _raw_outliers(spread_samples(spark, data_dir))
 
 
 def approx_iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count outliers per scanner and feature against approximate quartiles, to spot faulty cameras."""
+    """Count outliers per scanner and feature against approximate quartiles, to spot faulty cameras.
+
+    Each scan counts once. The quartiles may be off by a thousandth in rank; the counts are exact for those returned.
+    """
     scans = stage(parse_numeric(distinct_scans(spark, data_dir, "scanner"), FEATURES).drop("scan_id"))
     fenced = profiling.fenced_values(scans, ["scanner"], FEATURES, APPROXIMATE)
     return profiling.outlier_counts(fenced, ["scanner"]).drop("q2")
 
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how unevenly the classes are represented in each split."""
+    """Show how unevenly the classes are represented in each split.
+
+    One row per split and cleaned label. Repeated rows count, and unlabelled ones do not.
+    """
     samples = normalize_labels(raw_samples(spark, data_dir), BEANS.label, BEANS.respellings)
     return profiling.class_balance(samples, [SPLIT], BEANS.label)
 
 
 @temporary_scratch()
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how strongly every pair of features moves together in train, which exposes redundant ones."""
+    """Measure how strongly every pair of features moves together in train, which exposes redundant ones.
+
+    One row per ordered pair, on the cleaned rows. A constant feature has null correlations.
+    """
     return profiling.correlation_table(spark, Moments.of(cleaned_train(spark, data_dir), FEATURES))
 
 
 def kde_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate density curves of four features in each split, to see whether the splits are distributed alike."""
+    """Estimate density curves of four features in each split, to see whether the splits are distributed alike.
+
+    One row per split, feature and curve point. Every cleaned value contributes.
+    """
     cleaned = clean_table(spread_samples(spark, data_dir), BEANS, only=DENSITY_FEATURES)
     return density_curves(cleaned, [SPLIT], DENSITY_FEATURES)
 
 
 def approx_kde_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate density curves of all features in each split from binned values, to plotting accuracy."""
+    """Estimate density curves of all features in each split from binned values, to plotting accuracy.
+
+    The points and bandwidths are exact, as in ``kde_by_split``; only the densities are approximate.
+    """
     return density_curves(cleaned_samples(spark, data_dir), [SPLIT], FEATURES, exact=False)
 
 
 def box_stats_by_class(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Give box-plot statistics of four features per class in train, and write the points beyond the fences."""
+    """Give box-plot statistics of four features per class in train, and write the points beyond the fences.
+
+    One row per class and feature, with exact quartiles. The points go to ``outlying_points`` with their sample ids.
+    """
     train = clean_table(spread_samples(spark, data_dir).where(IS_TRAIN), BEANS, keys=(), only=BOX_FEATURES)
     return _class_boxes(stage(keep(train, "sample_id", "class_label", *BOX_FEATURES)), Output(spark, out_dir))
 
 
 def approx_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give box-plot statistics of all features per split and class, from approximate quartiles and without filling."""
+    """Give box-plot statistics of all features per split and class, from approximate quartiles and without filling.
+
+    The quartiles may be off by a thousandth in rank; whiskers and counts are exact for those returned.
+    """
     keys = [SPLIT, "class_label"]
     repaired = stage(keep(repair_rows(spread_samples(spark, data_dir), BEANS), *keys, *FEATURES))
     labelled = repaired.where("class_label IS NOT NULL")
@@ -111,24 +144,36 @@ def approx_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pca_2d(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Project every train row on two principal components, to see how well the classes separate."""
+    """Project every train row on two principal components, to see how well the classes separate.
+
+    The rows are cleaned and standardized, but neither curated nor clipped.
+    """
     train = cleaned_train(spark, data_dir)
     return _plane_points(train, FeatureSpace.fit(train, FEATURES, 2))
 
 
 @temporary_scratch()
 def explained_variance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the variance share of each principal component and how many are needed to keep 95%."""
+    """Show the variance share of each principal component and how many are needed to keep 95%.
+
+    One row per component, for the same rows as ``pca_2d``.
+    """
     return profiling.variance_table(spark, FeatureSpace.fit(cleaned_train(spark, data_dir), FEATURES, NO_PROJECTION))
 
 
 def sample_rows(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Draw a uniform sample of standardized train rows, small enough to plot or embed on one machine."""
+    """Draw a uniform sample of standardized train rows, small enough to plot or embed on one machine.
+
+    The scaling is that of all train rows, not of the sample.
+    """
     return _plot_sample(cleaned_train(spark, data_dir), seed)
 
 
 def lot_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count label dirt, gaps, unit suffixes and area outliers per harvest lot, to find where bad data comes from."""
+    """Count label dirt, gaps, unit suffixes and area outliers per harvest lot, to find where bad data comes from.
+
+    One row per lot, over the raw rows of all splits. Outliers are judged by the lot's own quartiles.
+    """
     as_typed = {"typed": "class_label", "has_unit": f"contains(compactness, {literal(UNIT_SUFFIX)})"}
     parsed = parse_numeric(derive(raw_samples(spark, data_dir), as_typed), FEATURES)
     dirt = {
@@ -151,7 +196,8 @@ def profile_report(
 ) -> DataFrame:
     """Write every profiling table of the raw splits, and return their key figures.
 
-    The splits are the samples, or the three ``csv_files`` for train, val and test, with all sixteen features.
+    The splits are the samples, or the three ``csv_files`` for train, val and test, with all sixteen features. Dirt is
+    described on the raw rows and distributions on the cleaned ones. The result has one row per section, split and item.
     """
     raw = as_samples(open_splits(spark, csv_files).raw_rows()) if csv_files else spread_samples(spark, data_dir)
     return profile_splits(raw, Output(spark, out_dir))

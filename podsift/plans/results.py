@@ -29,7 +29,11 @@ REVIEWED_PATIENCES = (5, 10, 12)
 
 @temporary_scratch()
 def write_results(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store one JSON document per evaluation of the score log, and return its entries as read back."""
+    """Store one JSON document per evaluation of the score log, and return its entries as read back.
+
+    An entry holds a model's test metrics and confusion matrix and, if it has train rows, its overfitting. Writes
+    ``evaluation_documents``.
+    """
     graded = graded_predictions(spark, data_dir).where(f"{SPLIT} != 'val'")
     entries = results.evaluation_entries(graded, MODEL, N_CLASSES)
     by_model = "map_from_entries(sort_array(collect_list((model_name, entry))))"
@@ -41,7 +45,10 @@ def write_results(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def read_results(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Flatten the stored documents to one row per run and model, and quarantine the corrupt ones."""
+    """Flatten the stored documents to one row per run and model, and quarantine the corrupt ones.
+
+    A document that is cut off gives no rows at all, and goes to ``unreadable_runs``. Absent sections give nulls.
+    """
     documents = stage(_documents(spark, data_dir))
     ResultStore(Output(spark, out_dir)).quarantine.append(results.unreadable_runs(documents))
     values = [name for section in results.SECTIONS.values() for name in section.values()]
@@ -60,7 +67,9 @@ def upsert_results(
 ) -> DataFrame:
     """Merge runs into the result store: a one-model run replaces that entry, a full run its whole study.
 
-    The runs are the uploaded ones or, given a ``json_path``, the result files there as full runs of ``study_id``.
+    The runs are the uploaded ones or, given a ``json_path``, the result files there as full runs of ``study_id``. Runs
+    take effect in the order in which they finished, so merging them again changes nothing. Returns one row per stored
+    entry.
     """
     runs = read_document_files(spark, json_path, study_id) if json_path else _uploaded_runs(spark, data_dir)
     store = ResultStore(Output(spark, out_dir))
@@ -70,7 +79,10 @@ def upsert_results(
 
 @temporary_scratch()
 def compare_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the metric-by-model comparison table of every study that holds all three models."""
+    """Write the metric-by-model comparison table of every study that holds all three models.
+
+    One row per study and metric, holding a number or a text for each model. Writes and returns ``comparison``.
+    """
     return Output(spark, out_dir).write("comparison", results.compare_models(_current_entries(spark, data_dir)))
 
 
@@ -80,7 +92,8 @@ def results_chart_data(
 ) -> DataFrame:
     """Write the numbers behind the five comparison charts, one table per chart.
 
-    They come from the store in ``store_dir``, which must exist, or else from a store of all the uploaded runs.
+    They come from the store in ``store_dir``, which must exist, or else from a store of all the uploaded runs. Returns
+    the points of all charts together.
     """
     output = Output(spark, out_dir)
     store = ResultStore(Output(spark, store_dir)) if store_dir else merged_store(spark, data_dir, output)
@@ -89,12 +102,18 @@ def results_chart_data(
 
 
 def noise_curve_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Average the stored noise curves over all studies, to see which model withstands which noise."""
+    """Average the stored noise curves over all studies, to see which model withstands which noise.
+
+    One row per model, noised split and setting. Only current entries count, not those of superseded runs.
+    """
     return results.noise_curve_summary(_current_entries(spark, data_dir))
 
 
 def early_stopping_review(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay every stored loss history, to show how many epochs each patience needs and which loss it keeps."""
+    """Replay every stored loss history, to show how many epochs each patience needs and which loss it keeps.
+
+    One row per run and patience, superseded runs included. The val loss is watched, or failing that the train loss.
+    """
     networks = results.run_entries(_documents(spark, data_dir)).where("model_name = 'ANN'")
     return results.replay_early_stopping(networks, ["run_id"], REVIEWED_PATIENCES)
 

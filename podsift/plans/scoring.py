@@ -22,7 +22,11 @@ VERDICT = ("confidence", "unfiltered_prediction", "prediction", "predicted_label
 
 @temporary_scratch()
 def score_scans(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Classify every belt scan, and write the unsure ones with their raw features for manual review."""
+    """Classify every belt scan, and write the unsure ones with their raw features for manual review.
+
+    Gaps and scaling come from the saved network, so no scan affects another. Returns ``scan_scores``, one row per scan,
+    and also writes ``review_queue``.
+    """
     scans = distinct_scans(spark, data_dir, "lot_id")
     scored, output = stage(sort_scans(scans, saved_network(spark, data_dir))), Output(spark, out_dir)
     probabilities = [f"probabilities[{code}] AS p{code}" for code in range(len(VARIETIES))]
@@ -31,7 +35,10 @@ def score_scans(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 def lot_class_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report each harvest lot's predicted mix of varieties, its main variety and its share needing review."""
+    """Report each harvest lot's predicted mix of varieties, its main variety and its share needing review.
+
+    One row per lot and outcome, which is a variety or ``Rejected``.
+    """
     network = saved_network(spark, data_dir)
     scored = network.classify(network.with_inputs(distinct_scans(spark, data_dir, "lot_id")))
     outcomes = derive(scored, {"outcome": "coalesce(predicted_label, 'Rejected')"})
@@ -48,7 +55,10 @@ def lot_class_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scoring_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how many scans per second one full scoring pass handles."""
+    """Measure how many scans per second one full scoring pass handles.
+
+    Returns one row. Loading the network and preparing its inputs are not timed; starting the Spark job is.
+    """
     network = saved_network(spark, data_dir)
     inputs = network.with_inputs(distinct_scans(spark, data_dir))
     figures = assessment.time_scoring(network, inputs, mean_confidence="avg(confidence)")
@@ -58,7 +68,10 @@ def scoring_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @temporary_scratch()
 def saved_network_robustness(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Measure the saved network's accuracy on the labelled test samples under fifteen noise settings."""
+    """Measure the saved network's accuracy on the labelled test samples under fifteen noise settings.
+
+    One row per setting, without rejection. The noise is added to the network's scaled inputs.
+    """
     network = saved_network(spark, data_dir)
     inputs = network.with_inputs(raw_samples(spark, data_dir).where(IS_TEST))
     # A label that the network does not know gets a code that it never predicts.

@@ -20,7 +20,9 @@ class Limit(NamedTuple):
 BROADCAST_BYTES = Limit("spark.podsift.maxBroadcastBytes", 32 * 2**20)
 # In a shuffled join, a key with about this many rows or more is salted.
 HOT_KEY_ROWS = Limit("spark.podsift.hotKeyRows", 10_000)
-# The quantiles of a larger group are found through histograms instead of by sorting it in one task.
-QUANTILE_VALUES = Limit("spark.podsift.maxQuantileValues", 250_000)
+# For quantiles, a group up to this size is sorted in one task.
+SORTED_GROUP_ROWS = Limit("spark.podsift.maxSortedGroupRows", 100_000)
+# Up to this size each of its columns is sorted in a task of its own. Beyond it, histograms find the ranks.
+SORTED_COLUMN_ROWS = Limit("spark.podsift.maxSortedColumnRows", 8_000_000)
 # A tree node with more rows is split through histograms instead of being grown in one task.
 SUBTREE_ROWS = Limit("spark.podsift.maxSubtreeRows", 500_000)

@@ -15,7 +15,11 @@ __all__ = ["stream_classification_metrics", "stream_upsert_results"]
 
 
 def stream_classification_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep every evaluation's metrics current from running counts, and quarantine the rows that cannot be graded."""
+    """Keep every evaluation's metrics current from running counts, and quarantine the rows that cannot be graded.
+
+    The figures always cover all rows so far, as ``classification_metrics`` gives them. Maintains ``metrics`` and
+    ``ungraded_scores``.
+    """
     output, keys = Output(spark, out_dir), [*MODEL, SPLIT]
     current, quarantine = output.table("metrics", keys=keys), output.table("ungraded_scores")
     log, is_usable = stream_table(spark, data_dir, "score_log"), f"({HAS_SCORES} AND {HAS_TRUTH})"
@@ -30,7 +34,11 @@ def stream_classification_metrics(spark: SparkSession, data_dir: str, out_dir: s
 
 
 def stream_upsert_results(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep every study's result store current as runs report in, late, repeated or corrupt."""
+    """Keep every study's result store current as runs report in, late, repeated or corrupt.
+
+    Runs take effect in the order in which they finished, not arrived, so the store ends up as ``upsert_results`` leaves
+    it.
+    """
     store = ResultStore(Output(spark, out_dir))
     finish(start(stream_table(spark, data_dir, "run_documents"), store.output, "result_store", store.merge))
     return describe_store(store.entries())

@@ -19,7 +19,8 @@ __all__ = ["stream_curate_samples"]
 def stream_curate_samples(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep a table free of train duplicates and leaked holdout rows, in whatever order the samples arrive.
 
-    Gaps stay unfilled, because a median would change with every arrival.
+    Gaps stay unfilled, because a median would change with every arrival. A row that was admitted is removed again if a
+    later arrival shows it to be a copy or a leak. Maintains ``curated_samples``.
     """
     output = Output(spark, out_dir)
     curated = CuratedTable(output.table("curated_samples"), BEANS)

@@ -20,7 +20,10 @@ _MICROS_PER_HOUR = 3_600_000_000
 
 
 def stream_clean_scans(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Clean scans as they arrive, with medians and clip bounds that are learned from train once and then kept."""
+    """Clean scans as they arrive, with medians and clip bounds that are learned from train once and then kept.
+
+    Maintains ``clean_scans``, one row per scan, in which ``n_filled`` counts the features that took a median.
+    """
     output = Output(spark, out_dir)
     statistics = fitted.load_statistics(output)
     if statistics is None:
@@ -33,7 +36,10 @@ def stream_clean_scans(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def stream_score_scans(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Classify scans as they arrive and route the unsure ones, with their raw features, to manual review."""
+    """Classify scans as they arrive and route the unsure ones, with their raw features, to manual review.
+
+    Maintains ``sorted_scans`` and ``scans_to_review``, and returns both together, told apart by ``route``.
+    """
     output = Output(spark, out_dir)
     accepted, unsure = output.table("sorted_scans"), output.table("scans_to_review")
     shown = ["scan_id", "lot_id", "confidence", "prediction", "predicted_label"]
@@ -49,7 +55,10 @@ def stream_score_scans(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def stream_hourly_rejections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep each scanner's volume, confidence and rejection rate per UTC hour. A late scan counts in its own hour."""
+    """Keep each scanner's volume, confidence and rejection rate per UTC hour. A late scan counts in its own hour.
+
+    A scan without a time of its own goes by its arrival. Maintains ``hourly_rejections``.
+    """
     network = saved_network(spark, data_dir)
     scored = network.classify(network.with_inputs(_new_scans(spark, data_dir, "scanner", "scanned_at", "received_at")))
     micros = "unix_micros(coalesce(scanned_at, received_at))"
@@ -65,7 +74,10 @@ def stream_hourly_rejections(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def stream_feature_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep running gap counts, means, deviations and extremes of every feature per scanner."""
+    """Keep running gap counts, means, deviations and extremes of every feature per scanner.
+
+    The numbers are only parsed, not repaired, so that a camera's faults stay visible. Maintains ``feature_profile``.
+    """
     parsed = parse_numeric(_new_scans(spark, data_dir, "scanner"), FEATURES)
     figures = {
         "n_values": "count(value)",

@@ -65,5 +65,6 @@ def as_if_huge(set_for_test):
     """Lower the size limits, so that small inputs take the paths meant for huge ones."""
     set_for_test(limits.BROADCAST_BYTES.setting, 0)
     set_for_test(limits.HOT_KEY_ROWS.setting, 20)
-    set_for_test(limits.QUANTILE_VALUES.setting, 12)
+    set_for_test(limits.SORTED_GROUP_ROWS.setting, 12)
+    set_for_test(limits.SORTED_COLUMN_ROWS.setting, 12)
     set_for_test("spark.sql.autoBroadcastJoinThreshold", -1)

@@ -6,6 +6,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from podsift.operators.quantiles import medians, quantiles
+from podsift.runtime.limits import SORTED_GROUP_ROWS
 from podsift.runtime.session import small_frame
 
 PROBABILITIES = [0.0, 0.25, 0.5, 0.75, 1.0]
@@ -44,6 +45,13 @@ def test_small_groups(spark):
     assert_exact(spark, troublesome_groups())
 
 
+@pytest.mark.parametrize("n_tiny", [0, 40])
+def test_middling_and_small_groups_together(spark, set_for_test, n_tiny):
+    set_for_test(SORTED_GROUP_ROWS.setting, 12)
+    assert_exact(spark, troublesome_groups() | {f"tiny {n}": [0.5, float(n)] for n in range(n_tiny)})
+    assert medians(spark.range(100).toDF("width (mm.)"), [], ["width (mm.)"]).collect() == [(49.5,)]
+
+
 @pytest.mark.parametrize("n_tiny", [0, 40])
 def test_large_and_small_groups_together(spark, as_if_huge, n_tiny):
     assert_exact(spark, troublesome_groups() | {f"tiny {n}": [0.5, float(n)] for n in range(n_tiny)})
