@@ -63,8 +63,7 @@ class TrainingSet:
         """One pass over the rows: call ``work`` on every shard where it lies, and add up the tuples it returns."""
 
         def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-            if batches := list(batches):
-                yield tuple(work(_as_shard(pa.concat_batches(batches))))
+            return (tuple(work(_as_shard(shard))) for shard in whole_shard(batches))
 
         return reduce_partitions(self.shards, summarize, add_up, self.n_shards)
 
@@ -127,6 +126,12 @@ class Examples:
             shards.unpersist()
 
 
+def whole_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches of one shard as a single one, or none if it is empty."""
+    if parts := list(batches):
+        yield pa.concat_batches(parts)
+
+
 def _as_shard(batch: pa.RecordBatch) -> Shard:
     inputs, codes = as_matrix(batch["features"]), batch["label_code"].to_numpy()
     is_train = batch["is_train"].to_numpy(zero_copy_only=False)

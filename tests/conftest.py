@@ -4,10 +4,12 @@ import os
 from contextlib import ExitStack
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from podsift.runtime import limits
 from podsift.runtime.session import build_session
+from podsift.sources.tables import SCHEMAS
 from tests.awkward_tables import write_awkward_tables
 
 
@@ -47,6 +49,16 @@ def awkward_dir(small_dir, tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def empty_dir(small_dir, tmp_path_factory) -> str:
+    """The saved network, and all other tables without rows."""
+    folder = tmp_path_factory.mktemp("empty")
+    for name in SCHEMAS:
+        table = pq.read_table(f"{small_dir}/{name}.parquet")
+        pq.write_table(table if name == "saved_network" else table.slice(0, 0), folder / f"{name}.parquet")
+    return str(folder)
+
+
 @pytest.fixture
 def set_for_test(spark):
     """Change a session setting until the test ends."""

@@ -114,6 +114,11 @@ def test_on_the_paths_for_huge_tables(spark, awkward_dir, as_if_huge, job):
     assert_matches_sql(job(spark, awkward_dir), awkward_dir, STATEMENTS[job])
 
 
+@pytest.mark.parametrize("job", [*SIZE_DEPENDENT, results.compare_models, results.write_results, scoring.score_scans])
+def test_on_tables_without_rows(spark, empty_dir, job):
+    assert_matches_sql(job(spark, empty_dir), empty_dir, STATEMENTS[job])
+
+
 @pytest.mark.parametrize("other", [{"x": [1.0, 2.0001]}, {"x": [1.0, None]}, {"key": ["a", "c"]}, {"x": [2.0, 1.0]}])
 def test_the_comparison_notices_differences(other):
     rows = {"key": ["a", "b"], "x": [1.0, 2.0]}

@@ -57,3 +57,8 @@ def test_the_timed_pass_scores_every_scan(spark, awkward_dir):
     timed = scoring.scoring_throughput(spark, awkward_dir).first()
     assert timed[:3] == (len(scores), (scores.prediction == -1).sum(), pytest.approx(scores.confidence.mean()))
     assert timed.rows_per_second == pytest.approx(1_000 * timed.n_rows / timed.total_ms)
+
+
+def test_without_scans_there_is_no_speed(spark, empty_dir):
+    timed = scoring.scoring_throughput(spark, empty_dir).first()
+    assert (*timed[:3], timed.ms_per_row, timed.rows_per_second) == (0, 0, None, None, None)

@@ -13,6 +13,8 @@ from podsift.sources.tables import read_table
 from podsift.streaming import deliveries, final_tables_sql, results, samples, scans
 from tests.comparison import assert_matches_sql, run_sql
 
+pytestmark = pytest.mark.slow
+
 STREAMS = {
     results.stream_classification_metrics: ("score_log", evaluation_sql.CLASSIFICATION_METRICS),
     results.stream_upsert_results: ("run_documents", results_sql.CURRENT_ENTRIES),
