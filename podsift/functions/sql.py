@@ -72,6 +72,11 @@ def keep(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.selectExpr(*map(quote, columns))
 
 
+def by_position(rows: DataFrame) -> DataFrame:
+    """The columns renamed to ``_0``, ``_1`` and so on, because ``mapInArrow`` trips over names with dots."""
+    return rows.toDF(*(f"_{index}" for index in range(len(rows.columns))))
+
+
 def melt(rows: DataFrame, carried: Sequence[str], cells: Mapping[str, str], name: str = "feature") -> DataFrame:
     """One row per input row and named expression: the carried columns, the expression's name and its ``value``."""
     exploded = rows.selectExpr(*map(quote, carried), f"posexplode({array(cells.values())}) AS (_place, value)")
@@ -89,9 +94,9 @@ def lengthen(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> Da
 
 def widen(cells: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """The reverse of :func:`lengthen`, for one cell per group and column."""
-    by_position = aggregate(cells, keys, {"_values": "map_from_entries(collect_list((_column, _value)))"})
+    gathered = aggregate(cells, keys, {"_values": "map_from_entries(collect_list((_column, _value)))"})
     values = (f"try_element_at(_values, {index}) AS {quote(name)}" for index, name in enumerate(columns))
-    return by_position.selectExpr(*map(quote, keys), *values)
+    return gathered.selectExpr(*map(quote, keys), *values)
 
 
 def aggregate_each(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], template: str) -> DataFrame:

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from podsift.functions.sql import array, derive, keep, literal, quote
+from podsift.functions.sql import array, by_position, derive, keep, literal, quote
 from podsift.layout import DataError
 from podsift.operators.matrices import in_blocks, map_vectors, reduce_partitions
 
@@ -28,7 +28,7 @@ class Moments:
     @classmethod
     def of(cls, rows: DataFrame, columns: Sequence[str]) -> "Moments":
         """Measure the moments of all rows."""
-        summary = reduce_partitions(keep(rows, *columns), _batch_moments, _merge_moments)
+        summary = reduce_partitions(by_position(keep(rows, *columns)), _batch_moments, _merge_moments)
         if summary is None:
             return cls(tuple(columns), 0, np.full(len(columns), np.nan), np.full((len(columns),) * 2, np.nan))
         n_rows, means, scatter, lowest, highest = summary

@@ -17,7 +17,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from podsift.functions.numeric import clamp
-from podsift.functions.sql import aggregate, array, derive, each, keep, lengthen, literal, quote, quote_all, widen
+from podsift.functions.sql import (
+    aggregate,
+    array,
+    by_position,
+    derive,
+    each,
+    keep,
+    lengthen,
+    literal,
+    quote,
+    quote_all,
+    widen,
+)
 from podsift.operators.joins import join_on
 from podsift.runtime.limits import SORTED_COLUMN_ROWS, SORTED_GROUP_ROWS
 from podsift.runtime.scratch import pin, stage
@@ -79,8 +91,8 @@ def _by_columns(
         found = pa.array([_interpolate(np.sort(values[~np.isnan(values)]), probabilities)], pa.list_(pa.float64()))
         return parcels.slice(0, 1).drop_columns("_value").append_column("_value", found)
 
-    packed = rows.mapInArrow(partial(_pack_groups, len(keys)), derive(rows, each(columns, "binary(NULL)")).schema)
-    parcels = lengthen(packed, keys, columns)
+    packed_schema = derive(rows, each(columns, "binary(NULL)")).schema
+    parcels = lengthen(by_position(rows).mapInArrow(partial(_pack_groups, len(keys)), packed_schema), keys, columns)
     schema = derive(parcels, {"_value": "CAST(NULL AS array<double>)"}).schema.toNullable()
     return widen(parcels.groupBy(*map(quote, keys), "_column").applyInArrow(select, schema), keys, columns)
 
@@ -88,13 +100,12 @@ def _by_columns(
 def _pack_groups(n_keys: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per batch and group: the leading key columns, and each other column's values as one parcel."""
     for batch in batches:
-        names = list(map(str, range(batch.num_columns)))
+        keys, columns = batch.column_names[:n_keys], batch.column_names[n_keys:]
         # Arrow gathers lists only by some key, so a constant one is always added.
-        table = pa.table([*batch.columns, pa.repeat(0, len(batch))], names=[*names, "all"])
-        lists = table.group_by([*names[:n_keys], "all"], False).aggregate([(name, "list") for name in names[n_keys:]])
-        for part in lists.to_batches():
-            parcels = (_as_parcels(part[f"{name}_list"]) for name in names[n_keys:])
-            yield pa.record_batch([*part.select(names[:n_keys]).columns, *parcels], names=batch.column_names)
+        groups = pa.table(batch).append_column("all", pa.repeat(0, len(batch))).group_by([*keys, "all"], False)
+        for lists in groups.aggregate([(name, "list") for name in columns]).to_batches():
+            parcels = (_as_parcels(lists[f"{name}_list"]) for name in columns)
+            yield pa.record_batch([*lists.select(keys).columns, *parcels], names=batch.column_names)
 
 
 def _as_parcels(lists: pa.ListArray) -> pa.Array:

@@ -13,7 +13,7 @@ from podsift.sources.outputs import Output
 def csv_files(tmp_path):
     draws, paths = np.random.default_rng(0), []
     for split, n_rows in {"train": 300, "val": 40, "test": 60}.items():
-        lines = ["Width,Height,Class"]
+        lines = ["nut.width,Height (mm),Class"]
         for row in range(n_rows):
             width, height = draws.normal(10 + 8 * (row % 2), 1, 2)
             lines.append(f"{width:.4f} cm,{'?' if row == 3 else height},{[' acorn', 'Walnut'][row % 2]}")
