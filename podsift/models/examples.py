@@ -105,16 +105,17 @@ class Examples:
         return chosen.selectExpr("*", "label_code AS true_code")
 
     @contextmanager
-    def training_set(self) -> Iterator[TrainingSet]:
+    def training_set(self, n_fits: int = 1) -> Iterator[TrainingSet]:
         """Shard and cache train and val while fits use them.
 
         The shards depend on the rows alone, not on the cluster, so that a seed gives the same model anywhere. Four
-        times the rows give twice the shards, until their size reaches its bound.
+        times the rows give twice the shards, until their size reaches its bound. Where ``n_fits`` run side by side and
+        fill the cores anyway, there are fewer shards, which saves the fixed cost of their tasks.
         """
         if not self.n_train:
             raise DataError("there are no labelled train rows")
         balanced = 2 ** max(1, int(math.log(self.n_train / ROWS_FOR_ONE_SHARD, 4)))
-        n_shards = max(balanced, math.ceil((self.n_train + self.n_val) / MAX_SHARD_ROWS))
+        n_shards = max(2, balanced // n_fits, math.ceil((self.n_train + self.n_val) / MAX_SHARD_ROWS))
         keyed = self.labelled("train", "val").selectExpr(
             f"xxhash64({quote(self.row_id)}) AS row_key", f"{IS_TRAIN} AS is_train", "label_code", "features"
         )
