@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from podsift.functions.sql import derive, literal, quote, quote_all
 from podsift.layout import DEFAULT_SEED, SPLIT, SPLITS
@@ -52,7 +52,7 @@ def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], name: str) ->
 
 
 def join_on(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """A left, semi or anti join in which null equals null. ``other`` should be stored, as it is read twice.
+    """An inner, left, semi or anti join in which null equals null. ``other`` should be stored, as it is read twice.
 
     ``other`` is broadcast if it measures small. Otherwise both sides are shuffled, with hot keys salted: their rows
     stay as spread out as they came, and their partners in ``other`` are repeated for every salt.
@@ -106,6 +106,6 @@ def _bytes(value: str, data_type: DataType) -> str:
     if isinstance(data_type, ArrayType):
         item = _bytes("item", data_type.elementType)
         return f"coalesce(aggregate({value}, 16L, (total, item) -> total + {item}), 8L)"
-    if isinstance(data_type, StringType):
+    if isinstance(data_type, StringType | BinaryType):
         return f"coalesce(octet_length({value}) + 8L, 8L)"
     return "8L"
