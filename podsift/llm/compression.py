@@ -25,14 +25,15 @@ def document_frequencies(texts: Iterable[str]) -> Counter[bytes]:
     return frequencies
 
 
-def dictionary_content(best_first: Iterable[bytes], max_bytes: int, separator: bytes = b" ") -> bytes:
+def dictionary_content(best_first: Iterable[bytes], max_bytes: int) -> bytes:
     """Raw dictionary content from as many words as fit. The best come last, where a reference to them is cheapest."""
-    words, n_bytes = [], len(separator)
+    words, n_bytes = [], 1
     for word in best_first:
-        if n_bytes + len(word) + len(separator) <= max_bytes:
-            words.append(word)
-            n_bytes += len(word) + len(separator)
-    return separator.join([b"", *reversed(words), b""])
+        n_bytes += len(word) + 1
+        if n_bytes > max_bytes:
+            break
+        words.append(word)
+    return b" ".join([b"", *reversed(words), b""])
 
 
 def length_meter(content: bytes, level: int, **tuning: int) -> Callable[[bytes], int]:

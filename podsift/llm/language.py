@@ -13,7 +13,8 @@ from podsift.llm.sampling import SampleSize, labelled_sample
 
 UNDETERMINED = "und"
 DEFAULT_SAMPLE = SampleSize(texts_per_label=1_000)
-COMPRESSION_LEVEL = 3
+# Lower levels keep one candidate match per hash, and so overlook much of a dictionary.
+COMPRESSION_LEVEL = 6
 # Texts are compressed in blocks. In one piece, a long text would soon refer to itself and not to the dictionary.
 BLOCK_BYTES = 2_048
 # A lead of this many bytes multiplies a language's odds by e.
@@ -75,7 +76,7 @@ class LanguageIdentifier:
 
 
 def fit_language_identifier(
-    docs: DataFrame, sample: SampleSize = DEFAULT_SAMPLE, dictionary_bytes: int = 64 * 2**10
+    docs: DataFrame, sample: SampleSize = DEFAULT_SAMPLE, dictionary_bytes: int = 112 * 2**10
 ) -> LanguageIdentifier:
     """Fill a dictionary with the most widespread words of each non-null ``lang``, from a bounded sample of its texts."""
     texts = labelled_sample(docs, docs.select("doc_id", F.col("lang").alias("label")), sample)

@@ -3,16 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from podsift.llm.decontamination import Decontaminator
+from podsift.llm.embedding_dedup import near_duplicate_vectors
+from podsift.llm.jaccard import JaccardJoin
 from podsift.llm.language import fit_language_identifier
 from podsift.llm.packing import BestFit, cut_pieces, pack
+from podsift.llm.pii.replacement import replace_personal_data
 from podsift.llm.quality import KernelRidge, text_statistics
 from podsift.llm.tables import in_fold, read_documents, read_table
 from podsift.llm.token_counts import context_limits, length_histogram
+from podsift.llm.toxicity import fit_toxicity
 from podsift.runtime.scratch import stage
 
 SEQUENCE = BestFit(tokens=4_096)
 END_OF_DOCUMENT = 1
 MIN_QUALITY = 0.3
+MIN_TOXICITY = 0.5
+# Spark hides settings with "secret" in their name from its logs.
+SURROGATE_KEY_SETTING = "spark.podsift.surrogateSecret"
 
 
 def training_labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
@@ -20,6 +28,11 @@ def training_labels(spark: SparkSession, data_dir: str, column: str) -> DataFram
     return read_table(spark, data_dir, "labels").where(~in_fold(0, 5)).select("doc_id", F.col(column).alias("label"))
 
 
+def surrogate_key(spark: SparkSession) -> bytes | None:
+    """The key for stand-ins, if the session has one."""
+    return spark.conf.get(SURROGATE_KEY_SETTING, "").encode() or None
+
+
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language, having learned from three quarters of them.
 
@@ -32,6 +45,35 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its probability of being toxic, having learned from four fifths of the labels."""
+    docs = read_documents(spark, data_dir)
+    model = fit_toxicity(docs, training_labels(spark, data_dir, "toxic"))
+    scored = docs.select("doc_id", in_fold(0, 5).alias("held_out"), model.score().alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= MIN_TOXICITY).cast("int"))
+
+
+def flag_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say of every document whether it holds an item of ``benchmark``, verbatim or nearly so."""
+    return Decontaminator().flag(read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+
+
+def pseudonymize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text with stand-ins for its personal data and credentials, and where they are."""
+    replaced = replace_personal_data(read_documents(spark, data_dir).select("doc_id", "text"), surrogate_key(spark))
+    return replaced.withColumn("n_replaced", F.size("surrogates"))
+
+
+def group_similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the vectors of one label whose cosine is 0.93 or more, and mark the first of each group as kept."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), min_cosine=0.93)
+
+
+def group_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share nine tenths of their three-word shingles."""
+    return JaccardJoin(shingle_words=3, threshold=0.9).classes(read_documents(spark, data_dir))
+
+
 def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its probability of being good text, having learned from four fifths of the labels."""
     described = stage(read_documents(spark, data_dir).select("doc_id", text_statistics().alias("statistics")))
