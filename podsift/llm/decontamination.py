@@ -19,7 +19,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from podsift.operators.joins import join_on
+from podsift.operators.joins import join_on, null_safe_join
 from podsift.runtime.scratch import stage
 from podsift.runtime.session import shuffle_partitions
 
@@ -56,7 +56,7 @@ class Decontaminator:
         shingled = regions.select(*REGION, self._shingles())
         near = self._within_radius(fingerprint_windows(shingled, REGION), items)
         starts = F.collect_list(F.struct("start", "hamming")).alias("windows")
-        candidates = near.groupBy(*REGION, "item").agg(starts).join(shingled, REGION)
+        candidates = null_safe_join(near.groupBy(*REGION, "item").agg(starts), shingled, REGION, "inner")
 
         own, theirs = F.slice("shingles", F.col("start") + 1, F.col("n_shingles")), F.col("item_shingles")
         similarity = _weight(F.array_intersect(own, theirs)) / _weight(F.array_union(own, theirs))
@@ -102,12 +102,12 @@ class Decontaminator:
         of_item, weight = Window.partitionBy("item"), F.length("shingle")
         earlier = of_item.orderBy("n_items", weight.desc(), "shingle").rowsBetween(Window.unboundedPreceding, -1)
         total = F.sum(weight).over(of_item)
-        words = F.split("shingle", " ")
+        anchor = F.xxhash64(*(F.get(F.split("shingle", " "), step) for step in range(self.shingle_words)))
         return (
             shingles.join(n_items, "shingle")
             .withColumn("share_left", (total - F.zeroifnull(F.sum(weight).over(earlier))) / total)
             .where(F.col("share_left") >= self.threshold)
-            .select(F.xxhash64(*(F.get(words, step) for step in range(self.shingle_words))).alias("anchor"), "n_shingles")
+            .select(anchor.alias("anchor"), "n_shingles")
             .distinct()
         )
 
