@@ -14,10 +14,10 @@ SLICE_BYTES = 4 * 2**20
 TextWorker = Callable[[pa.Array], pa.Array]
 
 
-def byte_slices(texts: pa.Array) -> Iterator[slice]:
-    """Consecutive ranges of rows that hold about ``SLICE_BYTES`` of text each. A text is never cut."""
+def byte_slices(texts: pa.Array, n_bytes: int = SLICE_BYTES) -> Iterator[slice]:
+    """Consecutive ranges of rows that hold about ``n_bytes`` of text each. A text is never cut."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
-    slice_of_row = (np.cumsum(sizes, dtype=np.int64) - sizes) // SLICE_BYTES
+    slice_of_row = (np.cumsum(sizes, dtype=np.int64) - sizes) // n_bytes
     starts = np.flatnonzero(np.diff(slice_of_row, prepend=-1)).tolist()
     return (slice(start, stop) for start, stop in pairwise([*starts, len(texts)]))
 

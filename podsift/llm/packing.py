@@ -16,7 +16,7 @@ from pyspark.sql.types import LongType, StructType
 
 from podsift.layout import DataError
 from podsift.llm.batches import byte_slices, offsets_of
-from podsift.llm.tokens import Encoder, vocabulary_path
+from podsift.llm.tokens import broadcast_encoder
 from podsift.runtime.scratch import stage
 
 ID_BYTES = 4
@@ -72,7 +72,7 @@ def cut_pieces(docs: DataFrame, max_tokens: int, end_id: int, vocabulary: str |
     little-endian unsigned 32-bit numbers. A null or empty text is the end id alone. Each row of ``docs`` is a document,
     whether or not its id is null or repeated.
     """
-    path = vocabulary_path(vocabulary)
+    encoder = broadcast_encoder(docs.sparkSession, vocabulary)
 
     def cut(doc_ids: pa.Array, ids: np.ndarray, offsets: np.ndarray) -> pa.RecordBatch:
         ended = np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False)
@@ -93,11 +93,9 @@ def cut_pieces(docs: DataFrame, max_tokens: int, end_id: int, vocabulary: str |
         )
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for batch in batches:
-            encoder = encoder or Encoder(path)
             for rows in byte_slices(batch["text"]):
-                yield cut(batch["doc_id"][rows], *encoder.encode(batch["text"][rows].fill_null("")))
+                yield cut(batch["doc_id"][rows], *encoder.value.encode(batch["text"][rows].fill_null("")))
 
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(encode, PIECES)
 

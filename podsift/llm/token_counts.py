@@ -12,8 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from podsift.llm.batches import TextWorker, map_texts
-from podsift.llm.tokens import Encoder, vocabulary_path
+from podsift.llm.batches import map_texts
+from podsift.llm.tokens import broadcast_encoder
 from podsift.runtime.scratch import stage
 
 LENGTHS_PER_BUCKET = 4_096
@@ -26,13 +26,12 @@ def length_histogram(docs: DataFrame, vocabulary: str | None = None) -> DataFram
     length that occurs, ``previous`` (-1 at first). Every row of ``docs`` counts, repeated or not; a null text has
     length 0; no documents give no rows.
     """
-    path = vocabulary_path(vocabulary)
+    encoder = broadcast_encoder(docs.sparkSession, vocabulary)
 
-    def start_counter() -> TextWorker:
-        encoder = Encoder(path)
-        return lambda texts: pa.array(np.diff(encoder.encode(texts)[1]))
+    def count(texts: pa.Array) -> pa.Array:
+        return pa.array(np.diff(encoder.value.encode(texts)[1]))
 
-    lengths = docs.select(map_texts("text", start_counter, "bigint").alias("length"))
+    lengths = docs.select(map_texts("text", lambda: count, "bigint").alias("length"))
     return _with_suffix_sums(stage(lengths.groupBy("length").agg(F.count("*").alias("n_docs"))))
 
 

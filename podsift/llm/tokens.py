@@ -1,27 +1,36 @@
 """Encoding texts inside tasks with a published ``tokenizers`` vocabulary."""
 
 import os
+from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from podsift.llm.batches import split_words
+from podsift.llm.batches import byte_slices, offsets_of, split_words
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
-MAX_REMEMBERED_BYTES = 48 * 2**20
-BYTES_PER_CALL = 32 * 2**10
+MAX_REMEMBERED_BYTES = 64 * 2**20
+# The tokenizer keeps several structures for every byte that it is given, so it is given few at a time.
+BYTES_PER_CALL = 2 * 2**10
 _SPACING_PROBE = " It's  one of\tthe 12 \n\n3 naïve , ways . "
 _ID_LISTS = pa.list_(pa.uint32())
 
 
 def vocabulary_path(path: str | None = None) -> str:
-    """The given vocabulary file, or the default one in ``$TOKENIZER_DIR``. Every executor must have it at that path."""
+    """The given vocabulary file, or the default one in ``$TOKENIZER_DIR``."""
     return path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
 
 
+def broadcast_encoder(spark: SparkSession, vocabulary: str | None = None) -> Broadcast:
+    """An :class:`Encoder` for all tasks. Each Python worker unpacks it once, so its memory outlasts a task."""
+    return spark.sparkContext.broadcast(Encoder(vocabulary_path(vocabulary)))
+
+
 class Encoder:
     """Gives the ids that ``Tokenizer.encode(text, add_special_tokens=False)`` gives, without padding or truncation.
 
@@ -30,22 +39,20 @@ class Encoder:
     """
 
     def __init__(self, path: str):
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        whole, by_word = (self._tokenize(pa.array(parts)) for parts in ([_SPACING_PROBE], _SPACING_PROBE.split()))
+        whole, by_word = self._tokenize([_SPACING_PROBE]), self._tokenize(_SPACING_PROBE.split())
         self._drops_spacing = whole.values.equals(by_word.values)
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the texts' offsets among them."""
         if not self._drops_spacing:
-            ids = self._tokenize(texts)
+            ids = self._tokenize(texts.to_pylist())
             return ids.values.to_numpy(), ids.offsets.to_numpy().astype(np.int64)
         distinct, words, text_offsets = split_words(texts)
-        ids = self._recall(distinct).take(words)
+        ids = self._recall(distinct.cast(pa.string())).take(words)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[text_offsets].astype(np.int64)
 
     def _recall(self, distinct: pa.Array) -> pa.ListArray:
@@ -57,15 +64,26 @@ class Encoder:
         places[wanted_at[wanted_at >= 0]] = np.flatnonzero(wanted_at >= 0)
         unknown = distinct.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(unknown))
-        self._words = pa.concat_arrays([self._words, unknown.cast(pa.string())])
-        self._ids = pa.concat_arrays([self._ids, self._tokenize(unknown)])
+        ids = pa.concat_arrays([self._ids, *self._tokenize_words(unknown)])
+        self._words, self._ids = pa.concat_arrays([self._words, unknown]), ids
         return self._ids.take(places)
 
     def _forget(self) -> None:
         self._words, self._ids = pa.array([], pa.string()), pa.array([], _ID_LISTS)
 
-    def _tokenize(self, texts: pa.Array) -> pa.ListArray:
-        call_of_text = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // BYTES_PER_CALL
-        calls = np.split(texts.to_numpy(zero_copy_only=False), np.flatnonzero(np.diff(call_of_text)) + 1)
-        encoded = (self._tokenizer.encode_batch_fast(call.tolist(), add_special_tokens=False) for call in calls)
-        return pa.array([encoding.ids for encoding in chain.from_iterable(encoded)], _ID_LISTS)
+    def _tokenize_words(self, words: pa.Array) -> Iterator[pa.ListArray]:
+        """Words are encoded a line at a time, which costs far less than one by one, and told apart by position."""
+        for rows in byte_slices(words, BYTES_PER_CALL):
+            line = words[rows].to_numpy(zero_copy_only=False).tolist()
+            starts = offsets_of(np.fromiter(map(len, line), np.int64) + 1)
+            encoding = self._tokenizer.encode(" ".join(line), add_special_tokens=False)
+            first, end = np.fromiter(chain.from_iterable(encoding.offsets), np.int64).reshape(-1, 2).T
+            word = np.searchsorted(starts, first, "right") - 1
+            if ((first < end) & (end < starts[word + 1])).all():
+                bounds = offsets_of(np.bincount(word, minlength=len(line))).astype(np.int32)
+                yield pa.ListArray.from_arrays(bounds, np.array(encoding.ids, np.uint32))
+            else:
+                yield self._tokenize(line)
+
+    def _tokenize(self, texts: list[str]) -> pa.ListArray:
+        return pa.array([self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts], _ID_LISTS)
