@@ -22,7 +22,10 @@ FEATURE_HEADERS = {
     "shape_factor_4": "ShapeFactor4",
 }
 FEATURES = tuple(FEATURE_HEADERS)
-CSV_HEADERS = {**FEATURE_HEADERS, "class_label": "Class"}
+LABEL_HEADER = "Class"
+CSV_HEADERS = {**FEATURE_HEADERS, "class_label": LABEL_HEADER}
+# In the files of the grading line, "Class" is a sieve size and this column names the variety.
+GRADED_LABEL_HEADER = "Variety"
 
 # The varieties, in the order of the class codes in logged scores, stored results and the saved network.
 VARIETIES = ("BARBUNYA", "BOMBAY", "CALI", "DERMASON", "HOROZ", "SEKER", "SIRA")

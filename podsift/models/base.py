@@ -1,15 +1,18 @@
 """What all classifiers have in common."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import reduce
 from typing import ClassVar, Protocol
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from podsift.functions.scores import best_code, reject_unsure
 from podsift.functions.sql import derive
 from podsift.models.examples import Examples, TrainingSet
-from podsift.operators.matrices import map_vectors
+from podsift.operators.matrices import as_matrix, map_vectors
 
 
 class Model(Protocol):
@@ -38,16 +41,40 @@ def fit(classifier: Classifier, examples: Examples) -> Model:
         return classifier.fit(data)
 
 
+def classify_with_each(models: Sequence[Model], rows: DataFrame) -> DataFrame:
+    """Repeat each row with the predictions of every model, whose position is its ``candidate``."""
+    numbered = (derive(model.classify(rows), {"candidate": str(index)}) for index, model in enumerate(models))
+    return reduce(DataFrame.unionByName, numbered)
+
+
 def classify_by_probability(
-    rows: DataFrame, probabilities: Callable[[np.ndarray], np.ndarray], threshold: float = 0.0
+    rows: DataFrame, probabilities: Callable[[np.ndarray], np.ndarray], threshold: float = 0.0, detailed: bool = False
 ) -> DataFrame:
-    """Add ``probabilities``, the largest of them as ``confidence``, and both predictions."""
-    scored = rows.withColumn("probabilities", map_vectors(probabilities, "features"))
+    """Add the largest probability as ``confidence``, and both predictions. Only ``detailed`` adds ``probabilities``."""
+    if detailed:
+        return with_predictions(rows.withColumn("probabilities", map_vectors(probabilities, "features")), threshold)
+
+    @F.arrow_udf("code int, confidence double")
+    def likeliest(vectors: pa.Array) -> pa.Array:
+        matrix = probabilities(as_matrix(vectors))
+        codes = matrix.argmax(axis=1).astype(np.int32)
+        return pa.StructArray.from_arrays([codes, matrix[np.arange(len(codes)), codes]], ["code", "confidence"])
+
+    top = {"confidence": "_top.confidence", "unfiltered_prediction": "_top.code"}
+    return _with_rejection(derive(rows.withColumn("_top", likeliest("features")), top).drop("_top"), threshold)
+
+
+def with_predictions(scored: DataFrame, threshold: float = 0.0) -> DataFrame:
+    """Add ``confidence`` and both predictions to rows with ``probabilities``."""
     top = {"confidence": "array_max(probabilities)", "unfiltered_prediction": best_code("probabilities")}
-    return derive(scored, {**top, "prediction": reject_unsure("unfiltered_prediction", "confidence", threshold)})
+    return _with_rejection(derive(scored, top), threshold)
 
 
 def log_softmax(logits: np.ndarray) -> np.ndarray:
     """The logarithms of each row's class probabilities."""
     shifted = logits - logits.max(axis=1, keepdims=True)
     return shifted - np.log(np.exp(shifted).sum(axis=1, keepdims=True))
+
+
+def _with_rejection(rows: DataFrame, threshold: float) -> DataFrame:
+    return derive(rows, {"prediction": reject_unsure("unfiltered_prediction", "confidence", threshold)})

@@ -1,41 +1,29 @@
 """Prepared rows as classifiers see them, and their division into shards for training."""
 
-import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, replace
-from typing import NamedTuple
+from dataclasses import dataclass
+from typing import Any
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from podsift.functions.sql import aggregate, keep, quote
 from podsift.layout import IS_TEST, IS_TRAIN, IS_VAL, SPLIT, DataError
+from podsift.models.shards import Shard, count_shards
 from podsift.operators.labels import class_names
-from podsift.operators.matrices import add_up, as_matrix, reduce_partitions
+from podsift.operators.matrices import add_up, reduce_partitions
 from podsift.operators.preparation import Prepared
 from podsift.runtime.scratch import stage
 
-ROWS_FOR_ONE_SHARD = 1_000
-MAX_SHARD_ROWS = 500_000
-
-
-class Shard(NamedTuple):
-    """The rows that one task trains and validates on. ``key`` tells shards apart, to seed their draws."""
-
-    key: int
-    inputs: np.ndarray
-    codes: np.ndarray
-    val_inputs: np.ndarray
-    val_codes: np.ndarray
-
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """The labelled train and val rows, hashed into cached partitions of bounded size."""
+    """The labelled train and val ``rows``, and the same as cached, packed ``blocks``, one partition per shard."""
 
-    shards: DataFrame
+    rows: DataFrame
+    blocks: DataFrame
     n_shards: int
     n_train: int
     n_inputs: int
@@ -44,28 +32,28 @@ class TrainingSet:
     @property
     def spark(self) -> SparkSession:
         """The session that holds the rows."""
-        return self.shards.sparkSession
+        return self.rows.sparkSession
 
     @property
     def train(self) -> DataFrame:
         """The train rows, as ``row_key``, ``label_code`` and ``features``."""
-        return self.shards.where("is_train")
-
-    def where(self, condition: str) -> "TrainingSet":
-        """A part of the rows, in the same shards."""
-        return replace(self, shards=self.shards.where(condition))
+        return self.rows.where("is_train")
 
     def checksum(self) -> int:
         """A number that changes whenever a row does."""
-        return self.shards.selectExpr("bit_xor(xxhash64(row_key, is_train, label_code, features))").first()[0]
+        return self.rows.selectExpr("bit_xor(xxhash64(row_key, is_train, label_code, features))").first()[0]
 
-    def sum_over_shards(self, work: Callable[[Shard], tuple]) -> tuple:
-        """One pass over the rows: call ``work`` on every shard where it lies, and add up the tuples it returns."""
+    def over_shards(self, work: Callable[[Shard], tuple], merge: Callable[[Any, Any], tuple] = add_up) -> tuple:
+        """One pass: call ``work`` on every shard where it lies, and merge the tuples that it returns."""
 
         def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-            return (tuple(work(_as_shard(shard))) for shard in whole_shard(batches))
+            return (tuple(work(shard)) for shard in _unpacked(batches))
+
+        return reduce_partitions(self.blocks, summarize, merge, self.n_shards)
 
-        return reduce_partitions(self.shards, summarize, add_up, self.n_shards)
+    def map_shards(self, work: Callable[[Shard], pa.RecordBatch], schema: str) -> DataFrame:
+        """The rows that ``work`` makes of every shard."""
+        return self.blocks.mapInArrow(lambda batches: map(work, _unpacked(batches)), schema)
 
 
 @dataclass(frozen=True)
@@ -105,36 +93,31 @@ class Examples:
         return chosen.selectExpr("*", "label_code AS true_code")
 
     @contextmanager
-    def training_set(self, n_fits: int = 1) -> Iterator[TrainingSet]:
-        """Shard and cache train and val while fits use them.
-
-        The shards depend on the rows alone, not on the cluster, so that a seed gives the same model anywhere. Four
-        times the rows give twice the shards, until their size reaches its bound. Where ``n_fits`` run side by side and
-        fill the cores anyway, there are fewer shards, which saves the fixed cost of their tasks.
-        """
+    def training_set(self) -> Iterator[TrainingSet]:
+        """Shard, pack and cache train and val while fits use them."""
         if not self.n_train:
             raise DataError("there are no labelled train rows")
-        balanced = 2 ** max(1, int(math.log(self.n_train / ROWS_FOR_ONE_SHARD, 4)))
-        n_shards = max(2, balanced // n_fits, math.ceil((self.n_train + self.n_val) / MAX_SHARD_ROWS))
-        keyed = self.labelled("train", "val").selectExpr(
-            f"xxhash64({quote(self.row_id)}) AS row_key", f"{IS_TRAIN} AS is_train", "label_code", "features"
-        )
-        shards = keyed.repartition(n_shards, "row_key").sortWithinPartitions("row_key").persist()
+        n_shards = count_shards(self.n_train, self.n_val)
+        keyed = self.labelled("train", "val").selectExpr(*training_columns(self.row_id))
+        dealt = keyed.repartitionById(n_shards, F.expr(f"int(pmod(row_key, {n_shards}))"))
+        blocks = dealt.sortWithinPartitions("row_key").mapInArrow(_packed, "block binary").persist()
         try:
-            shards.count()
-            yield TrainingSet(shards, n_shards, self.n_train, self.n_inputs, len(self.classes))
+            blocks.count()
+            yield TrainingSet(keyed, blocks, n_shards, self.n_train, self.n_inputs, len(self.classes))
         finally:
-            shards.unpersist()
+            blocks.unpersist()
+
+
+def training_columns(row_id: str) -> list[str]:
+    """The expressions that turn labelled examples into the rows of a shard."""
+    return [f"xxhash64({quote(row_id)}) AS row_key", f"{IS_TRAIN} AS is_train", "label_code", "features"]
 
 
-def whole_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The batches of one shard as a single one, or none if it is empty."""
-    if parts := list(batches):
-        yield pa.concat_batches(parts)
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (pa.record_batch({"block": [Shard.of(batch).pack()]}) for batch in batches)
 
 
-def _as_shard(batch: pa.RecordBatch) -> Shard:
-    inputs, codes = as_matrix(batch["features"]), batch["label_code"].to_numpy()
-    is_train = batch["is_train"].to_numpy(zero_copy_only=False)
-    key = abs(int(batch["row_key"].to_numpy()[is_train].max(initial=0)))
-    return Shard(key, inputs[is_train], codes[is_train], inputs[~is_train], codes[~is_train])
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[Shard]:
+    """The shard that a partition's blocks make up, if it has any."""
+    if blocks := [block.as_buffer() for batch in batches for block in batch["block"]]:
+        yield Shard.unpack(blocks)

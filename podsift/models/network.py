@@ -136,8 +136,9 @@ def _forward(
     normal -= mean
     variance = _batch_means(normal * normal)
     if n_rows > 1:
-        layer["mean"] += NORM_MOMENTUM * (mean[0, 0] + layer["bias"] - layer["mean"])
-        layer["var"] += NORM_MOMENTUM * (variance[0, 0] * (n_rows / (n_rows - 1)) - layer["var"])
+        for (batch_mean,), (batch_variance,) in zip(mean, variance):
+            layer["mean"] += NORM_MOMENTUM * (batch_mean + layer["bias"] - layer["mean"])
+            layer["var"] += NORM_MOMENTUM * (batch_variance * (n_rows / (n_rows - 1)) - layer["var"])
     precision = 1 / np.sqrt(variance + NORM_EPSILON)
     normal *= precision
     activation = normal * layer["gain"]

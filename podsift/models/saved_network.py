@@ -55,7 +55,7 @@ class SavedNetwork:
         inputs = array(f"greatest(-{INPUT_LIMIT}D, least({value}, {INPUT_LIMIT}D))" for value in scaled)
         return derive(repair_rows(raw, self.layout), {"features": inputs}).drop(*self.layout.features)
 
-    def classify(self, rows: DataFrame) -> DataFrame:
-        """Add ``probabilities``, ``confidence``, both predictions and ``predicted_label`` to rows with inputs."""
-        scored = classify_by_probability(rows, self.network.probabilities, REJECTION_THRESHOLD)
+    def classify(self, rows: DataFrame, detailed: bool = False) -> DataFrame:
+        """Add ``confidence``, both predictions and ``predicted_label``; if ``detailed``, ``probabilities`` too."""
+        scored = classify_by_probability(rows, self.network.probabilities, REJECTION_THRESHOLD, detailed)
         return derive(scored, {"predicted_label": class_name("prediction", self.classes)})

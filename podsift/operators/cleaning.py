@@ -57,9 +57,9 @@ def repair_rows(rows: DataFrame, layout: Layout, absent: str | None = None) -> D
     return rows
 
 
-def fit_medians(rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = (), rank_error: float = 0.0) -> Lookup:
+def fit_medians(rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> Lookup:
     """The value that fills each column's gaps in each group."""
-    return Lookup(medians(rows, keys, columns, rank_error), keys)
+    return Lookup(medians(rows, keys, columns), keys)
 
 
 def fill_gaps(rows: DataFrame, fill_values: Lookup) -> DataFrame:

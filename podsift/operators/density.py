@@ -13,14 +13,18 @@ TAIL_ERROR = 1e-11
 BINS_PER_BANDWIDTH = 16
 
 
-def density_curves(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], exact: bool = True) -> DataFrame:
+def density_curves(
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], exact: bool = True, spreads: DataFrame | None = None
+) -> DataFrame:
     """Per group and ``feature``, the density at evenly spaced points. A feature that does not vary has no curve.
 
     A value is only evaluated at the points within its reach. Unless ``exact``, values are first merged in bins far
-    narrower than the bandwidth, which keeps the error well below a percent of the curve's peak.
+    narrower than the bandwidth, which keeps the error well below a percent of the curve's peak. Known ``spreads`` save
+    a scan: per group and position among the columns, ``_column``, its ``n``, ``low``, ``high`` and sample ``deviation``.
     """
     curve, cells = [*keys, "_column"], lengthen(rows, keys, columns).where("_value IS NOT NULL")
-    grids = _fit_grids(cells, keys, columns)
+    spread = {"n": "count(*)", "low": "min(_value)", "high": "max(_value)", "deviation": "stddev_samp(_value)"}
+    grids = _fit_grids(aggregate(cells, curve, spread) if spreads is None else spreads, keys, columns)
 
     def with_grid(values: DataFrame) -> DataFrame:
         return derive(grids.attach(values, "_grids"), {"grid": "_grids.by_column[_column]"}).drop("_grids")
@@ -49,14 +53,13 @@ def density_curves(rows: DataFrame, keys: Sequence[str], columns: Sequence[str],
     return keep(derive(null_safe_join(points, sums, [*curve, "point_no"], "left"), shown), *keys, *shown)
 
 
-def _fit_grids(cells: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> Lookup:
+def _fit_grids(spreads: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> Lookup:
     """Per group and ``by_column``: ``n``, ``bandwidth``, the points' ``start`` and ``step``, and a value's ``reach``.
 
     The peak is at least what the lowest value adds to the first point. The reach is set so that all values beyond it
     together add less than ``TAIL_ERROR`` times that.
     """
-    spread = {"n": "count(*)", "low": "min(_value)", "high": "max(_value)", "deviation": "stddev_samp(_value)"}
-    varying = aggregate(cells, [*keys, "_column"], spread).where("low < high AND deviation > 0")
+    varying = spreads.where("low < high AND deviation > 0")
     grid = {
         "bandwidth": "deviation * pow(n, -0.2D)",
         "start": f"low - {MARGIN_BANDWIDTHS} * bandwidth",

@@ -15,6 +15,7 @@ from podsift.operators.ranking import sorted_positions
 from podsift.runtime.scratch import hold, pin
 from podsift.runtime.session import small_frame
 
+# A classifier has an output per class, so more distinct labels than this are refused as an error.
 MAX_MODEL_CLASSES = 1_000
 _MAX_NAMED_IN_ERROR = 20
 
@@ -49,9 +50,11 @@ def decode_labels(rows: DataFrame, codes: DataFrame, label: str, decoded: str) -
 def require_known_labels(rows: DataFrame, codes: DataFrame, label: str) -> None:
     """Fail, naming them, if the rows have labels without a code."""
     used = _distinct_labels(rows, label).where(f"{quote(label)} IS NOT NULL")
-    unseen = used.join(codes, label, "left_anti").orderBy(quote(label)).take(_MAX_NAMED_IN_ERROR)
-    if unseen:
-        raise DataError(f"labels that train lacks: {', '.join(repr(row[0]) for row in unseen)}")
+    unseen = used.join(codes, label, "left_anti")
+    if first := unseen.orderBy(quote(label)).take(_MAX_NAMED_IN_ERROR):
+        n_more = unseen.count() - len(first)
+        named = ", ".join(repr(row[0]) for row in first)
+        raise DataError(f"labels that train lacks: {named}" + (f" and {n_more} more" if n_more else ""))
 
 
 def class_names(codes: DataFrame, label: str) -> list[str]:

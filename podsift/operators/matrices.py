@@ -37,6 +37,14 @@ def in_blocks(function: Callable[[np.ndarray], np.ndarray], matrix: np.ndarray)
     return np.concatenate(blocks)[: len(matrix)]
 
 
+def scramble(numbers: np.ndarray) -> np.ndarray:
+    """The SplitMix64 hash (Steele, Lea and Flood, 2014)."""
+    bits = numbers.view(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
+    bits = (bits ^ (bits >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
+    bits = (bits ^ (bits >> 27)) * np.uint64(0x94D049BB133111EB)
+    return (bits ^ (bits >> 31)).view(np.int64)
+
+
 def map_vectors(function: Callable[[np.ndarray], np.ndarray], column: str) -> Column:
     """The vectors that a row-wise matrix function makes of a column of vectors."""
 

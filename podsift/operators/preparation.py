@@ -67,8 +67,13 @@ def prepare(raw: DataFrame, layout: Layout, n_components: int = DEFAULT_COMPONEN
 
     A feature without any value in a split, or a holdout label that train lacks, is an error.
     """
-    spark = raw.sparkSession
-    train, holdout = curate_splits(clean_table(raw, layout, complete=True), layout)
+    return prepare_cleaned(clean_table(raw, layout, complete=True), layout, n_components)
+
+
+def prepare_cleaned(cleaned: DataFrame, layout: Layout, n_components: int = DEFAULT_COMPONENTS) -> Prepared:
+    """:func:`prepare` for rows that are already clean and complete."""
+    spark = cleaned.sparkSession
+    train, holdout = curate_splits(cleaned, layout)
 
     def check_and_clip_holdout() -> tuple[DataFrame, DataFrame]:
         stored, codes = run_concurrently(spark, lambda: stage(holdout), lambda: fit_label_codes(train, layout.label))

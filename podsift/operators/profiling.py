@@ -1,9 +1,11 @@
-"""Descriptive tables. Each operator describes the rows it is given, raw or cleaned."""
+"""Descriptive tables. Each operator describes the rows it is given, raw or cleaned.
+
+Those with a ``weight`` also take rows that were counted before, each standing for that many.
+"""
 
 import math
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
@@ -15,9 +17,10 @@ from podsift.operators.joins import attach, null_safe_join
 from podsift.operators.labels import MAX_MODEL_CLASSES, number_labels
 from podsift.operators.projection import FeatureSpace, Moments
 from podsift.operators.quantiles import quantiles
-from podsift.runtime.scratch import hold, pin
+from podsift.runtime.scratch import hold, pin, stage
 from podsift.runtime.session import small_frame
 
+QUARTILES = (0.25, 0.5, 0.75)
 FENCE_RANGES = 1.5
 VARIANCE_GOAL = 0.95
 
@@ -27,19 +30,20 @@ def numeric_columns(rows: DataFrame, columns: Sequence[str]) -> list[str]:
     return [name for name in columns if isinstance(rows.schema[name].dataType, NumericType)]
 
 
-def missing_counts(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def missing_counts(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], weight: str = "1L") -> DataFrame:
     """Per group, the columns that have null or NaN cells, and how many. Any text counts as a value."""
     floating = [name for name, type_name in rows.dtypes if name in columns and type_name in ("double", "float")]
-    missing = each(columns, "count_if({c} IS NULL)") | each(floating, "count_if({c} IS NULL OR isnan({c}))")
-    counts = aggregate(rows, keys, {"n_rows": "count(*)", **missing})
+    is_missing = each(columns, "{c} IS NULL") | each(floating, "{c} IS NULL OR isnan({c})")
+    missing = {name: f"sum(IF({condition}, {weight}, 0L))" for name, condition in is_missing.items()}
+    counts = aggregate(rows, keys, {"n_rows": f"sum({weight})", **missing})
     cells = melt(counts, [*keys, "n_rows"], each(columns, "{c}"), "column_name").where("value > 0")
     return keep(cells.withColumnRenamed("value", "n_missing"), *keys, "column_name", "n_missing", "n_rows")
 
 
-def label_spellings(rows: DataFrame, keys: Sequence[str], layout: Layout) -> DataFrame:
+def label_spellings(rows: DataFrame, keys: Sequence[str], layout: Layout, weight: str = "1L") -> DataFrame:
     """Every raw spelling of a group with the label it becomes, and the group's numbers of spellings and classes."""
     label = quote(layout.label)
-    typed = aggregate(rows.where(f"{label} IS NOT NULL"), [*keys, layout.label], {"n_rows": "count(*)"})
+    typed = aggregate(rows.where(f"{label} IS NOT NULL"), [*keys, layout.label], {"n_rows": f"sum({weight})"})
     spellings = pin(normalize_labels(derive(typed, {"raw_label": label}), layout.label, layout.respellings))
     totals = aggregate(spellings, keys, {"n_spellings": "count(*)", "n_classes": f"count(DISTINCT {label})"})
     described = attach(spellings, totals, keys, "_totals")
@@ -47,13 +51,19 @@ def label_spellings(rows: DataFrame, keys: Sequence[str], layout: Layout) -> Dat
 
 
 def token_pollution(
-    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], row_id: str, token: str, n_examples: int = 5
+    rows: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    row_id: str,
+    token: str,
+    weight: str = "1L",
+    n_examples: int = 5,
 ) -> DataFrame:
     """Per group and text column, how many values contain the token, and the earliest distinct ones that do."""
     column = [*keys, "column_name"]
     polluted = each(columns, f"IF(contains({{c}}, {literal(token)}), string({{c}}), NULL)")
-    cells = melt(rows, [*keys, row_id], polluted, "column_name")
-    texts = pin(aggregate(cells, [*column, "value"], {"n_rows": "count(*)", "first_id": f"min({quote(row_id)})"}))
+    cells = melt(derive(rows, {"_weight": weight}), [*keys, row_id, "_weight"], polluted, "column_name")
+    texts = pin(aggregate(cells, [*column, "value"], {"n_rows": "sum(_weight)", "first_id": f"min({quote(row_id)})"}))
     counts = aggregate(texts, column, {"n_polluted": "sum(IF(value IS NULL, 0, n_rows))"})
     # Spark cuts each partition to its own earliest texts before the shuffle of this window.
     place = F.row_number().over(Window.partitionBy(*map(quote, column)).orderBy("first_id", "value"))
@@ -62,19 +72,31 @@ def token_pollution(
     return null_safe_join(counts, aggregate(earliest, column, examples), column, "left")
 
 
-def class_balance(rows: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
+def class_balance(rows: DataFrame, keys: Sequence[str], label: str, weight: str = "1L") -> DataFrame:
     """Per group and label, the rows, their share of the group's labelled rows and the label's place in sort order."""
-    counts = hold(aggregate(rows, [*keys, label], {"n_rows": f"count({quote(label)})"}), MAX_MODEL_CLASSES)
+    n_labelled = f"sum(IF({quote(label)} IS NULL, 0L, {weight}))"
+    counts = hold(aggregate(rows, [*keys, label], {"n_rows": n_labelled}), MAX_MODEL_CLASSES)
     ranked = attach(number_labels(counts, label, keys), aggregate(counts, keys, {"n": "sum(n_rows)"}), keys, "_group")
     shares = derive(ranked, {"split_share": "n_rows / _group.n", "label_rank": "label_code + 1"})
     return shares.drop("_group", "label_code")
 
 
+def fences(q1: str = "q1", q3: str = "q3") -> dict[str, str]:
+    """The ``low_fence`` and ``high_fence`` beyond which a value is an outlier."""
+    reach = f"{literal(FENCE_RANGES)} * ({q3} - {q1})"
+    return {"low_fence": f"{q1} - {reach}", "high_fence": f"{q3} + {reach}"}
+
+
 def fenced_values(
-    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], rank_error: float = 0.0, carried: Sequence[str] = ()
+    rows: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    rank_error: float = 0.0,
+    carried: Sequence[str] = (),
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """One row per non-null cell: its ``feature`` and ``value``, with the quartiles and outlier fences of its group."""
-    by_column = quantiles(rows, keys, columns, [0.25, 0.5, 0.75], rank_error)
+    by_column = quantiles(rows, keys, columns, QUARTILES, rank_error, sizes)
     quartiles = by_column.selectExpr(*map(quote, keys), f"{array(map(quote, columns))} AS by_column")
     cells = lengthen(attach(rows, quartiles, keys, "_quartiles"), [*carried, *keys, "_quartiles"], columns)
     values = cells.where("_value IS NOT NULL").selectExpr(
@@ -83,8 +105,7 @@ def fenced_values(
         "_value AS value",
         *(f"_quartiles.by_column[_column][{index}] AS q{index + 1}" for index in range(3)),
     )
-    reach = f"{literal(FENCE_RANGES)} * (q3 - q1)"
-    return derive(values, {"low_fence": f"q1 - {reach}", "high_fence": f"q3 + {reach}"})
+    return derive(values, fences())
 
 
 def box_statistics(fenced: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -106,9 +127,19 @@ def outlier_counts(fenced: DataFrame, keys: Sequence[str]) -> DataFrame:
     return keep(counted, *keys, "feature", "n_values", "q1", "q2", "q3", "n_outliers")
 
 
-def outlying_values(fenced: DataFrame) -> DataFrame:
-    """The cells of :func:`fenced_values` that lie strictly beyond a fence."""
-    return fenced.where("value < low_fence OR value > high_fence").drop("q1", "q2", "q3")
+def boxes_and_outliers(fenced: DataFrame, keys: Sequence[str], row_id: str) -> tuple[DataFrame, DataFrame]:
+    """:func:`box_statistics` and the cells strictly beyond a fence, from one scan in which each of those is a group."""
+    apart = each([row_id], "IF(value < low_fence OR value > high_fence, {c}, NULL)")
+    apart["outlier"] = "IF(value < low_fence OR value > high_fence, value, NULL)"
+    parts = stage(box_statistics(derive(fenced, apart), [*keys, *apart]))
+    merged = {
+        "n_rows": "sum(n_values)",
+        **each(["q1", "q2", "q3", "whisker_low"], "min({c})"),
+        "whisker_high": "max(whisker_high)",
+        **each(["n_below", "n_above"], "sum({c})"),
+    }
+    points = derive(parts.where("outlier IS NOT NULL"), {"value": "outlier", **fences()})
+    return aggregate(parts, [*keys, "feature"], merged), keep(points, row_id, *keys, "feature", "value", *fences())
 
 
 def correlation_table(spark: SparkSession, moments: Moments) -> DataFrame:
@@ -121,14 +152,15 @@ def correlation_table(spark: SparkSession, moments: Moments) -> DataFrame:
     return small_frame(spark, pairs, "feature_a string, feature_b string, pearson_r double")
 
 
-def variance_table(spark: SparkSession, space: FeatureSpace) -> DataFrame:
-    """Every component's share of the variance, the running total, and whether that reaches the goal."""
-    running = np.cumsum(space.variances).tolist()
-    components = zip(range(1, len(running) + 1), space.variances, running)
-    return small_frame(spark, components, "component int, variance double, running double").selectExpr(
-        "component",
-        f"try_divide(variance, {literal(running[-1])}) AS variance_share",
-        f"try_divide(running, {literal(running[-1])}) AS cumulative_share",
+def variance_shares(spaces: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Per group and element of ``variances``: its share, the running total, and whether that reaches the goal."""
+    running = "aggregate(slice(variances, 1, {}), 0D, (total, part) -> total + part)"
+    total = running.format("size(variances)")
+    return spaces.selectExpr(*map(quote, keys), "variances", "posexplode(variances) AS (index, variance)").selectExpr(
+        *map(quote, keys),
+        "index + 1 AS component",
+        f"try_divide(variance, {total}) AS variance_share",
+        f"try_divide({running.format('index + 1')}, {total}) AS cumulative_share",
         f"cumulative_share >= {literal(VARIANCE_GOAL)} AS reaches_95",
     )
 

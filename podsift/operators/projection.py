@@ -28,7 +28,12 @@ class Moments:
     @classmethod
     def of(cls, rows: DataFrame, columns: Sequence[str]) -> "Moments":
         """Measure the moments of all rows."""
-        summary = reduce_partitions(by_position(keep(rows, *columns)), _batch_moments, _merge_moments)
+        summary = reduce_partitions(by_position(keep(rows, *columns)), _batch_summaries, merge_summaries)
+        return cls.from_summary(columns, summary)
+
+    @classmethod
+    def from_summary(cls, columns: Sequence[str], summary: tuple | None) -> "Moments":
+        """The moments in a result of :func:`summarize`; None stands for no rows."""
         if summary is None:
             return cls(tuple(columns), 0, np.full(len(columns), np.nan), np.full((len(columns),) * 2, np.nan))
         n_rows, means, scatter, lowest, highest = summary
@@ -109,7 +114,7 @@ class FeatureSpace:
     @property
     def outputs(self) -> list[str]:
         """The columns that :meth:`transform` leaves in place of the features."""
-        return self.features if self.axes is None else [f"pc{number}" for number in range(1, len(self.axes) + 1)]
+        return self.features if self.axes is None else list(component_columns(len(self.axes)))
 
     @property
     def variance_kept(self) -> float:
@@ -133,7 +138,12 @@ class FeatureSpace:
         project = partial(in_blocks, lambda block: (block - means) @ weights)
         vectors = assemble(rows, self.features).drop(*self.features)
         projected = vectors.withColumn("features", map_vectors(project, "features"))
-        return derive(projected, {name: f"features[{index}]" for index, name in enumerate(self.outputs)})
+        return derive(projected, component_columns(len(self.axes)))
+
+
+def component_columns(n_components: int) -> dict[str, str]:
+    """``pc1``, ``pc2`` and so on, as elements of the vector ``features``; none for ``NO_PROJECTION``."""
+    return {f"pc{index + 1}": f"features[{index}]" for index in range(n_components)}
 
 
 def assemble(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -141,17 +151,21 @@ def assemble(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return derive(rows, {"features": array(map(quote, columns))})
 
 
-def _batch_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    for batch in batches:
-        columns = np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns], dtype=np.float64)
-        means = columns.mean(axis=1)
-        centred = columns - means[:, None]
-        yield batch.num_rows, means, centred @ centred.T, columns.min(axis=1), columns.max(axis=1)
+def summarize(columns: np.ndarray) -> tuple:
+    """The count, means, scatter and extremes of some rows, given column by column."""
+    means = columns.mean(axis=1)
+    centred = columns - means[:, None]
+    return columns.shape[1], means, centred @ centred.T, columns.min(axis=1), columns.max(axis=1)
 
 
-def _merge_moments(left: tuple, right: tuple) -> tuple:
+def merge_summaries(left: tuple, right: tuple) -> tuple:
     """The pairwise update of Chan, Golub and LeVeque (1979), which avoids the cancellation of raw sums of squares."""
     (n_a, mean_a, scatter_a, low_a, high_a), (n_b, mean_b, scatter_b, low_b, high_b) = left, right
     n_rows, shift = n_a + n_b, mean_b - mean_a
     scatter = scatter_a + scatter_b + np.outer(shift, shift) * (n_a * n_b / n_rows)
     return n_rows, mean_a + shift * (n_b / n_rows), scatter, np.minimum(low_a, low_b), np.maximum(high_a, high_b)
+
+
+def _batch_summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in batches:
+        yield summarize(np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns], np.float64))

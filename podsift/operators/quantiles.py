@@ -1,7 +1,7 @@
-"""Exact quantiles of groups of any size.
+"""Quantiles of groups of any size: approximate ones from one scan with a sketch, and exact ones as follows.
 
-Spark's ``percentile`` holds every distinct value of a group in one buffer, and ``percentile_approx`` sends one task a
-sketch from every partition. Here the groups are counted first, and their size picks the method.
+Spark's ``percentile`` holds every distinct value of a group in one buffer. Here the groups are counted first, and
+their size picks the method.
 
 - A small group is sorted in one buffer.
 - A middling group is divided by column, and each column's values travel to a task of their own as packed doubles.
@@ -9,6 +9,7 @@ sketch from every partition. Here the groups are counted first, and their size p
   are looked at again, in ever finer bins, until few are left. One weighted value stands in for every other bin.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from functools import partial, reduce
 
@@ -35,6 +36,7 @@ from podsift.runtime.limits import SORTED_COLUMN_ROWS, SORTED_GROUP_ROWS
 from podsift.runtime.scratch import pin, stage
 
 APPROXIMATE = 0.001
+SKETCHES_PER_CORE = 4
 
 # The significant bits that the values in one bin share, in each successive histogram. A double has 53.
 _BIN_PRECISIONS = (12, 24, 36, 46)
@@ -48,18 +50,23 @@ def quantiles(
     columns: Sequence[str],
     probabilities: Sequence[float],
     rank_error: float = 0.0,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
-    """Per group and column of finite numbers, an array with one linearly interpolated quantile per probability.
+    """Per group and column of finite numbers, an array with one quantile per probability. Nulls are ignored.
 
-    Nulls are ignored. The result is exact unless a ``rank_error``, as a share of the group, allows to stop earlier.
+    Quantiles are exact and linearly interpolated, unless a ``rank_error``, as a share of the group, is allowed. A
+    caller that knows the groups' ``sizes`` (the keys and ``n_rows``) saves the scan that counts them.
     """
     rows = derive(keep(rows, *keys, *columns), each(columns, "double({c})"))
+    if rank_error:
+        return aggregate(for_sketching(rows), keys, each(columns, sketched("{c}", probabilities, rank_error)))
     spark = rows.sparkSession
-    sizes, is_large = aggregate(rows, keys, {"_n_rows": "count(*)"}), f"_n_rows > {SORTED_GROUP_ROWS.of(spark)}"
-    large_share, largest = sizes.selectExpr(f"avg(int({is_large}))", "max(_n_rows)").first()
+    sizes = aggregate(rows, keys, {"n_rows": "count(*)"}) if sizes is None else sizes
+    is_large = f"n_rows > {SORTED_GROUP_ROWS.of(spark)}"
+    large_share, largest = sizes.selectExpr(f"avg(int({is_large}))", "max(n_rows)").first()
     if not large_share:
         return _by_sorting(rows, keys, columns, probabilities)
-    of_large = _by_columns if largest <= SORTED_COLUMN_ROWS.of(spark) else partial(_by_narrowing, rank_error=rank_error)
+    of_large = _by_columns if largest <= SORTED_COLUMN_ROWS.of(spark) else _by_narrowing
     if large_share >= _MOSTLY_LARGE:
         return of_large(rows, keys, columns, probabilities)
     large = pin(keep(sizes.where(is_large), *keys))
@@ -68,9 +75,19 @@ def quantiles(
     )
 
 
-def medians(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], rank_error: float = 0.0) -> DataFrame:
-    """Per group, the median of each column; null for a column without values."""
-    return derive(quantiles(rows, keys, columns, [0.5], rank_error), each(columns, "{c}[0]"))
+def medians(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], sizes: DataFrame | None = None) -> DataFrame:
+    """Per group, the exact median of each column; null for a column without values."""
+    return derive(quantiles(rows, keys, columns, [0.5], sizes=sizes), each(columns, "{c}[0]"))
+
+
+def sketched(value: str, probabilities: Sequence[float], rank_error: float) -> str:
+    """An aggregate that gives quantiles from a mergeable sketch, whose own error is half the allowed one."""
+    return f"percentile_approx({value}, {literal(probabilities)}, {math.ceil(2 / rank_error)})"
+
+
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """The rows in a few tasks per core. A group receives one sketch from each, however large the table is."""
+    return rows.coalesce(SKETCHES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism)
 
 
 def _by_sorting(
@@ -88,7 +105,7 @@ def _by_columns(
 ) -> DataFrame:
     def select(parcels: pa.Table) -> pa.Table:
         values = np.frombuffer(b"".join(parcels["_value"].to_pylist()))
-        found = pa.array([_interpolate(np.sort(values[~np.isnan(values)]), probabilities)], pa.list_(pa.float64()))
+        found = pa.array([interpolate(np.sort(values[~np.isnan(values)]), probabilities)], pa.list_(pa.float64()))
         return parcels.slice(0, 1).drop_columns("_value").append_column("_value", found)
 
     packed_schema = derive(rows, each(columns, "binary(NULL)")).schema
@@ -114,7 +131,8 @@ def _as_parcels(lists: pa.ListArray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(ends), pa.py_buffer(values)])
 
 
-def _interpolate(ordered: np.ndarray, probabilities: Sequence[float]) -> np.ndarray | None:
+def interpolate(ordered: np.ndarray, probabilities: Sequence[float]) -> np.ndarray | None:
+    """The linearly interpolated quantiles of sorted values; None if there are none."""
     if not len(ordered):
         return None
     ranks = np.multiply(probabilities, len(ordered) - 1)
@@ -123,16 +141,16 @@ def _interpolate(ordered: np.ndarray, probabilities: Sequence[float]) -> np.ndar
 
 
 def _by_narrowing(
-    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], probabilities: Sequence[float], rank_error: float
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], probabilities: Sequence[float]
 ) -> DataFrame:
     series, limit = [*keys, "_column"], SORTED_GROUP_ROWS.of(rows.sparkSession)
     values = derive(lengthen(rows, keys, columns), {"_weight": "1L"})
     settled = []
     for level, precision in enumerate(_BIN_PRECISIONS):
-        binned = derive(stage(values) if level and not rank_error else values, {"_bin": _rounded("_value", precision)})
+        binned = derive(stage(values) if level else values, {"_bin": _rounded("_value", precision)})
         content = {"_value": "min(_value)", "_weight": "sum(_weight)", "_n_rows": "count(*)"}
         bins = aggregate(binned, [*series, "_bin"], content | {"_is_mixed": "min(_value) < max(_value)"})
-        bins = pin(_mark_open(reduce(DataFrame.unionByName, settled, bins), series, probabilities, rank_error))
+        bins = pin(_mark_open(reduce(DataFrame.unionByName, settled, bins), series, probabilities))
         settled = [derive(bins.where("NOT _is_open").drop("_is_open"), {"_is_mixed": "false"})]
         fullest = bins.where("_is_open").selectExpr("max(_n_rows)").first()[0]
         if fullest is None:
@@ -147,8 +165,8 @@ def _by_narrowing(
     return widen(found, keys, columns)
 
 
-def _mark_open(bins: DataFrame, series: Sequence[str], probabilities: Sequence[float], rank_error: float) -> DataFrame:
-    """Add ``_is_open``: whether a bin of unequal values holds a wanted rank and is too heavy to be stood in for."""
+def _mark_open(bins: DataFrame, series: Sequence[str], probabilities: Sequence[float]) -> DataFrame:
+    """Add ``_is_open``: whether a bin of unequal values holds a wanted rank."""
     counted = "sum(IF(_value IS NULL, 0, _weight))"
     places = {
         "_end": f"{counted} OVER (PARTITION BY {quote_all(series)} ORDER BY _value)",
@@ -156,7 +174,7 @@ def _mark_open(bins: DataFrame, series: Sequence[str], probabilities: Sequence[f
     }
     ranks = [f"{literal(p)} * (_total - 1)" for p in probabilities]
     holds_rank = " OR ".join(f"(floor({rank}) < _end AND ceil({rank}) >= _end - _weight)" for rank in ranks)
-    is_open = f"coalesce(_is_mixed, false) AND _weight > {literal(rank_error)} * _total AND ({holds_rank})"
+    is_open = f"coalesce(_is_mixed, false) AND ({holds_rank})"
     return derive(derive(bins, places), {"_is_open": is_open}).drop(*places)
 
 

@@ -29,10 +29,21 @@ def shuffled_positions(rows: DataFrame, keys: Sequence[str], row_id: str, seed:
     return _positions(bucketed, keys, ["_draw", row_id]).drop("_draw")
 
 
-def assign_batches(rows: DataFrame, keys: Sequence[str], row_id: str, batch_size: int, seed: int) -> DataFrame:
-    """Shuffle each group into batches, adding ``batch_no`` and ``slot_no``. Only a group's last batch may be short."""
+def assign_batches(
+    rows: DataFrame, keys: Sequence[str], row_id: str, batch_size: int, seed: int, shuffle: bool = True
+) -> DataFrame:
+    """Deal each group into batches, shuffled or by id, adding ``batch_no`` and ``slot_no``. The last may be short."""
+    placed = shuffled_positions(rows, keys, row_id, seed) if shuffle else sorted_positions(rows, keys, [row_id])
     places = {"batch_no": f"position DIV {batch_size}", "slot_no": f"int(position % {batch_size})"}
-    return derive(shuffled_positions(rows, keys, row_id, seed), places).drop("position")
+    return derive(placed, places).drop("position")
+
+
+def sample_groups(rows: DataFrame, keys: Sequence[str], row_id: str, size: int, seed: int) -> DataFrame:
+    """:func:`sample_rows` of every group. Spark cuts each partition to ``size`` rows per group before the shuffle."""
+    if not keys:
+        return sample_rows(rows, row_id, size, seed)
+    by_lot = Window.partitionBy(*map(quote, keys)).orderBy(F.expr(uniform(seed, "'sample'", quote(row_id))))
+    return rows.withColumn("_place", F.row_number().over(by_lot)).where(f"_place <= {size}").drop("_place")
 
 
 def sample_rows(rows: DataFrame, row_id: str, size: int, seed: int) -> DataFrame:

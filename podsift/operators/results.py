@@ -3,6 +3,7 @@
 A run's document is a JSON object from model name to entry. Entries travel as ``entry_json``, whole and as written.
 """
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -59,6 +60,34 @@ ENTRY_TYPE = f"""struct<
 _AS_WRITTEN_TYPE = f"struct<best_params: map<string, string>, train_noise: {_CURVES.format('string')}>"
 
 
+def as_json(document: Mapping) -> str:
+    """A document or entry as strict JSON. A number that is not finite, such as a diverged loss, becomes null."""
+    return json.dumps(json.loads(json.dumps(document), parse_constant=lambda _: None))
+
+
+def as_section(name: str, figures: Mapping[str, object]) -> dict:
+    """One of the flat ``SECTIONS``, from figures under their column names."""
+    return {key: figures[column] for key, column in SECTIONS[name].items()}
+
+
+def params_text(params: Mapping[str, object]) -> str:
+    """Parameters as :func:`with_sections` shows them."""
+    return ", ".join(f"{name}={value}" for name, value in params.items())
+
+
+def speed_figures(total_ms: float, n_rows: int) -> dict:
+    """The three measures of a scoring pass's speed."""
+    ms_per_row = total_ms / n_rows if n_rows else None
+    return {"total_ms": total_ms, "ms_per_row": ms_per_row, "rows_per_second": ms_per_row and 1_000 / ms_per_row}
+
+
+def full_runs(entries: DataFrame) -> DataFrame:
+    """Per study, a full run whose document holds its entries. A study with only a null entry gets an empty one."""
+    members = """array_join(sort_array(collect_list(concat('"', model_name, '": ', entry_json))), ', ')"""
+    documents = aggregate(entries, ["study_id"], {"json_text": f"concat('{{', {members}, '}}')"})
+    return derive(documents, {"run_mode": literal(FULL_RUN)})
+
+
 def split_documents(runs: DataFrame) -> DataFrame:
     """Add ``entries``, from model name to entry; null for an unreadable document, which alone keeps its text."""
     parsed = derive(runs, {"entries": members_of("json_text")})
@@ -122,14 +151,14 @@ def describe_store(entries: DataFrame) -> DataFrame:
     return keep(described, *ENTRY, "run_id", "run_mode", "finished_at", "accuracy", "has_train_noise")
 
 
-def evaluation_entries(predictions: DataFrame, keys: Sequence[str], n_classes: int) -> DataFrame:
+def evaluation_entries(predictions: DataFrame, keys: Sequence[str], n_classes: int, weight: str = "1L") -> DataFrame:
     """Per group with test rows, an ``entry`` of metrics, confusion matrix and, given train rows, overfitting."""
 
     def section(measures: DataFrame, name: str) -> DataFrame:
         return keep(derive(measures, {name: struct(SECTIONS[name])}), *keys, name)
 
     outcome = [*keys, SPLIT, "true_code", "unfiltered_prediction", "prediction"]
-    counts = pin(aggregate(predictions, outcome, {"n_alike": "count(*)"}))
+    counts = pin(aggregate(predictions, outcome, {"n_alike": f"sum({weight})"}))
     test = counts.where(IS_TEST)
     sections = section(metrics.classification_metrics(test, keys, n_classes, "n_alike"), "metrics")
     overfitting = section(metrics.overfitting_gap(counts, keys, "n_alike"), "overfitting")

@@ -5,12 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from podsift.beans import BEANS, FEATURES
 from podsift.functions.sql import aggregate, count_columns, derive, each, keep, melt, struct
 from podsift.functions.text import display_label
-from podsift.layout import IS_TRAIN, SPLIT
+from podsift.layout import IS_TRAIN, SPLIT, SPLITS
 from podsift.operators import cleaning, scaling
+from podsift.operators.joins import Lookup
 from podsift.operators.preparation import TrainStatistics
-from podsift.operators.quantiles import APPROXIMATE
+from podsift.operators.quantiles import APPROXIMATE, for_sketching, medians, sketched
 from podsift.plans.inputs import cleaned_samples, raw_samples, spread_samples
-from podsift.runtime.scratch import temporary_scratch
+from podsift.runtime.scratch import hold, temporary_scratch
 from podsift.runtime.session import run_concurrently
 from podsift.sources import fitted
 from podsift.sources.outputs import Output
@@ -96,9 +97,16 @@ def impute_median(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """
     output = Output(spark, out_dir)
     repaired = cleaning.repair_rows(spread_samples(spark, data_dir), BEANS)
-    fill_values = cleaning.fit_medians(repaired, FEATURES, [SPLIT], rank_error)
-    counts = aggregate(repaired, [SPLIT], {"n_rows": "count(*)", **each(FEATURES, "count({c})")})
-    summary = struct({"n_present": "{c}", "n_gaps": "n_rows - {c}", "fill_value": "median.{c}"})
+    counted = {"n_present": "count({c})"}
+    if rank_error:
+        counted["median"] = f"{sketched('{c}', [0.5], rank_error)}[0]"
+    figures = {"n_rows": "count(*)", **each(FEATURES, struct(counted))}
+    counts = hold(aggregate(for_sketching(repaired), [SPLIT], figures), len(SPLITS))
+    if rank_error:
+        fill_values = Lookup(derive(counts.drop("n_rows"), each(FEATURES, "{c}.median")), [SPLIT])
+    else:
+        fill_values = Lookup(medians(repaired, [SPLIT], FEATURES, sizes=counts), [SPLIT])
+    summary = struct({"n_present": "{c}.n_present", "n_gaps": "n_rows - {c}.n_present", "fill_value": "median.{c}"})
     cells = melt(fill_values.attach(counts, "median"), [SPLIT], each(FEATURES, summary))
     _, report = run_concurrently(
         spark,
@@ -109,9 +117,9 @@ def impute_median(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def approx_impute_median(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fill gaps with medians that may be off by a thousandth in rank, which histograms alone can give.
+    """Fill gaps with medians that may be off by a thousandth in rank.
 
-    This saves passes only for splits that are too large to sort; smaller ones still get their exact median.
+    One scan gives the counts and a sketch of every feature, whatever the size of the splits; a second fills the gaps.
     """
     return impute_median(spark, data_dir, out_dir, APPROXIMATE)
 

@@ -1,8 +1,5 @@
 """Jobs that describe the dirt in the raw measurements and the distributions of the cleaned ones."""
 
-from collections.abc import Sequence
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 
 from podsift.beans import BEANS, FEATURES
@@ -15,10 +12,9 @@ from podsift.operators.density import density_curves
 from podsift.operators.joins import null_safe_join
 from podsift.operators.projection import NO_PROJECTION, FeatureSpace, Moments
 from podsift.operators.quantiles import APPROXIMATE
-from podsift.plans.deliveries import as_samples, open_splits
 from podsift.plans.inputs import cleaned_samples, cleaned_train, distinct_scans, raw_samples, spread_samples
 from podsift.runtime.scratch import stage, temporary_scratch
-from podsift.runtime.session import map_concurrently
+from podsift.runtime.session import small_frame
 from podsift.sources.outputs import Output
 
 __all__ = [
@@ -35,7 +31,6 @@ __all__ = [
     "lot_quality_profile",
     "missing_counts",
     "pca_2d",
-    "profile_report",
     "sample_rows",
     "token_pollution",
 ]
@@ -59,7 +54,7 @@ def missing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Only null and NaN are empty here; a placeholder text is still a value. Columns without gaps are not listed.
     """
-    return _missing_cells(raw_samples(spark, data_dir))
+    return profiling.missing_counts(raw_samples(spark, data_dir), [SPLIT], [*FEATURES, BEANS.label])
 
 
 def token_pollution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +62,8 @@ def token_pollution(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per split and text feature. The examples are in order of their first sample.
     """
-    return _unit_suffixes(raw_samples(spark, data_dir))
+    texts = ["compactness", "solidity"]
+    return profiling.token_pollution(raw_samples(spark, data_dir), [SPLIT], texts, BEANS.row_id, UNIT_SUFFIX)
 
 
 def iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +71,10 @@ def iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Far means more than one and a half interquartile ranges. Nothing is repaired first, so negative areas show up.
     """
-    return _raw_outliers(spread_samples(spark, data_dir))
+    raw = spread_samples(spark, data_dir)
+    numeric = profiling.numeric_columns(raw, FEATURES)
+    counts = profiling.outlier_counts(profiling.fenced_values(parse_numeric(raw, numeric), [SPLIT], numeric), [SPLIT])
+    return counts.where("n_outliers > 0").drop("n_values", "q2")
 
 
 def approx_iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,7 +128,11 @@ def box_stats_by_class(spark: SparkSession, data_dir: str, out_dir: str | None =
     One row per class and feature, with exact quartiles. The points go to ``outlying_points`` with their sample ids.
     """
     train = clean_table(spread_samples(spark, data_dir).where(IS_TRAIN), BEANS, keys=(), only=BOX_FEATURES)
-    return _class_boxes(stage(keep(train, "sample_id", "class_label", *BOX_FEATURES)), Output(spark, out_dir))
+    labelled = stage(keep(train, "sample_id", "class_label", *BOX_FEATURES)).where("class_label IS NOT NULL")
+    fenced = profiling.fenced_values(labelled, ["class_label"], BOX_FEATURES, carried=["sample_id"])
+    boxes, points = profiling.boxes_and_outliers(fenced, ["class_label"], "sample_id")
+    Output(spark, out_dir).write("outlying_points", points)
+    return boxes
 
 
 def approx_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,7 +152,8 @@ def pca_2d(spark: SparkSession, data_dir: str) -> DataFrame:
     The rows are cleaned and standardized, but neither curated nor clipped.
     """
     train = cleaned_train(spark, data_dir)
-    return _plane_points(train, FeatureSpace.fit(train, FEATURES, 2))
+    plane = FeatureSpace.fit(train, FEATURES, 2)
+    return _for_plotting(plane.transform(train), *plane.outputs)
 
 
 @temporary_scratch()
@@ -158,7 +162,8 @@ def explained_variance(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per component, for the same rows as ``pca_2d``.
     """
-    return profiling.variance_table(spark, FeatureSpace.fit(cleaned_train(spark, data_dir), FEATURES, NO_PROJECTION))
+    space = FeatureSpace.fit(cleaned_train(spark, data_dir), FEATURES, NO_PROJECTION)
+    return profiling.variance_shares(small_frame(spark, [(space.variances,)], "variances array<double>"))
 
 
 def sample_rows(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -166,7 +171,9 @@ def sample_rows(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) ->
 
     The scaling is that of all train rows, not of the sample.
     """
-    return _plot_sample(cleaned_train(spark, data_dir), seed)
+    train = cleaned_train(spark, data_dir)
+    drawn = ranking.sample_rows(train, BEANS.row_id, PLOT_SAMPLE_ROWS, seed)
+    return _for_plotting(scaling.standardize(drawn, scaling.fit_scaling(train, FEATURES)), *FEATURES)
 
 
 def lot_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,94 +197,5 @@ def lot_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.selectExpr("lot_id", *dirt, "q2 AS median_area", "coalesce(n_outliers, 0) AS n_area_outliers")
 
 
-@temporary_scratch()
-def profile_report(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, csv_files: Sequence[str] = ()
-) -> DataFrame:
-    """Write every profiling table of the raw splits, and return their key figures.
-
-    The splits are the samples, or the three ``csv_files`` for train, val and test, with all sixteen features. Dirt is
-    described on the raw rows and distributions on the cleaned ones. The result has one row per section, split and item.
-    """
-    raw = as_samples(open_splits(spark, csv_files).raw_rows()) if csv_files else spread_samples(spark, data_dir)
-    return profile_splits(raw, Output(spark, out_dir))
-
-
-def profile_splits(raw: DataFrame, output: Output) -> DataFrame:
-    """Profile raw splits from any source. The figures that it returns are read from the tables that it wrote."""
-    spark = raw.sparkSession
-    cleaned = stage(keep(clean_table(raw, BEANS), "sample_id", SPLIT, *FEATURES, "class_label"))
-    train = cleaned.where(IS_TRAIN)
-    moments = Moments.of(train, FEATURES)
-    plane = FeatureSpace.from_moments(moments, 2)
-    makers = {
-        "outlier_counts": lambda: _raw_outliers(raw),
-        "box_statistics": lambda: _class_boxes(train, output),
-        "density_curves": lambda: density_curves(cleaned, [SPLIT], DENSITY_FEATURES),
-        "plot_sample": lambda: _plot_sample(train, DEFAULT_SEED),
-        "label_spellings": lambda: profiling.label_spellings(raw, [SPLIT], BEANS),
-        "class_balance": lambda: profiling.class_balance(cleaned, [SPLIT], BEANS.label),
-        "unit_suffixes": lambda: _unit_suffixes(raw),
-        "missing_counts": lambda: _missing_cells(raw),
-        "plane_points": lambda: _plane_points(train, plane),
-        "correlations": lambda: profiling.correlation_table(spark, moments),
-        "variance_shares": lambda: profiling.variance_table(spark, plane),
-    }
-    written = map_concurrently(spark, lambda name: output.write(name, makers[name]()), makers)
-    return _key_figures(dict(zip(makers, written)))
-
-
-def _key_figures(tables: dict[str, DataFrame]) -> DataFrame:
-    def section(name: str, rows: DataFrame, item: str, figure: str) -> DataFrame:
-        split = SPLIT if SPLIT in rows.columns else f"'train' AS {SPLIT}"
-        return rows.selectExpr(f"'{name}' AS section_name", split, f"{item} AS item", f"double({figure}) AS figure")
-
-    spellings = aggregate(tables["label_spellings"].where(IS_TRAIN), [], {"n": "count(*)"})
-    suffixes = tables["unit_suffixes"].where(f"{IS_TRAIN} AND column_name = 'compactness'")
-    peaks = aggregate(tables["density_curves"], [SPLIT, "feature"], {"peak": "max(density)"})
-    sections = [
-        section("spellings", spellings, "'class_label'", "n"),
-        section("unit_suffix", suffixes, "column_name", "n_polluted"),
-        section("missing", tables["missing_counts"], "column_name", "n_missing"),
-        section("outliers", tables["outlier_counts"].where(IS_TRAIN), "feature", "n_outliers"),
-        section("class_rows", tables["class_balance"], "class_label", "n_rows"),
-        section("density_peak", peaks, "feature", "peak"),
-        section("correlation", tables["correlations"], "concat(feature_a, '|', feature_b)", "pearson_r"),
-        section("class_median", tables["box_statistics"], "concat(class_label, '|', feature)", "q2"),
-        section("cumulative_variance", tables["variance_shares"], "string(component)", "cumulative_share"),
-    ]
-    return reduce(DataFrame.union, sections)
-
-
-def _missing_cells(raw: DataFrame) -> DataFrame:
-    return profiling.missing_counts(raw, [SPLIT], [*FEATURES, BEANS.label])
-
-
-def _unit_suffixes(raw: DataFrame) -> DataFrame:
-    return profiling.token_pollution(raw, [SPLIT], ["compactness", "solidity"], BEANS.row_id, UNIT_SUFFIX)
-
-
-def _raw_outliers(raw: DataFrame) -> DataFrame:
-    numeric = profiling.numeric_columns(raw, FEATURES)
-    counts = profiling.outlier_counts(profiling.fenced_values(parse_numeric(raw, numeric), [SPLIT], numeric), [SPLIT])
-    return counts.where("n_outliers > 0").drop("n_values", "q2")
-
-
-def _class_boxes(train: DataFrame, output: Output) -> DataFrame:
-    labelled = train.where("class_label IS NOT NULL")
-    fenced = profiling.fenced_values(labelled, ["class_label"], BOX_FEATURES, carried=["sample_id"])
-    output.write("outlying_points", profiling.outlying_values(fenced))
-    return profiling.box_statistics(fenced, ["class_label"]).withColumnRenamed("n_values", "n_rows")
-
-
-def _plane_points(train: DataFrame, plane: FeatureSpace) -> DataFrame:
-    return _for_plotting(plane.transform(train), *plane.outputs)
-
-
-def _plot_sample(train: DataFrame, seed: int) -> DataFrame:
-    drawn = ranking.sample_rows(train, BEANS.row_id, PLOT_SAMPLE_ROWS, seed)
-    return _for_plotting(scaling.standardize(drawn, scaling.fit_scaling(train, FEATURES)), *FEATURES)
-
-
 def _for_plotting(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.selectExpr("sample_id", f"{display_label('class_label')} AS class_label", *columns)

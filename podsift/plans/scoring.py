@@ -28,7 +28,7 @@ def score_scans(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     and also writes ``review_queue``.
     """
     scans = distinct_scans(spark, data_dir, "lot_id")
-    scored, output = stage(sort_scans(scans, saved_network(spark, data_dir))), Output(spark, out_dir)
+    scored, output = stage(sort_scans(scans, saved_network(spark, data_dir), detailed=True)), Output(spark, out_dir)
     probabilities = [f"probabilities[{code}] AS p{code}" for code in range(len(VARIETIES))]
     scores = scored.selectExpr("scan_id", *probabilities, *VERDICT)
     return output.write_all({"scan_scores": scores, "review_queue": review_queue(scored)})["scan_scores"]
@@ -86,9 +86,9 @@ def saved_network_robustness(spark: SparkSession, data_dir: str, seed: int = DEF
     return small_frame(spark, [(*setting, test.n_test, clean, accuracy) for setting, accuracy in noisy.items()], schema)
 
 
-def sort_scans(scans: DataFrame, network: SavedNetwork) -> DataFrame:
+def sort_scans(scans: DataFrame, network: SavedNetwork, detailed: bool = False) -> DataFrame:
     """Classify raw scans, in a batch or a stream. Rejected ones keep their features as recorded, in ``raw``."""
-    scored = network.classify(network.with_inputs(derive(scans, {"raw": struct(each(FEATURES, "{c}"))})))
+    scored = network.classify(network.with_inputs(derive(scans, {"raw": struct(each(FEATURES, "{c}"))})), detailed)
     return derive(scored, {"raw": f"IF({IS_REJECTED}, raw, NULL)"}).drop("features")
 
 

@@ -26,3 +26,7 @@ SORTED_GROUP_ROWS = Limit("spark.podsift.maxSortedGroupRows", 100_000)
 SORTED_COLUMN_ROWS = Limit("spark.podsift.maxSortedColumnRows", 8_000_000)
 # A tree node with more rows is split through histograms instead of being grown in one task.
 SUBTREE_ROWS = Limit("spark.podsift.maxSubtreeRows", 500_000)
+# A forest that measures more stays in its table, and the rows to be scored are routed to its nodes.
+HELD_FOREST_BYTES = Limit("spark.podsift.maxHeldForestBytes", 128 * 2**20)
+# Among many data sets, one of up to this many rows is fitted inside a single task.
+ONE_TASK_EXPERIMENT_ROWS = Limit("spark.podsift.maxOneTaskExperimentRows", 200_000)

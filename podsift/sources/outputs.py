@@ -7,8 +7,9 @@ and a job may read the table that it is replacing. Nothing is ever deleted.
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,12 +21,16 @@ from podsift.runtime import files
 from podsift.runtime.scratch import new_folder
 from podsift.runtime.session import map_concurrently
 
-MAX_LIVE_COMMITS = 32
+# So many small commits in a row are merged into one. Larger ones stay, so that work never grows with the table.
+MAX_SMALL_COMMITS = 32
+SMALL_COMMIT_BYTES = 64 * 2**20
 
 
 class _Commit(NamedTuple):
+    """A write, which takes the place of all commits from the number ``since`` on."""
+
     number: str
-    mode: str
+    since: str
     token: str
     attempt: str
 
@@ -37,7 +42,8 @@ class _Commit(NamedTuple):
 class Table:
     """A written table with one writer at a time.
 
-    With ``keys``, appending is an upsert: the rows of a key replace all rows that earlier commits hold for it.
+    With ``keys``, appending is an upsert: the rows of a key replace all rows that earlier commits hold for it. For
+    other ways in which rows displace each other, ``condense`` gives the survivors among the rows of several commits.
     """
 
     spark: SparkSession
@@ -45,6 +51,7 @@ class Table:
     keys: Sequence[str] = ()
     partition_by: Sequence[str] = ()
     file_format: str = "parquet"
+    condense: Callable[[DataFrame], DataFrame] | None = None
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
@@ -52,46 +59,56 @@ class Table:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make these rows the table's whole content, and return them as read back."""
-        self._commit(rows, "replace", None)
+        self._commit(rows, since=_numbered(0))
         return self.read()
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add rows. A micro-batch that was committed before is skipped, which makes its replay harmless."""
         if batch_id is not None and self.has_batch(batch_id):
             return
-        self._commit(rows, "append", batch_id)
-        if self.keys and self.is_fragmented():
+        self._commit(rows, batch_id=batch_id)
+        live = self._live_commits()
+        if len(live) > MAX_SMALL_COMMITS:
+            small = list(takewhile(lambda commit: self._bytes(commit) < SMALL_COMMIT_BYTES, reversed(live)))[::-1]
+            if len(small) > MAX_SMALL_COMMITS:
+                self._commit(self._read(small), since=small[0].since)
+
+    def compact_if_doubled(self) -> None:
+        """Rewrite the table without its displaced rows once it has doubled, so that all rewrites add up to about two."""
+        sizes = [self._bytes(commit) for commit in self._live_commits()]
+        if len(sizes) > 1 and sum(sizes[1:]) >= sizes[0]:
             self.replace(self.read())
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether this micro-batch has been appended."""
         return any(commit.token == str(batch_id) for commit in self._commits())
 
-    def is_fragmented(self) -> bool:
-        """Whether so many commits make up the table that rewriting it as one pays off."""
-        return len(self._live_commits()) > MAX_LIVE_COMMITS
-
     def read(self) -> DataFrame:
         """The current rows, by the schema they were written with. A table that was never written is an error."""
         live = self._live_commits()
         if not live:
             raise FileNotFoundError(f"no table has been written to {self.path}")
-        schema = StructType.fromJson(json.loads(files.read_bytes(self.spark, self._marker(live[-1]))))
-        reader = self.spark.read.format(self.file_format).schema(schema).option("basePath", self.path)
-        rows = reader.load([self._folder(commit) for commit in live])
-        if self.keys and len(live) > 1 and "commit" in rows.columns:
-            updates = aggregate(rows.where(f"commit > '{live[0]}'"), self.keys, {"commit": "max(commit)"})
-            rows = attach(rows, updates, self.keys, "_newest").where("_newest IS NULL OR commit = _newest.commit")
-        return keep(rows, *schema.names)
+        return self._read(live)
 
     def obsolete_folders(self) -> list[str]:
         """The folders of replaced commits, which a retention job may clear once no reader needs them."""
-        commits = self._commits()
-        return [self._folder(commit) for commit in commits[: _last_replacement(commits)]]
+        live = set(self._live_commits())
+        return [self._folder(commit) for commit in self._commits() if commit not in live]
 
-    def _commit(self, rows: DataFrame, mode: str, batch_id: int | None) -> None:
-        token = "job" if batch_id is None else str(batch_id)
-        commit = _Commit(f"{len(self._commits()):08d}", mode, token, uuid.uuid4().hex[:12])
+    def _read(self, commits: Sequence[_Commit]) -> DataFrame:
+        schema = StructType.fromJson(json.loads(files.read_bytes(self.spark, self._marker(commits[-1]))))
+        reader = self.spark.read.format(self.file_format).schema(schema).option("basePath", self.path)
+        rows = reader.load([self._folder(commit) for commit in commits])
+        if self.keys and len(commits) > 1 and "commit" in rows.columns:
+            updates = aggregate(rows.where(f"commit > '{commits[0]}'"), self.keys, {"commit": "max(commit)"})
+            rows = attach(rows, updates, self.keys, "_newest").where("_newest IS NULL OR commit = _newest.commit")
+        if self.condense and len(commits) > 1:
+            rows = self.condense(keep(rows, *schema.names))
+        return keep(rows, *schema.names)
+
+    def _commit(self, rows: DataFrame, since: str | None = None, batch_id: int | None = None) -> None:
+        number, token = _numbered(len(self._commits())), "job" if batch_id is None else str(batch_id)
+        commit = _Commit(number, since or number, token, uuid.uuid4().hex[:12])
         rows.write.format(self.file_format).partitionBy(*self.partition_by).save(self._folder(commit))
         files.write_bytes(self.spark, self._marker(commit), rows.schema.json().encode())
 
@@ -99,8 +116,14 @@ class Table:
         return [_Commit(*name.split("-")) for name in files.list_names(self.spark, f"{self.path}/_commits")]
 
     def _live_commits(self) -> list[_Commit]:
-        commits = self._commits()
-        return commits[_last_replacement(commits) :]
+        live = []
+        for commit in reversed(self._commits()):
+            if not live or commit.number < live[-1].since:
+                live.append(commit)
+        return live[::-1]
+
+    def _bytes(self, commit: _Commit) -> int:
+        return files.measure(self.spark, self._folder(commit))[1]
 
     def _folder(self, commit: _Commit) -> str:
         return f"{self.path}/commit={commit}"
@@ -109,8 +132,8 @@ class Table:
         return f"{self.path}/_commits/{commit}"
 
 
-def _last_replacement(commits: Sequence[_Commit]) -> int:
-    return max((index for index, commit in enumerate(commits) if commit.mode == "replace"), default=0)
+def _numbered(number: int) -> str:
+    return f"{number:08d}"
 
 
 class Output:
@@ -143,6 +166,10 @@ class Output:
         version = len(files.list_names(self.spark, self.path(stem)))
         files.write_bytes(self.spark, self.path(f"{stem}/{version:08d}.{extension}"), text.encode())
 
+    def has_text(self, name: str) -> bool:
+        """Whether a small document has been saved."""
+        return bool(files.list_names(self.spark, self.path(name.rpartition(".")[0])))
+
     def load_text(self, name: str) -> str:
         """The newest version of a small document. One that was never saved is an error."""
         folder = self.path(name.rpartition(".")[0])

@@ -18,6 +18,7 @@ SCHEMAS = {
         f"scan_id bigint, scanner string, lot_id bigint, scanned_at timestamp, received_at timestamp, {_RAW_FEATURES}"
     ),
     "csv_lines": "delivery_id bigint, split_name string, line_no bigint, line_text string",
+    "graded_lines": "delivery_id bigint, split_name string, line_no bigint, line_text string",
     "score_log": (
         "score_id bigint, eval_id bigint, model_name string, split_name string, true_code int, scores array<double>,"
         " scored_at timestamp"

@@ -1,74 +1,50 @@
 """Curation of samples that keep arriving."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from podsift.beans import BEANS, FEATURES
-from podsift.functions.sql import count_columns, derive, keep, quote
+from podsift.functions.sql import count_columns
 from podsift.layout import SPLIT, Layout
 from podsift.operators.cleaning import repair_rows
 from podsift.operators.hygiene import curate
-from podsift.operators.joins import join_on
-from podsift.runtime.scratch import stage
+from podsift.runtime.scratch import temporary_scratch
 from podsift.sources.outputs import Output, Table
 from podsift.sources.tables import stream_table
 from podsift.streaming.runner import finish, start
 
 __all__ = ["stream_curate_samples"]
 
+CURATED_SAMPLES = "curated_samples"
+
 
 def stream_curate_samples(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep a table free of train duplicates and leaked holdout rows, in whatever order the samples arrive.
 
     Gaps stay unfilled, because a median would change with every arrival. A row that was admitted is removed again if a
-    later arrival shows it to be a copy or a leak. Maintains ``curated_samples``.
+    later arrival shows it to be a copy or a leak. Maintains ``curated_samples``; read it with :func:`curated_table`.
     """
     output = Output(spark, out_dir)
-    curated = CuratedTable(output.table("curated_samples"), BEANS)
+    table = curated_table(output, BEANS)
     arrivals = repair_rows(stream_table(spark, data_dir, "shape_samples").drop("lot_id"), BEANS)
-    finish(start(arrivals, output, "curated_samples", curated.merge))
+    finish(start(arrivals, output, CURATED_SAMPLES, partial(merge_arrivals, table)))
+    with temporary_scratch():
+        table.compact_if_doubled()
     n_gaps = f"{count_columns(FEATURES, '{c} IS NULL')} AS n_gaps"
-    return curated.read().selectExpr("sample_id", SPLIT, "class_label", n_gaps)
+    return table.read().selectExpr("sample_id", SPLIT, "class_label", n_gaps)
 
 
-class CuratedTable:
-    """Curated rows as a log, in which a row is admitted once and may later be marked as displaced once.
+def curated_table(output: Output, layout: Layout) -> Table:
+    """The table of curated rows. Its commits are curated against each other whenever they are read or merged.
 
-    Arrivals can only affect rows with the same features, so a merge curates just those again and appends the
-    difference. A displaced row never returns, which is why the order of arrival does not matter.
+    Curating parts and then their union equals curating the whole, because a displaced row never returns and whatever
+    it would displace is displaced by its survivor too. That is why the order of arrival does not matter.
     """
-
-    def __init__(self, log: Table, layout: Layout):
-        self.log = log
-        self.layout = layout
-
-    def read(self) -> DataFrame:
-        """The rows that survive so far."""
-        return self._survivors(self.log.read())
-
-    def merge(self, arrivals: DataFrame, batch_id: int) -> None:
-        """Admit the arrivals that survive, and displace the earlier rows that they repeat or expose as leaked."""
-        if self.log.has_batch(batch_id):
-            return
-        if self.log.exists():
-            changes = self._changes(arrivals)
-        else:
-            changes = _marked(curate(arrivals, self.layout), is_displaced=False)
-        self.log.append(changes, batch_id)
-        if self.log.is_fragmented():
-            self.log.replace(_marked(self.read(), is_displaced=False))
-
-    def _changes(self, arrivals: DataFrame) -> DataFrame:
-        features, row_id = self.layout.features, self.layout.row_id
-        related = join_on(self.log.read(), stage(keep(arrivals, *features).distinct()), features, "left_semi")
-        before = stage(self._survivors(stage(related)))
-        after = stage(curate(before.unionByName(arrivals.join(before, row_id, "left_anti")), self.layout))
-        admitted = _marked(after.join(before, row_id, "left_anti"), is_displaced=False)
-        return admitted.unionByName(_marked(before.join(after, row_id, "left_anti"), is_displaced=True))
-
-    def _survivors(self, log: DataFrame) -> DataFrame:
-        displaced = log.where("is_displaced").select(quote(self.layout.row_id))
-        return log.where("NOT is_displaced").join(displaced, self.layout.row_id, "left_anti").drop("is_displaced")
+    return output.table(CURATED_SAMPLES, condense=partial(curate, layout=layout))
 
 
-def _marked(rows: DataFrame, is_displaced: bool) -> DataFrame:
-    return derive(rows, {"is_displaced": str(is_displaced)})
+def merge_arrivals(table: Table, arrivals: DataFrame, batch_id: int) -> None:
+    """Add a micro-batch's own survivors. No earlier row is looked up, so the work follows the batch, not the table."""
+    if not table.has_batch(batch_id):
+        table.append(table.condense(arrivals), batch_id)

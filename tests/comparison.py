@@ -1,12 +1,15 @@
 """Comparing what a job returns with what DuckDB or NumPy give for the same tables."""
 
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
@@ -50,3 +53,21 @@ def principal_axes(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     _, singular_values, axes = np.linalg.svd(rows - rows.mean(), full_matrices=False)
     largest = axes[np.arange(len(axes)), np.abs(axes).argmax(axis=1)]
     return singular_values**2 / (len(rows) - 1), axes * np.sign(largest)[:, None]
+
+
+@contextmanager
+def count_rows_moved(spark: SparkSession) -> Iterator[Counter]:
+    """Once the block ends: the rows that its Spark stages have ``read`` from files and ``written`` to them."""
+    context, moved = spark.sparkContext._jsc.sc(), Counter()
+
+    def last_job() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.dagScheduler().numTotalJobs()
+
+    first, store = last_job(), context.statusStore()
+    yield moved
+    tracker = spark.sparkContext.statusTracker()
+    for stage_id in {stage for job in range(first, last_job()) for stage in tracker.getJobInfo(job).stageIds}:
+        if tracker.getStageInfo(stage_id):
+            stage = store.lastStageAttempt(stage_id)
+            moved.update(read=stage.inputRecords(), written=stage.outputRecords())

@@ -17,7 +17,7 @@ from tests.awkward_tables import write_awkward_tables
 def spark(tmp_path_factory):
     session = build_session(
         {
-            "spark.master": "local[*]",
+            "spark.master": os.environ.get("TEST_MASTER", "local[*]"),
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "Asia/Kathmandu",

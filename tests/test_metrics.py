@@ -14,6 +14,23 @@ def predictions(spark, pairs):
     return small_frame(spark, pairs, "true_code int, prediction int")
 
 
+def test_the_measures_of_a_recorded_evaluation(spark):
+    # A network's 2,719 test beans by true and predicted variety; the last column counts the rejected ones.
+    matrix = [
+        [252, 0, 14, 0, 0, 2, 3, 0],
+        [0, 111, 0, 0, 0, 0, 0, 0],
+        [8, 0, 310, 0, 3, 2, 2, 0],
+        [0, 0, 0, 639, 0, 13, 37, 2],
+        [1, 0, 5, 3, 367, 0, 7, 1],
+        [4, 0, 0, 8, 0, 400, 6, 0],
+        [0, 0, 0, 46, 8, 6, 459, 0],
+    ]
+    cells = [(truth, guess, n) for truth, line in enumerate(matrix) for guess, n in zip([*range(7), -1], line)]
+    rows = predictions(spark, [(truth, guess) for truth, guess, n in cells for _ in range(n)])
+    recorded = 2_719, 0.9334314086, 0.9345010633, 0.9334314086, 0.9339296304, 0.0011033468, 0.9344624448
+    assert tuple(metrics.classification_metrics(rows, [], 7).first()) == pytest.approx(recorded, abs=1e-10)
+
+
 def test_a_rejection_is_wrong_but_predicts_no_class(spark):
     rows = predictions(spark, [(0, 0), (0, 0), (0, 1), (0, -1), (1, 1), (2, 1)])
     assert metrics.classification_metrics(rows, [], 4).first().asDict() == pytest.approx(

@@ -8,18 +8,23 @@ import pytest
 from pyspark.ml.classification import LinearSVC, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 
+from podsift.functions.draws import uniform
 from podsift.layout import DataError
 from podsift.models.assessment import accuracy_on_test
 from podsift.models.base import fit
 from podsift.models.descent import shuffled_steps
 from podsift.models.examples import Examples, TrainingSet
-from podsift.models.forest import Forest, ForestModel, predict_nested
+from podsift.models.forest import Forest, predict_nested
+from podsift.models.forest_scoring import ForestModel
 from podsift.models.network import Network
 from podsift.models.neural import NeuralNet, Plateau
-from podsift.models.svm import Svm
-from podsift.models.trees import TREE_SPAN, Splitter
+from podsift.models.shards import HeldShards
+from podsift.models.svm import Svm, fit_calibrated, fit_grid
+from podsift.models.trees import TREE_SPAN, Nodes, Splitter
+from podsift.models.tuning import search_grid
 from podsift.plans.inputs import saved_network
-from podsift.runtime.limits import SUBTREE_ROWS
+from podsift.runtime.limits import HELD_FOREST_BYTES, SUBTREE_ROWS
+from podsift.runtime.scratch import stage
 from podsift.runtime.session import small_frame
 from podsift.sources.tables import read_table
 from tests.comparison import assert_same_rows, frame
@@ -47,6 +52,15 @@ def rings(spark):
     return examples_of(spark, np.column_stack([radii * np.cos(angles), radii * np.sin(angles)]), codes)
 
 
+@pytest.fixture(scope="module")
+def noise(spark):
+    """Labels that have nothing to do with the inputs, on 135,000 train rows. Unlimited trees grow very deep here."""
+    inputs = ", ".join(uniform(seed, "id") for seed in range(9))
+    split = "IF(id < 135000, 'train', 'val') AS split_name"
+    rows = spark.range(136_000).selectExpr("id", split, "int(id % 2) AS label_code", f"array({inputs}) AS features")
+    return Examples.of(rows, "id", ["even", "odd"], 9)
+
+
 def test_only_the_gaussian_kernel_separates_rings(rings):
     model = fit(Svm(), rings)
     assert model.kernel_map.gamma == pytest.approx(1 / (2 * train_arrays(rings)[0].var()))
@@ -70,6 +84,25 @@ def test_the_solver_reaches_the_hinge_objective_of_mllib(spark, cost):
     assert objective(ours[:-1], ours[-1]) < 1.01 * objective(theirs.coefficients.toArray(), theirs.intercept)
 
 
+def test_machines_that_share_passes_equal_those_fitted_alone(rings, monkeypatch):
+    svms = [Svm(0.1), Svm(1.0, "linear"), Svm(10.0)]
+    with rings.training_set() as data:
+        held = HeldShards.of(data.rows.toArrow().combine_chunks().to_batches()[0], data.n_classes)
+        together = fit_grid(svms, data)
+    monkeypatch.setattr("podsift.models.svm.MAX_CURVATURE_CELLS", 1)
+    for svm, model in zip(svms, together):
+        np.testing.assert_allclose(model.weights, svm.fit(held).weights, atol=1e-5)
+
+
+def test_a_fit_that_does_not_converge_is_an_error(rings):
+    with pytest.raises(DataError, match="did not converge in 3 passes"):
+        fit(Svm(max_passes=3), rings)
+
+
+def nodes_of(model: ForestModel) -> Nodes:
+    return Nodes.merge([Nodes.from_arrow(model.nodes.toArrow())])
+
+
 def gini_cost(codes: np.ndarray) -> float:
     return len(codes) - (np.bincount(codes) ** 2).sum() / max(len(codes), 1)
 
@@ -78,9 +111,9 @@ def test_every_node_takes_the_best_split_of_its_bootstrap_rows(rings):
     forest = Forest(n_trees=3, max_depth=5)
     with rings.training_set() as data:
         model, train = forest.fit(data), frame(data.train)
-        splitter = Splitter(forest.bin_edges(data), 3, forest.depth, 1, forest.seed)
+        splitter = forest.splitter(data)
     inputs, codes = np.stack(train.features), train.label_code.to_numpy()
-    nodes = {key: rest for key, *rest in zip(*model.nodes)}
+    nodes = {key: rest for key, *rest in zip(*nodes_of(model))}
 
     def check(tree, place, rows):
         key = tree * TREE_SPAN + place
@@ -105,13 +138,13 @@ def test_every_node_takes_the_best_split_of_its_bootstrap_rows(rings):
 
     for tree in range(3):
         check(tree, 1, np.repeat(np.arange(len(codes)), splitter.draws(tree, train.row_key.to_numpy())))
-    scored = frame(model.classify(rings.labelled("test")))
+    scored = frame(model.classify(rings.labelled("test"), detailed=True))
     expected = [np.mean([leaf_shares(tree, row) for tree in range(3)], axis=0) for row in scored.features]
     np.testing.assert_allclose(np.stack(scored.probabilities), expected, atol=1e-6)
 
 
 def test_bootstrap_draws_are_independent_poisson_counts():
-    splitter = Splitter(np.zeros((10, 32)), 2, 1, 1, seed=0)
+    splitter = Splitter(np.zeros((10, 32)), 2, 1, seed=0)
     draws = np.array([splitter.draws(tree, np.arange(100_000)) for tree in range(4)], dtype=float)
     np.testing.assert_allclose([draws.mean(), draws.var(), (draws == 0).mean()], [1, 1, np.exp(-1)], atol=0.01)
     assert np.abs(np.corrcoef(draws) - np.eye(4)).max() < 0.02
@@ -122,10 +155,11 @@ def test_bootstrap_draws_are_independent_poisson_counts():
 @pytest.mark.parametrize("subtree_rows", [0, 300])
 def test_histogram_passes_grow_the_same_trees_as_single_tasks(rings, set_for_test, monkeypatch, subtree_rows):
     with rings.training_set() as data:
-        expected = Forest(4, 5).fit(data).nodes
+        expected = nodes_of(Forest(4, 5).fit(data))
         set_for_test(SUBTREE_ROWS.setting, subtree_rows)
-        monkeypatch.setattr("podsift.models.forest.MAX_HISTOGRAM_CELLS", 12 * 3 * 32)
-        nodes = Forest(4, 5).fit(data).nodes
+        monkeypatch.setattr("podsift.models.forest_growth.HISTOGRAM_CELLS_PER_GROUP", 5 * 3 * 32)
+        monkeypatch.setattr("podsift.models.forest_growth.MAX_CROWN_NODES", 124)
+        nodes = nodes_of(Forest(4, 5).fit(data))
     np.testing.assert_array_equal(nodes.keys, expected.keys)
     np.testing.assert_array_equal(nodes.shares, expected.shares)
     np.testing.assert_array_equal(nodes.thresholds, expected.thresholds)
@@ -137,7 +171,7 @@ def test_the_forest_is_as_accurate_as_that_of_mllib_and_survives_saving(spark, r
     theirs = RandomForestClassifier(labelCol="label_code", numTrees=30, maxDepth=10, featureSubsetStrategy="1", seed=1)
     model = fit(Forest(30, 10), rings)
     assert accuracy_on_test(model, rings) > theirs.fit(train).evaluate(test).accuracy - 0.02
-    for reloaded, fitted in zip(ForestModel.from_table(model.to_table(spark).repartition(3), 3).nodes, model.nodes):
+    for reloaded, fitted in zip(nodes_of(ForestModel.from_table(stage(model.nodes.repartition(3)))), nodes_of(model)):
         np.testing.assert_array_equal(reloaded, fitted)
 
 
@@ -148,13 +182,49 @@ def test_nested_forests_equal_those_fitted_alone(rings):
     for index, model in enumerate(models):
         together = nested.where(f"candidate = {index}").select("id", "prediction")
         assert_same_rows(together, model.classify(test).select("id", "prediction"))
-    assert list(models[0].nodes.keys) == [1, 2, 3]
+    assert list(nodes_of(models[0]).keys) == [1, 2, 3]
     assert accuracy_on_test(models[-1], rings) > 0.93
 
 
+@pytest.mark.slow
+def test_large_trees_are_not_pruned_and_score_alike_from_their_table(noise, set_for_test, monkeypatch):
+    forests, val = [Forest(2, 15), Forest(2, None)], noise.labelled("val")
+    with noise.training_set() as data:
+        alone = [forest.fit(data) for forest in forests]
+        set_for_test(HELD_FOREST_BYTES.setting, 0)
+        monkeypatch.setattr("podsift.models.forest_scoring.VISITS_PER_TASK", 400)
+        nested = stage(predict_nested(forests, data, val))
+    for index, model in enumerate(alone):
+        expected = model.classify(val).select("id", "prediction", "confidence")
+        assert_same_rows(nested.where(f"candidate = {index}").select(*expected.columns), expected)
+    nodes = nodes_of(alone[1])
+    assert (nodes.shares[np.isinf(nodes.thresholds)].max(axis=1) == 1).mean() > 0.9 and alone[1].depth == 30
+
+
+@pytest.mark.slow
+def test_a_screening_fit_has_the_losses_of_a_lone_fit(noise, monkeypatch):
+    network, fits, plain_fit = replace(SMALL_NETWORK, max_epochs=1, patience=5), {}, NeuralNet.fit
+    lone = fit(network, noise)
+    monkeypatch.setattr("podsift.models.tuning.SCREENING_EPOCHS", 1)
+    monkeypatch.setattr(NeuralNet, "fit", lambda settings, data: fits.setdefault(settings, plain_fit(settings, data)))
+    with noise.training_set() as data:
+        search_grid(network, data, noise.labelled("val"))
+    assert fits[network].history == lone.history
+
+
+def test_every_batch_of_a_step_moves_the_running_statistics():
+    draws = np.random.default_rng(5)
+    inputs, codes = draws.normal(size=(3, 8, 2)), draws.integers(0, 2, (3, 8))
+    abreast, in_turn, gradient = (Network.random((2, 4, 2), 0) for _ in range(3))
+    abreast.backpropagate(inputs, codes, 0.0, draws, gradient)
+    for batch in range(3):
+        in_turn.backpropagate(inputs[[batch]], codes[[batch]], 0.0, draws, gradient)
+    np.testing.assert_allclose(abreast.numbers, in_turn.numbers)
+
+
 @pytest.mark.parametrize("n_rows", [1, 2, 64, 65, 66, 129, 20_000])
 def test_an_epoch_visits_every_row_once_in_full_batches(n_rows):
-    batches = [batch for step in shuffled_steps(n_rows, 64, np.random.default_rng(0)) for batch in step]
+    batches = [batch for step in shuffled_steps(n_rows, 64, 2, np.random.default_rng(0)) for batch in step]
     assert sorted(np.concatenate(batches)) == list(range(n_rows))
     assert all(len(batch) == 64 for batch in batches[:-1]) and min(n_rows, 2) <= len(batches[-1]) <= 65
 
@@ -207,7 +277,7 @@ def test_without_val_rows_the_train_loss_is_watched(rings):
 
 
 def test_a_stopped_fit_resumes_as_if_it_had_never_stopped(rings, tmp_path: Path, monkeypatch):
-    resumable, one_pass, passes = replace(SMALL_NETWORK, progress_dir=str(tmp_path)), TrainingSet.sum_over_shards, []
+    resumable, one_pass, passes = replace(SMALL_NETWORK, progress_dir=str(tmp_path)), TrainingSet.over_shards, []
 
     def fail_on_the_fifth_pass(data, work):
         passes.append(work)
@@ -216,7 +286,7 @@ def test_a_stopped_fit_resumes_as_if_it_had_never_stopped(rings, tmp_path: Path,
         return one_pass(data, work)
 
     uninterrupted = fit(SMALL_NETWORK, rings)
-    monkeypatch.setattr(TrainingSet, "sum_over_shards", fail_on_the_fifth_pass)
+    monkeypatch.setattr(TrainingSet, "over_shards", fail_on_the_fifth_pass)
     with pytest.raises(InterruptedError):
         fit(resumable, rings)
     assert len(list(tmp_path.glob("*/epoch-*"))) == 3
@@ -238,12 +308,13 @@ def test_fits_ignore_test_rows_and_partitioning(rings, classifier):
 def test_tiny_and_one_class_problems_are_no_error(spark, codes):
     examples = examples_of(spark, [[float(code), 1.0] for code in codes], codes, ["train"])
     with examples.training_set() as data:
-        models = [Svm().fit(data), Svm().fit_calibrated(data), SMALL_NETWORK.fit(data), Forest(4).fit(data)]
+        models = [Svm().fit(data), fit_calibrated(Svm(), data), SMALL_NETWORK.fit(data), Forest(4).fit(data)]
     for model in models:
-        scored = frame(model.classify(examples.rows))
-        assert scored.unfiltered_prediction.isin(codes).all()
-        if "probabilities" in scored:
-            np.testing.assert_allclose(np.stack(scored.probabilities).sum(axis=1), 1)
+        assert frame(model.classify(examples.rows)).unfiltered_prediction.isin(codes).all()
+    for model in models[1:]:
+        brief, detailed = (frame(model.classify(examples.rows, flag), "id") for flag in (False, True))
+        np.testing.assert_allclose(np.stack(detailed.probabilities).sum(axis=1), 1)
+        assert brief[["prediction", "confidence"]].equals(detailed[["prediction", "confidence"]])
 
 
 @pytest.mark.parametrize(

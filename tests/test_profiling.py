@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from podsift.beans import FEATURES
-from podsift.plans import cleaning, cleaning_sql, profiling, profiling_sql
+from podsift.plans import cleaning, cleaning_sql, profiling, profiling_sql, reports
 from podsift.sources.outputs import Output
 from tests.comparison import frame, principal_axes, run_sql
 
@@ -91,7 +91,7 @@ def test_the_plot_sample_is_scaled_by_all_train_rows(spark, data_dir, scaled_tra
 
 
 def test_the_report_repeats_the_figures_of_the_single_profiles(spark, awkward_dir, tmp_path):
-    report = frame(profiling.profile_report(spark, awkward_dir, str(tmp_path)), "section_name", "split_name", "item")
+    report = frame(reports.profile_report(spark, awkward_dir, str(tmp_path)), "section_name", "split_name", "item")
     in_train = "WHERE split_name = 'train'"
     sections = {
         "spellings": f"""DISTINCT split_name, 'class_label', n_spellings

@@ -7,6 +7,7 @@ from urllib.parse import urlparse
 
 import pytest
 
+from podsift.layout import DataError
 from podsift.operators import results
 from podsift.plans import deliveries, deliveries_sql
 from podsift.plans.results import results_chart_data, upsert_results
@@ -16,7 +17,7 @@ from podsift.sources import csv_files, outputs
 from podsift.sources.outputs import Output
 from podsift.sources.result_store import ResultStore
 from podsift.sources.tables import read_spread, read_table
-from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.comparison import assert_matches_sql, assert_same_rows, count_rows_moved
 
 
 @pytest.fixture
@@ -54,7 +55,7 @@ def test_a_replayed_batch_is_not_appended_twice(spark, output):
 
 
 def test_upserts_replace_whole_keys_also_across_compaction(spark, output, monkeypatch):
-    monkeypatch.setattr(outputs, "MAX_LIVE_COMMITS", 2)
+    monkeypatch.setattr(outputs, "MAX_SMALL_COMMITS", 2)
     table, expected = output.table("keyed", keys=["key"]), {}
     for update in [{"a": [1, 2], None: [3]}, {"a": [4]}, {"b": [5]}, {None: [6, 7]}]:
         table.append(small_frame(spark, [(key, n) for key in update for n in update[key]], "key string, n int"))
@@ -63,6 +64,18 @@ def test_upserts_replace_whole_keys_also_across_compaction(spark, output, monkey
     assert table.obsolete_folders()
 
 
+def test_only_small_commits_are_merged(spark, output, monkeypatch):
+    monkeypatch.setattr(outputs, "MAX_SMALL_COMMITS", 2)
+    monkeypatch.setattr(outputs, "SMALL_COMMIT_BYTES", 20_000)
+    table = output.table("keyed", keys=["id"])
+    table.append(spark.range(50_000).selectExpr("id", "0 AS version"))
+    with count_rows_moved(spark) as moved:
+        for version in range(1, 6):
+            table.append(spark.range(version, 9, numPartitions=1).selectExpr("id", f"{version} AS version"))
+    assert moved.total() < 500 and len(table.obsolete_folders()) == 6 and table.read().count() == 50_000
+    assert sorted(table.read().where("id < 10").collect()) == list(enumerate([0, 1, 2, 3, 4, 5, 5, 5, 5, 0]))
+
+
 def test_scratch_space_lies_in_the_shared_folder(spark):
     shared = urlparse(scratch.shared_folder(spark)).path
     assert shared.startswith(urlparse(spark.conf.get(scratch.CHECKPOINT_SETTING, "")).path)
@@ -164,6 +177,15 @@ def test_recorded_runs_replace_one_entry_or_all(output):
     assert (store.document(1), store.document(2)) == (full, {"RF": {"other": 1}})
 
 
+def test_a_run_with_a_diverged_loss_is_stored_and_an_unreadable_one_refused(spark, output):
+    store = ResultStore(output)
+    store.record(1, {name: {"loss": [1.0]} for name in results.MODEL_NAMES})
+    store.record(1, {name: {"loss": [0.5, float("nan"), float("inf")]} for name in results.MODEL_NAMES})
+    with pytest.raises(DataError, match="study 1"):
+        store.record_runs(small_frame(spark, [(1, "all", "{")], "study_id bigint, run_mode string, json_text string"))
+    assert store.document(1) == {name: {"loss": [0.5, None, None]} for name in results.MODEL_NAMES}
+
+
 def test_charts_of_a_missing_store_are_an_error(spark, small_dir, tmp_path: Path):
     with pytest.raises(FileNotFoundError):
         results_chart_data(spark, small_dir, store_dir=str(tmp_path))

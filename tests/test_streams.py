@@ -1,17 +1,22 @@
 """A stream ends with the same table however its rows arrive, and whenever it is stopped."""
 
+import os
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from podsift.layout import Layout
+from podsift.operators.hygiene import curate
 from podsift.plans import evaluation_sql, results_sql
+from podsift.sources import outputs
 from podsift.sources.csv_files import write_deliveries
 from podsift.sources.outputs import Output, Table
 from podsift.sources.tables import read_table
 from podsift.streaming import deliveries, final_tables_sql, results, samples, scans
-from tests.comparison import assert_matches_sql, run_sql
+from tests.comparison import assert_matches_sql, assert_same_rows, count_rows_moved, run_sql
 
 pytestmark = pytest.mark.slow
 
@@ -67,6 +72,48 @@ def test_csv_files_are_loaded_once_across_restarts(spark, awkward_dir, tmp_path)
     assert_matches_sql(deliveries.stream_csv_splits(*arguments), awkward_dir, final_tables_sql.DELIVERED_CLASSES)
 
 
+def test_a_stop_while_the_inbox_is_laid_out_loses_and_doubles_nothing(spark, awkward_dir, tmp_path):
+    def write_some_and_stop(lines, folder):
+        write_deliveries(lines.where("line_no < 4"), folder)
+        raise InterruptedError
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(deliveries, "write_deliveries", write_some_and_stop)
+        deliveries.stream_csv_splits(spark, awkward_dir, str(tmp_path))
+    restarted = deliveries.stream_csv_splits(spark, awkward_dir, str(tmp_path))
+    assert_matches_sql(restarted, awkward_dir, final_tables_sql.DELIVERED_CLASSES)
+
+
+@pytest.mark.parametrize("batches", [[["mon", "tue"]], [["mon"], ["tue"]], [["tue"], ["mon"]]], ids=str)
+def test_the_latest_delivery_of_a_file_counts_however_they_are_batched(spark, tmp_path, batches):
+    deliveries_by_day = {"mon": (1_000, "Area,Class\n1,sira\n2,sira\n3,sira"), "tue": (2_000, "Area,Class\n5,sira\n7,sira")}
+    for days in batches:
+        for day in days:
+            (changed_at, text), path = deliveries_by_day[day], tmp_path / f"in/{day}/delivery_id=1/split_name=val/a.csv"
+            path.parent.mkdir(parents=True)
+            path.write_text(text)
+            os.utime(path, (changed_at, changed_at))
+        classes = deliveries.stream_csv_splits(spark, ".", str(tmp_path / "out"), str(tmp_path / "in"))
+    assert classes.select("n_rows", "mean_area").collect() == [(2, 6.0)]
+
+
+def test_the_work_of_a_merge_follows_the_batch_and_not_the_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(outputs, "SMALL_COMMIT_BYTES", 0)
+    layout, work = Layout(("x",)), []
+    table = samples.curated_table(Output(spark, str(tmp_path / "out")), layout)
+    for batch_id in range(40):
+        ids = range(-100 * batch_id, -100 * batch_id + 100)
+        rows = [{"sample_id": n, "split_name": "val" if n % 3 else "train", "x": n % 701, "class_label": "A"} for n in ids]
+        pq.write_table(pa.Table.from_pylist(rows), tmp_path / f"{batch_id}.parquet")
+        with count_rows_moved(spark) as moved:
+            samples.merge_arrivals(table, spark.read.parquet(str(tmp_path / f"{batch_id}.parquet")), batch_id)
+        work.append(moved.total())
+    assert 0 < max(work) <= 1.1 * min(work)
+    table.compact_if_doubled()
+    expected = curate(spark.read.parquet(*map(str, tmp_path.glob("*.parquet"))), layout)
+    assert_same_rows(Table(spark, table.path).read(), expected)
+
+
 def test_every_logged_score_is_either_graded_or_quarantined(spark, awkward_dir, tmp_path):
     graded = results.stream_classification_metrics(spark, awkward_dir, str(tmp_path)).groupBy().sum("n_rows").first()[0]
     quarantined = Output(spark, str(tmp_path)).table("ungraded_scores").read().count()
