@@ -14,7 +14,8 @@ from podsift.llm.pii.replacement import replace_personal_data
 from podsift.llm.queries import END_OF_DOCUMENT, MIN_TOXICITY, SEQUENCE, surrogate_key, training_labels
 from podsift.llm.tables import read_documents, read_table
 from podsift.llm.toxicity import fit_toxicity
-from podsift.runtime.scratch import stage
+from podsift.runtime.scratch import temporary_scratch
+from podsift.sources.outputs import Output
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,9 +55,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder as Parquet and read again."""
-    docs = read_documents(spark, sf_dir)
-    for _, apply_stage in STAGES:
-        docs = stage(apply_stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``.
+
+    Each result is written as a Parquet table of the stage's name, below ``out_dir`` or in the shared folder, and read
+    again. A stage's intermediate files are removed as soon as its result is written.
+    """
+    docs, output = read_documents(spark, sf_dir), Output(spark, out_dir)
+    for name, apply_stage in STAGES:
+        with temporary_scratch():
+            docs = output.write(name, apply_stage(spark, docs, sf_dir))
     return docs
