@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from podsift.llm.reply_trees import PATH, best_paths, chain_turns
+
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
 
@@ -49,6 +51,16 @@ def format_conversations(turns: DataFrame, keys: Sequence[str], trained_role: st
     )
 
 
+def format_trees(messages: DataFrame, per_tree: int | None = 1) -> DataFrame:
+    """One formatted conversation for each of the :func:`best_paths` of every reply tree."""
+    return format_conversations(best_paths(messages, per_tree), PATH)
+
+
+def format_turns(turns: DataFrame) -> DataFrame:
+    """``conv_id``, ``formatted`` and ``loss_spans`` for conversations given as in :func:`chain_turns`."""
+    return format_trees(chain_turns(turns)).selectExpr("tree_id AS conv_id", "formatted", "loss_spans")
+
+
 def read_turns(formatted: Column | str = "formatted") -> Column:
     """The ``role`` and ``text`` of every turn of a formatted conversation."""
 

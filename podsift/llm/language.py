@@ -78,7 +78,7 @@ class LanguageIdentifier:
 def fit_language_identifier(
     docs: DataFrame, sample: SampleSize = DEFAULT_SAMPLE, dictionary_bytes: int = 112 * 2**10
 ) -> LanguageIdentifier:
-    """Fill a dictionary with the most widespread words of each non-null ``lang``, from a bounded sample of its texts."""
+    """Fill a dictionary with the most widespread words in a bounded sample of each non-null ``lang``."""
     texts = labelled_sample(docs, docs.select("doc_id", F.col("lang").alias("label")), sample)
     return LanguageIdentifier(
         {

@@ -63,7 +63,10 @@ SCRIPTS = {
 TITLES = "Dr Frau Herr Madame Miss Mme Monsieur Mr Mrs Ms Prof Señor Señora Sr Sra господин госпожа κυρία κύριος"
 
 GENDER_OF_GIVEN_NAME = {
-    name: gender for script in SCRIPTS.values() for gender, names in script.given_names.items() for name in names.split()
+    name: gender
+    for script in SCRIPTS.values()
+    for gender, names in script.given_names.items()
+    for name in names.split()
 }
 
 

@@ -37,8 +37,9 @@ def unit_rows(vectors: pa.Array) -> np.ndarray:
 class ProjectionForest:
     """``spill`` is the half-width of the overlap, in standard deviations of a random unit vector's projection.
 
-    A cut separates a pair of cosine 0.93 about once in 18 times. Ten trees of depth 10, for half a million vectors in a
-    group, find 99.9% of such pairs, and of depth 20, for half a billion, 97%. Closer pairs are found more often.
+    Among evenly spread vectors, a cut separates a pair of cosine 0.93 about once in 18 times. So ten trees of depth 10,
+    for a quarter of a million vectors in a group, find 99.9% of such pairs, and of depth 20, for a hundred million,
+    97%. Closer pairs are found more often.
     """
 
     n_trees: int = 10

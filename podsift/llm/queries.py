@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from podsift.llm.chat_format import format_turns
 from podsift.llm.decontamination import Decontaminator
 from podsift.llm.embedding_dedup import near_duplicate_vectors
 from podsift.llm.jaccard import JaccardJoin
@@ -15,6 +16,19 @@ from podsift.llm.token_counts import context_limits, length_histogram
 from podsift.llm.toxicity import fit_toxicity
 from podsift.runtime.scratch import stage
 
+__all__ = [
+    "count_tokens",
+    "flag_benchmark_passages",
+    "format_chats",
+    "group_similar_documents",
+    "group_similar_embeddings",
+    "identify_languages",
+    "pack_documents",
+    "pseudonymize_documents",
+    "score_quality",
+    "score_toxicity",
+]
+
 SEQUENCE = BestFit(tokens=4_096)
 END_OF_DOCUMENT = 1
 MIN_QUALITY = 0.3
@@ -45,6 +59,11 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def format_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as one templated text, with the spans that a model should learn from."""
+    return format_turns(read_table(spark, data_dir, "conversations"))
+
+
 def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its probability of being toxic, having learned from four fifths of the labels."""
     docs = read_documents(spark, data_dir)

@@ -17,7 +17,8 @@ SIMILAR_DOCUMENTS = rf"""
     ), shingles AS (
         SELECT DISTINCT doc_id, shingle FROM (
             SELECT doc_id, unnest(list_transform(
-                range(1, greatest(len(words) - 2, 1) + 1), lambda n: concat_ws(' ', words[n], words[n + 1], words[n + 2])
+                range(1, greatest(len(words) - 2, 1) + 1),
+                lambda n: concat_ws(' ', words[n], words[n + 1], words[n + 2])
             )) AS shingle FROM worded WHERE len(words) > 0
         )
     ), sizes AS (

@@ -20,7 +20,7 @@ from podsift.runtime.session import small_frame
 from tests.comparison import frame, run_sql
 from tests.llm.corpus import documents, prose, rows_of
 
-TRICKY = [" ", "\n", "\t", "\x1c", "\x85", "\xa0", "́", "'s", "Σ", "İ", "<|endoftext|>", "a", "1", ".", "😀", "中"]
+TRICKY = [" ", "\n", "\t", "\x1c", "\x85", "\xa0", "\u0301", "'s", "Σ", "İ", "<|endoftext|>", "a", "1", ".", "😀", "中"]
 ODD_ROWS = [(1, None), (2, ""), (3, prose(3, 9_000)), (None, "no id"), *[(4, "twice over")] * 2]
 
 
