@@ -100,9 +100,12 @@ def _outcomes(rows: pa.RecordBatch, params: dict, fit: Callable[[HeldShards], _F
     scores[~is_test] = score(inputs[~is_test])
 
     best = scores.argmax(axis=1).astype(np.int32)
-    predictions = {"unfiltered_prediction": best, "prediction": np.where(scores.max(axis=1) < threshold, REJECTED, best)}
-    facts = {name: rows[name] for name in (*ENTRY, SPLIT)} | {"true_code": rows["label_code"], **predictions}
-    counts = pa.table(facts).group_by(list(facts)).aggregate([([], "count_all")]).rename_columns({"count_all": "n_alike"})
+    facts = {name: rows[name] for name in (*ENTRY, SPLIT)} | {
+        "true_code": rows["label_code"],
+        "unfiltered_prediction": best,
+        "prediction": np.where(scores.max(axis=1) < threshold, REJECTED, best),
+    }
+    counts = pa.table(facts).group_by(list(facts)).aggregate([([], "count_all")]).rename_columns([*facts, "n_alike"])
     sections = {"best_params": params, "speed": as_section("speed", speed), **sections}
     text = as_json(sections | {"training_seconds": trained - started})
     return counts.append_column("sections", [[text] + [None] * (len(counts) - 1)])

@@ -20,7 +20,7 @@ def density_curves(
 
     A value is only evaluated at the points within its reach. Unless ``exact``, values are first merged in bins far
     narrower than the bandwidth, which keeps the error well below a percent of the curve's peak. Known ``spreads`` save
-    a scan: per group and position among the columns, ``_column``, its ``n``, ``low``, ``high`` and sample ``deviation``.
+    a scan: per group and ``_column``, counted from 0, its ``n``, ``low``, ``high`` and sample ``deviation``.
     """
     curve, cells = [*keys, "_column"], lengthen(rows, keys, columns).where("_value IS NOT NULL")
     spread = {"n": "count(*)", "low": "min(_value)", "high": "max(_value)", "deviation": "stddev_samp(_value)"}

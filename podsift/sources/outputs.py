@@ -74,7 +74,7 @@ class Table:
                 self._commit(self._read(small), since=small[0].since)
 
     def compact_if_doubled(self) -> None:
-        """Rewrite the table without its displaced rows once it has doubled, so that all rewrites add up to about two."""
+        """Rewrite the table without its displaced rows if it has doubled, which keeps the total work linear."""
         sizes = [self._bytes(commit) for commit in self._live_commits()]
         if len(sizes) > 1 and sum(sizes[1:]) >= sizes[0]:
             self.replace(self.read())

@@ -18,9 +18,9 @@ def raw_files(data_dir: str, table: str) -> dict[tuple[int, str], pd.DataFrame]:
     files = {}
     for name, lines in frame(run_sql(data_dir, f"FROM {table}")).groupby(["delivery_id", "split_name"]):
         texts = {row.line_no: row.line_text.removesuffix("\r") for row in lines.sort_values("line_no").itertuples()}
-        header = next(csv.reader([texts.pop(1, "").removeprefix("﻿")]))
+        header = next(csv.reader([texts.pop(1, "").removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}")]))
         rows = {n: next(csv.reader([text])) for n, text in texts.items() if text and text.count('"') % 2 == 0}
-        rows = {n: fields + [""] * (len(header) - len(fields)) for n, fields in rows.items() if len(fields) <= len(header)}
+        rows = {n: row + [""] * (len(header) - len(row)) for n, row in rows.items() if len(row) <= len(header)}
         if rows:
             cells = pd.DataFrame(rows.values(), list(rows), header)
             files[name] = cells.loc[:, ~cells.columns.duplicated()].map(lambda cell: None if cell in MARKS else cell)

@@ -43,7 +43,8 @@ def plain_profile(raw: pd.DataFrame, is_train: bool) -> dict[str, dict]:
             width = values.std() * len(values) ** -0.2
             gaps = np.linspace(values.min() - 3 * width, values.max() + 3 * width, 200)[:, None] - values.to_numpy()
             peaks[name] = np.exp(-((gaps / width) ** 2) / 2).mean(axis=1).max() / (width * np.sqrt(2 * np.pi))
-    sections = {"missing": raw.isna().sum()[lambda n: n > 0], "class_rows": labels.value_counts(), "density_peak": peaks}
+    missing = raw.isna().sum()
+    sections = {"missing": missing[missing > 0], "class_rows": labels.value_counts(), "density_peak": peaks}
     if not is_train:
         return sections
 
@@ -114,7 +115,8 @@ def test_every_delivery_is_prepared_by_its_own_train_file(spark, request, folder
 
 
 def test_instalments_with_their_own_columns_are_prepared_as_one_data_set(spark, data_dir, output):
-    files = {name: plain_csv.cleaned(raw, "Variety") for name, raw in plain_csv.raw_files(data_dir, "graded_lines").items()}
+    raw_files = plain_csv.raw_files(data_dir, "graded_lines")
+    files = {name: plain_csv.cleaned(raw, "Variety") for name, raw in raw_files.items()}
     rows = pd.concat({name: own.assign(label=labels) for name, (own, labels) in files.items()}, names=LINE).sort_index()
     values, is_train = rows.drop(columns="label").apply(tuple, axis=1), rows.index.get_level_values(1) == "train"
     is_repeat = rows.assign(is_train=is_train).duplicated()
@@ -123,7 +125,8 @@ def test_instalments_with_their_own_columns_are_prepared_as_one_data_set(spark,
 
     found = frame(delivery_features.prepare_any_csv(spark, data_dir, output.folder), *LINE)
     assert found.index.equals(rows.index) and set(found.n_features) == {15}
-    np.testing.assert_allclose(found.filter(like="pc"), plain_csv.components(features, features.xs("train", level=1)), atol=1e-6)
+    expected = plain_csv.components(features, features.xs("train", level=1))
+    np.testing.assert_allclose(found.filter(like="pc"), expected, atol=1e-6)
     np.testing.assert_array_equal(found.batch_no, rows.groupby("split_name").cumcount() // 32)
     np.testing.assert_array_equal(found.label_code.fillna(-1), rows.label.astype("category").cat.codes)
     assert {"Gloss, 60°", "Hue.mean", "Class"} <= set(fitted.load_space(output).features)
@@ -140,11 +143,12 @@ def test_a_mixed_header_keeps_all_its_features(spark, mixed_files):
 
 
 def test_the_loader_can_project_and_keep_the_order(spark, small_dir, output):
-    rows = frame(deliveries.load_csv_batches(spark, small_dir, output.folder, shuffle=False, n_components=2), "delivery_id", "line_no")
+    loaded = deliveries.load_csv_batches(spark, small_dir, output.folder, shuffle=False, n_components=2)
+    rows = frame(loaded, "delivery_id", "line_no")
     scaled = frame(run_sql(small_dir, deliveries_sql.SCALED_TRAIN_FILES), "delivery_id", "line_no")
     for delivery, own in scaled.drop(columns="label_code").groupby("delivery_id"):
-        complete = own.dropna(axis=1)
-        np.testing.assert_allclose(rows.loc[delivery, ["pc1", "pc2"]], plain_csv.components(complete, complete, 2), atol=1e-6)
+        expected = plain_csv.components(own.dropna(axis=1), own.dropna(axis=1), 2)
+        np.testing.assert_allclose(rows.loc[delivery, ["pc1", "pc2"]], expected, atol=1e-6)
     np.testing.assert_array_equal(rows.batch_no, rows.groupby("delivery_id").cumcount() // 32)
     for name in ("file_scaling", "file_axes"):
         assert set(frame(output.table(name).read()).delivery_id) == set(rows.index.get_level_values(0))
@@ -152,7 +156,7 @@ def test_the_loader_can_project_and_keep_the_order(spark, small_dir, output):
 
 
 @pytest.mark.slow
-def test_deliveries_get_the_same_results_alone_on_the_cluster_as_inside_tasks(spark, data_dir, output, tmp_path, set_for_test):
+def test_a_delivery_fares_alike_on_the_cluster_and_inside_tasks(spark, data_dir, output, tmp_path, set_for_test):
     rows = frame(experiments.run_delivery_experiments(spark, data_dir, output.folder), "delivery_id", "model_name")
     done, store = rows.query("status == 'done'"), ResultStore(output)
     assert len(rows) == 3 * len(run_sql(data_dir, "SELECT DISTINCT delivery_id FROM csv_lines"))

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from podsift.plans import cleaning, evaluation, profiling, reports
+from podsift.plans import cleaning, evaluation, reports
 from podsift.runtime import limits
 from podsift.sources.tables import read_table
 from tests.comparison import count_rows_moved
@@ -39,7 +39,8 @@ def test_row_repairs_read_their_own_columns_and_neither_shuffle_nor_call_python(
 
 
 def test_the_filter_on_the_split_reaches_the_scan(spark, many_files_dir):
-    assert re.search(r"PushedFilters: .*EqualTo\(split_name,test\)", plan_of(evaluation.per_class_metrics(spark, many_files_dir)))
+    plan = plan_of(evaluation.per_class_metrics(spark, many_files_dir))
+    assert re.search(r"PushedFilters: .*EqualTo\(split_name,test\)", plan)
 
 
 @pytest.mark.parametrize(("job", "n_scans"), [(cleaning.approx_impute_median, 2.1), (reports.profile_report, 11.5)])

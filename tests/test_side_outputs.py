@@ -24,7 +24,8 @@ def test_unsure_scans_are_queued_with_their_raw_features(spark, data_dir, output
     queued = output.table(name).read().select("scan_id", *FEATURES)
     unsure = f"SELECT scan_id FROM ({scoring_sql.SCAN_SCORES}) WHERE prediction = -1"
     assert queued.count()
-    assert_matches_sql(queued, data_dir, f"SELECT DISTINCT {', '.join(queued.columns)} FROM belt_scans WHERE scan_id IN ({unsure})")
+    recorded = f"SELECT DISTINCT {', '.join(queued.columns)} FROM belt_scans WHERE scan_id IN ({unsure})"
+    assert_matches_sql(queued, data_dir, recorded)
 
 
 def test_every_logged_score_is_predicted_or_set_aside(spark, awkward_dir, output):

@@ -86,10 +86,10 @@ def test_a_stop_while_the_inbox_is_laid_out_loses_and_doubles_nothing(spark, awk
 
 @pytest.mark.parametrize("batches", [[["mon", "tue"]], [["mon"], ["tue"]], [["tue"], ["mon"]]], ids=str)
 def test_the_latest_delivery_of_a_file_counts_however_they_are_batched(spark, tmp_path, batches):
-    deliveries_by_day = {"mon": (1_000, "Area,Class\n1,sira\n2,sira\n3,sira"), "tue": (2_000, "Area,Class\n5,sira\n7,sira")}
+    versions = {"mon": (1_000, "Area,Class\n1,sira\n2,sira\n3,sira"), "tue": (2_000, "Area,Class\n5,sira\n7,sira")}
     for days in batches:
         for day in days:
-            (changed_at, text), path = deliveries_by_day[day], tmp_path / f"in/{day}/delivery_id=1/split_name=val/a.csv"
+            (changed_at, text), path = versions[day], tmp_path / f"in/{day}/delivery_id=1/split_name=val/a.csv"
             path.parent.mkdir(parents=True)
             path.write_text(text)
             os.utime(path, (changed_at, changed_at))
@@ -103,8 +103,9 @@ def test_the_work_of_a_merge_follows_the_batch_and_not_the_table(spark, tmp_path
     table = samples.curated_table(Output(spark, str(tmp_path / "out")), layout)
     for batch_id in range(40):
         ids = range(-100 * batch_id, -100 * batch_id + 100)
-        rows = [{"sample_id": n, "split_name": "val" if n % 3 else "train", "x": n % 701, "class_label": "A"} for n in ids]
-        pq.write_table(pa.Table.from_pylist(rows), tmp_path / f"{batch_id}.parquet")
+        splits = ["val" if n % 3 else "train" for n in ids]
+        rows = {"sample_id": ids, "split_name": splits, "x": [n % 701 for n in ids], "class_label": ["A"] * 100}
+        pq.write_table(pa.table(rows), tmp_path / f"{batch_id}.parquet")
         with count_rows_moved(spark) as moved:
             samples.merge_arrivals(table, spark.read.parquet(str(tmp_path / f"{batch_id}.parquet")), batch_id)
         work.append(moved.total())
