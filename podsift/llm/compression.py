@@ -10,6 +10,8 @@ _ASCII_LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte).isalpha() else ord("
 # Zstandard stores a short input as it is unless it can save a few bytes, and seeks no match near the end. A run of
 # zeros after the text lifts both limits at a constant cost, so that even one word gets a meaningful length.
 _TAIL = bytes(24)
+# No match can start in the last bytes of a dictionary, which would hide its best word.
+_UNINDEXED = b"\n" * 16
 
 
 def plain_words(text: str) -> list[bytes]:
@@ -41,7 +43,7 @@ def length_meter(content: bytes, level: int, **tuning: int) -> Callable[[bytes],
     parameters = zstandard.ZstdCompressionParameters.from_level(
         level, source_size=1024, dict_size=len(content), write_content_size=False, **tuning
     )
-    dictionary = zstandard.ZstdCompressionDict(content.rjust(16), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    dictionary = zstandard.ZstdCompressionDict(content + _UNINDEXED, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=parameters)
     compress = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters).compress
     return lambda data: len(compress(data + _TAIL))

@@ -1,8 +1,9 @@
 """Toxicity by compression distance: toxic text is shorter under a toxic dictionary than under an ordinary one.
 
-A text is cut into windows of words, and each window is compressed with both dictionaries. How much a saving of so many
-bytes counts, and how much evidence makes a document toxic, are both calibrated on texts that the dictionaries did not
-see. A document is judged by its worst stretch of windows, so clean text around an abusive passage does not hide it.
+A text is cut into windows of words, and each window is compressed with both dictionaries. Its two lengths give it a
+grade: how many bytes the toxic dictionary saves, and how many it still needs. How much each grade counts, and how much
+evidence makes a document toxic, are both calibrated on texts that the dictionaries did not see. A document is judged by
+its worst window and its worst stretch of windows, so clean text around an abusive passage does not hide it.
 """
 
 import math
@@ -24,7 +25,9 @@ DEFAULT_SAMPLE = SampleSize(texts_per_label=2_000)
 DICTIONARY_BYTES = 60 * 2**10
 # A search deep enough to find the best match, for a difference of two bytes already matters.
 COMPRESSION = {"level": 6, "hash_log": 18, "chain_log": 18, "search_log": 6, "min_match": 4}
-MAX_SAVING = 7
+# Savings and lengths are told apart from 0 to this many bytes.
+MAX_BYTES = 7
+N_GRADES = (MAX_BYTES + 1) ** 2
 REMEMBERED_WINDOWS = 2**19
 N_FOLDS = 3
 # A word enters the toxic dictionary if it, or its stem, leans to toxic texts by this log-likelihood ratio.
@@ -41,25 +44,28 @@ class Dictionaries:
     window_words: int
 
     def start_meter(self) -> Callable[[str], np.ndarray]:
-        """A function that gives the bytes that the toxic dictionary saves on each window, a repeated one only once."""
+        """A function that grades the windows of a text, a repeated one only once."""
         toxic, ordinary = (length_meter(content, **COMPRESSION) for content in (self.toxic, self.ordinary))
+        overhead, size = toxic(b""), self.window_words
 
         @lru_cache(REMEMBERED_WINDOWS)
-        def saving(window: bytes) -> int:
+        def grade(window: bytes) -> int:
             spaced = b" " + window + b" "
-            return ordinary(spaced) - toxic(spaced)
+            length = toxic(spaced)
+            saved, needed = ordinary(spaced) - length, max(length - overhead, 0) // size
+            return min(saved, MAX_BYTES) * (MAX_BYTES + 1) + min(needed, MAX_BYTES) if saved > 0 else 0
 
-        def savings(text: str) -> np.ndarray:
-            words, size = plain_words(text), self.window_words
+        def grades(text: str) -> np.ndarray:
+            words = plain_words(text)
             windows = words if size == 1 else (b" ".join(words[at : at + size]) for at in range(0, len(words), size))
-            return np.fromiter(map(saving, dict.fromkeys(windows)), np.int64).clip(0, MAX_SAVING)
+            return np.fromiter(map(grade, dict.fromkeys(windows)), np.int64)
 
-        return savings
+        return grades
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The dictionaries, the log-likelihood ratio of each saving, and the map from evidence to probability."""
+    """The dictionaries, the log-likelihood ratio of each grade, and the map from evidence to probability."""
 
     dictionaries: Dictionaries
     evidence: np.ndarray
@@ -73,8 +79,9 @@ class ToxicityModel:
         meter = self.dictionaries.start_meter()
 
         def score(texts: pa.Array) -> pa.Array:
-            figures = np.array([_figures(self.evidence[meter(text)]) for text in texts.to_pylist()])
-            return pa.array(self.calibration(figures) * figures.any(axis=1))
+            graded = [meter(text) for text in texts.to_pylist()]
+            chances = self.calibration(np.array([_figures(self.evidence[grades]) for grades in graded]))
+            return pa.array(chances * [len(grades) > 0 for grades in graded])
 
         return score
 
@@ -91,20 +98,22 @@ def fit_toxicity(
     texts = labelled_sample(docs, labels, sample)
     if len(texts) < 2:
         certain = Logistic(np.zeros(2), 10.0 if 1 in texts else -10.0)
-        return ToxicityModel(Dictionaries(b"", b"", window_words), np.zeros(MAX_SAVING + 1), certain)
+        return ToxicityModel(Dictionaries(b"", b"", window_words), np.zeros(N_GRADES), certain)
 
     folds = [{label: own[fold::N_FOLDS] for label, own in texts.items()} for fold in range(N_FOLDS)]
     vocabularies = [{label: document_frequencies(own) for label, own in fold.items()} for fold in folds]
-    savings = {0: [], 1: []}
+    graded = {0: [], 1: []}
     for index, fold in enumerate(folds):
         meter = _train(vocabularies[:index] + vocabularies[index + 1 :], window_words).start_meter()
         for label, own in fold.items():
-            savings[label] += map(meter, own)
+            graded[label] += map(meter, own)
 
-    ordinary, toxic = (np.bincount(np.concatenate(savings[label]), minlength=MAX_SAVING + 1) + 0.5 for label in (0, 1))
-    evidence = np.maximum.accumulate(np.log(toxic / toxic.sum()) - np.log(ordinary / ordinary.sum()))
-    figures = np.array([_figures(evidence[saved]) for label in (0, 1) for saved in savings[label]])
-    on_sample = fit_logistic(figures, np.repeat([0, 1], [len(savings[0]), len(savings[1])]))
+    ordinary, toxic = (np.bincount(np.concatenate(graded[label]), minlength=N_GRADES) for label in (0, 1))
+    # Every grade gets one more window, shared out like all of them, so that an unseen grade is no evidence.
+    share = (toxic.sum() + 1) / (toxic.sum() + ordinary.sum() + 2)
+    evidence = np.log1p(toxic / share) - np.log1p(ordinary / (1 - share))
+    figures = np.array([_figures(evidence[grades]) for label in (0, 1) for grades in graded[label]])
+    on_sample = fit_logistic(figures, np.repeat([0, 1], [len(graded[0]), len(graded[1])]))
 
     # The sample holds the labels in other proportions than the corpus does.
     n_labelled = dict(labels.groupBy("label").count().collect())
@@ -114,9 +123,9 @@ def fit_toxicity(
 
 
 def _figures(evidence: np.ndarray) -> list[float]:
-    """The evidence in the worst stretch, and the text's length, as chance alone makes worse stretches in long texts."""
+    """The evidence in the worst stretch of windows, and in the worst window."""
     running = np.concatenate([[0.0], np.cumsum(evidence)])
-    return [math.log1p((running - np.minimum.accumulate(running)).max()), math.log1p(len(evidence) / 1_000)]
+    return [math.log1p((running - np.minimum.accumulate(running)).max()), evidence.max(initial=0.0)]
 
 
 def _train(folds: Sequence[dict[int, Counter]], window_words: int) -> Dictionaries:
@@ -138,12 +147,10 @@ def _train(folds: Sequence[dict[int, Counter]], window_words: int) -> Dictionari
         own, stem = leaning(n_toxic, ordinary[word]), word[:STEM_BYTES]
         if own and max(own, leaning(toxic_stems[stem], ordinary_stems[stem])) >= MIN_LEANING:
             telling[word] = own
-    common = (word for word, _ in ordinary.most_common() if word not in telling)
-    return Dictionaries(
-        dictionary_content(sorted(telling, key=telling.get, reverse=True), DICTIONARY_BYTES),
-        dictionary_content(common, DICTIONARY_BYTES),
-        window_words,
-    )
+    common = dictionary_content((word for word, _ in ordinary.most_common() if word not in telling), DICTIONARY_BYTES)
+    abusive = dictionary_content(sorted(telling, key=telling.get, reverse=True), DICTIONARY_BYTES)
+    # A window of several words has ordinary ones around the abuse, and these must cost the same under both.
+    return Dictionaries(abusive if window_words == 1 else abusive + common, common, window_words)
 
 
 def _by_stem(frequencies: Counter) -> Counter:
