@@ -9,6 +9,7 @@ from podsift.llm.pii.names import GENDER_OF_GIVEN_NAME, TITLES
 
 # Kinds whose identity is their letters and digits; spaces and other separators are only the mention's format.
 SEPARATED_KINDS = ("card", "iban", "phone", "ssn")
+MAX_SURNAMES = 2
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _FORMATS = re.compile(
@@ -96,11 +97,16 @@ def _names(text: str) -> Iterator[Mention]:
     """A known given name or a title introduces a name. Its parts then count wherever the text repeats them."""
     kinds = {}
     for run in _CAPITALIZED_RUN.findall(text):
+        n_expected = 0
         for word, following in pairwise(run.lower().split()):
             name = following.rstrip(".")
-            introduces = word in GENDER_OF_GIVEN_NAME or word in kinds or word.rstrip(".") in _TITLES
-            if introduces and name not in _TITLES:
+            if word in GENDER_OF_GIVEN_NAME or word.rstrip(".") in _TITLES:
+                n_expected = MAX_SURNAMES
+            elif word.endswith("."):
+                n_expected = 0
+            if n_expected and name not in _TITLES:
                 kinds[name] = "given_name" if name in GENDER_OF_GIVEN_NAME else "surname"
+                n_expected -= 1
                 if word in GENDER_OF_GIVEN_NAME:
                     kinds[word] = "given_name"
     for match in _LETTERS.finditer(text) if kinds else ():

@@ -1,8 +1,13 @@
 """Fixtures that the corpus tests share."""
 
 import pytest
+from hypothesis import settings
 from pyspark.sql import DataFrameWriter
 
+# Spark shares the machine with these tests, so the time that one example takes says nothing about the code.
+settings.register_profile("beside spark", deadline=None, database=None)
+settings.load_profile("beside spark")
+
 
 @pytest.fixture
 def written_plans(monkeypatch) -> list[str]:
