@@ -1,6 +1,6 @@
 """Running Python on texts, a bounded number of bytes at a time."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 4 * 2**20
+SLICE_BYTES = 3 * 2**20
 
 TextWorker = Callable[[pa.Array], pa.Array]
 
@@ -22,16 +22,27 @@ def byte_slices(texts: pa.Array, n_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise([*starts, len(texts)]))
 
 
+def in_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows in slices of bounded ``text``.
+
+    Workers are reused, and Arrow's pool would hold on to the most memory that any step ever took. So what a slice
+    needed goes back to the system before the next one starts.
+    """
+    for batch in batches:
+        for rows in byte_slices(batch["text"]):
+            yield batch[rows]
+            pa.default_memory_pool().release_unused()
+
+
 def map_texts(text: Column | str, start_worker: Callable[[], TextWorker], returns: str) -> Column:
     """One value per text. Each task calls ``start_worker`` once; the worker sees a null text as an empty one."""
 
     @F.arrow_udf(returns)
     def on_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         worker = None
-        for texts in batches:
+        for rows in in_slices(pa.record_batch({"text": texts}) for texts in batches):
             worker = worker or start_worker()
-            for rows in byte_slices(texts):
-                yield worker(texts[rows].fill_null(""))
+            yield worker(rows["text"].fill_null(""))
 
     return on_texts(text)
 

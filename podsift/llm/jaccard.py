@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from podsift.llm.batches import byte_slices, map_texts, struct_array
+from podsift.llm.batches import in_slices, map_texts, struct_array
 from podsift.llm.components import connected_components, local_roots, with_component
 from podsift.llm.partenum import PartEnum
 from podsift.llm.shingles import shingle_sets
@@ -182,15 +182,14 @@ def _signatures(docs: DataFrame, width: int, scheme: PartEnum, common_slots: np.
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         is_common = np.zeros(COMMON_SLOTS, bool)
         is_common[shared_slots.value] = True
-        for batch in batches:
-            for rows in byte_slices(batch["text"]):
-                sets = zip(batch["doc_id"][rows].to_pylist(), shingle_sets(batch["text"][rows], width), strict=True)
-                signed = [(doc, *scheme.sign(own, ~is_common[own % COMMON_SLOTS])) for doc, own in sets if len(own)]
-                if signed:
-                    doc_ids, signatures, may_be_hot = zip(*signed, strict=True)
-                    doc_ids = np.repeat(doc_ids, [len(own) for own in signatures])
-                    salts = pa.array(doc_ids, mask=~np.concatenate(may_be_hot))
-                    yield pa.record_batch({"signature": np.concatenate(signatures), "doc_id": doc_ids, "salt": salts})
+        for rows in in_slices(batches):
+            sets = zip(rows["doc_id"].to_pylist(), shingle_sets(rows["text"], width), strict=True)
+            signed = [(doc, *scheme.sign(own, ~is_common[own % COMMON_SLOTS])) for doc, own in sets if len(own)]
+            if signed:
+                doc_ids, signatures, may_be_hot = zip(*signed, strict=True)
+                doc_ids = np.repeat(doc_ids, [len(own) for own in signatures])
+                salts = pa.array(doc_ids, mask=~np.concatenate(may_be_hot))
+                yield pa.record_batch({"signature": np.concatenate(signatures), "doc_id": doc_ids, "salt": salts})
 
     return docs.mapInArrow(sign, "signature bigint, doc_id bigint, salt bigint")
 

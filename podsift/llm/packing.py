@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from podsift.layout import DataError
-from podsift.llm.batches import byte_slices, offsets_of
+from podsift.llm.batches import in_slices, offsets_of
 from podsift.llm.tokens import broadcast_encoder
 from podsift.runtime.scratch import stage
 
@@ -93,9 +93,8 @@ def cut_pieces(docs: DataFrame, max_tokens: int, end_id: int, vocabulary: str |
         )
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in byte_slices(batch["text"]):
-                yield cut(batch["doc_id"][rows], *encoder.value.encode(batch["text"][rows].fill_null("")))
+        for rows in in_slices(batches):
+            yield cut(rows["doc_id"], *encoder.value.encode(rows["text"].fill_null("")))
 
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(encode, PIECES)
 

@@ -3,13 +3,22 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from podsift.llm.batches import SLICE_BYTES
 from podsift.runtime import files
 from podsift.runtime.session import apply_defaults
 from podsift.sources.tables import MIN_BYTES_PER_TASK, ROW_GROUP_BYTES
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """All rows and columns of a corpus table."""
+    """All rows and columns of a corpus table.
+
+    Spark's usual Arrow batch of 10,000 rows is large for texts, and both the JVM and Python hold copies of it. Unless
+    the session says otherwise, batches are therefore limited to what a task works on at once.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, SLICE_BYTES)
     return apply_defaults(spark).read.parquet(f"{data_dir}/{name}.parquet")
 
 

@@ -14,7 +14,8 @@ from tokenizers import Tokenizer
 from podsift.llm.batches import byte_slices, offsets_of, split_words
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
-MAX_REMEMBERED_BYTES = 64 * 2**20
+MAX_REMEMBERED_BYTES = 48 * 2**20
+MAX_REMEMBERED_PARTS = 512
 # The tokenizer keeps several structures for every byte that it is given, so it is given few at a time.
 BYTES_PER_CALL = 2 * 2**10
 _SPACING_PROBE = " It's  one of\tthe 12 \n\n3 naïve , ways . "
@@ -44,7 +45,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         whole, by_word = self._tokenize([_SPACING_PROBE]), self._tokenize(_SPACING_PROBE.split())
         self._drops_spacing = whole.values.equals(by_word.values)
-        self._forget()
+        self._remembered: list[tuple[pa.Array, pa.ListArray]] = []
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the texts' offsets among them."""
@@ -56,20 +57,22 @@ class Encoder:
         return ids.values.to_numpy(), ids.offsets.to_numpy()[text_offsets].astype(np.int64)
 
     def _recall(self, distinct: pa.Array) -> pa.ListArray:
-        if self._words.nbytes + self._ids.nbytes > MAX_REMEMBERED_BYTES:
-            self._forget()
+        """The ids of each word. The memory grows by a part per batch, so that it is never copied as a whole."""
+        n_bytes = sum(words.nbytes + ids.nbytes for words, ids in self._remembered)
+        if n_bytes > MAX_REMEMBERED_BYTES or len(self._remembered) > MAX_REMEMBERED_PARTS:
+            self._remembered.clear()
         # Looking the memory up in the batch builds a hash table of the batch, which is the smaller of the two.
-        wanted_at = pc.index_in(self._words, value_set=distinct).fill_null(-1).to_numpy()
-        places = np.full(len(distinct), -1)
-        places[wanted_at[wanted_at >= 0]] = np.flatnonzero(wanted_at >= 0)
-        unknown = distinct.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(unknown))
-        ids = pa.concat_arrays([self._ids, *self._tokenize_words(unknown)])
-        self._words, self._ids = pa.concat_arrays([self._words, unknown]), ids
-        return self._ids.take(places)
-
-    def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], _ID_LISTS)
+        known = pa.chunked_array([words for words, _ in self._remembered], pa.string())
+        wanted_at = pc.index_in(known, value_set=distinct).fill_null(-1).to_numpy()
+        bounds = offsets_of([len(words) for words, _ in self._remembered])
+        found = [ids.filter(wanted_at[at : at + len(ids)] >= 0) for at, (_, ids) in zip(bounds, self._remembered)]
+        places = wanted_at[wanted_at >= 0]
+        unknown = np.delete(np.arange(len(distinct)), places)
+        if len(unknown):
+            words = distinct.take(unknown)
+            found.append(pa.concat_arrays(list(self._tokenize_words(words))))
+            self._remembered.append((words, found[-1]))
+        return pa.chunked_array(found, _ID_LISTS).combine_chunks().take(np.argsort(np.append(places, unknown)))
 
     def _tokenize_words(self, words: pa.Array) -> Iterator[pa.ListArray]:
         """Words are encoded a line at a time, which costs far less than one by one, and told apart by position."""

@@ -28,7 +28,7 @@ COMPRESSION = {"level": 6, "hash_log": 18, "chain_log": 18, "search_log": 6, "mi
 # Savings and lengths are told apart from 0 to this many bytes.
 MAX_BYTES = 7
 N_GRADES = (MAX_BYTES + 1) ** 2
-REMEMBERED_WINDOWS = 2**19
+REMEMBERED_WINDOWS = 2**18
 N_FOLDS = 3
 # A word enters the toxic dictionary if it, or its stem, leans to toxic texts by this log-likelihood ratio.
 MIN_LEANING = 8.0
