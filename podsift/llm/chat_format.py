@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from podsift.llm.reply_trees import PATH, best_paths, chain_turns
+from podsift.llm.reply_trees import PATH, best_paths, chain_links, chain_turns
 
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
@@ -58,7 +58,8 @@ def format_trees(messages: DataFrame, per_tree: int | None = 1) -> DataFrame:
 
 def format_turns(turns: DataFrame) -> DataFrame:
     """``conv_id``, ``formatted`` and ``loss_spans`` for conversations given as in :func:`chain_turns`."""
-    return format_trees(chain_turns(turns)).selectExpr("tree_id AS conv_id", "formatted", "loss_spans")
+    paths = best_paths(chain_turns(turns), links=chain_links(turns))
+    return format_conversations(paths, PATH).selectExpr("tree_id AS conv_id", "formatted", "loss_spans")
 
 
 def read_turns(formatted: Column | str = "formatted") -> Column:

@@ -15,6 +15,8 @@ from podsift.runtime.scratch import stage
 MESSAGE = ["tree_id", "message_id"]
 PATH = ["tree_id", "leaf_id", "path_score"]
 
+_CHAINED = ("nullif(message_id - 1, 0) AS parent_id", "0D AS score")
+
 
 def chain_turns(turns: DataFrame) -> DataFrame:
     """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` as trees without branches: each replies to the one before.
@@ -25,21 +27,28 @@ def chain_turns(turns: DataFrame) -> DataFrame:
     return (
         turns.select(F.col("conv_id").alias("tree_id"), "turn", "role", "text")
         .withColumn("message_id", F.row_number().over(in_order))
-        .selectExpr(*MESSAGE, "nullif(message_id - 1, 0) AS parent_id", "0D AS score", "role", "text")
+        .selectExpr(*MESSAGE, *_CHAINED, "role", "text")
     )
 
 
-def best_paths(messages: DataFrame, per_tree: int | None = 1) -> DataFrame:
+def chain_links(turns: DataFrame) -> DataFrame:
+    """:func:`chain_turns` without roles and texts. That much follows from counting the turns, so no text is read."""
+    sizes = turns.groupBy(F.col("conv_id").alias("tree_id")).count()
+    return sizes.selectExpr("tree_id", "explode(sequence(1, int(count))) AS message_id").selectExpr("*", *_CHAINED)
+
+
+def best_paths(messages: DataFrame, per_tree: int | None = 1, links: DataFrame | None = None) -> DataFrame:
     """The messages on the ``per_tree`` best root-to-leaf paths of each tree, or on all paths if that is ``None``.
 
     Returns the ``PATH`` columns, ``position`` (1 at the root), ``message_id``, ``role`` and ``text``. Paths rank by
     their mean score, then by length, then by the smaller leaf id. A null or NaN score counts as 0. A message whose
     parent is null or absent is a root. Rows without a tree or message id, and messages in or below a cycle, are on no
-    path. Of rows with the same ids, the first by parent, score, role and text counts.
+    path. Of rows with the same ids, the first by parent, score, role and text counts. ``links`` may give the same
+    messages without role and text, where that is cheaper than reading them.
     """
     score = F.coalesce(F.nanvl(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0))
-    named = messages.select(*MESSAGE, "parent_id", score.alias("score"), "role", "text").dropna(subset=MESSAGE)
-    levels = _climb(named)
+    link = [*MESSAGE, "parent_id", score.alias("score")]
+    levels = _climb((messages if links is None else links).select(*link).dropna(subset=MESSAGE))
 
     parents = levels[0].select("tree_id", F.col("above").alias("message_id")).distinct()
     leaves = (
@@ -52,10 +61,10 @@ def best_paths(messages: DataFrame, per_tree: int | None = 1) -> DataFrame:
         best_first = Window.partitionBy("tree_id").orderBy(F.desc("path_score"), F.desc("position"), "leaf_id")
         leaves = leaves.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= per_tree)
 
-    along = Window.partitionBy(*PATH).orderBy("position", "parent_id", "score", "role", "text")
+    along = Window.partitionBy("tree_id", "leaf_id").orderBy("position", "parent_id", "score", "role", "text")
     return (
         _with_ancestors(leaves, levels)
-        .join(named, MESSAGE)
+        .join(messages.select(*link, "role", "text"), MESSAGE)
         .withColumn("is_repeat", F.lag("position").over(along).eqNullSafe(F.col("position")))
         .where("NOT is_repeat")
         .select(*PATH, "position", "message_id", "role", "text")
