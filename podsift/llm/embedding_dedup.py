@@ -1,27 +1,20 @@
-"""Near-duplicate vectors: candidates from the leaves of a projection forest, verified by their exact cosine.
-
-No pair is ever emitted. Each vector carries the list of its leaves, so a pair is counted only in the first leaf that
-it shares, and a tile returns one row per vector: its new links, and a root that spans the tile's classes.
-"""
+"""Near-duplicate vectors: candidates from the leaves of a projection forest, verified by their exact cosine."""
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from podsift.llm.components import connected_components, local_roots, with_component
+from podsift.llm.link_counts import count_links
 from podsift.llm.projection_trees import ProjectionForest, grow_leaves, unit_rows
 from podsift.operators.joins import join_on
 from podsift.runtime.scratch import stage
-from podsift.runtime.session import shuffle_partitions
 
 COMPARABLE = """
     vec_id IS NOT NULL AND label IS NOT NULL AND exists(embedding, x -> x != 0)
     AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('Infinity'))
 """
 DIGEST = ["digest_high", "digest_low"]
-TILE = ["leaf", "low_block", "high_block"]
 
 
 def near_duplicate_vectors(
@@ -44,70 +37,17 @@ def near_duplicate_vectors(
     copies = rows.where("digest_high IS NOT NULL").groupBy(*DIGEST, "group", "embedding")
     points = stage(copies.agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("n_copies")))
 
-    def compare(tile: pa.Table) -> pa.Table:
-        return _compare_tile(tile.sort_by("vec_id").combine_chunks(), min_cosine)
-
-    tiles = _tiles(points, grow_leaves(points, forest), 2 * forest.leaf_rows)
-    tiles = tiles.repartition(shuffle_partitions(vectors.sparkSession), *TILE).groupBy(*TILE)
-    found = stage(tiles.applyInArrow(compare, "vec_id bigint, root bigint, n_linked bigint"))
+    def compare(embeddings: pa.Array, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        units = unit_rows(embeddings)
+        return units[low] @ units[high].T >= min_cosine
 
-    linked = found.groupBy("vec_id").agg(F.sum("n_linked").alias("n_linked"))
-    counted = points.select(*DIGEST, "vec_id", "n_copies").join(linked, "vec_id", "left")
-    classes = with_component(counted, connected_components(found.select("vec_id", "root")), "vec_id")
-    classes = classes.selectExpr(*DIGEST, "n_copies - 1 + coalesce(n_linked, 0) AS n_links", "component_id AS root")
+    leaves = grow_leaves(points, forest).toDF("node", "bucket")
+    nodes = points.withColumnsRenamed({"vec_id": "node", "embedding": "value"})
+    counted = count_links(nodes, leaves, F.count("*") / (2 * forest.leaf_rows), compare)
+    classes = counted.selectExpr(*DIGEST, "n_links", "component_id AS root")
     return join_on(rows.select("vec_id", *DIGEST), stage(classes.where("n_links > 0")), DIGEST, "left").selectExpr(
         "vec_id",
         "coalesce(n_links, 0) AS n_links",
         "coalesce(root, vec_id) AS component_id",
         "vec_id <=> component_id AS kept",
     )
-
-
-def _tiles(points: DataFrame, leaves: DataFrame, block_rows: int) -> DataFrame:
-    """A leaf that could not be cut is dealt into blocks, and every two of its blocks meet in one tile."""
-    sizes = leaves.groupBy("leaf").agg(F.ceil(F.count("*") / block_rows).alias("n_blocks"))
-    placed = points.select("vec_id", "embedding", "n_copies").join(
-        leaves.groupBy("vec_id").agg(F.collect_list("leaf").alias("leaves")), "vec_id"
-    )
-    return (
-        join_on(placed.withColumn("leaf", F.explode("leaves")), stage(sizes.where("n_blocks > 1")), ["leaf"], "left")
-        .fillna(1, ["n_blocks"])
-        .selectExpr("*", "pmod(xxhash64(vec_id), n_blocks) AS block", "explode(sequence(0L, n_blocks - 1)) AS other")
-        .selectExpr(
-            "leaf",
-            "least(block, other) AS low_block",
-            "greatest(block, other) AS high_block",
-            "block <= other AS is_low",
-            "block >= other AS is_high",
-            "filter(leaves, earlier -> earlier < leaf) AS earlier_leaves",
-            "vec_id",
-            "embedding",
-            "n_copies",
-        )
-    )
-
-
-def _compare_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
-    vec_ids, n_copies = tile["vec_id"].to_numpy(), tile["n_copies"].to_numpy()
-    low, high = (np.flatnonzero(tile[side].to_numpy()) for side in ("is_low", "is_high"))
-    units = unit_rows(tile["embedding"].chunk(0))
-    linked = units[low] @ units[high].T >= min_cosine
-    if np.array_equal(low, high):
-        linked = np.triu(linked, 1)
-    has_link = linked.any(axis=1), linked.any(axis=0)
-    low, high, linked = low[has_link[0]], high[has_link[1]], linked[np.ix_(*has_link)]
-    one, other = np.nonzero(linked & ~_met_before(tile["earlier_leaves"].chunk(0), low, high))
-    one, other = low[one], high[other]
-
-    n_linked = np.bincount(one, n_copies[other], len(tile)) + np.bincount(other, n_copies[one], len(tile))
-    roots = vec_ids[local_roots(len(tile), one, other)]
-    return pa.table({"vec_id": vec_ids, "root": roots, "n_linked": n_linked.astype(np.int64)}).filter(n_linked > 0)
-
-
-def _met_before(earlier_leaves: pa.ListArray, rows: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """For each of the rows and each of the others, whether they have an earlier leaf in common."""
-    lists = earlier_leaves.take(np.concatenate([rows, others]))
-    leaves, column = np.unique(lists.flatten().to_numpy(), return_inverse=True)
-    is_in = np.zeros((len(lists), len(leaves)), np.float32)
-    is_in[pc.list_parent_indices(lists).to_numpy(), column] = 1
-    return is_in[: len(rows)] @ is_in[len(rows) :].T > 0

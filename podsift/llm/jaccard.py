@@ -1,4 +1,4 @@
-"""An exact Jaccard self-join on word shingles, which returns the classes of linked documents.
+"""An exact Jaccard self-join on word shingles, which returns the classes of linked documents and can count the links.
 
 1. Documents with equal sets collapse to one.
 2. PartEnum signatures put every pair that may link into a common bucket. Overlapping buckets merge into neighbourhoods,
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from podsift.llm.batches import in_slices, map_texts, struct_array
 from podsift.llm.components import connected_components, local_roots, with_component
+from podsift.llm.link_counts import count_links
 from podsift.llm.partenum import PartEnum
 from podsift.llm.shingles import shingle_sets
 from podsift.operators.joins import join_on
@@ -32,6 +33,7 @@ COMMON_SLOTS = 2**24
 N_PIVOTS = 4
 CELLS_PER_PRODUCT = 2**22
 
+LINKABLE = "n_shingles > 0 AND doc_id IS NOT NULL"
 ROW = ["doc_id", "text_hash"]
 TILE = ["neighbourhood", "low_block", "high_block"]
 
@@ -55,20 +57,41 @@ class JaccardJoin:
         A text that is null or has no word links with nothing. So does a row without an id, whose class is null. Rows
         that repeat an id are each returned.
         """
-        texts = docs.select(F.col("doc_id").cast("bigint"), "text", F.xxhash64("text").alias("text_hash"))
-        described = stage(texts.select(*ROW, _describe(self.shingle_words).alias("set")).select(*ROW, "set.*"))
+        texts, described = self._described(docs)
         members = stage(_with_first_copy(described))
-        distinct = join_on(texts, members.where("NOT (doc_id <=> first_copy)").select(*ROW), ROW, "anti")
-        distinct = distinct.where("doc_id IS NOT NULL").select("doc_id", "text")
-        weight = F.greatest(F.max("n_shingles"), F.lit(self.block_shingles // self.block_docs))
-        weights = members.groupBy("doc_id").agg(weight.alias("weight"))
-
-        scheme = PartEnum(self._exact_threshold)
-        signatures = _signatures(distinct, self.shingle_words, scheme, _common_slots(described))
-        neighbours = stage(_neighbourhoods(_bucket_leaders(signatures)).join(weights, "doc_id"))
+        neighbours = self._neighbours(texts, described, members)
         classes = with_component(members, self._verify(neighbours, texts.drop("text_hash")), "first_copy")
         return classes.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
+    def link_counts(self, docs: DataFrame) -> DataFrame:
+        """The :meth:`classes` with ``n_links``: the number of other rows that each row links to directly.
+
+        Copies are only counted. All pairs of different texts in a neighbourhood are compared, in bounded tiles, so a
+        group of near copies takes quadratic time here. Different texts under one id pool their links.
+        """
+        width, threshold = self.shingle_words, self._exact_threshold
+
+        def compare(tile_texts: pa.Array, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+            linked = np.zeros((len(tile_texts),) * 2, bool)
+            linked[similar_pairs(shingle_sets(tile_texts, width), threshold)] = True
+            return (linked | linked.T)[np.ix_(low, high)]
+
+        texts, described = self._described(docs)
+        neighbours = self._neighbours(texts, described, stage(_with_first_copy(described)))
+        copies = described.where(LINKABLE).groupBy("digest")
+        firsts = copies.agg(F.min(F.struct(*ROW)).alias("first"), F.count("*").alias("n_copies"))
+        points = join_on(texts, stage(firsts.select("first.*", "digest", "n_copies")), ROW, "inner")
+        counted = count_links(
+            stage(points.dropDuplicates(["digest"]).selectExpr("doc_id node", "text value", "digest", "n_copies")),
+            neighbours.selectExpr("doc_id AS node", "neighbourhood AS bucket", "weight"),
+            F.sum("weight") / self.block_shingles,
+            compare,
+        )
+        rows = described.selectExpr("doc_id", "n_shingles", f"IF({LINKABLE}, digest, NULL) AS digest")
+        return join_on(rows, stage(counted.where("n_links > 0")), ["digest"], "left").selectExpr(
+            "doc_id", "n_shingles", "coalesce(component_id, doc_id) AS component_id", "zeroifnull(n_links) AS n_links"
+        )
+
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """The rows, with all their columns, whose id is the smallest of its class or null."""
         return join_on(docs, self.classes(docs).where("doc_id != component_id").select("doc_id"), ["doc_id"], "anti")
@@ -77,6 +100,21 @@ class JaccardJoin:
     def _exact_threshold(self) -> Fraction:
         return Fraction(self.threshold).limit_denominator(10**6)
 
+    def _described(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The texts under the key ``ROW``, and what :func:`_describe` says of each, stored."""
+        texts = docs.select(F.col("doc_id").cast("bigint"), "text", F.xxhash64("text").alias("text_hash"))
+        return texts, stage(texts.select(*ROW, _describe(self.shingle_words).alias("set")).select(*ROW, "set.*"))
+
+    def _neighbours(self, texts: DataFrame, described: DataFrame, members: DataFrame) -> DataFrame:
+        """The ``neighbourhood``, ``doc_id`` and ``weight`` of first copies. Any two that link share a neighbourhood."""
+        distinct = join_on(texts, members.where("NOT (doc_id <=> first_copy)").select(*ROW), ROW, "anti")
+        distinct = distinct.where("doc_id IS NOT NULL").select("doc_id", "text")
+        weight = F.greatest(F.max("n_shingles"), F.lit(self.block_shingles // self.block_docs))
+        weights = members.groupBy("doc_id").agg(weight.alias("weight"))
+        scheme = PartEnum(self._exact_threshold)
+        signatures = _signatures(distinct, self.shingle_words, scheme, _common_slots(described))
+        return stage(_neighbourhoods(_bucket_leaders(signatures)).join(weights, "doc_id"))
+
     def _verify(self, neighbours: DataFrame, texts: DataFrame) -> DataFrame:
         """The connected components of all links within neighbourhoods."""
         pivots = F.array(*(F.min_by("doc_id", F.xxhash64("doc_id", F.lit(draw))) for draw in range(N_PIVOTS)))
@@ -196,7 +234,7 @@ def _signatures(docs: DataFrame, width: int, scheme: PartEnum, common_slots: np.
 
 def _with_first_copy(described: DataFrame) -> DataFrame:
     """Add ``first_copy``: the smallest id with the same set, or null for a row that links with nothing."""
-    linkable = F.expr("n_shingles > 0 AND doc_id IS NOT NULL")
+    linkable = F.expr(LINKABLE)
     copied = described.where(linkable).groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
     rows = join_on(described.drop("repeats"), stage(copied.where("n > 1").drop("n")), ["digest"], "left")
     return rows.select(*ROW, "n_shingles", F.when(linkable, F.coalesce("first", "doc_id")).alias("first_copy"))

@@ -1,6 +1,7 @@
 """The Jaccard join, its signatures and connected components, each against brute force."""
 
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations, pairwise
 
@@ -30,7 +31,8 @@ def brute_force(texts: dict[int, str], join: JaccardJoin) -> list[tuple]:
     percent = round(100 * join.threshold)
     shared = ((a, b, len(sets[a] & sets[b])) for a, b in combinations(sets, 2))
     links = [(a, b) for a, b, n in shared if n and 100 * n >= percent * (len(sets[a]) + len(sets[b]) - n)]
-    return sorted((doc_id, len(sets[doc_id]), root) for doc_id, root in smallest_reachable(sets, links).items())
+    roots, n_links = smallest_reachable(sets, links), Counter(end for link in links for end in link)
+    return sorted((doc_id, len(sets[doc_id]), roots[doc_id], n_links[doc_id]) for doc_id in sets)
 
 
 def troublesome_texts() -> dict[int, str]:
@@ -84,7 +86,19 @@ def test_signatures_avoid_known_boilerplate():
 @pytest.mark.parametrize("join", [JaccardJoin(3, 0.9), JaccardJoin(block_docs=16)], ids=["one block", "many blocks"])
 def test_classes_equal_those_of_all_pairs(spark, join):
     texts = troublesome_texts()
-    assert rows_of(join.classes(documents(spark, texts))) == brute_force(texts, join)
+    assert rows_of(join.classes(documents(spark, texts))) == [row[:3] for row in brute_force(texts, join)]
+
+
+def test_link_counts_equal_those_of_all_pairs(spark):
+    texts, join = troublesome_texts(), JaccardJoin(block_docs=16)
+    assert rows_of(join.link_counts(documents(spark, texts))) == brute_force(texts, join)
+
+
+def test_a_repeated_row_is_a_link_and_a_nameless_one_is_none(spark):
+    text = prose(1, 100)
+    docs = documents(spark, [(2, text), (2, text), (4, edited(text, 1, 1)), (None, text), (5, None), (6, None)])
+    expected = [(None, None, 0), (2, 2, 2), (2, 2, 2), (4, 2, 2), (5, 5, 0), (6, 6, 0)]
+    assert rows_of(JaccardJoin().link_counts(docs), "doc_id", "component_id", "n_links") == expected
 
 
 def test_repeated_and_nameless_rows_on_the_paths_for_huge_tables(spark, as_if_huge):
@@ -97,6 +111,7 @@ def test_repeated_and_nameless_rows_on_the_paths_for_huge_tables(spark, as_if_hu
 
 def test_no_documents_give_no_classes(spark):
     assert JaccardJoin().classes(documents(spark, {})).collect() == []
+    assert JaccardJoin().link_counts(documents(spark, {})).collect() == []
 
 
 def test_the_job_equals_its_sql(spark, data_dir):
