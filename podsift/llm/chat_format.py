@@ -11,10 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from podsift.llm.reply_trees import PATH, best_paths, chain_links, chain_turns
+from podsift.llm.reply_trees import MESSAGE, PATH, best_paths, best_steps, chain_links
 
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
+AFTER_ALL_TURNS = 2**63 - 1
 
 
 def escape(text: Column) -> Column:
@@ -36,8 +37,9 @@ def format_conversations(turns: DataFrame, keys: Sequence[str], trained_role: st
     """
     header = F.concat(F.lit(TURN_START), F.url_encode(F.coalesce("role", F.lit(""))), F.lit("\n"))
     body = escape(F.coalesce("text", F.lit("")))
-    parts = turns.select(*keys, "position", "role", header.alias("header"), body.alias("body"))
-    before = Window.partitionBy(*keys).orderBy("position", "header", "body").rowsBetween(Window.unboundedPreceding, -1)
+    parts = turns.select(*keys, "position", "role", "text", header.alias("header"), body.alias("body"))
+    in_order = Window.partitionBy(*keys).orderBy("position", F.coalesce("role", F.lit("")), "text")
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
     offset = F.zeroifnull(F.sum(F.octet_length("header") + F.octet_length("body") + len(TURN_END)).over(before))
     span = F.struct((F.col("offset") + F.octet_length("header")).alias("start"), F.octet_length("body").alias("length"))
     turn = F.struct("offset", F.concat("header", "body", F.lit(TURN_END)).alias("turn"))
@@ -57,9 +59,22 @@ def format_trees(messages: DataFrame, per_tree: int | None = 1) -> DataFrame:
 
 
 def format_turns(turns: DataFrame) -> DataFrame:
-    """``conv_id``, ``formatted`` and ``loss_spans`` for conversations given as in :func:`chain_turns`."""
-    paths = best_paths(chain_turns(turns), links=chain_links(turns))
-    return format_conversations(paths, PATH).selectExpr("tree_id AS conv_id", "formatted", "loss_spans")
+    """``conv_id``, ``formatted`` and ``loss_spans`` for rows of ``conv_id``, ``turn``, ``role`` and ``text``.
+
+    Each turn replies to the one before. Every row with a ``conv_id`` is formatted, repeated or not. Rows without a turn
+    come last, and those of one turn are ordered by role and text.
+    """
+    message_id = F.coalesce("turn", F.lit(AFTER_ALL_TURNS)).alias("message_id")
+    said = turns.select(F.col("conv_id").alias("tree_id"), message_id, "role", "text").dropna(subset="tree_id")
+    steps = best_steps(chain_links(said)).select(*MESSAGE, F.col("position").alias("step"))
+    # A join would move the texts to their steps and then again to their conversation. This way they move once.
+    placed = (
+        said.unionByName(steps, allowMissingColumns=True)
+        .repartition("tree_id")
+        .withColumn("position", F.max("step").over(Window.partitionBy(*MESSAGE)))
+        .where("step IS NULL")
+    )
+    return format_conversations(placed, ["tree_id"]).withColumnRenamed("tree_id", "conv_id")
 
 
 def read_turns(formatted: Column | str = "formatted") -> Column:

@@ -2,7 +2,8 @@
 
 A message has ``tree_id``, ``message_id``, ``parent_id``, ``score``, ``role`` and ``text``. Self-joins double the
 distance that each message sees towards its root, so a tree of depth d takes about log2(d) joins. They run on ids and
-scores alone, and no path is ever held as a list. Texts are fetched only for the chosen paths.
+scores alone, and no path is ever held as a list. Texts are fetched only for the chosen paths. A message with very many
+replies, or on very many paths, is salted in the joins that it would flood.
 """
 
 from functools import reduce
@@ -10,46 +11,30 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from podsift.operators.joins import join_on
+from podsift.runtime.limits import HOT_KEY_ROWS
 from podsift.runtime.scratch import stage
 
 MESSAGE = ["tree_id", "message_id"]
 PATH = ["tree_id", "leaf_id", "path_score"]
 
-_CHAINED = ("nullif(message_id - 1, 0) AS parent_id", "0D AS score")
 
+def chain_links(messages: DataFrame) -> DataFrame:
+    """Trees without branches: each distinct ``message_id`` of a tree replies to the next smaller one."""
+    in_order = Window.partitionBy("tree_id").orderBy("message_id")
+    ids = messages.select(*MESSAGE).distinct()
+    return ids.select("*", F.lag("message_id").over(in_order).alias("parent_id"), F.lit(0.0).alias("score"))
 
-def chain_turns(turns: DataFrame) -> DataFrame:
-    """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` as trees without branches: each replies to the one before.
-
-    Every row is a message, repeated or not. Rows without a turn come last; equal turns are ordered by role and text.
-    """
-    in_order = Window.partitionBy("tree_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
-    return (
-        turns.select(F.col("conv_id").alias("tree_id"), "turn", "role", "text")
-        .withColumn("message_id", F.row_number().over(in_order))
-        .selectExpr(*MESSAGE, *_CHAINED, "role", "text")
-    )
 
+def best_steps(links: DataFrame, per_tree: int | None = 1) -> DataFrame:
+    """The steps of the ``per_tree`` best root-to-leaf paths of each tree, or of all paths if that is ``None``.
 
-def chain_links(turns: DataFrame) -> DataFrame:
-    """:func:`chain_turns` without roles and texts. That much follows from counting the turns, so no text is read."""
-    sizes = turns.groupBy(F.col("conv_id").alias("tree_id")).count()
-    return sizes.selectExpr("tree_id", "explode(sequence(1, int(count))) AS message_id").selectExpr("*", *_CHAINED)
-
-
-def best_paths(messages: DataFrame, per_tree: int | None = 1, links: DataFrame | None = None) -> DataFrame:
-    """The messages on the ``per_tree`` best root-to-leaf paths of each tree, or on all paths if that is ``None``.
-
-    Returns the ``PATH`` columns, ``position`` (1 at the root), ``message_id``, ``role`` and ``text``. Paths rank by
-    their mean score, then by length, then by the smaller leaf id. A null or NaN score counts as 0. A message whose
+    Returns the ``PATH`` columns, ``message_id`` and ``position`` (1 at the root); no role or text is read. Paths rank
+    by their mean score, then by length, then by the smaller leaf id. A null or NaN score counts as 0. A message whose
     parent is null or absent is a root. Rows without a tree or message id, and messages in or below a cycle, are on no
-    path. Of rows with the same ids, the first by parent, score, role and text counts. ``links`` may give the same
-    messages without role and text, where that is cheaper than reading them.
+    path. Of rows with the same ids, the first by parent and score counts.
     """
-    score = F.coalesce(F.nanvl(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0))
-    link = [*MESSAGE, "parent_id", score.alias("score")]
-    levels = _climb((messages if links is None else links).select(*link).dropna(subset=MESSAGE))
-
+    levels = _climb(_links(links))
     parents = levels[0].select("tree_id", F.col("above").alias("message_id")).distinct()
     leaves = (
         _rooted(levels)
@@ -60,17 +45,32 @@ def best_paths(messages: DataFrame, per_tree: int | None = 1, links: DataFrame |
         # Spark applies such a limit before the shuffle as well, so a tree with very many leaves floods no task.
         best_first = Window.partitionBy("tree_id").orderBy(F.desc("path_score"), F.desc("position"), "leaf_id")
         leaves = leaves.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= per_tree)
+    return _with_ancestors(leaves, levels, per_tree).select(*PATH, "message_id", "position")
+
 
+def best_paths(messages: DataFrame, per_tree: int | None = 1) -> DataFrame:
+    """The :func:`best_steps` with their ``role`` and ``text``, which also decide between rows that still tie."""
     along = Window.partitionBy("tree_id", "leaf_id").orderBy("position", "parent_id", "score", "role", "text")
     return (
-        _with_ancestors(leaves, levels)
-        .join(messages.select(*link, "role", "text"), MESSAGE)
+        _join_steps(best_steps(messages, per_tree), _links(messages, "role", "text"), "inner", per_tree)
         .withColumn("is_repeat", F.lag("position").over(along).eqNullSafe(F.col("position")))
         .where("NOT is_repeat")
         .select(*PATH, "position", "message_id", "role", "text")
     )
 
 
+def _links(messages: DataFrame, *carried: str) -> DataFrame:
+    score = F.coalesce(F.nanvl(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0))
+    return messages.select(*MESSAGE, "parent_id", score.alias("score"), *carried).dropna(subset=MESSAGE)
+
+
+def _join_steps(steps: DataFrame, messages: DataFrame, how: str, per_tree: int | None) -> DataFrame:
+    """A message is on ``per_tree`` paths at most, so it can be hot only where that is no limit to speak of."""
+    if per_tree is not None and per_tree < HOT_KEY_ROWS.of(steps.sparkSession):
+        return steps.join(messages, MESSAGE, how)
+    return join_on(stage(steps), messages, MESSAGE, how)
+
+
 def _climb(messages: DataFrame) -> list[DataFrame]:
     """Level k sums ``depth`` and ``score`` over 2^k messages upwards, and names the next one ``above`` them.
 
@@ -87,7 +87,7 @@ def _climb(messages: DataFrame) -> list[DataFrame]:
             .unionByName(climbing)
             .selectExpr("tree_id", "message_id AS above", "struct(above, depth, score) AS upper")
         )
-        doubled = climbing.join(upper, ["tree_id", "above"], "left").selectExpr(
+        doubled = join_on(climbing, upper, ["tree_id", "above"], "left").selectExpr(
             *MESSAGE,
             "upper.above",
             "depth + coalesce(upper.depth, 0) AS depth",
@@ -105,14 +105,14 @@ def _rooted(levels: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, levels).where("above IS NULL")
 
 
-def _with_ancestors(leaves: DataFrame, levels: list[DataFrame]) -> DataFrame:
+def _with_ancestors(leaves: DataFrame, levels: list[DataFrame], per_tree: int | None) -> DataFrame:
     """Each distance is one sum of powers of two. Taking the long jumps first keeps the early joins small."""
     steps = leaves
     for exponent in reversed(range(len(levels) - 1)):
         stay = F.struct("message_id", "position")
         jump = F.struct(F.col("above").alias("message_id"), (F.col("position") - 2**exponent).alias("position"))
         steps = (
-            steps.join(_climbing(levels[exponent]).select(*MESSAGE, "above"), MESSAGE, "left")
+            _join_steps(steps, _climbing(levels[exponent]).select(*MESSAGE, "above"), "left", per_tree)
             .select(*PATH, F.inline(F.array(stay, jump)))
             .where("position >= 1")
         )
