@@ -5,6 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from podsift.llm.clumps import find_clumps
 from podsift.llm.link_counts import count_links
 from podsift.llm.projection_trees import ProjectionForest, grow_leaves, unit_rows
 from podsift.operators.joins import join_on
@@ -41,9 +42,16 @@ def near_duplicate_vectors(
         units = unit_rows(embeddings)
         return units[low] @ units[high].T >= min_cosine
 
-    leaves = grow_leaves(points, forest).toDF("node", "bucket")
-    nodes = points.withColumnsRenamed({"vec_id": "node", "embedding": "value"})
-    counted = count_links(nodes, leaves, F.count("*") / (2 * forest.leaf_rows), compare)
+    # If a whole clump had a say in the cuts, it would outweigh the strangers in its leaf, however many they are.
+    clumps = find_clumps(points, min_cosine, forest)
+    leaves = grow_leaves(join_on(points, clumps, ["vec_id"], "left"), forest, guides="is_surplus IS NOT TRUE")
+    counted = count_links(
+        points.withColumnsRenamed({"vec_id": "node", "embedding": "value"}),
+        leaves.selectExpr("vec_id AS node", "leaf AS bucket", "1 AS weight"),
+        forest.block_rows,
+        compare,
+        cores=clumps.selectExpr("vec_id AS node", "clump AS core"),
+    )
     classes = counted.selectExpr(*DIGEST, "n_links", "component_id AS root")
     return join_on(rows.select("vec_id", *DIGEST), stage(classes.where("n_links > 0")), DIGEST, "left").selectExpr(
         "vec_id",

@@ -23,6 +23,7 @@ from podsift.llm.components import connected_components, local_roots, with_compo
 from podsift.llm.link_counts import count_links
 from podsift.llm.partenum import PartEnum
 from podsift.llm.shingles import shingle_sets
+from podsift.llm.tiles import TILE, into_tiles, plan_blocks
 from podsift.operators.joins import join_on
 from podsift.runtime.scratch import stage
 
@@ -35,7 +36,6 @@ CELLS_PER_PRODUCT = 2**22
 
 LINKABLE = "n_shingles > 0 AND doc_id IS NOT NULL"
 ROW = ["doc_id", "text_hash"]
-TILE = ["neighbourhood", "low_block", "high_block"]
 
 
 @dataclass(frozen=True)
@@ -84,7 +84,7 @@ class JaccardJoin:
         counted = count_links(
             stage(points.dropDuplicates(["digest"]).selectExpr("doc_id node", "text value", "digest", "n_copies")),
             neighbours.selectExpr("doc_id AS node", "neighbourhood AS bucket", "weight"),
-            F.sum("weight") / self.block_shingles,
+            self.block_shingles,
             compare,
         )
         rows = described.selectExpr("doc_id", "n_shingles", f"IF({LINKABLE}, digest, NULL) AS digest")
@@ -126,7 +126,7 @@ class JaccardJoin:
         diagonal = (
             join_on(neighbours, large, ["neighbourhood"], "left")
             .select("neighbourhood", "doc_id", F.explode(blocks.otherwise(own_block)).alias("low_block"))
-            .withColumn("high_block", F.col("low_block"))
+            .selectExpr("neighbourhood AS bucket", "doc_id", "low_block", "low_block AS high_block")
         )
         components = connected_components(self._links_within(diagonal, texts))
         if large.isEmpty():
@@ -137,23 +137,9 @@ class JaccardJoin:
 
     def _tiles_of_outsiders(self, crowd: DataFrame) -> DataFrame:
         """Tiles that pair each member outside its neighbourhood's largest class with all other members."""
-        sizes = crowd.groupBy("neighbourhood", "component_id").agg(F.sum("weight").alias("weight"))
-        plans = sizes.groupBy("neighbourhood").agg(
-            F.max(F.struct("weight", "component_id"))["component_id"].alias("main_class"),
-            F.ceil(F.max("weight") / self.block_shingles).alias("n_inner"),
-            F.ceil((F.sum("weight") - F.max("weight")) / self.block_shingles).alias("n_outer"),
-        )
-        return (
-            join_on(crowd, stage(plans.where("n_outer > 0")), ["neighbourhood"], "inner")
-            .selectExpr("*", "component_id = main_class AS is_inner", "xxhash64(doc_id) AS draw")
-            .selectExpr(
-                "neighbourhood",
-                "doc_id",
-                "IF(is_inner, n_outer + pmod(draw, n_inner), pmod(draw, n_outer)) AS own",
-                "explode(sequence(0L, n_outer + IF(is_inner, 0, n_inner) - 1)) AS other",
-            )
-            .selectExpr("neighbourhood", "doc_id", "least(own, other) low_block", "greatest(own, other) high_block")
-        )
+        members = crowd.selectExpr("neighbourhood AS bucket", "doc_id", "weight", "component_id AS core")
+        planned = join_on(members, stage(plan_blocks(members, self.block_shingles)), ["bucket"], "inner")
+        return into_tiles(planned, "doc_id").select("doc_id", *TILE)
 
     def _links_within(self, tiles: DataFrame, texts: DataFrame) -> DataFrame:
         """For each tile, enough verified links to span its classes: never all pairs."""

@@ -1,8 +1,7 @@
 """Counting the links within overlapping buckets of candidates, without ever emitting a pair.
 
-A large bucket is dealt into blocks, and every two of its blocks meet in one tile of bounded size. Each node carries the
-list of its buckets, so a pair is counted only in the first that it shares. A tile returns one row per node: its new
-links, and a root that spans the tile's classes.
+Buckets are compared in tiles of bounded size. Each node carries the list of its buckets, so a pair is counted only in
+the first that it shares. A tile returns one row per node: its new links, and a root that spans the tile's classes.
 """
 
 from collections.abc import Callable
@@ -10,61 +9,60 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from podsift.llm.components import connected_components, local_roots, with_component
+from podsift.llm.tiles import TILE, into_tiles, plan_blocks
 from podsift.operators.joins import join_on
 from podsift.runtime.scratch import stage
-from podsift.runtime.session import shuffle_partitions
-
-TILE = ["bucket", "low_block", "high_block"]
+from podsift.runtime.session import shuffle_partitions, small_frame
 
 # Given a tile's values and two lists of their indices: for each of the first and each of the second, whether they link.
 Comparison = Callable[[pa.Array, np.ndarray, np.ndarray], np.ndarray]
 
 
-def count_links(points: DataFrame, members: DataFrame, n_blocks: Column, compare: Comparison) -> DataFrame:
+def count_links(
+    points: DataFrame, members: DataFrame, block_weight: int, compare: Comparison, cores: DataFrame | None = None
+) -> DataFrame:
     """Add ``n_links`` and ``component_id`` to stored rows of ``node``, ``value`` and ``n_copies``, and drop the value.
 
-    ``members`` says which ``node`` is in which ``bucket``, and the aggregate ``n_blocks`` into how many blocks a bucket
-    is dealt. A point links to its own other copies, and to all copies of its partners.
+    ``members`` says which ``node`` is in which ``bucket``, and with what ``weight`` it fills a block. A point links to
+    its own other copies, and to all copies of its partners. ``cores`` may give a ``node`` one ``core``: a set whose
+    nodes are all known to link with each other, under an id that no bucket has. Their links follow from its size.
     """
 
     def tally(tile: pa.Table) -> pa.Table:
         return _tally(tile.sort_by("node").combine_chunks(), compare)
 
-    tiles = _tiles(points, members, n_blocks).repartition(shuffle_partitions(points.sparkSession), *TILE)
-    found = stage(tiles.groupBy(*TILE).applyInArrow(tally, "node bigint, root bigint, n_linked bigint"))
+    if cores is None:
+        cores = small_frame(points.sparkSession, [], "node bigint, core bigint")
+    tiles = _tiles(points, members, cores, block_weight).repartition(shuffle_partitions(points.sparkSession), *TILE)
+    compared = tiles.groupBy(*TILE).applyInArrow(tally, "node bigint, root bigint, n_linked bigint")
+    found = stage(compared.unionByName(_tally_cores(points, cores)))
     linked = found.groupBy("node").agg(F.sum("n_linked").alias("n_links"))
     counted = points.drop("value").join(linked, "node", "left")
     classes = with_component(counted, connected_components(found.select("node", "root")), "node")
     return classes.withColumn("n_links", F.col("n_copies") - 1 + F.zeroifnull("n_links"))
 
 
-def _tiles(points: DataFrame, members: DataFrame, n_blocks: Column) -> DataFrame:
-    large = stage(members.groupBy("bucket").agg(F.ceil(n_blocks).alias("n_blocks")).where("n_blocks > 1"))
-    placed = points.select("node", "value", "n_copies").join(
-        members.groupBy("node").agg(F.collect_list("bucket").alias("buckets")), "node"
-    )
-    return (
-        join_on(placed.withColumn("bucket", F.explode("buckets")), large, ["bucket"], "left")
-        .fillna(1, ["n_blocks"])
-        .selectExpr("*", "pmod(xxhash64(node), n_blocks) AS block", "explode(sequence(0L, n_blocks - 1)) AS other")
-        .selectExpr(
-            "bucket",
-            "least(block, other) AS low_block",
-            "greatest(block, other) AS high_block",
-            "block <= other AS is_low",
-            "block >= other AS is_high",
-            "filter(buckets, earlier -> earlier < bucket) AS earlier_buckets",
-            "node",
-            "value",
-            "n_copies",
-        )
+def _tiles(points: DataFrame, members: DataFrame, cores: DataFrame, block_weight: int) -> DataFrame:
+    """A core counts as the earliest of a node's buckets, so no tile counts its pairs again."""
+    plans = stage(plan_blocks(join_on(members, cores, ["node"], "left"), block_weight))
+    buckets = join_on(members.groupBy("node").agg(F.collect_list("bucket").alias("buckets")), cores, ["node"], "left")
+    placed = points.select("node", "value", "n_copies").join(buckets, "node").withColumn("bucket", F.explode("buckets"))
+    return into_tiles(join_on(placed, plans, ["bucket"], "left"), "node").selectExpr(
+        "* EXCEPT (buckets, core)",
+        "array_compact(array(core)) || filter(buckets, earlier -> earlier < bucket) AS earlier_buckets",
     )
 
 
+def _tally_cores(points: DataFrame, cores: DataFrame) -> DataFrame:
+    within = join_on(points.select("node", "n_copies"), cores, ["node"], "inner")
+    totals = stage(within.groupBy("core").agg(F.min("node").alias("root"), F.sum("n_copies").alias("n_rows")))
+    return join_on(within, totals, ["core"], "inner").selectExpr("node", "root", "n_rows - n_copies AS n_linked")
+
+
 def _tally(tile: pa.Table, compare: Comparison) -> pa.Table:
     nodes, n_copies = tile["node"].to_numpy(), tile["n_copies"].to_numpy()
     low, high = (np.flatnonzero(tile[side].to_numpy()) for side in ("is_low", "is_high"))

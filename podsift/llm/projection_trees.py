@@ -48,6 +48,11 @@ class ProjectionForest:
     sample_rows: int = 4_096
     seed: int = DEFAULT_SEED
 
+    @property
+    def block_rows(self) -> int:
+        """Cuts come from samples, so leaves vary in size. A leaf with more rows is one that no cut divides."""
+        return 2 * self.leaf_rows
+
     def project(self, node: int, vectors: pa.Array) -> np.ndarray:
         """The vectors along the direction of each place under the node. Place p has the children 2p + 1 and 2p + 2."""
         rows = unit_rows(vectors)
@@ -85,16 +90,20 @@ class ProjectionForest:
         return cuts
 
 
-def grow_leaves(points: DataFrame, forest: ProjectionForest) -> DataFrame:
-    """``vec_id`` and ``leaf``, for stored rows of ``vec_id``, ``embedding`` and ``group``. Groups share no leaf."""
+def grow_leaves(points: DataFrame, forest: ProjectionForest, guides: str = "true") -> DataFrame:
+    """``vec_id`` and ``leaf``, for stored rows of ``vec_id``, ``embedding`` and ``group``. Groups share no leaf.
+
+    Every row is placed in every tree, but only those that meet the condition ``guides`` have a say in the cuts.
+    """
     roots = F.array(*(F.xxhash64("group", F.lit(forest.seed), F.lit(tree)) for tree in range(forest.n_trees)))
-    rows, passes = points.select("vec_id", "embedding", F.explode(roots).alias("node")), []
+    carried = "vec_id", "embedding", F.expr(guides).alias("is_guide")
+    rows, passes = points.select(*carried, F.explode(roots).alias("node")), []
     while True:
         passes.append(stage(_descend(rows, forest)))
         still_open = passes[-1].where("is_open").select("vec_id", "node")
         if still_open.isEmpty():
             return reduce(DataFrame.unionByName, passes).where("NOT is_open").selectExpr("vec_id", "node AS leaf")
-        rows = points.select("vec_id", "embedding").join(still_open, "vec_id")
+        rows = points.select(*carried).join(still_open, "vec_id")
 
 
 def _descend(rows: DataFrame, forest: ProjectionForest) -> DataFrame:
@@ -117,9 +126,10 @@ def _descend(rows: DataFrame, forest: ProjectionForest) -> DataFrame:
             arrived = batch.select(["vec_id", "node"]).take(np.concatenate(arrivals))
             yield arrived.append_column("place", pa.array(np.concatenate(places)))
 
-    crowded = rows.groupBy("node").agg(F.count("*").alias("n_rows")).where(F.col("n_rows") > forest.leaf_rows)
+    guides = rows.where("is_guide")
+    crowded = guides.groupBy("node").agg(F.count("*").alias("n_rows")).where(F.col("n_rows") > forest.leaf_rows)
     is_drawn = F.pmod(F.xxhash64("vec_id", "node"), "n_rows") < forest.sample_rows
-    samples = join_on(rows, stage(crowded), ["node"], "inner").where(is_drawn).groupBy("node")
+    samples = join_on(guides, stage(crowded), ["node"], "inner").where(is_drawn).groupBy("node")
     cuts = stage(samples.applyInArrow(choose_cuts, "node bigint, cuts array<double>"))
     routed = join_on(rows, cuts, ["node"], "left").mapInArrow(route, "vec_id bigint, node bigint, place bigint")
     return routed.selectExpr("vec_id", "xxhash64(node, place) AS node", f"place >= {N_CUTS} AS is_open")

@@ -5,9 +5,10 @@ import math
 import numpy as np
 import pytest
 
-from podsift.llm import queries, queries_sql
+from podsift.llm import link_counts, queries, queries_sql
 from podsift.llm.embedding_dedup import near_duplicate_vectors
 from podsift.llm.projection_trees import ProjectionForest
+from podsift.llm.tiles import into_tiles
 from podsift.runtime.session import small_frame
 from tests.comparison import assert_matches_sql, frame
 from tests.llm.corpus import rows_of, smallest_reachable, with_clashing_columns
@@ -45,6 +46,27 @@ def test_deep_trees_find_pairs_at_the_threshold_and_count_clumps_exactly(spark):
     assert found.kept.equals(found.component_id == found.index)
 
 
+def test_a_large_clump_takes_linear_work_and_its_fringe_is_still_counted(spark, monkeypatch):
+    draws, forest, n_tiled = np.random.default_rng(1), ProjectionForest(leaf_rows=40), []
+    spread = units(draws.normal(size=(300, 48)))
+    clump, fringe = (at_cosine(np.repeat(spread[:1], n, axis=0), c, draws) for n, c in [(2_000, 0.999), (20, 0.931)])
+    points = np.vstack([spread, clump, fringe, clump[:30]])
+    linked = units(points) @ units(points).T >= 0.93
+
+    def count_tiled_rows(*arguments):
+        tiles = into_tiles(*arguments)
+        n_tiled.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(link_counts, "into_tiles", count_tiled_rows)
+    rows = vectors_of(spark, [(n, vector, 0) for n, vector in enumerate((1e200 * points).tolist())])
+    found = frame(near_duplicate_vectors(rows, forest=forest), "vec_id")
+    assert found.n_links.tolist() == (linked.sum(axis=1) - 1).tolist()
+    assert found.component_id.tolist() == [*range(300), *[0] * (len(points) - 300)]
+    # Comparing all pairs would move each vector of the clump 25 times in every tree.
+    assert n_tiled[0] < 2 * forest.n_trees * len(points)
+
+
 def test_unusable_vectors_link_with_nothing(spark, as_if_huge):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]] * 2
     alone = [*((vector, 1) for vector in unusable), ([1.0, 2.0], None), ([1.0, 2.0], None), ([1.0, 2.0, 0.0], 1)]
