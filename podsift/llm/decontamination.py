@@ -19,7 +19,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from podsift.operators.joins import join_on, null_safe_join
+from podsift.llm.bloom import maybe_among
+from podsift.operators.joins import fits_broadcast, join_on, null_safe_join
 from podsift.runtime.scratch import stage
 from podsift.runtime.session import shuffle_partitions
 
@@ -115,7 +116,11 @@ class Decontaminator:
         """The stretches of ``words`` that hold all windows with an anchor in them; each is under three windows long."""
         runs = docs.select("doc_id", _words().alias("words")).select("doc_id", F.posexplode(self._runs()))
         hashed = runs.select("doc_id", "pos", F.xxhash64("col").alias("anchor"))
-        hits = join_on(hashed, stage(self._anchors(items)), ["anchor"], "inner")
+        anchors = stage(self._anchors(items))
+        if not fits_broadcast(anchors):
+            # Without the filter, this join would shuffle every shingle of the corpus.
+            hashed = stage(maybe_among(hashed, anchors, "anchor"))
+        hits = join_on(hashed, anchors, ["anchor"], "inner")
         stretches = hits.groupBy("doc_id", "n_shingles", F.expr("pos DIV n_shingles").alias("tile")).agg(
             F.greatest(F.min("pos") - F.col("n_shingles") + 1, F.lit(0)).alias("first_word"),
             (F.max("pos") + F.col("n_shingles") + self.shingle_words - 1).alias("end_word"),

@@ -7,6 +7,7 @@ import pytest
 import xxhash
 
 from podsift.llm import queries
+from podsift.llm.bloom import maybe_among
 from podsift.llm.decontamination import Decontaminator
 from podsift.runtime.scratch import stage
 from podsift.runtime.session import small_frame
@@ -82,6 +83,12 @@ def test_repeated_and_nameless_rows_on_the_paths_for_huge_tables(spark, as_if_hu
     assert kept.columns == docs.columns and rows_of(kept, "doc_id", "text") == in_order(rows[3:])
 
 
+def test_the_bloom_filter_keeps_all_keys_and_few_other_rows(spark):
+    rows = spark.range(100_000).selectExpr("id < 5000 AS is_key", "xxhash64(id) AS anchor")
+    kept = dict(maybe_among(rows, rows.where("is_key"), "anchor", n_words=1_000).groupBy("is_key").count().collect())
+    assert kept[True] == 5_000 and kept[False] < 0.015 * 95_000
+
+
 def test_empty_tables_match_nothing(spark):
     flagged = Decontaminator().flag(documents(spark, {1: "text"}), benchmark_of(spark, []))
     assert flagged.collect() == [(1, False, 0, 0.0)]
