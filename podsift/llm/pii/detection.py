@@ -2,27 +2,32 @@
 
 import re
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import chain, pairwise
 from typing import NamedTuple
 
-from podsift.llm.pii.names import GENDER_OF_GIVEN_NAME, TITLES
+from podsift.llm.pii.addresses import STREET_ADDRESS, full_ipv6
+from podsift.llm.pii.names import CAPITALIZED, GENDER_OF_GIVEN_NAME, TITLES
 
 # Kinds whose identity is their letters and digits; spaces and other separators are only the mention's format.
-SEPARATED_KINDS = ("card", "iban", "phone", "ssn")
+SEPARATED_KINDS = ("card", "iban", "mac", "phone", "ssn")
 MAX_SURNAMES = 2
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
+_HEX = "[0-9A-Fa-f]"
 _FORMATS = re.compile(
     rf"""
       (?<![\w.%+-]) (?P<email> [\w.%+-]{{1,64}} @ (?:[\w-]{{1,63}}\.){{1,8}} [^\W\d_]{{2,24}} )
     | (?a: (?<![A-Za-z0-9]) (?:
           (?: AKIA | ASIA ) (?P<key_id> [A-Z0-9]{{16}} ) (?![A-Za-z0-9])
         | (?: gh[oprsu]_ | sk- | sk_live_ | xox[abps]- ) (?P<api_key> [\w-]{{20,}} )
+        | eyJ (?P<jwt> [\w-]{{8,2048}}+ \. [\w-]{{8,}}+ \. [\w-]{{8,}} )
         | (?i: api_?key | passw(?:or)?d | secret | token ) ["']? (?: \ ?=\ ? | :\ ?(?=["']|\S{{0,64}}\d) ) ["']?
           (?P<secret> [^\s"']{{5,}}\w )
         | (?P<iban> [A-Z]{{2}}\d\d (?:\ ?[A-Z0-9]{{4}}){{2,7}} (?:\ ?\d{{1,3}})? ) (?!\w)
         | (?<!\d\.) (?P<ipv4> (?:{_OCTET}\.){{3}} {_OCTET} ) (?!\.?\d)
-        | (?P<ipv6> (?:[0-9A-Fa-f]{{1,4}}:){{7}} [0-9A-Fa-f]{{1,4}} ) (?![\w:])
+        | (?P<ipv6> (?:{_HEX}{{1,4}}:){{7}} {_HEX}{{1,4}}
+            | (?: [23]{_HEX} | [Ff][C-Ec-e] ) {_HEX}{{2}} (?: ::?{_HEX}{{1,4}} ){{1,6}} ) (?![\w:])
+        | (?<!{_HEX}{_HEX}-) (?P<mac> (?: (?:{_HEX}{{2}}:){{5}} | (?:{_HEX}{{2}}-){{5}} ) {_HEX}{{2}} ) (?![:-]?\w)
         | (?P<card> [2-6]\d{{3}} (?: \d{{9,15}} | (?:[ -]\d{{4}}){{3}} | [ -]\d{{6}}[ -]\d{{5}} ) ) (?!\d)
         | (?P<ssn> \d{{3}}-\d\d-\d{{4}} ) (?!\d)
         | (?: \+\d{{1,3}}[ .-] | \+\d | (?= \(\d{{3}}\)\ ?\d{{3}}[ .-]\d{{4}} | \d{{3}}[.-]\d{{3}}[.-]\d{{4}} ) )
@@ -35,8 +40,7 @@ _FORMATS = re.compile(
 _SIGN = re.compile(r"[0-9@=:_-]")
 _KEY_PREFIXES = ("AKIA", "ASIA")
 
-_CAPITALIZED = r"[A-ZÀ-ÖØ-ÞΆ-ΫЀ-Я][^\W\d_]{1,40}+"
-_CAPITALIZED_RUN = re.compile(rf"{_CAPITALIZED}(?:\.? {_CAPITALIZED})+")
+_CAPITALIZED_RUN = re.compile(rf"{CAPITALIZED}(?:\.? {CAPITALIZED})+")
 _LETTERS = re.compile(r"[^\W\d_]+")
 _TITLES = frozenset(TITLES.lower().split())
 
@@ -72,16 +76,22 @@ def iban_remainder(iban: str) -> int:
 
 def _formatted(text: str) -> Iterator[Mention]:
     for start, end in _suspect_lines(text):
-        for match in _FORMATS.finditer(text, start, end):
-            kind, value = match.lastgroup, match[match.lastgroup]
-            if kind in SEPARATED_KINDS:
-                value = "".join(filter(str.isalnum, value))
-            elif kind in ("email", "ipv6"):
-                value = value.lower()
-            if not (kind == "card" and luhn_remainder(value) != 0 or kind == "iban" and iban_remainder(value) != 1):
+        for match in chain(_FORMATS.finditer(text, start, end), STREET_ADDRESS.finditer(text, start, end)):
+            kind = match.lastgroup
+            if value := _canonical(kind, match[kind]):
                 yield Mention(*match.span(kind), kind, value)
 
 
+def _canonical(kind: str, spelled: str) -> str | None:
+    """The spelling that all mentions of an entity share, or ``None`` if a closer look shows it to be no entity."""
+    value = "".join(filter(str.isalnum, spelled)) if kind in SEPARATED_KINDS else spelled
+    if kind == "card" and luhn_remainder(value) != 0 or kind == "iban" and iban_remainder(value) != 1:
+        return None
+    if kind == "ipv6":
+        return full_ipv6(value)
+    return value.lower() if kind in ("email", "mac") else value
+
+
 def _suspect_lines(text: str) -> Iterator[tuple[int, int]]:
     if any(prefix in text for prefix in _KEY_PREFIXES):
         yield 0, len(text)

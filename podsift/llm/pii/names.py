@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 FEMALE, MALE, NEUTRAL = "female", "male", "neutral"
+CAPITALIZED = r"[A-ZÀ-ÖØ-ÞΆ-ΫЀ-Я][^\W\d_]{1,40}+"
 
 
 @dataclass(frozen=True)

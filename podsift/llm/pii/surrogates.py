@@ -4,6 +4,7 @@ import hmac
 import string
 from random import Random
 
+from podsift.llm.pii.addresses import IDENTIFYING_PART, spell_ipv6
 from podsift.llm.pii.detection import SEPARATED_KINDS, iban_remainder, luhn_remainder
 from podsift.llm.pii.names import GENDER_OF_GIVEN_NAME, NEUTRAL, Script, gender_of_surname, script_of
 
@@ -45,7 +46,14 @@ def propose(key: bytes, kind: str, value: str, attempt: int) -> str:
             ranges = ((1, 254) if leeway else same_width[len(octet)] for octet in value.split("."))
             return ".".join(str(draw.randint(*bounds)) for bounds in ranges)
         case "ipv6":
-            return ":".join(_hexadecimal(draw, 4 if leeway else len(group)) for group in value.split(":"))
+            # Groups of zeros stay, as a mention may leave them out. So do the first digits, which give the scope.
+            first, *groups = value.split(":")
+            others = (group if group == "0" else _hex_group(draw, 4 if leeway else len(group)) for group in groups)
+            return ":".join([first[:2] + _hexadecimal(draw, 2) if len(first) == 4 else _hex_group(draw, 3), *others])
+        case "mac":
+            return _hexadecimal(draw, len(value))
+        case "street":
+            return IDENTIFYING_PART.sub(lambda part: _address_part(draw, part[0], 1 + leeway), value)
         case "secret" if set(value) <= set(string.hexdigits.lower()) and not value.isdigit():
             return _hexadecimal(draw, len(value) + leeway)
         case _:
@@ -56,7 +64,10 @@ def render(kind: str, surrogate: str, mention: str) -> str:
     """The stand-in as this mention would spell it: with its separators, or in its case."""
     if kind in SEPARATED_KINDS:
         signs = iter(surrogate)
-        return "".join(next(signs) if sign.isalnum() else sign for sign in mention)
+        spelled = "".join(next(signs) if sign.isalnum() else sign for sign in mention)
+        return spelled.upper() if mention.isupper() else spelled
+    if kind == "ipv6":
+        surrogate = spell_ipv6(surrogate, mention)
     if kind in ("given_name", "surname", "email", "ipv6") and mention != mention.lower():
         return surrogate.upper() if mention.isupper() else surrogate.capitalize()
     return surrogate
@@ -68,6 +79,13 @@ def _coin_name(draw: Random, script: Script, endings: str, n_syllables: int) ->
     return syllables + ("" if ending[0] in consonants else draw.choice(consonants)) + ending
 
 
+def _address_part(draw: Random, part: str, n_syllables: int) -> str:
+    if part.isdigit():
+        return str(draw.randrange(10 ** (len(part) - 1), 10 ** len(part)))
+    script = script_of(part)
+    return _coin_name(draw, script, script.surname_endings[NEUTRAL], n_syllables).capitalize()
+
+
 def _scramble(draw: Random, value: str) -> str:
     """Another digit for each digit, and another letter of the same script and case for each letter."""
 
@@ -81,5 +99,9 @@ def _scramble(draw: Random, value: str) -> str:
     return "".join(map(another, value))
 
 
+def _hex_group(draw: Random, n_digits: int) -> str:
+    return f"{draw.randrange(16 ** (n_digits - 1), 16**n_digits):x}"
+
+
 def _hexadecimal(draw: Random, n_digits: int) -> str:
     return f"{draw.getrandbits(4 * n_digits):0{n_digits}x}"
