@@ -5,7 +5,6 @@ the linking angle of the leaf's centre are within the whole angle of each other,
 """
 
 import math
-from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +18,8 @@ from podsift.runtime.session import small_frame
 
 # Far more than rounding can move a cosine, so that no pair of a clump falls short of the threshold.
 SAFETY_MARGIN = 1e-9
+# The forest numbers its own trees from 0, so none of their leaves has the id of a clump.
+SCOUTING_TREE = -1
 
 
 def find_clumps(points: DataFrame, min_cosine: float, forest: ProjectionForest) -> DataFrame:
@@ -29,7 +30,7 @@ def find_clumps(points: DataFrame, min_cosine: float, forest: ProjectionForest)
     no_clumps = small_frame(points.sparkSession, [], "vec_id bigint, clump bigint, is_surplus boolean")
     if _overfull(points, "group", forest).isEmpty():
         return no_clumps
-    leaves = grow_leaves(points, replace(forest, n_trees=1, seed=forest.seed + 1))
+    leaves = grow_leaves(points, forest, trees=[SCOUTING_TREE])
     overfull = stage(_overfull(leaves, "leaf", forest))
     if overfull.isEmpty():
         return no_clumps

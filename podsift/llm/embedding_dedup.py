@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from podsift.llm.clumps import find_clumps
 from podsift.llm.link_counts import count_links
 from podsift.llm.projection_trees import ProjectionForest, grow_leaves, unit_rows
-from podsift.operators.joins import join_on
+from podsift.llm.waves import count_waves, in_waves
+from podsift.operators.joins import fits_broadcast, join_on
 from podsift.runtime.scratch import stage
 
 COMPARABLE = """
@@ -42,15 +43,23 @@ def near_duplicate_vectors(
         units = unit_rows(embeddings)
         return units[low] @ units[high].T >= min_cosine
 
-    # If a whole clump had a say in the cuts, it would outweigh the strangers in its leaf, however many they are.
-    clumps = find_clumps(points, min_cosine, forest)
-    leaves = grow_leaves(join_on(points, clumps, ["vec_id"], "left"), forest, guides="is_surplus IS NOT TRUE")
+    clumps, n_waves = find_clumps(points, min_cosine, forest), count_waves(points, forest.n_trees)
+    marked = join_on(points, clumps, ["vec_id"], "left")
+    if not fits_broadcast(clumps):
+        marked = stage(marked)
+
+    def grow(wave: int) -> DataFrame:
+        # If a whole clump had a say in the cuts, it would outweigh the strangers in its leaf, however many they are.
+        return grow_leaves(marked, forest, range(wave, forest.n_trees, n_waves), guides="is_surplus IS NOT TRUE")
+
+    leaves = in_waves(points.sparkSession, n_waves, grow)
     counted = count_links(
         points.withColumnsRenamed({"vec_id": "node", "embedding": "value"}),
         leaves.selectExpr("vec_id AS node", "leaf AS bucket", "1 AS weight"),
         forest.block_rows,
         compare,
         cores=clumps.selectExpr("vec_id AS node", "clump AS core"),
+        n_waves=n_waves,
     )
     classes = counted.selectExpr(*DIGEST, "n_links", "component_id AS root")
     return join_on(rows.select("vec_id", *DIGEST), stage(classes.where("n_links > 0")), DIGEST, "left").selectExpr(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from podsift.llm.components import connected_components, local_roots, with_component
 from podsift.llm.tiles import TILE, into_tiles, plan_blocks
+from podsift.llm.waves import in_waves
 from podsift.operators.joins import join_on
 from podsift.runtime.scratch import stage
 from podsift.runtime.session import shuffle_partitions, small_frame
@@ -23,7 +24,12 @@ Comparison = Callable[[pa.Array, np.ndarray, np.ndarray], np.ndarray]
 
 
 def count_links(
-    points: DataFrame, members: DataFrame, block_weight: int, compare: Comparison, cores: DataFrame | None = None
+    points: DataFrame,
+    members: DataFrame,
+    block_weight: int,
+    compare: Comparison,
+    cores: DataFrame | None = None,
+    n_waves: int = 1,
 ) -> DataFrame:
     """Add ``n_links`` and ``component_id`` to stored rows of ``node``, ``value`` and ``n_copies``, and drop the value.
 
@@ -31,34 +37,38 @@ def count_links(
     its own other copies, and to all copies of its partners. ``cores`` may give a ``node`` one ``core``: a set whose
     nodes are all known to link with each other, under an id that no bucket has. Their links follow from its size.
     """
+    spark = points.sparkSession
+    if cores is None:
+        cores = small_frame(spark, [], "node bigint, core bigint")
+    plans = stage(plan_blocks(join_on(members, cores, ["node"], "left"), block_weight))
+    buckets = join_on(members.groupBy("node").agg(F.collect_list("bucket").alias("buckets")), cores, ["node"], "left")
+    placed = stage(points.select("node", "value", "n_copies").join(buckets, "node"))
+    planned = join_on(placed.withColumn("bucket", F.explode("buckets")), plans, ["bucket"], "left")
 
     def tally(tile: pa.Table) -> pa.Table:
         return _tally(tile.sort_by("node").combine_chunks(), compare)
 
-    if cores is None:
-        cores = small_frame(points.sparkSession, [], "node bigint, core bigint")
-    tiles = _tiles(points, members, cores, block_weight).repartition(shuffle_partitions(points.sparkSession), *TILE)
-    compared = tiles.groupBy(*TILE).applyInArrow(tally, "node bigint, root bigint, n_linked bigint")
-    found = stage(compared.unionByName(_tally_cores(points, cores)))
+    def tally_wave(wave: int) -> DataFrame:
+        tiles = _tiles(planned.where(F.pmod("bucket", n_waves) == wave)).repartition(shuffle_partitions(spark), *TILE)
+        return stage(tiles.groupBy(*TILE).applyInArrow(tally, "node bigint, root bigint, n_linked bigint"))
+
+    found = in_waves(spark, n_waves, tally_wave).unionByName(_tally_cores(placed))
     linked = found.groupBy("node").agg(F.sum("n_linked").alias("n_links"))
     counted = points.drop("value").join(linked, "node", "left")
     classes = with_component(counted, connected_components(found.select("node", "root")), "node")
     return classes.withColumn("n_links", F.col("n_copies") - 1 + F.zeroifnull("n_links"))
 
 
-def _tiles(points: DataFrame, members: DataFrame, cores: DataFrame, block_weight: int) -> DataFrame:
+def _tiles(planned: DataFrame) -> DataFrame:
     """A core counts as the earliest of a node's buckets, so no tile counts its pairs again."""
-    plans = stage(plan_blocks(join_on(members, cores, ["node"], "left"), block_weight))
-    buckets = join_on(members.groupBy("node").agg(F.collect_list("bucket").alias("buckets")), cores, ["node"], "left")
-    placed = points.select("node", "value", "n_copies").join(buckets, "node").withColumn("bucket", F.explode("buckets"))
-    return into_tiles(join_on(placed, plans, ["bucket"], "left"), "node").selectExpr(
+    return into_tiles(planned, "node").selectExpr(
         "* EXCEPT (buckets, core)",
         "array_compact(array(core)) || filter(buckets, earlier -> earlier < bucket) AS earlier_buckets",
     )
 
 
-def _tally_cores(points: DataFrame, cores: DataFrame) -> DataFrame:
-    within = join_on(points.select("node", "n_copies"), cores, ["node"], "inner")
+def _tally_cores(placed: DataFrame) -> DataFrame:
+    within = placed.where("core IS NOT NULL").select("node", "core", "n_copies")
     totals = stage(within.groupBy("core").agg(F.min("node").alias("root"), F.sum("n_copies").alias("n_rows")))
     return join_on(within, totals, ["core"], "inner").selectExpr("node", "root", "n_rows - n_copies AS n_linked")
 

@@ -6,7 +6,7 @@ then routed through them. Directions follow from a node's id, so only the cuts a
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -90,12 +90,12 @@ class ProjectionForest:
         return cuts
 
 
-def grow_leaves(points: DataFrame, forest: ProjectionForest, guides: str = "true") -> DataFrame:
+def grow_leaves(points: DataFrame, forest: ProjectionForest, trees: Iterable[int], guides: str = "true") -> DataFrame:
     """``vec_id`` and ``leaf``, for stored rows of ``vec_id``, ``embedding`` and ``group``. Groups share no leaf.
 
-    Every row is placed in every tree, but only those that meet the condition ``guides`` have a say in the cuts.
+    Every row is placed in each of the numbered ``trees``. Those that meet the condition ``guides`` decide the cuts.
     """
-    roots = F.array(*(F.xxhash64("group", F.lit(forest.seed), F.lit(tree)) for tree in range(forest.n_trees)))
+    roots = F.array(*(F.xxhash64("group", F.lit(forest.seed), F.lit(tree)) for tree in trees))
     carried = "vec_id", "embedding", F.expr(guides).alias("is_guide")
     rows, passes = points.select(*carried, F.explode(roots).alias("node")), []
     while True:

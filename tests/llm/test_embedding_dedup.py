@@ -9,6 +9,8 @@ from podsift.llm import link_counts, queries, queries_sql
 from podsift.llm.embedding_dedup import near_duplicate_vectors
 from podsift.llm.projection_trees import ProjectionForest
 from podsift.llm.tiles import into_tiles
+from podsift.llm.waves import WAVE_ROWS
+from podsift.runtime.limits import BROADCAST_BYTES
 from podsift.runtime.session import small_frame
 from tests.comparison import assert_matches_sql, frame
 from tests.llm.corpus import rows_of, smallest_reachable, with_clashing_columns
@@ -67,6 +69,17 @@ def test_a_large_clump_takes_linear_work_and_its_fringe_is_still_counted(spark,
     assert n_tiled[0] < 2 * forest.n_trees * len(points)
 
 
+def test_waves_do_not_change_the_result(spark, set_for_test):
+    draws, forest = np.random.default_rng(2), ProjectionForest(n_trees=3, leaf_rows=40)
+    spread = units(draws.normal(size=(200, 48)))
+    points = np.vstack([spread, at_cosine(spread, 0.95, draws), at_cosine(spread[[0] * 200], 0.999, draws)])
+    rows = vectors_of(spark, [(n, vector, 0) for n, vector in enumerate(points.tolist())])
+    at_once = rows_of(near_duplicate_vectors(rows, forest=forest))
+    set_for_test(WAVE_ROWS.setting, 1)
+    set_for_test(BROADCAST_BYTES.setting, 0)
+    assert rows_of(near_duplicate_vectors(rows, forest=forest)) == at_once
+
+
 def test_unusable_vectors_link_with_nothing(spark, as_if_huge):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]] * 2
     alone = [*((vector, 1) for vector in unusable), ([1.0, 2.0], None), ([1.0, 2.0], None), ([1.0, 2.0, 0.0], 1)]
