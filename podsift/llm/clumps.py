@@ -23,11 +23,11 @@ SCOUTING_TREE = -1
 
 
 def find_clumps(points: DataFrame, min_cosine: float, forest: ProjectionForest) -> DataFrame:
-    """The ``vec_id`` and ``clump`` of vectors in a clump, for stored rows of ``vec_id``, ``embedding`` and ``group``.
+    """The ``point`` and ``clump`` of vectors in a clump, for stored rows of ``point``, ``embedding`` and ``group``.
 
     A vector is in one clump at most. All but about one leaf of a clump's vectors have ``is_surplus`` set.
     """
-    no_clumps = small_frame(points.sparkSession, [], "vec_id bigint, clump bigint, is_surplus boolean")
+    no_clumps = small_frame(points.sparkSession, [], "point bigint, clump bigint, is_surplus boolean")
     if _overfull(points, "group", forest).isEmpty():
         return no_clumps
     leaves = grow_leaves(points, forest, trees=[SCOUTING_TREE])
@@ -35,14 +35,14 @@ def find_clumps(points: DataFrame, min_cosine: float, forest: ProjectionForest)
     if overfull.isEmpty():
         return no_clumps
 
-    crowd = stage(join_on(leaves, overfull, ["leaf"], "inner").join(points.select("vec_id", "embedding"), "vec_id"))
-    crowd = crowd.withColumn("draw", F.pmod(F.xxhash64("vec_id", "leaf"), "n_rows"))
+    crowd = stage(join_on(leaves, overfull, ["leaf"], "inner").join(points.select("point", "embedding"), "point"))
+    crowd = crowd.withColumn("draw", F.pmod(F.xxhash64("embedding", "leaf"), "n_rows"))
     samples = crowd.where(F.col("draw") < forest.sample_rows).groupBy("leaf")
     centres = stage(samples.applyInArrow(_centre, "leaf bigint, centre array<double>"))
     cosine_of_half = math.sqrt((1 + min_cosine) / 2) + SAFETY_MARGIN
     central = _near_centre(join_on(crowd, centres, ["leaf"], "inner"), cosine_of_half)
     is_surplus = F.min_by("draw", "leaf") >= forest.leaf_rows
-    return stage(central.groupBy("vec_id").agg(F.min("leaf").alias("clump"), is_surplus.alias("is_surplus")))
+    return stage(central.groupBy("point").agg(F.min("leaf").alias("clump"), is_surplus.alias("is_surplus")))
 
 
 def _overfull(rows: DataFrame, key: str, forest: ProjectionForest) -> DataFrame:

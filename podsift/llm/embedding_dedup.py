@@ -27,7 +27,8 @@ def near_duplicate_vectors(
     Returns per row ``vec_id``, ``n_links`` to other rows, ``component_id`` (the smallest id that links lead to, or its
     own) and whether it is ``kept`` as that id. Every link is exact, equal vectors always link, and the forest says how
     many other links may be missed. A row links with nothing if its id or label is null, or its vector null, zero or
-    with a null or non-finite component. Vectors of different lengths never link. A repeated row is a copy.
+    with a null or non-finite component. Vectors of different lengths never link. A repeated row is a copy; different
+    vectors under one id each keep their own links.
     """
     rows = vectors.selectExpr(
         "bigint(vec_id) AS vec_id",
@@ -37,14 +38,15 @@ def near_duplicate_vectors(
         "xxhash64(1, label, embedding) AS digest_low",
     )
     copies = rows.where("digest_high IS NOT NULL").groupBy(*DIGEST, "group", "embedding")
-    points = stage(copies.agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("n_copies")))
+    distinct = copies.agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("n_copies"))
+    points = stage(distinct.withColumn("point", F.monotonically_increasing_id()))
 
     def compare(embeddings: pa.Array, low: np.ndarray, high: np.ndarray) -> np.ndarray:
         units = unit_rows(embeddings)
         return units[low] @ units[high].T >= min_cosine
 
     clumps, n_waves = find_clumps(points, min_cosine, forest), count_waves(points, forest.n_trees)
-    marked = join_on(points, clumps, ["vec_id"], "left")
+    marked = join_on(points, clumps, ["point"], "left")
     if not fits_broadcast(clumps):
         marked = stage(marked)
 
@@ -54,17 +56,23 @@ def near_duplicate_vectors(
 
     leaves = in_waves(points.sparkSession, n_waves, grow)
     counted = count_links(
-        points.withColumnsRenamed({"vec_id": "node", "embedding": "value"}),
-        leaves.selectExpr("vec_id AS node", "leaf AS bucket", "1 AS weight"),
+        points.withColumnsRenamed({"point": "node", "embedding": "value"}),
+        leaves.selectExpr("point AS node", "leaf AS bucket", "1 AS weight"),
         forest.block_rows,
         compare,
-        cores=clumps.selectExpr("vec_id AS node", "clump AS core"),
+        cores=clumps.selectExpr("point AS node", "clump AS core"),
         n_waves=n_waves,
     )
-    classes = counted.selectExpr(*DIGEST, "n_links", "component_id AS root")
-    return join_on(rows.select("vec_id", *DIGEST), stage(classes.where("n_links > 0")), DIGEST, "left").selectExpr(
+    return join_on(rows.select("vec_id", *DIGEST), _classes(counted), DIGEST, "left").selectExpr(
         "vec_id",
         "coalesce(n_links, 0) AS n_links",
         "coalesce(root, vec_id) AS component_id",
         "vec_id <=> component_id AS kept",
     )
+
+
+def _classes(counted: DataFrame) -> DataFrame:
+    """The digest and ``n_links`` of every point that has a link, and its ``root``: the smallest id of its component."""
+    linked = stage(counted.where("n_links > 0").select(*DIGEST, "vec_id", "n_links", "component_id"))
+    roots = stage(linked.groupBy("component_id").agg(F.min("vec_id").alias("root")))
+    return stage(join_on(linked, roots, ["component_id"], "inner").select(*DIGEST, "n_links", "root"))

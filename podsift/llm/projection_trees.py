@@ -91,19 +91,19 @@ class ProjectionForest:
 
 
 def grow_leaves(points: DataFrame, forest: ProjectionForest, trees: Iterable[int], guides: str = "true") -> DataFrame:
-    """``vec_id`` and ``leaf``, for stored rows of ``vec_id``, ``embedding`` and ``group``. Groups share no leaf.
+    """``point`` and ``leaf``, for stored rows of unique ``point``, ``embedding`` and ``group``. No leaf mixes groups.
 
     Every row is placed in each of the numbered ``trees``. Those that meet the condition ``guides`` decide the cuts.
     """
     roots = F.array(*(F.xxhash64("group", F.lit(forest.seed), F.lit(tree)) for tree in trees))
-    carried = "vec_id", "embedding", F.expr(guides).alias("is_guide")
+    carried = "point", "embedding", F.expr(guides).alias("is_guide")
     rows, passes = points.select(*carried, F.explode(roots).alias("node")), []
     while True:
         passes.append(stage(_descend(rows, forest)))
-        still_open = passes[-1].where("is_open").select("vec_id", "node")
+        still_open = passes[-1].where("is_open").select("point", "node")
         if still_open.isEmpty():
-            return reduce(DataFrame.unionByName, passes).where("NOT is_open").selectExpr("vec_id", "node AS leaf")
-        rows = points.select(*carried).join(still_open, "vec_id")
+            return reduce(DataFrame.unionByName, passes).where("NOT is_open").selectExpr("point", "node AS leaf")
+        rows = points.select(*carried).join(still_open, "point")
 
 
 def _descend(rows: DataFrame, forest: ProjectionForest) -> DataFrame:
@@ -123,13 +123,13 @@ def _descend(rows: DataFrame, forest: ProjectionForest) -> DataFrame:
                 for place, reached in forest.walk(forest.project(node, batch["embedding"].take(own)), cuts):
                     arrivals.append(own[reached])
                     places.append(np.full(len(reached), place))
-            arrived = batch.select(["vec_id", "node"]).take(np.concatenate(arrivals))
+            arrived = batch.select(["point", "node"]).take(np.concatenate(arrivals))
             yield arrived.append_column("place", pa.array(np.concatenate(places)))
 
     guides = rows.where("is_guide")
     crowded = guides.groupBy("node").agg(F.count("*").alias("n_rows")).where(F.col("n_rows") > forest.leaf_rows)
-    is_drawn = F.pmod(F.xxhash64("vec_id", "node"), "n_rows") < forest.sample_rows
+    is_drawn = F.pmod(F.xxhash64("embedding", "node"), "n_rows") < forest.sample_rows
     samples = join_on(guides, stage(crowded), ["node"], "inner").where(is_drawn).groupBy("node")
     cuts = stage(samples.applyInArrow(choose_cuts, "node bigint, cuts array<double>"))
-    routed = join_on(rows, cuts, ["node"], "left").mapInArrow(route, "vec_id bigint, node bigint, place bigint")
-    return routed.selectExpr("vec_id", "xxhash64(node, place) AS node", f"place >= {N_CUTS} AS is_open")
+    routed = join_on(rows, cuts, ["node"], "left").mapInArrow(route, "point bigint, node bigint, place bigint")
+    return routed.selectExpr("point", "xxhash64(node, place) AS node", f"place >= {N_CUTS} AS is_open")

@@ -89,6 +89,12 @@ def test_unusable_vectors_link_with_nothing(spark, as_if_huge):
     assert rows_of(found) == expected + [(10 + n, 0, 10 + n, True) for n in range(len(alone))]
 
 
+def test_different_vectors_under_one_id_keep_their_own_links(spark):
+    sharing = [(5, [1.0, 0.0], 1), (5, [0.0, 1.0], 2), (5, [1.0, 0.0, 0.0], 1)]
+    found = near_duplicate_vectors(vectors_of(spark, [*sharing, (3, [1.0, 0.1], 1), (7, [0.1, 1.0], 1)]))
+    assert rows_of(found) == [(3, 1, 3, True), (5, 0, 5, True), (5, 0, 5, True), (5, 1, 3, False), (7, 0, 7, True)]
+
+
 def test_no_vectors_give_no_rows(spark):
     assert near_duplicate_vectors(vectors_of(spark, [])).collect() == []
 
