@@ -24,7 +24,7 @@ from podsift.llm.link_counts import count_links
 from podsift.llm.partenum import PartEnum
 from podsift.llm.shingles import shingle_sets
 from podsift.llm.tiles import TILE, into_tiles, plan_blocks
-from podsift.operators.joins import join_on
+from podsift.operators.joins import fits_broadcast, join_on
 from podsift.runtime.scratch import stage
 
 # Shingles that this many texts of one batch share may be boilerplate. Signatures avoid the most widespread of them.
@@ -128,9 +128,12 @@ class JaccardJoin:
             .select("neighbourhood", "doc_id", F.explode(blocks.otherwise(own_block)).alias("low_block"))
             .selectExpr("neighbourhood AS bucket", "doc_id", "low_block", "low_block AS high_block")
         )
-        components = connected_components(self._links_within(diagonal, texts))
         if large.isEmpty():
-            return components
+            return connected_components(self._links_within(diagonal, texts))
+        if not fits_broadcast(neighbours):
+            # Both passes would shuffle the whole corpus to fetch their texts. This way only the candidates move again.
+            texts = stage(join_on(texts, neighbours.select("doc_id"), ["doc_id"], "semi"))
+        components = connected_components(self._links_within(diagonal, texts))
         crowd = join_on(neighbours, large.select("neighbourhood"), ["neighbourhood"], "semi")
         unsettled = self._tiles_of_outsiders(stage(with_component(crowd, components, "doc_id")))
         return connected_components(self._links_within(unsettled, texts).union(components))

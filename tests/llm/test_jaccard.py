@@ -109,6 +109,15 @@ def test_repeated_and_nameless_rows_on_the_paths_for_huge_tables(spark, as_if_hu
     assert kept.columns == docs.columns and rows_of(kept, "doc_id", "text") == in_order(rows[:2] + rows[4:])
 
 
+def test_the_texts_of_many_candidates_are_fetched_from_the_corpus_once(spark, as_if_huge, written_plans):
+    shared = " ".join(f"word{n}" for n in range(60))
+    rows = [(n, f"{shared} end{n}" if n < 12 else f"only {n} says this") for n in range(30)]
+    found = JaccardJoin(3, 0.9, block_docs=4).classes(small_frame(spark, rows, "doc_id bigint, text string"))
+    assert rows_of(found.drop("n_shingles")) == [(n, 0 if n < 12 else n) for n in range(30)]
+    # The corpus is read to describe it, to sign it, and to fetch the candidates.
+    assert sum("LocalTableScan" in plan for plan in written_plans) == 3
+
+
 def test_no_documents_give_no_classes(spark):
     assert JaccardJoin().classes(documents(spark, {})).collect() == []
     assert JaccardJoin().link_counts(documents(spark, {})).collect() == []
