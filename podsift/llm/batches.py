@@ -57,6 +57,12 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def rows_by_key(keys: np.ndarray) -> list[np.ndarray]:
+    """For each distinct key, the indices at which it stands, in ascending order."""
+    order = np.argsort(keys, kind="stable")
+    return np.split(order, np.unique(keys[order], return_index=True)[1])[1:]
+
+
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """Split at ASCII white space: the distinct words, each word's index among them, and the texts' offsets."""
     parts = pc.ascii_split_whitespace(texts)

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from podsift.llm.clumps import find_clumps
 from podsift.llm.link_counts import count_links
 from podsift.llm.projection_trees import ProjectionForest, grow_leaves, unit_rows
-from podsift.llm.waves import count_waves, in_waves
+from podsift.llm.waves import count_waves, in_waves, releasing_shuffles
 from podsift.operators.joins import fits_broadcast, join_on
+from podsift.runtime.limits import Limit
 from podsift.runtime.scratch import stage
 
 COMPARABLE = """
@@ -17,6 +18,10 @@ COMPARABLE = """
     AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('Infinity'))
 """
 DIGEST = ["digest_high", "digest_low"]
+# A group of up to this many components moves once for all its leaves, and a larger one once for each leaf.
+PARCEL_COMPONENTS = Limit("spark.podsift.maxParcelComponents", 2**21)
+# What a vector counts for at least, since its list of leaves takes room too.
+MIN_COMPONENTS = 64
 
 
 def near_duplicate_vectors(
@@ -39,13 +44,24 @@ def near_duplicate_vectors(
     )
     copies = rows.where("digest_high IS NOT NULL").groupBy(*DIGEST, "group", "embedding")
     distinct = copies.agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("n_copies"))
-    points = stage(distinct.withColumn("point", F.monotonically_increasing_id()))
+    with releasing_shuffles(vectors.sparkSession):
+        points = stage(distinct.sortWithinPartitions("group").withColumn("point", F.monotonically_increasing_id()))
+        classes = _classes(_count_in_leaves(points, min_cosine, forest))
+    return join_on(rows.select("vec_id", *DIGEST), classes, DIGEST, "left").selectExpr(
+        "vec_id",
+        "coalesce(n_links, 0) AS n_links",
+        "coalesce(root, vec_id) AS component_id",
+        "vec_id <=> component_id AS kept",
+    )
 
-    def compare(embeddings: pa.Array, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-        units = unit_rows(embeddings)
-        return units[low] @ units[high].T >= min_cosine
 
-    clumps, n_waves = find_clumps(points, min_cosine, forest), count_waves(points, forest.n_trees)
+def _count_in_leaves(points: DataFrame, min_cosine: float, forest: ProjectionForest) -> DataFrame:
+    """Grow the forest over the distinct vectors, and :func:`count_links` within its leaves."""
+    spark, clumps = points.sparkSession, find_clumps(points, min_cosine, forest)
+    sizes = points.groupBy("group").agg(F.expr(f"sum(greatest(size(embedding), {MIN_COMPONENTS})) AS n_components"))
+    large = stage(sizes.where(F.col("n_components") > PARCEL_COMPONENTS.of(spark)))
+    sized = join_on(points, large.selectExpr("group", "true AS is_large"), ["group"], "left")
+    n_waves = count_waves(sized.where("is_large"), forest.n_trees)
     marked = join_on(points, clumps, ["point"], "left")
     if not fits_broadcast(clumps):
         marked = stage(marked)
@@ -54,21 +70,19 @@ def near_duplicate_vectors(
         # If a whole clump had a say in the cuts, it would outweigh the strangers in its leaf, however many they are.
         return grow_leaves(marked, forest, range(wave, forest.n_trees, n_waves), guides="is_surplus IS NOT TRUE")
 
-    leaves = in_waves(points.sparkSession, n_waves, grow)
-    counted = count_links(
-        points.withColumnsRenamed({"point": "node", "embedding": "value"}),
-        leaves.selectExpr("point AS node", "leaf AS bucket", "1 AS weight"),
+    def compare(embeddings: pa.Array, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        units = unit_rows(embeddings)
+        return units[low] @ units[high].T >= min_cosine
+
+    return count_links(
+        sized.withColumnsRenamed({"point": "node", "embedding": "value"}),
+        in_waves(spark, n_waves, grow).selectExpr("point AS node", "leaf AS bucket", "1 AS weight"),
         forest.block_rows,
         compare,
         cores=clumps.selectExpr("point AS node", "clump AS core"),
+        parcel="IF(is_large, NULL, group)",
         n_waves=n_waves,
     )
-    return join_on(rows.select("vec_id", *DIGEST), _classes(counted), DIGEST, "left").selectExpr(
-        "vec_id",
-        "coalesce(n_links, 0) AS n_links",
-        "coalesce(root, vec_id) AS component_id",
-        "vec_id <=> component_id AS kept",
-    )
 
 
 def _classes(counted: DataFrame) -> DataFrame:

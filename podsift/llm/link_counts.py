@@ -2,6 +2,9 @@
 
 Buckets are compared in tiles of bounded size. Each node carries the list of its buckets, so a pair is counted only in
 the first that it shares. A tile returns one row per node: its new links, and a root that spans the tile's classes.
+
+A value travels once for each of its tiles, unless it is in a parcel: a bounded set of nodes that shares no bucket with
+others. A parcel travels once, and its task works through those of its buckets that are one tile each.
 """
 
 from collections.abc import Callable
@@ -12,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from podsift.llm.batches import rows_by_key
 from podsift.llm.components import connected_components, local_roots, with_component
 from podsift.llm.tiles import TILE, into_tiles, plan_blocks
 from podsift.llm.waves import in_waves
@@ -22,6 +26,8 @@ from podsift.runtime.session import shuffle_partitions, small_frame
 # Given a tile's values and two lists of their indices: for each of the first and each of the second, whether they link.
 Comparison = Callable[[pa.Array, np.ndarray, np.ndarray], np.ndarray]
 
+TALLIES = "node bigint, root bigint, n_linked bigint"
+
 
 def count_links(
     points: DataFrame,
@@ -29,42 +35,55 @@ def count_links(
     block_weight: int,
     compare: Comparison,
     cores: DataFrame | None = None,
+    parcel: str = "bigint(NULL)",
     n_waves: int = 1,
 ) -> DataFrame:
     """Add ``n_links`` and ``component_id`` to stored rows of ``node``, ``value`` and ``n_copies``, and drop the value.
 
     ``members`` says which ``node`` is in which ``bucket``, and with what ``weight`` it fills a block. A point links to
     its own other copies, and to all copies of its partners. ``cores`` may give a ``node`` one ``core``: a set whose
-    nodes are all known to link with each other, under an id that no bucket has. Their links follow from its size.
+    nodes are all known to link with each other. Their links follow from its size. The expression ``parcel`` gives a
+    point's parcel, if it has one; no result depends on it.
     """
     spark = points.sparkSession
     if cores is None:
         cores = small_frame(spark, [], "node bigint, core bigint")
     plans = stage(plan_blocks(join_on(members, cores, ["node"], "left"), block_weight))
-    buckets = join_on(members.groupBy("node").agg(F.collect_list("bucket").alias("buckets")), cores, ["node"], "left")
-    placed = stage(points.select("node", "value", "n_copies").join(buckets, "node"))
-    planned = join_on(placed.withColumn("bucket", F.explode("buckets")), plans, ["bucket"], "left")
+    lists = join_on(_bucket_lists(members, plans), cores, ["node"], "left")
+    placed = stage(points.selectExpr("node", "value", "n_copies", f"{parcel} AS parcel").join(lists, "node"))
+    loose = placed.selectExpr(
+        "* EXCEPT (parcel, split_buckets)", "explode(IF(parcel IS NULL, buckets, split_buckets)) AS bucket"
+    )
+    planned = join_on(loose, plans, ["bucket"], "left")
 
-    def tally(tile: pa.Table) -> pa.Table:
-        return _tally(tile.sort_by("node").combine_chunks(), compare)
+    def tally_each(rows: DataFrame, keys: list[str], tally: Callable[[pa.Table, Comparison], pa.Table]) -> DataFrame:
+        def in_order(own: pa.Table) -> pa.Table:
+            return tally(own.sort_by("node").combine_chunks(), compare)
 
-    def tally_wave(wave: int) -> DataFrame:
-        tiles = _tiles(planned.where(F.pmod("bucket", n_waves) == wave)).repartition(shuffle_partitions(spark), *TILE)
-        return stage(tiles.groupBy(*TILE).applyInArrow(tally, "node bigint, root bigint, n_linked bigint"))
+        return stage(rows.repartition(shuffle_partitions(spark), *keys).groupBy(*keys).applyInArrow(in_order, TALLIES))
 
-    found = in_waves(spark, n_waves, tally_wave).unionByName(_tally_cores(placed))
+    def tally_wave(wave: int) -> DataFrame:
+        tiles = into_tiles(planned.where(F.pmod("bucket", n_waves) == wave), "node")
+        earlier_buckets = F.expr("filter(buckets, earlier -> earlier < bucket)")
+        return tally_each(tiles.withColumn("buckets", earlier_buckets), TILE, _tally_tile)
+
+    parcelled = placed.where("parcel IS NOT NULL AND size(buckets) > size(split_buckets)")
+    found = (
+        in_waves(spark, n_waves, tally_wave)
+        .unionByName(tally_each(parcelled, ["parcel"], _tally_parcel))
+        .unionByName(_tally_cores(placed))
+    )
     linked = found.groupBy("node").agg(F.sum("n_linked").alias("n_links"))
     counted = points.drop("value").join(linked, "node", "left")
     classes = with_component(counted, connected_components(found.select("node", "root")), "node")
     return classes.withColumn("n_links", F.col("n_copies") - 1 + F.zeroifnull("n_links"))
 
 
-def _tiles(planned: DataFrame) -> DataFrame:
-    """A core counts as the earliest of a node's buckets, so no tile counts its pairs again."""
-    return into_tiles(planned, "node").selectExpr(
-        "* EXCEPT (buckets, core)",
-        "array_compact(array(core)) || filter(buckets, earlier -> earlier < bucket) AS earlier_buckets",
-    )
+def _bucket_lists(members: DataFrame, plans: DataFrame) -> DataFrame:
+    """Each node's ``buckets``, and among them the ``split_buckets``, which take several tiles."""
+    marked = join_on(members, plans.selectExpr("bucket", "bucket AS split_bucket"), ["bucket"], "left")
+    lists = F.collect_list("bucket").alias("buckets"), F.collect_list("split_bucket").alias("split_buckets")
+    return marked.groupBy("node").agg(*lists)
 
 
 def _tally_cores(placed: DataFrame) -> DataFrame:
@@ -73,15 +92,30 @@ def _tally_cores(placed: DataFrame) -> DataFrame:
     return join_on(within, totals, ["core"], "inner").selectExpr("node", "root", "n_rows - n_copies AS n_linked")
 
 
-def _tally(tile: pa.Table, compare: Comparison) -> pa.Table:
-    nodes, n_copies = tile["node"].to_numpy(), tile["n_copies"].to_numpy()
+def _tally_tile(tile: pa.Table, compare: Comparison) -> pa.Table:
     low, high = (np.flatnonzero(tile[side].to_numpy()) for side in ("is_low", "is_high"))
+    return _tally(tile, tile["bucket"][0].as_py(), low, high, compare)
+
+
+def _tally_parcel(parcel: pa.Table, compare: Comparison) -> pa.Table:
+    lists, tallies = parcel["buckets"].chunk(0), []
+    buckets, owners = lists.flatten().to_numpy(), pc.list_parent_indices(lists).to_numpy()
+    is_whole = ~np.isin(buckets, parcel["split_buckets"].chunk(0).flatten().to_numpy())
+    buckets, owners = buckets[is_whole], owners[is_whole]
+    for own in rows_by_key(buckets):
+        everyone = np.arange(len(own))
+        tallies.append(_tally(parcel.take(owners[own]), buckets[own[0]], everyone, everyone, compare))
+    return pa.concat_tables(tallies).combine_chunks()
+
+
+def _tally(tile: pa.Table, bucket: int, low: np.ndarray, high: np.ndarray, compare: Comparison) -> pa.Table:
+    nodes, n_copies = tile["node"].to_numpy(), tile["n_copies"].to_numpy()
     linked = compare(tile["value"].chunk(0), low, high)
     if np.array_equal(low, high):
         linked = np.triu(linked, 1)
     has_link = linked.any(axis=1), linked.any(axis=0)
     low, high, linked = low[has_link[0]], high[has_link[1]], linked[np.ix_(*has_link)]
-    one, other = np.nonzero(linked & ~_met_before(tile["earlier_buckets"].chunk(0), low, high))
+    one, other = np.nonzero(linked & ~_met_before(tile, bucket, low, high))
     one, other = low[one], high[other]
 
     n_linked = np.bincount(one, n_copies[other], len(tile)) + np.bincount(other, n_copies[one], len(tile))
@@ -89,10 +123,13 @@ def _tally(tile: pa.Table, compare: Comparison) -> pa.Table:
     return pa.table({"node": nodes, "root": roots, "n_linked": n_linked.astype(np.int64)}).filter(n_linked > 0)
 
 
-def _met_before(earlier_buckets: pa.ListArray, rows: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """For each of the rows and each of the others, whether they have an earlier bucket in common."""
-    lists = earlier_buckets.take(np.concatenate([rows, others]))
+def _met_before(tile: pa.Table, bucket: int, rows: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """For each of the rows and each of the others, whether they have a core or an earlier bucket in common."""
+    lists = tile["buckets"].chunk(0).take(np.concatenate([rows, others]))
     buckets, column = np.unique(lists.flatten().to_numpy(), return_inverse=True)
     is_in = np.zeros((len(lists), len(buckets)), np.float32)
     is_in[pc.list_parent_indices(lists).to_numpy(), column] = 1
-    return is_in[: len(rows)] @ is_in[len(rows) :].T > 0
+    was_in = is_in[:, buckets < bucket]
+    cores, has_core = tile["core"].fill_null(0).to_numpy(), tile["core"].is_valid().to_numpy()
+    in_one_core = (cores[rows, None] == cores[others]) & has_core[rows, None] & has_core[others]
+    return in_one_core | (was_in[: len(rows)] @ was_in[len(rows) :].T > 0)

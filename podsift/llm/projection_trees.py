@@ -2,7 +2,8 @@
 
 A node cuts its unit vectors along a random direction, and those close to the cut go to both children. Each pass grows
 several levels under every open node: a task chooses the cuts from a bounded sample of the node, and all its rows are
-then routed through them. Directions follow from a node's id, so only the cuts are stored.
+then routed through them. Directions follow from a node's id, so only the cuts are stored. Nodes that hold the same
+rows, as the roots of a group do, form one cell: they share a sample, and a row is read once for all of them.
 """
 
 import math
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from podsift.layout import DEFAULT_SEED
+from podsift.llm.batches import rows_by_key
 from podsift.operators.joins import join_on
 from podsift.runtime.scratch import stage
 
@@ -53,20 +55,19 @@ class ProjectionForest:
         """Cuts come from samples, so leaves vary in size. A leaf with more rows is one that no cut divides."""
         return 2 * self.leaf_rows
 
-    def project(self, node: int, vectors: pa.Array) -> np.ndarray:
-        """The vectors along the direction of each place under the node. Place p has the children 2p + 1 and 2p + 2."""
-        rows = unit_rows(vectors)
-        return rows @ np.random.default_rng(node % 2**64).standard_normal((rows.shape[1], N_CUTS))
+    def project(self, node: int, units: np.ndarray) -> np.ndarray:
+        """Unit rows along the direction of each place under the node. Place p has the children 2p + 1 and 2p + 2."""
+        return units @ np.random.default_rng(node % 2**64).standard_normal((units.shape[1], N_CUTS))
 
-    def walk(self, projections: np.ndarray, cuts: list[float]) -> Iterator[tuple[int, np.ndarray]]:
-        """The places where rows come to rest, with those rows. A place without a cut has NaN."""
-        waiting = [(0, np.arange(len(projections)))]
-        while waiting:
-            place, rows = waiting.pop()
-            if place >= N_CUTS or math.isnan(cuts[place]):
-                yield place, rows
-            else:
-                waiting += self._children(place, rows, projections[rows, place], cuts[place])
+    def walk(self, projections: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rows, and the places where they come to rest; a row that spills has several. No cut is written as NaN."""
+        rows, places = np.arange(len(projections)), np.zeros(len(projections), np.int64)
+        for _ in range(LEVELS_PER_PASS):
+            along, cut = projections[rows, places], cuts[places]
+            rests, left, right = np.isnan(cut), along <= cut + self.spill, along >= cut - self.spill
+            rows = np.concatenate([rows[rests], rows[left], rows[right]])
+            places = np.concatenate([places[rests], 2 * places[left] + 1, 2 * places[right] + 2])
+        return rows, places
 
     def _children(self, place: int, rows: np.ndarray, along: np.ndarray, cut: float) -> list[tuple[int, np.ndarray]]:
         sides = rows[along <= cut + self.spill], rows[along >= cut - self.spill]
@@ -97,39 +98,47 @@ def grow_leaves(points: DataFrame, forest: ProjectionForest, trees: Iterable[int
     """
     roots = F.array(*(F.xxhash64("group", F.lit(forest.seed), F.lit(tree)) for tree in trees))
     carried = "point", "embedding", F.expr(guides).alias("is_guide")
-    rows, passes = points.select(*carried, F.explode(roots).alias("node")), []
+    rows, passes = points.select(*carried, F.col("group").alias("cell"), roots.alias("nodes")), []
     while True:
-        passes.append(stage(_descend(rows, forest)))
-        still_open = passes[-1].where("is_open").select("point", "node")
+        rows = join_on(rows, _choose_cuts(rows.where("is_guide"), forest), ["cell"], "left")
+        # Below the roots there are many cells, and a cell's directions are drawn anew for each batch that holds it.
+        passes.append(stage(_route(rows.sortWithinPartitions("cell") if passes else rows, forest)))
+        still_open = passes[-1].where("is_open").selectExpr("point", "node AS cell", "array(node) AS nodes")
         if still_open.isEmpty():
             return reduce(DataFrame.unionByName, passes).where("NOT is_open").selectExpr("point", "node AS leaf")
         rows = points.select(*carried).join(still_open, "point")
 
 
-def _descend(rows: DataFrame, forest: ProjectionForest) -> DataFrame:
-    """Move every row down from its node. Rows that reach the lowest level of the pass are still open."""
+def _choose_cuts(guides: DataFrame, forest: ProjectionForest) -> DataFrame:
+    """For each ``cell`` with more rows than a leaf, the ``cuts`` under all its ``nodes`` as packed doubles, stored."""
+
+    def choose(sample: pa.Table) -> pa.Table:
+        units, n_rows = unit_rows(sample["embedding"].combine_chunks()), sample["n_rows"][0].as_py()
+        cuts = [forest.choose_cuts(forest.project(node, units), n_rows) for node in sample["nodes"][0].as_py()]
+        return pa.table({"cell": sample["cell"][:1], "cuts": [np.array(cuts).tobytes()]})
 
-    def choose_cuts(sample: pa.Table) -> pa.Table:
-        node, n_rows = sample["node"][0].as_py(), sample["n_rows"][0].as_py()
-        cuts = forest.choose_cuts(forest.project(node, sample["embedding"].combine_chunks()), n_rows)
-        return pa.table({"node": [node], "cuts": [cuts]})
+    crowded = guides.groupBy("cell").agg(F.count("*").alias("n_rows")).where(F.col("n_rows") > forest.leaf_rows)
+    is_drawn = F.pmod(F.xxhash64("embedding", "cell"), "n_rows") < forest.sample_rows
+    samples = join_on(guides, stage(crowded), ["cell"], "inner").where(is_drawn).groupBy("cell")
+    return stage(samples.applyInArrow(choose, "cell bigint, cuts binary"))
+
+
+def _route(rows: DataFrame, forest: ProjectionForest) -> DataFrame:
+    """Move every row down from each of its nodes. Rows that reach the lowest level of the pass are still open."""
+
+    def route_cell(cell: pa.RecordBatch, packed_cuts: bytes | None) -> Iterator[np.ndarray]:
+        points, nodes, units = cell["point"].to_numpy(), cell["nodes"][0].as_py(), unit_rows(cell["embedding"])
+        all_cuts = np.frombuffer(packed_cuts) if packed_cuts else np.full(len(nodes) * N_CUTS, math.nan)
+        for node, cuts in zip(nodes, all_cuts.reshape(-1, N_CUTS), strict=True):
+            arrived, places = forest.walk(forest.project(node, units), cuts)
+            yield np.stack([points[arrived], np.full_like(places, node), places])
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            nodes, arrivals, places = batch["node"].to_numpy(), [], []
-            order = np.argsort(nodes)
-            for own in np.split(order, np.flatnonzero(np.diff(nodes[order])) + 1):
-                node, cuts = int(nodes[own[0]]), batch["cuts"][own[0]].as_py() or [math.nan]
-                for place, reached in forest.walk(forest.project(node, batch["embedding"].take(own)), cuts):
-                    arrivals.append(own[reached])
-                    places.append(np.full(len(reached), place))
-            arrived = batch.select(["point", "node"]).take(np.concatenate(arrivals))
-            yield arrived.append_column("place", pa.array(np.concatenate(places)))
-
-    guides = rows.where("is_guide")
-    crowded = guides.groupBy("node").agg(F.count("*").alias("n_rows")).where(F.col("n_rows") > forest.leaf_rows)
-    is_drawn = F.pmod(F.xxhash64("embedding", "node"), "n_rows") < forest.sample_rows
-    samples = join_on(guides, stage(crowded), ["node"], "inner").where(is_drawn).groupBy("node")
-    cuts = stage(samples.applyInArrow(choose_cuts, "node bigint, cuts array<double>"))
-    routed = join_on(rows, cuts, ["node"], "left").mapInArrow(route, "point bigint, node bigint, place bigint")
+            vectors, arrivals = batch.drop_columns("cuts"), []
+            for own in rows_by_key(batch["cell"].to_numpy()):
+                arrivals += route_cell(vectors.take(own), batch["cuts"][own[0]].as_py())
+            yield pa.record_batch(list(np.hstack(arrivals)), names=["point", "node", "place"])
+
+    routed = rows.mapInArrow(route, "point bigint, node bigint, place bigint")
     return routed.selectExpr("point", "xxhash64(node, place) AS node", f"place >= {N_CUTS} AS is_open")

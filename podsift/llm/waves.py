@@ -1,7 +1,8 @@
 """Running work that multiplies its input in waves, so that only one wave's shuffle files take up disk at a time."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,11 +21,16 @@ def count_waves(stored: DataFrame, n_repeats: int) -> int:
 
 def in_waves(spark: SparkSession, n_waves: int, run_wave: Callable[[int], DataFrame]) -> DataFrame:
     """The rows of all waves. ``run_wave`` must store its result, as Spark then lets go of the wave's shuffles."""
-    if n_waves == 1:
-        return run_wave(0)
+    with releasing_shuffles(spark):
+        return reduce(DataFrame.unionByName, map(run_wave, range(n_waves)))
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within this block, Spark lets go of a query's shuffle files as soon as the query ends."""
     before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
     spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
     try:
-        return reduce(DataFrame.unionByName, map(run_wave, range(n_waves)))
+        yield
     finally:
         spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)

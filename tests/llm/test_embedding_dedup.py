@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from podsift.llm import link_counts, queries, queries_sql
-from podsift.llm.embedding_dedup import near_duplicate_vectors
+from podsift.llm.embedding_dedup import PARCEL_COMPONENTS, near_duplicate_vectors
 from podsift.llm.projection_trees import ProjectionForest
 from podsift.llm.tiles import into_tiles
 from podsift.llm.waves import WAVE_ROWS
@@ -48,7 +48,7 @@ def test_deep_trees_find_pairs_at_the_threshold_and_count_clumps_exactly(spark):
     assert found.kept.equals(found.component_id == found.index)
 
 
-def test_a_large_clump_takes_linear_work_and_its_fringe_is_still_counted(spark, monkeypatch):
+def test_a_large_clump_takes_linear_work_and_its_fringe_is_still_counted(spark, monkeypatch, set_for_test):
     draws, forest, n_tiled = np.random.default_rng(1), ProjectionForest(leaf_rows=40), []
     spread = units(draws.normal(size=(300, 48)))
     clump, fringe = (at_cosine(np.repeat(spread[:1], n, axis=0), c, draws) for n, c in [(2_000, 0.999), (20, 0.931)])
@@ -60,6 +60,7 @@ def test_a_large_clump_takes_linear_work_and_its_fringe_is_still_counted(spark,
         n_tiled.append(tiles.count())
         return tiles
 
+    set_for_test(PARCEL_COMPONENTS.setting, 0)
     monkeypatch.setattr(link_counts, "into_tiles", count_tiled_rows)
     rows = vectors_of(spark, [(n, vector, 0) for n, vector in enumerate((1e200 * points).tolist())])
     found = frame(near_duplicate_vectors(rows, forest=forest), "vec_id")
@@ -69,12 +70,13 @@ def test_a_large_clump_takes_linear_work_and_its_fringe_is_still_counted(spark,
     assert n_tiled[0] < 2 * forest.n_trees * len(points)
 
 
-def test_waves_do_not_change_the_result(spark, set_for_test):
+def test_waves_and_parcels_do_not_change_the_result(spark, set_for_test):
     draws, forest = np.random.default_rng(2), ProjectionForest(n_trees=3, leaf_rows=40)
     spread = units(draws.normal(size=(200, 48)))
     points = np.vstack([spread, at_cosine(spread, 0.95, draws), at_cosine(spread[[0] * 200], 0.999, draws)])
     rows = vectors_of(spark, [(n, vector, 0) for n, vector in enumerate(points.tolist())])
     at_once = rows_of(near_duplicate_vectors(rows, forest=forest))
+    set_for_test(PARCEL_COMPONENTS.setting, 0)
     set_for_test(WAVE_ROWS.setting, 1)
     set_for_test(BROADCAST_BYTES.setting, 0)
     assert rows_of(near_duplicate_vectors(rows, forest=forest)) == at_once
