@@ -1,7 +1,8 @@
 """Comparing what a job returns with what DuckDB or NumPy give for the same tables."""
 
+import tracemalloc
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -55,9 +56,19 @@ def principal_axes(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return singular_values**2 / (len(rows) - 1), axes * np.sign(largest)[:, None]
 
 
+def peak_bytes(work: Callable[[], object]) -> int:
+    """The most memory that Python and NumPy hold at once for this call."""
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 @contextmanager
 def count_rows_moved(spark: SparkSession) -> Iterator[Counter]:
-    """Once the block ends: the rows that its Spark stages have ``read`` from files and ``written`` to them."""
+    """Once the block ends: the rows that its Spark stages have ``read`` from files, ``written`` and ``shuffled``."""
     context, moved = spark.sparkContext._jsc.sc(), Counter()
 
     def last_job() -> int:
@@ -70,4 +81,4 @@ def count_rows_moved(spark: SparkSession) -> Iterator[Counter]:
     for stage_id in {stage for job in range(first, last_job()) for stage in tracker.getJobInfo(job).stageIds}:
         if tracker.getStageInfo(stage_id):
             stage = store.lastStageAttempt(stage_id)
-            moved.update(read=stage.inputRecords(), written=stage.outputRecords())
+            moved.update(read=stage.inputRecords(), written=stage.outputRecords(), shuffled=stage.shuffleWriteRecords())
