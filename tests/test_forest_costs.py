@@ -1,5 +1,8 @@
 """What growing and using a forest moves and holds, on made-up rows."""
 
+from contextlib import ExitStack
+from dataclasses import replace
+
 import pytest
 
 from podsift.functions.draws import uniform
@@ -7,7 +10,8 @@ from podsift.models.examples import Examples
 from podsift.models.forest import Forest
 from podsift.models.forest_growth import grow_forest
 from podsift.runtime.limits import SUBTREE_ROWS
-from tests.comparison import count_rows_moved
+from podsift.runtime.scratch import SHUFFLE_CLEANUP_SETTING, releasing_shuffles
+from tests.comparison import assert_same_rows, count_rows_moved
 
 
 @pytest.fixture(scope="module")
@@ -31,3 +35,34 @@ def test_a_histogram_travels_as_one_row(spark, data, set_for_test):
     with count_rows_moved(spark) as moved:
         nodes = grow_forest(splitter, 4, data)
     assert moved["shuffled"] <= data.n_shards * nodes.count()
+
+
+def test_trees_finished_one_at_a_time_are_the_same(data, set_for_test, monkeypatch):
+    splitter = Forest(max_depth=4).splitter(data)
+    expected = grow_forest(splitter, 3, data)
+    set_for_test(SUBTREE_ROWS.setting, 1_900)
+    monkeypatch.setattr("podsift.models.forest_growth.SHUFFLED_ROWS_PER_CORE", 1)
+    nodes = grow_forest(splitter, 3, data)
+    assert len({path.rpartition("/")[0] for path in nodes.inputFiles()}) == 3
+    assert_same_rows(nodes, expected, tolerance=0)
+
+
+@pytest.mark.parametrize("nodes_per_part", [10_000, 150])
+def test_rows_visit_a_stored_forest_in_parcels(spark, examples, data, monkeypatch, nodes_per_part):
+    model = Forest(6, 12).fit(data)
+    monkeypatch.setattr("podsift.models.forest_scoring.NODES_PER_PART", nodes_per_part)
+    monkeypatch.setattr("podsift.models.forest_scoring.BRANCH_LEVEL", 4)
+    with count_rows_moved(spark) as moved:
+        scored = replace(model, held=None).classify(examples.rows, detailed=True).toArrow()
+    assert_same_rows(scored, model.classify(examples.rows, detailed=True))
+    assert max(moved["shuffled"], moved["written"]) < 3 * len(scored)
+
+
+def test_overlapping_blocks_release_shuffles_until_the_last_has_ended(spark, set_for_test):
+    set_for_test(SHUFFLE_CLEANUP_SETTING, "false")
+    with ExitStack() as earlier:
+        earlier.enter_context(releasing_shuffles(spark))
+        with releasing_shuffles(spark):
+            earlier.close()
+            assert spark.conf.get(SHUFFLE_CLEANUP_SETTING) == "true"
+    assert spark.conf.get(SHUFFLE_CLEANUP_SETTING) == "false"
