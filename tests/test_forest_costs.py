@@ -7,9 +7,10 @@ import pytest
 
 from podsift.functions.draws import uniform
 from podsift.models.examples import Examples
-from podsift.models.forest import Forest
+from podsift.models.forest import Forest, predict_nested
 from podsift.models.forest_growth import grow_forest
-from podsift.runtime.limits import SUBTREE_ROWS
+from podsift.models.forest_scoring import ForestModel
+from podsift.runtime.limits import HELD_FOREST_BYTES, SUBTREE_ROWS
 from podsift.runtime.scratch import SHUFFLE_CLEANUP_SETTING, releasing_shuffles
 from tests.comparison import assert_same_rows, count_rows_moved
 
@@ -66,3 +67,13 @@ def test_overlapping_blocks_release_shuffles_until_the_last_has_ended(spark, set
             earlier.close()
             assert spark.conf.get(SHUFFLE_CLEANUP_SETTING) == "true"
     assert spark.conf.get(SHUFFLE_CLEANUP_SETTING) == "false"
+
+
+def test_all_sizes_of_a_stored_forest_share_one_visit(examples, data, set_for_test, monkeypatch):
+    forests, val = [Forest(size, depth) for size in (1, 3, 4) for depth in (2, None)], examples.labelled("val")
+    expected = predict_nested(forests, data, val)
+    set_for_test(HELD_FOREST_BYTES.setting, 2_000)
+    visits, visit = [], ForestModel._visit_parts
+    monkeypatch.setattr(ForestModel, "_visit_parts", lambda *call: visits.append(call[-1]) or visit(*call))
+    assert_same_rows(predict_nested(forests, data, val), expected)
+    assert visits == [[1, 3, 4]]
