@@ -13,7 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BLOCK_ROWS = 384
+# The most summaries that the application merges, and that one task does.
 MERGE_FAN_IN = 32
+TASK_FAN_IN = 8
 
 
 def as_matrix(vectors: pa.Array) -> np.ndarray:
@@ -68,8 +70,9 @@ def reduce_partitions(
     n_partitions = n_partitions or rows.rdd.getNumPartitions()
     summaries = _fold(rows, summarize, merge)
     while n_partitions > MERGE_FAN_IN:
-        n_partitions = math.ceil(n_partitions / MERGE_FAN_IN)
-        summaries = _fold(summaries.repartition(n_partitions, "origin").sortWithinPartitions("origin"), _unpack, merge)
+        n_partitions = math.ceil(n_partitions / TASK_FAN_IN)
+        neighbours = summaries.repartitionById(n_partitions, F.expr(f"int(origin DIV {TASK_FAN_IN})"))
+        summaries = _fold(neighbours.sortWithinPartitions("origin"), _unpack, merge)
     last = list(_unpack(summaries.toArrow().to_batches()))
     return reduce(merge, last) if last else None
 
