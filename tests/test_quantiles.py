@@ -1,13 +1,15 @@
 """Quantiles equal NumPy's on every path, whatever the values look like."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from podsift.operators.quantiles import medians, quantiles
+from podsift.operators.quantiles import _select, medians, quantiles
 from podsift.runtime.limits import SORTED_GROUP_ROWS
 from podsift.runtime.session import small_frame
+from tests.comparison import peak_bytes
 
 PROBABILITIES = [0.0, 0.25, 0.5, 0.75, 1.0]
 
@@ -73,3 +75,13 @@ def test_approximate_quantiles_keep_their_rank_error(spark, as_if_huge):
 
 def test_a_table_without_rows_has_null_medians(spark):
     assert medians(small_frame(spark, [], "x double"), [], ["x"]).collect() == [(None,)]
+
+
+def test_a_column_is_sorted_in_a_single_copy():
+    values = np.random.default_rng(2).normal(size=500_000)
+    values[::50] = np.nan
+    parcels = pa.table({"_column": [3] * 50, "_value": [part.tobytes() for part in np.split(values, 50)]})
+    (found,) = _select(parcels, PROBABILITIES).to_pylist()
+    assert found["_column"] == 3
+    np.testing.assert_allclose(found["_value"], np.nanquantile(values, PROBABILITIES), rtol=1e-15)
+    assert peak_bytes(lambda: _select(parcels, PROBABILITIES)) < 1.2 * values.nbytes
