@@ -77,3 +77,32 @@ def test_all_sizes_of_a_stored_forest_share_one_visit(examples, data, set_for_te
     monkeypatch.setattr(ForestModel, "_visit_parts", lambda *call: visits.append(call[-1]) or visit(*call))
     assert_same_rows(predict_nested(forests, data, val), expected)
     assert visits == [[1, 3, 4]]
+
+
+def made_up_examples(spark, n_rows: int, n_inputs: int, n_classes: int) -> Examples:
+    """Train rows whose class mostly follows their first input."""
+    inputs = ", ".join(uniform(seed, "id") for seed in range(n_inputs))
+    code = f"int(IF(id % 5 = 0, {uniform(99, 'id')}, {uniform(0, 'id')}) * {n_classes}) AS label_code"
+    rows = spark.range(n_rows).selectExpr("id", "'train' AS split_name", code, f"array({inputs}) AS features")
+    return Examples.of(rows, "id", list(map(str, range(n_classes))), n_inputs)
+
+
+@pytest.mark.parametrize(("n_inputs", "n_classes"), [(10, 8), (4, 40)])
+def test_inherited_counts_and_packed_rows_change_no_tree(spark, set_for_test, n_inputs, n_classes):
+    with made_up_examples(spark, 9_000, n_inputs, n_classes).training_set() as data:
+        splitter = Forest(max_depth=6).splitter(data)
+        expected = grow_forest(splitter, 3, data)
+        set_for_test(SUBTREE_ROWS.setting, 2_500)
+        assert_same_rows(grow_forest(splitter, 3, data), expected, tolerance=0)
+
+
+def test_a_forest_on_two_inputs_takes_one_pass(spark, set_for_test):
+    with made_up_examples(spark, 20_000, 2, 2).training_set() as data:
+        splitter = Forest(max_depth=8).splitter(data)
+        expected = grow_forest(splitter, 3, data)
+        set_for_test(SUBTREE_ROWS.setting, 2_048)
+        with count_rows_moved(spark) as moved:
+            nodes = grow_forest(splitter, 3, data)
+    assert_same_rows(nodes, expected, tolerance=0)
+    n_parcels = 2 * data.n_shards
+    assert moved["shuffled"] <= n_parcels + 3 * n_parcels
