@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import chain
 from typing import Any
 
 import pyarrow as pa
@@ -119,5 +120,6 @@ def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[Shard]:
     """The shard that a partition's blocks make up, if it has any."""
-    if blocks := [block.as_buffer() for batch in batches for block in batch["block"]]:
-        yield Shard.unpack(blocks)
+    blocks = (block.as_buffer() for batch in batches for block in batch["block"])
+    if (first := next(blocks, None)) is not None:
+        yield Shard.unpack(chain([first], blocks))

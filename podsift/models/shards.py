@@ -34,8 +34,12 @@ class Shard(NamedTuple):
 
     @classmethod
     def unpack(cls, blocks: Iterable[bytes]) -> "Shard":
-        """Join consecutive blocks that :meth:`pack` made."""
-        return cls(*map(np.concatenate, zip(*map(pickle.loads, blocks))))
+        """Join consecutive blocks that :meth:`pack` made. They are let go one by one, so the rows are held once."""
+        contents = [bytearray() for _ in cls._fields]
+        for arrays in map(pickle.loads, blocks):
+            for content, array in zip(contents, arrays):
+                content += array.tobytes()
+        return cls(*(np.frombuffer(own, a.dtype).reshape(-1, *a.shape[1:]) for own, a in zip(contents, arrays)))
 
     def pack(self) -> bytes:
         """The arrays as one value, which moves between Spark and Python without any work per row."""
